@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -49,34 +50,37 @@ class Folder:
             if not name.startswith(("_", ".")):
                 yield Entry(name, status.getLen(), status.isDirectory())
 
+    def file_count(self, relative: str) -> int:
+        return self._fs.getContentSummary(self._path(relative)).getFileCount()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file, unless an earlier or concurrent attempt already has."""
         if not self.exists(source):
             return
         self._fs.mkdirs(self._path(target).getParent())
+        cause = None
         try:
-            moved = self._fs.rename(self._path(source), self._path(target))
-        except Py4JJavaError:
-            if self.exists(source) and not self.exists(target):
-                raise
-            return
-        if not moved and self.exists(source) and not self.exists(target):
-            raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
+            if self._fs.rename(self._path(source), self._path(target)):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if self.exists(source) and not self.exists(target):
+            raise OSError(f"could not move {self.child(source)} to {self.child(target)}") from cause
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file. Fails if it exists."""
-        stream = self._fs.create(self._path(relative), False)
-        try:
+        with closing(self._fs.create(self._path(relative), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
-    def read_text(self, relative: str) -> str:
-        stream = self._fs.open(self._path(relative))
+    def read_text(self, relative: str) -> str | None:
+        """The text of a small file; None if it is gone."""
         try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+            with closing(self._fs.open(self._path(relative))) as stream:
+                return stream.readAllBytes().decode()
+        except Py4JJavaError:
+            if self.exists(relative):
+                raise
+            return None
 
     def _path(self, relative: str):
         return self._hadoop_path(self.child(relative))

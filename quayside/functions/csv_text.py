@@ -1,5 +1,6 @@
 """CSV text as column expressions: a file's records, a record's fields, a cell's value."""
 
+import re
 from enum import Enum
 
 from pyspark.sql import Column
@@ -76,13 +77,21 @@ def header_names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), lambda field: field_value(field))
 
 
-def defeats_from_csv(record: Column) -> Column:
-    """Whether Spark's ``from_csv`` might misread a record.
+def safe_for_from_csv(record: Column, quoting: Quoting) -> Column:
+    """A record as it is, or with every field properly quoted if ``from_csv`` might misread it.
 
-    It keeps an opening quote as text when the record is cut off right after it, and it ends a
-    record at U+FFFF and spills the remainder into the next row.
+    That function keeps an opening quote as text when the record is cut off right after it, and it
+    ends a record at an unquoted U+FFFF and spills the remainder into the next row.
     """
-    return (record == '"') | record.endswith(',"') | record.contains("\uffff")
+    escape = re.escape(quoting.value)
+
+    def requote(field: Column) -> Column:
+        value = F.ifnull(field_value(field, quoting), F.lit(""))
+        return F.format_string('"%s"', F.regexp_replace(value, f'["{escape}]', f"{escape}$0"))
+
+    at_risk = (record == '"') | record.endswith(',"') | record.contains("\uffff")
+    requoted = F.array_join(F.transform(split_fields(record, quoting), requote), ",")
+    return F.when(at_risk, requoted).otherwise(record)
 
 
 def typed_value(cell: Column, data_type: DataType) -> Column:

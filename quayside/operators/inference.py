@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
-from quayside.functions.columns import computed_once
 from quayside.functions.csv_text import column_name, field_value, split_fields, typed_value
 from quayside.operators.headers import distinct_names
+from quayside.operators.skew import lookup_join
 from quayside.schemas import TEXT
-from quayside.scratch import materialize
 
 # The types that a column can get, in the order in which they are tried.
 TYPES = {"integer": LongType(), "float": DoubleType(), "boolean": BooleanType(), "text": TEXT}
 
+# The most text, in headers and type names, that may be broadcast.
+_MAX_BROADCAST_BYTES = 8 << 20
+
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """One row per data set and column, with the first type that fits all of its values.
@@ -66,21 +68,19 @@ def type_data_sets(lines: DataFrame, profile: DataFrame) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("field_index", "inferred_type")))
     types = profile.groupBy("header_line").agg(in_order["inferred_type"].alias("types"))
-
-    def cell(type_name: Column, position: Column) -> Column:
-        text = field_value(F.get("fields", position))
-        members = (
-            F.when(type_name == name, typed_value(text, kind)).alias(name)
-            for name, kind in TYPES.items()
-        )
+    (size,) = types.agg(F.sum(F.octet_length(F.concat_ws(",", "header_line", "types")))).first()
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        typed = lines.join(F.broadcast(types), "header_line")
+    else:
+        typed = lookup_join(lines, types, "header_line", "inner")
+
+    def cell(type_name: Column, text: Column) -> Column:
+        members = (F.when(type_name == name, text.cast(kind)).alias(name) for name, kind in TYPES.items())
         return F.struct(*members)
 
-    # Materialized, the types are broadcast if small; if not, Spark can split a skewed join to them.
-    return (
-        lines.join(materialize(types, "types"), "header_line")
-        .withColumn("fields", computed_once(split_fields(F.col("line"))))
-        .select("header_line", F.transform("types", cell).alias("cells"))
-    )
+    fields = F.slice(split_fields(F.col("line")), 1, F.size("types"))
+    values = F.transform(fields, lambda field: field_value(field))
+    return typed.select("header_line", F.zip_with("types", values, cell).alias("cells"))
 
 
 def select_data_set(rows: DataFrame, profile: DataFrame, header_line: str) -> DataFrame:

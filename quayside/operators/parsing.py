@@ -15,8 +15,8 @@ from pyspark.sql.types import StructField, StructType
 from quayside.functions.columns import all_quoted, computed_once, quoted
 from quayside.functions.csv_text import (
     Quoting,
-    defeats_from_csv,
     field_value,
+    safe_for_from_csv,
     split_fields,
     typed_value,
 )
@@ -33,7 +33,7 @@ def parse_by_position(
     lines: DataFrame, layout: StructType, quoting: Quoting = Quoting.BACKSLASH
 ) -> DataFrame:
     """Replace each line by the columns of ``layout``, filled from its fields in order."""
-    cells = _split_cells(lines.withColumnRenamed("line", "_line"), layout.names, quoting)
+    cells = _split_cells(lines, layout, quoting)
     return type_cells(cells.drop("_line", _ALL_FIELDS), layout)
 
 
@@ -42,7 +42,7 @@ def parse_and_check(lines: DataFrame, layout: StructType) -> DataFrame:
 
     That is 'field_count' or else 'bad_value'. A line with a reason keeps its text in ``raw_line``.
     """
-    cells = _split_cells(lines.withColumnRenamed("line", "_line"), layout.names, Quoting.BACKSLASH)
+    cells = _split_cells(lines, layout, Quoting.BACKSLASH)
     bad_value = reduce(or_, map(_is_unparsable, _typed_fields(layout)), F.lit(False))
     reason = F.when(~F.col(_ALL_FIELDS), "field_count").when(bad_value, "bad_value")
     return (
@@ -78,32 +78,27 @@ def cell_error_profile(lines: DataFrame, layout: StructType, by: str) -> DataFra
         )
         for field in _typed_fields(layout)
     ]
-    cells = _split_cells(lines.withColumnRenamed("line", "_line"), layout.names, Quoting.BACKSLASH)
+    cells = _split_cells(lines, layout, Quoting.BACKSLASH)
     return cells.groupBy(by).agg(F.array(*counts).alias("counts")).select(by, F.inline("counts"))
 
 
-def _split_cells(lines: DataFrame, names: Sequence[str], quoting: Quoting) -> DataFrame:
-    """Add the cells of ``_line`` as text, and whether it had exactly one field for each name."""
-    line = F.col("_line")
-    slots = [f"field_{index}" for index in range(len(names))]
+def _split_cells(lines: DataFrame, layout: StructType, quoting: Quoting) -> DataFrame:
+    """Add a line's cells as text, and whether it had exactly the layout's number of fields.
+
+    The line itself moves to ``_line``, out of the way of the layout's names.
+    """
+    slots = [f"field_{index}" for index in range(len(layout))]
     options = {"escape": quoting.value, "columnNameOfCorruptRecord": "ragged"}
-    from_csv = F.from_csv(line, text_layout([*slots, "ragged"]).simpleString(), options)
-    both = F.struct(
-        F.when(~defeats_from_csv(line), from_csv).alias("usual"),
-        F.when(defeats_from_csv(line), split_fields(line, quoting)).alias("rare"),
-    )
-    usual, rare = F.col("_parsed.usual"), F.col("_parsed.rare")
-
-    def either(if_usual: Column, if_rare: Column) -> Column:
-        return F.when(rare.isNull(), if_usual).otherwise(if_rare)
-
-    return lines.withColumn("_parsed", computed_once(both)).select(
-        *_carried(lines, names),
-        *(
-            either(usual[slot], field_value(F.get(rare, index), quoting)).alias(name)
-            for index, (slot, name) in enumerate(zip(slots, names))
-        ),
-        either(usual["ragged"].isNull(), F.size(rare) == len(names)).alias(_ALL_FIELDS),
+    parsed = F.from_csv("_parsed", text_layout([*slots, "ragged"]).simpleString(), options)
+    lines = lines.withColumnRenamed("line", "_line")
+    return (
+        lines.withColumn("_parsed", safe_for_from_csv(F.col("_line"), quoting))
+        .withColumn("_parsed", computed_once(parsed))
+        .select(
+            *_carried(lines, layout.names),
+            *(F.col(f"_parsed.{slot}").alias(name) for slot, name in zip(slots, layout.names)),
+            F.isnull("_parsed.ragged").alias(_ALL_FIELDS),
+        )
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.folder import Folder
 from quayside.operators.copies import earliest_copies
 from quayside.operators.setops import compare_copy, except_all
 from quayside.scratch import scratch_scope
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 # A table's snapshot is its sibling with this before the name.
 SNAPSHOT_PREFIX = "ReadOnly__"
 
-TARGET_FILE_BYTES = 512 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,10 @@ def snapshot_path(table: str) -> str:
 
 def snapshot_table(spark: SparkSession, table: str, snapshot: str | None = None) -> int:
     """Copy a table over its previous snapshot, and count the rows. Later loads leave it alone."""
-    return overwrite_table(read_table(spark, table), snapshot or snapshot_path(table))
+    snapshot = snapshot or snapshot_path(table)
+    if Folder(spark, table).holds(Folder(spark, snapshot).uri):
+        raise ValueError(f"the snapshot of {table} must lie outside of it")
+    return overwrite_table(read_table(spark, table), snapshot)
 
 
 def restore_snapshot(spark: SparkSession, table: str, snapshot: str | None = None) -> int:

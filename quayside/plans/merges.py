@@ -52,15 +52,15 @@ def ingest_replace_reuploads(landing: Landing, table: str, layout: StructType =
     Only uploads that are newer than the one loaded for their object are opened. The ledger remembers
     that one even if it had no rows, so an old upload that arrives late changes nothing.
     """
-    candidates = landing.uploads()
-    loaded = read_ledger(landing.spark, table, UPLOAD_LEDGER)
-    if loaded is not None:
-        unseen = candidates.join(loaded, list(UPLOAD), "left_anti")
-        candidates = unseen.unionByName(loaded, allowMissingColumns=True)
-    newer = materialize(latest_uploads(candidates).where(F.isnotnull("path")), "newer")
+    uploads = landing.uploads()
+    loaded = read_ledger(landing.spark, table, UPLOAD_LEDGER) or uploads.select(*UPLOAD).limit(0)
+    unseen = uploads.join(loaded, list(UPLOAD), "left_anti")
+    latest = latest_uploads(unseen.unionByName(loaded, allowMissingColumns=True))
+    newer = materialize(latest.where(F.isnotnull("path")), "newer")
 
     batch = stamped_rows(CsvFiles.fetch(newer), F.col("landed_at"), layout, keep=OBJECT)
-    superseded = newer.select(*OBJECT, F.lit(True).alias(STALE))
+    reuploaded = newer.join(loaded.select(*OBJECT).distinct(), list(OBJECT), "left_semi")
+    superseded = reuploaded.select(*OBJECT, F.lit(True).alias(STALE))
     replace_rows(
         batch,
         table,

@@ -130,10 +130,10 @@ WINDOW in_order AS (ORDER BY started_at, run_id)"""
 
 def ingest_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the runs build, each loading the file that its arguments name."""
-    work = Workspace(spark, data_dir)
-    runs = work.recorded("job_runs")
-    triggered.ingest_job_runs(runs, work.landing(), work.table, work.path("failures"))
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        runs = work.recorded("job_runs")
+        triggered.ingest_job_runs(runs, work.landing(), work.table, work.path("failures"))
+        return work.read()
 
 
 INGEST_JOB_RUNS_SQL = f"""
@@ -143,10 +143,10 @@ SELECT {BUSINESS}, started_at AS ingest_datetime FROM resolved JOIN landed USING
 
 def ingest_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the deliveries build, each loading the file that its first record names."""
-    work = Workspace(spark, data_dir)
-    deliveries = work.recorded("notifications")
-    triggered.ingest_on_notification(deliveries, work.landing(), work.table, work.path("failures"))
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        deliveries = work.recorded("notifications")
+        triggered.ingest_on_notification(deliveries, work.landing(), work.table, work.path("failures"))
+        return work.read()
 
 
 INGEST_ON_NOTIFICATION_SQL = f"""
@@ -156,7 +156,7 @@ SELECT {BUSINESS}, received_at AS ingest_datetime FROM resolved JOIN landed USIN
 
 def ingest_notified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of the objects that are announced as created, each loaded once."""
-    return _load_announced(Workspace(spark, data_dir), decode_keys=False)
+    return _load_announced(spark, data_dir, decode_keys=False)
 
 
 def _announced_rows(key: str) -> str:
@@ -172,7 +172,7 @@ INGEST_NOTIFIED_SQL = _announced_rows("object_key")
 
 def ingest_decoded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``ingest_notified``, but also finding the objects whose keys arrive URL-encoded."""
-    return _load_announced(Workspace(spark, data_dir), decode_keys=True)
+    return _load_announced(spark, data_dir, decode_keys=True)
 
 
 INGEST_DECODED_KEYS_SQL = _announced_rows(
@@ -183,16 +183,16 @@ INGEST_DECODED_KEYS_SQL = _announced_rows(
 
 def ingest_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the stored table gains by catching up on uploads that no delivery triggered."""
-    work = Workspace(spark, data_dir)
-    triggered.ingest_missed_files(
-        work.recorded("notifications"),
-        work.landing(),
-        work.start_table(),
-        work.path("missed"),
-        at=LOADED_AT,
-        load_id="catch-up",
-    )
-    return read_load(spark, work.table, "catch-up")
+    with Workspace(spark, data_dir) as work:
+        triggered.ingest_missed_files(
+            work.recorded("notifications"),
+            work.landing(),
+            work.start_table(),
+            work.path("missed"),
+            at=LOADED_AT,
+            load_id="catch-up",
+        )
+        return read_load(spark, work.table, "catch-up")
 
 
 INGEST_MISSED_FILES_SQL = f"""
@@ -204,13 +204,14 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).recorded("notifications").select("delivery_id", "body")
 
 
-def _load_announced(work: Workspace, decode_keys: bool) -> DataFrame:
-    triggered.ingest_notified(
-        work.recorded("notifications"),
-        work.landing(),
-        work.table,
-        work.path("missing"),
-        at=LOADED_AT,
-        decode_keys=decode_keys,
-    )
-    return work.read()
+def _load_announced(spark: SparkSession, data_dir: str, decode_keys: bool) -> DataFrame:
+    with Workspace(spark, data_dir) as work:
+        triggered.ingest_notified(
+            work.recorded("notifications"),
+            work.landing(),
+            work.table,
+            work.path("missing"),
+            at=LOADED_AT,
+            decode_keys=decode_keys,
+        )
+        return work.read()

@@ -21,7 +21,7 @@ READ_TABLE_SQL = f"SELECT {STORED} FROM stored_artists"
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored rows."""
-    return counting.row_count(read_table(spark, data_dir))
+    return counting.row_count(_stored(spark, data_dir))
 
 
 ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM stored_artists"
@@ -29,7 +29,7 @@ ROW_COUNT_SQL = "SELECT count(*) AS n_rows FROM stored_artists"
 
 def distinct_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of stored rows: all, distinct, and distinct apart from their load time."""
-    return counting.distinct_row_count(read_table(spark, data_dir))
+    return counting.distinct_row_count(_stored(spark, data_dir))
 
 
 DISTINCT_ROW_COUNT_SQL = f"""
@@ -41,12 +41,12 @@ FROM stored_artists"""
 
 def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, estimates of its distinct rows and artists: is deduplicating worthwhile?"""
-    return counting.approx_distinct_rows(read_table(spark, data_dir))
+    return counting.approx_distinct_rows(_stored(spark, data_dir))
 
 
 def loaded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that have been loaded."""
-    return counting.distinct_values(read_table(spark, data_dir), CATEGORY)
+    return counting.distinct_values(_stored(spark, data_dir), CATEGORY)
 
 
 LOADED_CATEGORIES_SQL = "SELECT DISTINCT language_category FROM stored_artists"
@@ -54,7 +54,7 @@ LOADED_CATEGORIES_SQL = "SELECT DISTINCT language_category FROM stored_artists"
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which artists have been loaded under which categories."""
-    return counting.distinct_values(read_table(spark, data_dir), CATEGORY, ARTIST_KEY)
+    return counting.distinct_values(_stored(spark, data_dir), CATEGORY, ARTIST_KEY)
 
 
 DISTINCT_VALUES_SQL = "SELECT DISTINCT language_category, artist_link FROM stored_artists"
@@ -64,7 +64,7 @@ def filter_equals(
     spark: SparkSession, data_dir: str, column: str = CATEGORY, value: object = CHOSEN_CATEGORY
 ) -> DataFrame:
     """The stored rows with one value in one column: by default, those of one category."""
-    return columns.filter_equals(read_table(spark, data_dir), column, value)
+    return columns.filter_equals(_stored(spark, data_dir), column, value)
 
 
 FILTER_EQUALS_SQL = f"{READ_TABLE_SQL} WHERE language_category = '{CHOSEN_CATEGORY}'"
@@ -72,7 +72,7 @@ FILTER_EQUALS_SQL = f"{READ_TABLE_SQL} WHERE language_category = '{CHOSEN_CATEGO
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows as business rows: without a load time, and without an index if they had one."""
-    return columns.drop_columns(read_table(spark, data_dir), INDEX, LOAD_TIME)
+    return columns.drop_columns(_stored(spark, data_dir), INDEX, LOAD_TIME)
 
 
 DROP_COLUMNS_SQL = f"SELECT {BUSINESS} FROM stored_artists"
@@ -88,12 +88,12 @@ STAMP_INGEST_TIME_SQL = f"SELECT {BUSINESS}, {STAMP} FROM stored_artists"
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """Any few stored rows, for a quick look."""
-    return ordering.limit_rows(read_table(spark, data_dir), n)
+    return ordering.limit_rows(_stored(spark, data_dir), n)
 
 
 def limit_rows(spark: SparkSession, data_dir: str, n: int = 25) -> DataFrame:
     """The first few stored rows by artist name."""
-    return ordering.limit_rows(read_table(spark, data_dir), n, ["artist_name"])
+    return ordering.limit_rows(_stored(spark, data_dir), n, ["artist_name"])
 
 
 LIMIT_ROWS_SQL = f"{READ_TABLE_SQL} {_BY_NAME} LIMIT 25"
@@ -101,7 +101,7 @@ LIMIT_ROWS_SQL = f"{READ_TABLE_SQL} {_BY_NAME} LIMIT 25"
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with its position in the order of artist names."""
-    return ordering.number_rows(read_table(spark, data_dir), "artist_name")
+    return ordering.number_rows(_stored(spark, data_dir), "artist_name")
 
 
 SORT_ROWS_SQL = f"SELECT row_number() OVER ({_BY_NAME}) AS sort_position, {STORED} FROM stored_artists"
@@ -109,7 +109,7 @@ SORT_ROWS_SQL = f"SELECT row_number() OVER ({_BY_NAME}) AS sort_position, {STORE
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load and category: the rows added, the table's size afterwards, and if it was first."""
-    return history.ingest_report(read_table(spark, data_dir))
+    return history.ingest_report(_stored(spark, data_dir))
 
 
 INGEST_REPORT_SQL = """
@@ -121,7 +121,7 @@ WINDOW by_time AS (ORDER BY ingest_datetime)"""
 
 def load_novelty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each load and category, how many of its rows were new when it was made."""
-    return history.load_novelty_report(read_table(spark, data_dir))
+    return history.load_novelty_report(_stored(spark, data_dir))
 
 
 LOAD_NOVELTY_REPORT_SQL = f"""
@@ -137,7 +137,7 @@ GROUP BY ALL"""
 
 def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that repeat an earlier one whole, as when a notification fired twice."""
-    return history.repeated_loads(read_table(spark, data_dir))
+    return history.repeated_loads(_stored(spark, data_dir))
 
 
 REPEATED_LOADS_SQL = f"""
@@ -149,3 +149,7 @@ FROM (
         list_sort(list(CAST(json_array({ARTIST}) AS VARCHAR))) AS contents
     FROM stored_artists GROUP BY ingest_datetime, language_category)
 QUALIFY ingest_datetime > first_ingest_datetime"""
+
+
+def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Workspace(spark, data_dir).recorded("stored_artists")

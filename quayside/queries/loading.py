@@ -19,9 +19,9 @@ from quayside.schemas import ARTIST_CSV, LOAD_TIME
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a first load of all landed files creates."""
-    work = Workspace(spark, data_dir)
-    loads.ingest_files(work.landing(), work.table, at=LOADED_AT)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        loads.ingest_files(work.landing(), work.table, at=LOADED_AT)
+        return work.read()
 
 
 INGEST_FILES_SQL = f"WITH {LANDED} SELECT {BUSINESS}, {STAMP} FROM landed"
@@ -29,9 +29,9 @@ INGEST_FILES_SQL = f"WITH {LANDED} SELECT {BUSINESS}, {STAMP} FROM landed"
 
 def ingest_append_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after it is snapshotted and all landed files are added to it."""
-    work = Workspace(spark, data_dir)
-    loads.ingest_files(work.landing(), work.start_table(), at=LOADED_AT, snapshot=True)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        loads.ingest_files(work.landing(), work.start_table(), at=LOADED_AT, snapshot=True)
+        return work.read()
 
 
 INGEST_APPEND_WITH_SNAPSHOT_SQL = f"{INGEST_FILES_SQL} UNION ALL SELECT {STORED} FROM stored_artists"
@@ -39,9 +39,9 @@ INGEST_APPEND_WITH_SNAPSHOT_SQL = f"{INGEST_FILES_SQL} UNION ALL SELECT {STORED}
 
 def ingest_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after only the landed rows that it lacks are added to it."""
-    work = Workspace(spark, data_dir)
-    loads.ingest_new_rows(work.landing(), work.start_table(), at=LOADED_AT)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        loads.ingest_new_rows(work.landing(), work.start_table(), at=LOADED_AT)
+        return work.read()
 
 
 INGEST_NEW_ROWS_SQL = f"""
@@ -53,12 +53,12 @@ SELECT *, {STAMP} FROM (SELECT {BUSINESS} FROM landed EXCEPT ALL SELECT {BUSINES
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after a load that stops halfway, is restarted, and is then run once more."""
-    work = Workspace(spark, data_dir)
-    landing, table = work.landing(), work.start_table()
-    loads.ingest_pending(landing, table, steps=2, stop_after=1)
-    loads.ingest_pending(landing, table)
-    loads.ingest_pending(landing, table)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        landing, table = work.landing(), work.start_table()
+        loads.ingest_pending(landing, table, steps=2, stop_after=1)
+        loads.ingest_pending(landing, table)
+        loads.ingest_pending(landing, table)
+        return work.read()
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""
@@ -67,10 +67,10 @@ WITH {LANDED} SELECT {STORED} FROM stored_artists UNION ALL SELECT {BUSINESS}, l
 
 def ingest_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table made of spreadsheet exports, whose values hold doubled quotes and line breaks."""
-    work = Workspace(spark, data_dir)
-    landing = work.landing("quoted_files")
-    loads.ingest_files(landing, work.table, quoting=Quoting.DOUBLED, at=LOADED_AT)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        landing = work.landing("quoted_files")
+        loads.ingest_files(landing, work.table, quoting=Quoting.DOUBLED, at=LOADED_AT)
+        return work.read()
 
 
 INGEST_QUOTED_FILES_SQL = rf"""
@@ -93,10 +93,10 @@ SELECT {BUSINESS}, {STAMP} FROM (SELECT *, {TYPED_CELLS} FROM split)"""
 
 def ingest_header_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file in a load that refuses those with an unexpected header."""
-    work = Workspace(spark, data_dir)
-    checked.ingest_header_checked(work.landing(), work.table, work.path("files"), at=LOADED_AT)
-    report = work.read("files")
-    return report.select("file_id", "status", "header_fields", "data_lines", "rows_loaded")
+    with Workspace(spark, data_dir) as work:
+        checked.ingest_header_checked(work.landing(), work.table, work.path("files"), at=LOADED_AT)
+        report = work.read("files")
+        return report.select("file_id", "status", "header_fields", "data_lines", "rows_loaded")
 
 
 INGEST_HEADER_CHECKED_SQL = f"""
@@ -120,11 +120,11 @@ FROM headers"""
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load stored, together with the malformed lines that it set aside."""
-    work = Workspace(spark, data_dir)
-    quarantine = work.path("quarantine")
-    checked.ingest_with_quarantine(work.landing(), work.table, quarantine, at=LOADED_AT)
-    stored = work.read().drop(LOAD_TIME)
-    return stored.unionByName(work.read("quarantine"), allowMissingColumns=True)
+    with Workspace(spark, data_dir) as work:
+        quarantine = work.path("quarantine")
+        checked.ingest_with_quarantine(work.landing(), work.table, quarantine, at=LOADED_AT)
+        stored = work.read().drop(LOAD_TIME)
+        return stored.unionByName(work.read("quarantine"), allowMissingColumns=True)
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""
@@ -142,9 +142,9 @@ FROM landed"""
 
 def reload_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after one category is replaced by its current landed files."""
-    work = Workspace(spark, data_dir)
-    merges.reload_category(work.landing(), work.start_table(), CHOSEN_CATEGORY, at=LOADED_AT)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        merges.reload_category(work.landing(), work.start_table(), CHOSEN_CATEGORY, at=LOADED_AT)
+        return work.read()
 
 
 RELOAD_CATEGORY_SQL = f"""
@@ -157,10 +157,10 @@ WHERE language_category = '{CHOSEN_CATEGORY}'"""
 
 def ingest_replace_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each object's latest rows, kept up to date over two runs."""
-    work = Workspace(spark, data_dir)
-    for landing in work.landing_in_waves():
-        merges.ingest_replace_reuploads(landing, work.table)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        for landing in work.landing_in_waves():
+            merges.ingest_replace_reuploads(landing, work.table)
+        return work.read()
 
 
 INGEST_REPLACE_REUPLOADS_SQL = f"""
@@ -171,10 +171,10 @@ FROM landed JOIN latest USING (file_id)"""
 
 def upsert_current_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's newest row per category: built from the stored rows, then merged with landed ones."""
-    work = Workspace(spark, data_dir)
-    merges.upsert_rows(work.recorded("stored_artists"), work.table)
-    merges.upsert_files(work.landing(), work.table)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        merges.upsert_rows(work.recorded("stored_artists"), work.table)
+        merges.upsert_files(work.landing(), work.table)
+        return work.read()
 
 
 UPSERT_CURRENT_ARTISTS_SQL = f"""

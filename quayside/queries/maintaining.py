@@ -17,10 +17,10 @@ _ROWS_PER_DAILY_FILE = 1_000_000
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new snapshot, taken over an older one and read after the table has had another load."""
-    work = _with_table_and_snapshot(spark, data_dir)
-    maintenance.snapshot_table(spark, work.table)
-    loads.ingest_files(work.landing(), work.table, at=LOADED_AT)
-    return table.read_table(spark, maintenance.snapshot_path(work.table))
+    with _with_table_and_snapshot(spark, data_dir) as work:
+        maintenance.snapshot_table(spark, work.table)
+        loads.ingest_files(work.landing(), work.table, at=LOADED_AT)
+        return table.read_table(spark, maintenance.snapshot_path(work.table))
 
 
 SNAPSHOT_TABLE_SQL = f"SELECT {STORED} FROM stored_artists"

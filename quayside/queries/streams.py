@@ -10,19 +10,19 @@ from quayside.streaming import loads, state
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream builds from files as they land."""
-    work = Workspace(spark, data_dir)
-    for landing in work.landing_in_waves():
-        loads.ingest_stream(landing, work.table, work.path("checkpoint")).awaitTermination()
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        for landing in work.landing_in_waves():
+            loads.ingest_stream(landing, work.table, work.path("checkpoint")).awaitTermination()
+        return work.read()
 
 
 def ingest_new_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored business rows, after each arriving file has added the rows that were lacking."""
-    work = Workspace(spark, data_dir)
-    work.start_table()
-    for landing in work.landing_in_waves():
-        loads.ingest_new_rows_stream(landing, work.table, work.path("checkpoint"))
-    return work.read().drop(LOAD_TIME)
+    with Workspace(spark, data_dir) as work:
+        work.start_table()
+        for landing in work.landing_in_waves():
+            loads.ingest_new_rows_stream(landing, work.table, work.path("checkpoint"))
+        return work.read().drop(LOAD_TIME)
 
 
 INGEST_NEW_ROWS_STREAM_SQL = f"""
@@ -35,11 +35,11 @@ SELECT {BUSINESS} FROM (
 
 def ingest_notified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream of notifications builds, loading once per creation event."""
-    work = Workspace(spark, data_dir)
-    landing, failures, checkpoint = work.landing(), work.path("failures"), work.path("checkpoint")
-    for deliveries in work.stream_in_waves("notifications", "received_at"):
-        loads.ingest_notified_stream(deliveries, landing, work.table, failures, checkpoint)
-    return work.read()
+    with Workspace(spark, data_dir) as work:
+        landing, failures, checkpoint = work.landing(), work.path("failures"), work.path("checkpoint")
+        for deliveries in work.stream_in_waves("notifications", "received_at"):
+            loads.ingest_notified_stream(deliveries, landing, work.table, failures, checkpoint)
+        return work.read()
 
 
 INGEST_NOTIFIED_STREAM_SQL = rf"""
@@ -55,10 +55,10 @@ SELECT {BUSINESS}, made_at AS ingest_datetime FROM resolved JOIN landed USING (f
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of files and rows per category, once all files have landed."""
-    work = Workspace(spark, data_dir)
-    for uploads in work.stream_in_waves("landed_files", "landed_at"):
-        state.track_category_totals(uploads, work.path("checkpoint")).awaitTermination()
-    return state.read_category_totals(spark, work.path("checkpoint"))
+    with Workspace(spark, data_dir) as work:
+        for uploads in work.stream_in_waves("landed_files", "landed_at"):
+            state.track_category_totals(uploads, work.path("checkpoint")).awaitTermination()
+        return state.read_category_totals(spark, work.path("checkpoint"))
 
 
 STREAM_CATEGORY_TOTALS_SQL = f"""
@@ -70,10 +70,10 @@ FROM files GROUP BY ALL"""
 
 def stream_object_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which objects exist according to the notifications, once all have been delivered."""
-    work = Workspace(spark, data_dir)
-    for deliveries in work.stream_in_waves("notifications", "received_at"):
-        state.track_object_state(deliveries, work.path("checkpoint")).awaitTermination()
-    return state.read_object_state(spark, work.path("checkpoint"))
+    with Workspace(spark, data_dir) as work:
+        for deliveries in work.stream_in_waves("notifications", "received_at"):
+            state.track_object_state(deliveries, work.path("checkpoint")).awaitTermination()
+        return state.read_object_state(spark, work.path("checkpoint"))
 
 
 STREAM_OBJECT_STATE_SQL = f"""

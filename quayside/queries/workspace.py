@@ -7,7 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.folder import Folder
+from quayside.folder import OwnFolder
+from quayside.schemas import ARTIST_TABLE, DELIVERY, JOB_RUN, UPLOAD_RECORD
 from quayside.scratch import scratch_folder
 from quayside.session import apply_defaults
 from quayside.sources.csv_files import CsvFiles
@@ -22,25 +23,46 @@ RESTARTED_AT = datetime(2024, 6, 8, tzinfo=UTC)
 CHOSEN_CATEGORY = "velmoran"
 
 
+_SCHEMAS = {
+    "stored_artists": ARTIST_TABLE,
+    "snapshot_artists": ARTIST_TABLE,
+    "landed_files": UPLOAD_RECORD,
+    "quoted_files": UPLOAD_RECORD,
+    "sheet_files": UPLOAD_RECORD,
+    "notifications": DELIVERY,
+    "job_runs": JOB_RUN,
+}
+
+
 class Workspace:
-    """The tables in ``data_dir``, and a new folder in shared scratch space for one query's files."""
+    """The tables in ``data_dir``, and new folders in shared scratch space for one query's files.
+
+    What a job writes stays, for the query's result to read. The inputs that were replayed for it are
+    removed at the end of a ``with`` block.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = apply_defaults(spark)
         self._data_dir = data_dir
 
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._inputs.remove()
+
     def recorded_path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
 
     def recorded(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.recorded_path(name))
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.recorded_path(name))
 
     def recorded_files(self, name: str = "landed_files") -> CsvFiles:
         """Recorded uploads, to be parsed straight from their table."""
         return CsvFiles(self.recorded(name))
 
     def path(self, name: str) -> str:
-        return self._folder.child(name)
+        return self._outputs.child(name)
 
     @property
     def table(self) -> str:
@@ -57,27 +79,31 @@ class Workspace:
 
     def landing(self, name: str = "landed_files") -> VersionedFolder:
         """A landing folder in which all recorded uploads have arrived."""
-        landing = VersionedFolder(self.spark, self.path("landing"))
+        landing = VersionedFolder(self.spark, self._inputs.child("landing"))
         landing.land(self.recorded(name))
         return landing
 
     def landing_in_waves(self) -> Iterator[VersionedFolder]:
         """One landing folder, as it is at ``RESTARTED_AT`` and again after all uploads."""
-        landing = VersionedFolder(self.spark, self.path("landing"))
+        landing = VersionedFolder(self.spark, self._inputs.child("landing"))
         for wave in _waves(self.recorded("landed_files"), "landed_at"):
             landing.land(wave)
             yield landing
 
     def stream_in_waves(self, name: str, arrival: str) -> Iterator[DataFrame]:
         """A recorded table as a stream, as it is at ``RESTARTED_AT`` and again after all rows."""
-        feed = self.path("feed")
+        feed = self._inputs.child("feed")
         for wave in _waves(self.recorded(name), arrival):
             wave.write.mode("append").parquet(feed)
             yield watch_folder(self.spark, feed, "parquet", wave.schema)
 
     @cached_property
-    def _folder(self) -> Folder:
-        return scratch_folder(self.spark, "query")
+    def _inputs(self) -> OwnFolder:
+        return scratch_folder(self.spark, "inputs")
+
+    @cached_property
+    def _outputs(self) -> OwnFolder:
+        return scratch_folder(self.spark, "outputs")
 
 
 def _waves(rows: DataFrame, arrival: str) -> list[DataFrame]:

@@ -14,6 +14,8 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 INT = IntegerType()
+LONG = LongType()
+TIME = TimestampType()
 
 
 def layout(**columns: DataType) -> StructType:
@@ -50,12 +52,21 @@ ARTIST_CSV = layout(
 )
 ARTIST_KEY = "artist_link"
 
+# What a load makes of those fields.
+ARTIST_TABLE = ARTIST_CSV[1:].add(CATEGORY, TEXT).add(LOAD_TIME, TIME)
+
+# An upload that is kept as a row, with the whole file as its content.
+UPLOAD_RECORD = layout(file_id=LONG, bucket_name=TEXT, object_key=TEXT, landed_at=TIME, content=TEXT)
+
+# A load started by hand. Despite their names, its arguments are two descriptors as JSON text.
+JOB_RUN = layout(run_id=LONG, started_at=TIME, new_bucket_name=TEXT, new_object_key=TEXT)
+
 # One message as the queue delivered it; its body is a NOTIFICATION as JSON text.
-DELIVERY = layout(delivery_id=LongType(), received_at=TimestampType(), body=TEXT)
+DELIVERY = layout(delivery_id=LONG, received_at=TIME, body=TEXT)
 
 # The members of an object store's event notification.
 BUCKET_DESCRIPTOR = layout(name=TEXT, ownerIdentity=layout(principalId=TEXT), arn=TEXT)
-OBJECT_DESCRIPTOR = layout(key=TEXT, size=LongType(), eTag=TEXT, sequencer=TEXT)
+OBJECT_DESCRIPTOR = layout(key=TEXT, size=LONG, eTag=TEXT, sequencer=TEXT)
 RECORD = layout(
     eventVersion=TEXT,
     eventSource=TEXT,

@@ -20,6 +20,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # The JVM never compiles a longer method, which parsing a very wide layout would generate.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Unlike the legacy INT96 encoding, this one carries min/max statistics for load times.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -15,6 +15,9 @@ from quayside.scratch import materialize
 from quayside.sources import store
 from quayside.sources.csv_files import CsvFiles, stream_lines
 
+# Beyond this many files, listing and reading them in tasks is faster than Spark's file source.
+_MAX_SCANNED_FILES = 5_000
+
 
 class Landing(ABC):
     """Files that each hold one upload of an object.
@@ -40,7 +43,7 @@ class Landing(ABC):
         return materialize(found.select(*UPLOAD, "size_bytes", "path"), "inventory")
 
     def files(self) -> CsvFiles:
-        """All uploads, ready to be parsed."""
+        """All uploads, ready to be parsed. Empty ones may be left out."""
         return CsvFiles.fetch(self.uploads())
 
     def stream_lines(self, max_files: int | None = None) -> DataFrame:
@@ -126,8 +129,12 @@ class VersionedFolder(Landing):
         store.write_files(uploads.select(path.alias("path"), "content"))
 
     def files(self) -> CsvFiles:
-        """The non-empty uploads. No name here is hidden from Spark, so a plain scan will do."""
-        return CsvFiles.scan(self.spark, literal_path(self.folders[0])).per_file(self._identify)
+        """A small folder is simply scanned, since none of its names is hidden from Spark."""
+        folder = Folder(self.spark, self.folders[0])
+        shards = list(folder.entries())
+        if not shards or len(shards) * folder.file_count(shards[0].name) > _MAX_SCANNED_FILES:
+            return super().files()
+        return CsvFiles.scan(self.spark, literal_path(folder.uri)).per_file(self._identify)
 
     def _identify(self, files: DataFrame) -> DataFrame:
         name = F.replace(F.substring_index("path", "/@", -1), F.lit(self._CONTINUATION))

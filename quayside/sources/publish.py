@@ -48,16 +48,20 @@ def publish(
         names = [entry.name for entry in staging.entries(part)]
         return [(f"{staged}/{part}/{name}", destination + name) for name in names]
 
-    written = Observation()
-    additions = write(rows.observe(written, F.count("*").alias("rows")), "rows", "")
-    row_count = written.get["rows"]
-    # An empty file is only worth keeping when no other file would carry the table's schema.
-    if row_count == 0 and not replacing and any(table.entries()):
-        additions = []
-    for name, entries in (ledgers or {}).items():
-        additions += write(entries, f"ledger-{name}", f"{LEDGERS}/{name}/")
-
-    staging.write_text("renames", json.dumps({"add": additions, "withdraw": list(replacing)}))
+    try:
+        written = Observation()
+        additions = write(rows.observe(written, F.count("*").alias("rows")), "rows", "")
+        row_count = written.get["rows"]
+        # An empty file is only worth keeping when no other file would carry the table's schema.
+        if row_count == 0 and not replacing and any(table.entries()):
+            additions = []
+        for name, entries in (ledgers or {}).items():
+            additions += write(entries, f"ledger-{name}", f"{LEDGERS}/{name}/")
+        staging.write_text("renames", json.dumps({"add": additions, "withdraw": list(replacing)}))
+    except Exception:
+        staging.remove()
+        raise
+
     table.move(f"{staged}/renames", f"{_PENDING}/{_receipt(load_id or staging.name)}")
     finish_pending(table)
     staging.remove()
@@ -65,9 +69,12 @@ def publish(
 
 
 def finish_pending(table: Folder) -> None:
-    """Carry out any saved list of renames. Doing so twice is harmless."""
+    """Carry out any saved list of renames. Doing so twice, or at the same time, is harmless."""
     for pending in list(table.entries(_PENDING)):
-        renames = json.loads(table.read_text(f"{_PENDING}/{pending.name}"))
+        saved = table.read_text(f"{_PENDING}/{pending.name}")
+        if saved is None:
+            continue
+        renames = json.loads(saved)
         shelf = f"{_REPLACED}/{pending.name}/{uuid4().hex}"
         _move_all(table, renames["add"])
         _move_all(table, ((name, f"{shelf}/{name}") for name in renames["withdraw"]))
