@@ -1,19 +1,18 @@
 """Names and renames inside one folder, on any file system that Spark can reach."""
 
+import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    name: str
-    size: int
-    is_folder: bool
+# On an object store a rename is a copy, so many of them run side by side.
+_PARALLEL_RENAMES = 32
 
 
 class Folder:
@@ -21,7 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(root).toString().rstrip("/")
@@ -36,36 +35,47 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._path(relative))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path(""))
+    def is_folder(self, relative: str = "") -> bool:
+        return self._fs.isDirectory(self._path(relative))
+
+    def create(self, relative: str = "") -> None:
+        self._fs.mkdirs(self._path(relative))
 
-    def entries(self, relative: str = "") -> Iterator[Entry]:
+    def names(self, relative: str = "") -> list[str]:
         """The direct children that Spark's readers see; none if the folder is missing."""
-        if not self.exists(relative):
-            return
-        statuses = self._fs.listStatusIterator(self._path(relative))
+        path = self._path(relative)
+        if not self._fs.exists(path):
+            return []
+        # Joining the paths in the JVM takes one call, where iterating takes several per file.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        joined = self._java("org.apache.commons.lang3.StringUtils").join(children, "\0\0")
+        return sorted(filter(_is_visible, map(posixpath.basename, joined.split("\0\0"))))
+
+    def any_name(self) -> str | None:
+        """One of ``names``, found without listing the rest."""
+        path = self._path("")
+        if not self._fs.exists(path):
+            return None
+        statuses = self._fs.listStatusIterator(path)
         while statuses.hasNext():
-            status = statuses.next()
-            name = status.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield Entry(name, status.getLen(), status.isDirectory())
+            if _is_visible(name := statuses.next().getPath().getName()):
+                return name
+        return None
 
-    def file_count(self, relative: str) -> int:
+    def file_count(self, relative: str = "") -> int:
+        """The number of files at any depth."""
         return self._fs.getContentSummary(self._path(relative)).getFileCount()
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file, unless an earlier or concurrent attempt already has."""
-        if not self.exists(source):
-            return
-        self._fs.mkdirs(self._path(target).getParent())
-        cause = None
-        try:
-            if self._fs.rename(self._path(source), self._path(target)):
-                return
-        except Py4JJavaError as error:
-            cause = error
-        if self.exists(source) and not self.exists(target):
-            raise OSError(f"could not move {self.child(source)} to {self.child(target)}") from cause
+    def size_bytes(self) -> int:
+        """The size of the files at any depth."""
+        return self._fs.getContentSummary(self._path("")).getLength()
+
+    def move(self, targets: Mapping[str, str]) -> None:
+        """Rename each file to its target, unless an earlier or concurrent attempt already has."""
+        for folder in set(map(posixpath.dirname, targets.values())):
+            self.create(folder)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(self._rename, targets.keys(), targets.values()))
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file. Fails if it exists."""
@@ -82,9 +92,22 @@ class Folder:
                 raise
             return None
 
-    def _path(self, relative: str):
+    def _rename(self, source: str, target: str) -> None:
+        cause = None
+        try:
+            if self._fs.rename(self._path(source), self._path(target)):
+                return
+        except Py4JJavaError as error:
+            cause = error
+        if self.exists(source) and not self.exists(target):
+            raise OSError(f"could not move {self.child(source)} to {target}") from cause
+
+    def _path(self, relative: str) -> JavaObject:
         return self._hadoop_path(self.child(relative))
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
 
 class OwnFolder(Folder):
     """A folder with a fresh random name, and so the only kind that the library removes."""
@@ -100,3 +123,7 @@ class OwnFolder(Folder):
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _is_visible(name: str) -> bool:
+    return name[:1] not in ("", "_", ".")

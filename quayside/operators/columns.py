@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -39,9 +40,14 @@ def stamp_ingest_time(df: DataFrame, at: LoadTime = None, name: str = LOAD_TIME)
     return df.withColumn(name, at)
 
 
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns with these names, in which dots and spaces are plain text."""
+    return df if df.columns == list(names) else df.selectExpr(*all_quoted(names))
+
+
 def drop_columns(df: DataFrame, *names: str) -> DataFrame:
     """Remove the columns with exactly these names. Unlike in ``DataFrame.drop``, case matters."""
-    return df.select(all_quoted(other_columns(df, *names)))
+    return select_columns(df, other_columns(df, *names))
 
 
 def other_columns(df: DataFrame, *names: str) -> list[str]:
@@ -78,4 +84,4 @@ def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
         raise SchemaMismatch(
             f"missing columns: {list(wanted - found)}; unexpected columns: {list(found - wanted)}"
         )
-    return df.select(all_quoted(schema.names))
+    return select_columns(df, schema.names)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted, row_digest
+from quayside.functions.columns import row_digest
 from quayside.operators.columns import align_columns, drop_columns
-from quayside.operators.setops import count_copies, excess, narrow_history
+from quayside.operators.setops import count_copies, excess
 from quayside.operators.skew import lookup_join
 from quayside.schemas import ARTIST_KEY, CATEGORY, LOAD_TIME
 from quayside.scratch import materialize
@@ -16,14 +16,10 @@ def file_load_status(files: DataFrame, batch: DataFrame, table: DataFrame) -> Da
 
     ``batch`` holds the business rows of those files, each with its ``file_id``.
     """
-    stored = drop_columns(table, LOAD_TIME)
+    stored = align_columns(drop_columns(table, LOAD_TIME), batch.drop("file_id").schema)
     business_row = row_digest(stored.columns).alias("business_row")
     landed = batch.groupBy("file_id", business_row).agg(F.count("*").alias("in_file"))
-    held = (
-        narrow_history(stored, batch.select(all_quoted(stored.columns)))
-        .groupBy(business_row)
-        .agg(F.count("*").alias("in_table"))
-    )
+    held = stored.groupBy(business_row).agg(F.count("*").alias("in_table"))
     counts = (
         lookup_join(materialize(landed, "landed"), held, "business_row")
         .groupBy("file_id")
@@ -44,7 +40,8 @@ def classify_new_rows(batch: DataFrame, table: DataFrame, artist: str = ARTIST_K
     """
     stored = drop_columns(table, LOAD_TIME)
     narrow = (row_digest(stored.columns).alias("business_row"), artist, CATEGORY)
-    copies = count_copies(align_columns(batch, stored.schema).select(*narrow), stored.select(*narrow))
+    landed = align_columns(batch, stored.schema)
+    copies = count_copies(landed.select(*narrow), stored.select(*narrow))
     is_held = F.col("right_copies") > 0
     new = excess(F.col("left_copies"), F.col("right_copies"))
     per_artist = materialize(

@@ -59,6 +59,35 @@ def check_headers(files: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
+def header_drift_report(files: DataFrame, layout: StructType) -> DataFrame:
+    """One row per distinct header: how it differs from a layout, and how much and when it landed.
+
+    ``misplaced_names`` are in the header, but not where a load by position would look for them.
+    """
+    per_header = (
+        files.where("header_line IS NOT NULL")
+        .groupBy("header_line")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("data_lines").alias("n_rows"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+    expected, names = F.lit(layout.names), F.col("names")
+    moved = F.filter(expected, lambda name, position: ~F.equal_null(F.get(names, position), name))
+    differences = {
+        "missing_names": F.array_except(expected, names),
+        "misplaced_names": F.array_intersect(moved, names),
+        "unknown_names": F.array_except(names, expected),
+    }
+    return (
+        per_header.withColumn("names", default_names(F.col("header_line")))
+        .withColumns({kind: F.array_join(found, ",") for kind, found in differences.items()})
+        .drop("names")
+    )
+
+
 def sanitize_headers(files: DataFrame) -> DataFrame:
     """One row per ``file_id`` and header field, with its raw and its cleaned name.
 

@@ -8,14 +8,12 @@ from quayside.operators.columns import other_columns
 from quayside.operators.copies import later_copies
 from quayside.operators.ordering import running_sum
 from quayside.operators.setops import excess
-from quayside.schemas import CATEGORY, LOAD_TIME
-
-_LOAD = (LOAD_TIME, CATEGORY)
+from quayside.schemas import LOAD, LOAD_TIME
 
 
 def ingest_report(table: DataFrame) -> DataFrame:
     """Per load time and category: the rows added, the table's size then, and if it was first."""
-    added = table.groupBy(*_LOAD).agg(F.count("*").alias("rows_added"))
+    added = table.groupBy(*LOAD).agg(F.count("*").alias("rows_added"))
     report = running_sum(added, {"table_rows": F.col("rows_added")}, [LOAD_TIME])
     earliest = report.agg(F.min(LOAD_TIME)).scalar()
     return report.withColumn("first_load", F.col(LOAD_TIME) == earliest)
@@ -24,28 +22,27 @@ def ingest_report(table: DataFrame) -> DataFrame:
 def load_novelty_report(table: DataFrame) -> DataFrame:
     """Per load time and category: its rows, and how many of them earlier loads had not brought."""
     business_row = row_digest(other_columns(table, LOAD_TIME)).alias("business_row")
-    per_load = table.groupBy(business_row, *_LOAD).agg(F.count("*").alias("copies"))
+    per_load = table.groupBy(business_row, *LOAD).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     replayed = running_sum(per_load, {"so_far": copies}, [LOAD_TIME], per=["business_row"])
-    return replayed.groupBy(*_LOAD).agg(
+    return replayed.groupBy(*LOAD).agg(
         F.sum(copies).alias("n_rows"),
         F.sum(excess(copies, F.col("so_far") - copies)).alias("new_rows"),
     )
 
 
 def repeated_loads(table: DataFrame) -> DataFrame:
-    """The loads that hold the same rows as an earlier load, each equally often.
+    """The loads that hold the same rows as an earlier load of their category, each equally often.
 
-    A load is summarized by its size and the exact sums of three 60-bit slices of its rows'
-    digests. Sums do not depend on row order and are combined before the shuffle, so a load of any
-    size travels as one short row, and loads are never compared in pairs.
+    A load is summarized by its size and by the exact sums of two 64-bit numbers drawn from each
+    row's digest. Sums do not depend on row order and are combined before the shuffle, so a load of
+    any size travels as one short row, and loads are never compared in pairs.
     """
-    digests = table.select(*_LOAD, F.hex(row_digest(other_columns(table, LOAD_TIME))).alias("row"))
-    slices = (F.conv(F.substring("row", start, 15), 16, 10) for start in (1, 16, 31))
-    sums = (F.sum(value.cast("bigint").cast("decimal(28, 0)")) for value in slices)
-    loads = digests.groupBy(*_LOAD).agg(
+    digests = table.select(*LOAD, row_digest(other_columns(table, LOAD_TIME)).alias("digest"))
+    sums = (F.sum(F.xxhash64(F.lit(seed), "digest").cast("decimal(28, 0)")) for seed in (1, 2))
+    loads = digests.groupBy(*LOAD).agg(
         F.count("*").alias("n_rows"), F.concat_ws(" ", F.count("*"), *sums).alias("contents")
     )
-    return later_copies(loads, "contents", [LOAD_TIME]).select(
-        *_LOAD, F.col("original")[LOAD_TIME].alias("first_ingest_datetime"), "n_rows"
+    return later_copies(loads, "contents", [LOAD_TIME]).selectExpr(
+        *LOAD, f"original.{LOAD_TIME} AS first_ingest_datetime", "n_rows"
     )

@@ -70,13 +70,14 @@ def type_data_sets(lines: DataFrame, profile: DataFrame) -> DataFrame:
     types = profile.groupBy("header_line").agg(in_order["inferred_type"].alias("types"))
     (size,) = types.agg(F.sum(F.octet_length(F.concat_ws(",", "header_line", "types")))).first()
     if (size or 0) <= _MAX_BROADCAST_BYTES:
-        typed = lines.join(F.broadcast(types), "header_line")
+        typed = lines.join(F.broadcast(types), "header_line", "left")
     else:
-        typed = lookup_join(lines, types, "header_line", "inner")
+        typed = lookup_join(lines, types, "header_line")
 
-    def cell(type_name: Column, text: Column) -> Column:
-        members = (F.when(type_name == name, text.cast(kind)).alias(name) for name, kind in TYPES.items())
-        return F.struct(*members)
+    def cell(own_type: Column, text: Column) -> Column:
+        return F.struct(
+            *(F.when(own_type == name, text.cast(kind)).alias(name) for name, kind in TYPES.items())
+        )
 
     fields = F.slice(split_fields(F.col("line")), 1, F.size("types"))
     values = F.transform(fields, lambda field: field_value(field))

@@ -1,7 +1,7 @@
 """From the object store's messages, and the job arguments made of them, to named objects.
 
-A delivery is a row with a JSON ``body``; its other columns are kept. These operators work on streams
-as well, and no body, however broken, makes them fail.
+A delivery is a row with a JSON ``body``; its other columns are kept. No body, however broken, makes
+these operators fail, and those that do not aggregate work on streams as well.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,32 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import computed_once
 from quayside.functions.json_text import parse_object
-from quayside.functions.objects import DEFAULT_STORE, is_creation, object_uri
+from quayside.functions.objects import (
+    DEFAULT_STORE,
+    decoded_key,
+    event_instant,
+    is_creation,
+    is_removal,
+    object_uri,
+)
 from quayside.operators.columns import other_columns, tag_category
 from quayside.schemas import BUCKET_DESCRIPTOR, CATEGORY, NOTIFICATION, OBJECT, OBJECT_DESCRIPTOR
 
+# The columns of a flattened record, and the members that they hold.
+_MEMBERS = {
+    "event_time": "eventTime",
+    "event_name": "eventName",
+    "bucket_name": "s3.bucket.name",
+    "bucket_owner": "s3.bucket.ownerIdentity.principalId",
+    "bucket_arn": "s3.bucket.arn",
+    "object_key": "s3.object.key",
+    "size_bytes": "s3.object.size",
+    "etag": "s3.object.eTag",
+    "sequencer": "s3.object.sequencer",
+    "bucket": "s3.bucket",
+    "object": "s3.object",
+}
+
 
 def summarize_deliveries(deliveries: DataFrame) -> DataFrame:
     """Replace each body by its ``status`` and its numbers of records and of creations."""
@@ -40,24 +62,9 @@ def flatten_notifications(
     if first_only:
         records = F.slice(records, 1, 1)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    kept = other_columns(deliveries, "body")
-    members = {
-        "event_time": "eventTime",
-        "event_name": "eventName",
-        "bucket_name": "s3.bucket.name",
-        "bucket_owner": "s3.bucket.ownerIdentity.principalId",
-        "bucket_arn": "s3.bucket.arn",
-        "object_key": "s3.object.key",
-        "size_bytes": "s3.object.size",
-        "etag": "s3.object.eTag",
-        "sequencer": "s3.object.sequencer",
-        "bucket": "s3.bucket",
-        "object": "s3.object",
-    }
-    return deliveries.select(*kept, explode(records).alias("record_index", "record")).select(
-        *kept,
-        "record_index",
-        *(F.col(f"record.{member}").alias(name) for name, member in members.items()),
+    return deliveries.select("*", explode(records).alias("record_index", "record")).selectExpr(
+        "* EXCEPT (body, record)",
+        *(f"record.{member} AS {name}" for name, member in _MEMBERS.items()),
     )
 
 
@@ -67,12 +74,58 @@ def announcements(deliveries: DataFrame) -> DataFrame:
     return records.where(is_creation(F.col("event_name"))).dropna(subset=OBJECT)
 
 
+def with_plain_keys(records: DataFrame, decode_keys: bool = True) -> DataFrame:
+    """Undo, if asked to, the URL encoding that stores apply to the keys in their messages.
+
+    Without that, objects with a space or an accent in their key are not found.
+    """
+    if not decode_keys:
+        return records
+    return records.withColumn("object_key", decoded_key(F.col("object_key")))
+
+
+def last_removals(deliveries: DataFrame) -> DataFrame:
+    """Each object that was ever removed, under its plain key, with its latest ``removed_at``."""
+    return (
+        with_plain_keys(flatten_notifications(deliveries))
+        .where(is_removal(F.col("event_name")))
+        .groupBy(*OBJECT)
+        .agg(F.max(event_instant(F.col("event_time"))).alias("removed_at"))
+        .dropna()
+    )
+
+
 def load_manifest(deliveries: DataFrame, store: str = DEFAULT_STORE) -> DataFrame:
     """One row per announced object, with its path, category and number of announcements."""
     objects = announcements(deliveries).groupBy(*OBJECT).agg(F.count("*").alias("n_records"))
     return _located(objects, store).select(*OBJECT, "uri", CATEGORY, "n_records")
 
 
+def notification_delay_report(deliveries: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per bucket and UTC day: the creation events, and how late and how often they were delivered.
+
+    An event's delay runs from its own time to its first delivery. ``n_repeats`` counts the further
+    deliveries, each of which would make a plain handler load the file again.
+    """
+    events = (
+        announcements(deliveries)
+        .withColumn("event_ms", F.unix_millis(event_instant(F.col("event_time"))))
+        .where("event_ms IS NOT NULL")
+        .groupBy(*OBJECT, "sequencer", "event_ms")
+        .agg(
+            F.expr("count(*) - 1 AS repeats"),
+            F.expr("unix_millis(min(received_at)) - event_ms AS delay_ms"),
+        )
+    )
+    event_day = F.expr("date_from_unix_date(int(floor(event_ms / 86400000))) AS event_day")
+    return events.groupBy("bucket_name", event_day).agg(
+        F.count("*").alias("n_events"),
+        F.sum("repeats").alias("n_repeats"),
+        F.count_if(F.col("delay_ms") > late_seconds * 1000).alias("n_late"),
+        F.max("delay_ms").alias("max_delay_ms"),
+    )
+
+
 def encode_descriptors(records: DataFrame) -> DataFrame:
     """Replace ``bucket`` and ``object`` by the two JSON arguments that start a load."""
     absent_stays_absent = {"ignoreNullFields": "true"}

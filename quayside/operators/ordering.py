@@ -32,27 +32,34 @@ def number_first_rows(df: DataFrame, n: int, *columns: str) -> DataFrame:
     return limit_rows(df, n, columns).select(position.alias("sort_position"), "*")
 
 
-def number_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """All rows, led by their ``sort_position`` in the order of ``sort_rows``. Shuffles once."""
-    # Where a row was read breaks the last ties, so copies of one row can span several ranges.
+def number_rows(df: DataFrame, *columns: str, tie_break: Column | None = None) -> DataFrame:
+    """All rows, led by their ``sort_position`` in the order of ``sort_rows``. Shuffles once.
+
+    ``tie_break`` tells copies of one row apart, so that they can span several ranges. It must come
+    out the same when a task is repeated, as the default does: the partition that a row came from.
+    """
     placed = materialize(
-        df.withColumn("_source", F.spark_partition_id())
-        .orderBy(*_total_order(df, columns), "_source")
-        .drop("_source")
+        df.withColumn("_tie", F.spark_partition_id() if tie_break is None else tie_break)
+        .orderBy(*_total_order(df, columns), "_tie")
+        .drop("_tie")
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
         "sorted",
     )
+    # One row per range: what turns the ids of its rows into positions.
     rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_range"))
     shifts = placed.groupBy("_range").agg((rows_so_far - F.max("_id")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_range").select(
-        (F.col("_id") + F.col("_shift")).alias("sort_position"), *all_quoted(df.columns)
+    return placed.join(F.broadcast(shifts), "_range").selectExpr(
+        "_id + _shift AS sort_position", *all_quoted(df.columns)
     )
 
 
 def running_sum(
     df: DataFrame, values: Mapping[str, Column], order_by: Sequence[str], per: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each named value, its sum over the rows of a ``per`` group up to this row's ties."""
+    """Add each named value's sum over the rows of a ``per`` group up to this row and its ties.
+
+    The result is materialized, and so cheap to read several times.
+    """
 
     def add(left: Column, right: Column) -> Column:
         return F.coalesce(left + right, left, right)
@@ -82,6 +89,8 @@ def _running(
         .withColumns({name: aggregate(value).over(within_range) for name, value in values.items()}),
         "running",
     )
+    if len(local.inputFiles()) == 1:
+        return local
 
     # Only the last group of a range can go on in the next, so one row per range is enough.
     group = F.struct(*per)
@@ -97,7 +106,7 @@ def _running(
 
     goes_on = (F.col("_range") == F.col("_next_range")) & (group == F.col("_open_group"))
     return (
-        local.join(F.broadcast(carried), goes_on, "left")
+        local.join(F.broadcast(materialize(carried, "carried")), goes_on, "left")
         .withColumns({name: combine(F.col(name), F.col(f"_carried_{name}")) for name in values})
         .drop("_range", *carried.columns)
     )

@@ -94,10 +94,10 @@ def _split_cells(lines: DataFrame, layout: StructType, quoting: Quoting) -> Data
     return (
         lines.withColumn("_parsed", safe_for_from_csv(F.col("_line"), quoting))
         .withColumn("_parsed", computed_once(parsed))
-        .select(
+        .selectExpr(
             *_carried(lines, layout.names),
-            *(F.col(f"_parsed.{slot}").alias(name) for slot, name in zip(slots, layout.names)),
-            F.isnull("_parsed.ragged").alias(_ALL_FIELDS),
+            *(f"_parsed.{slot} AS {quoted(name)}" for slot, name in zip(slots, layout.names)),
+            f"_parsed.ragged IS NULL AS {_ALL_FIELDS}",
         )
     )
 

@@ -14,11 +14,7 @@ from quayside.operators.columns import align_columns, drop_columns, other_column
 from quayside.operators.skew import repeat_rows
 from quayside.scratch import materialize
 
-# A history is worth filtering before the shuffle once it is this large, also next to the batch.
-_LARGE_HISTORY_BYTES = 256 << 20
-_HISTORY_TO_BATCH = 4
-
-# The most 8-byte row hashes that may be broadcast for that filter.
+# The most 8-byte row hashes that may be broadcast to filter a history.
 _MAX_BROADCAST_HASHES = 5_000_000
 
 
@@ -35,11 +31,9 @@ def union_distinct(left: DataFrame, right: DataFrame, ignore: Sequence[str] = ()
 def except_all(new: DataFrame, old: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     """The copies of rows that ``new`` has beyond those in ``old``.
 
-    Equal to ``DataFrame.exceptAll``, but spares a large ``old`` the shuffle when ``new`` is small,
-    and does not leave the copies of a much repeated row to one task.
+    Equal to ``DataFrame.exceptAll``, which however builds all copies of a row in one task's memory.
     """
-    new, old = drop_columns(new, *ignore), drop_columns(old, *ignore)
-    return _surplus(count_copies(new, narrow_history(old, new)))
+    return _surplus(count_copies(drop_columns(new, *ignore), drop_columns(old, *ignore)))
 
 
 def except_all_per_source(
@@ -50,14 +44,12 @@ def except_all_per_source(
     In whatever order they did so, a row would end up as often as in the source that has it most.
     """
     columns = all_quoted(other_columns(new, source, *ignore))
-    most = (
-        new.groupBy(*columns, source)
-        .agg(F.count("*").alias("left_copies"))
-        .groupBy(columns)
-        .agg(F.max("left_copies").alias("left_copies"), F.lit(0).alias("right_copies"))
+    per_source = new.groupBy(*columns, source).agg(F.expr("count(*) AS left_copies"))
+    weighted = union_all(
+        per_source.selectExpr(*columns, "left_copies", "0L AS right_copies"),
+        _weighted(drop_columns(old, *ignore), 0, 1),
     )
-    old = narrow_history(drop_columns(old, *ignore), new.select(columns))
-    return _surplus(_sum_copies(most.unionByName(_weighted(old, 0, 1))))
+    return _surplus(_combine_copies(weighted, left="max"))
 
 
 def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,7 +57,7 @@ def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
     One aggregation rather than a join, so copies are combined before they are shuffled.
     """
-    return _sum_copies(union_all(_weighted(left, 1, 0), _weighted(right, 0, 1)))
+    return _combine_copies(union_all(_weighted(left, 1, 0), _weighted(right, 0, 1)))
 
 
 def snapshot_diff(table: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -95,15 +87,12 @@ def excess(copies: Column, over: Column) -> Column:
 
 
 def narrow_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Drop rows of a large history that cannot equal any row of a small batch.
+    """Drop the rows of a large history that no row of a small batch can equal, without a shuffle.
 
     The batch's row hashes are counted and, if few enough, broadcast; otherwise the history is
     returned whole. A hash collision only lets a needless row through.
     """
-    history = align_columns(history, batch.schema)
-    if _input_bytes(history) < max(_LARGE_HISTORY_BYTES, _HISTORY_TO_BATCH * _input_bytes(batch)):
-        return history
-    own_hash = row_hash(batch.columns)
+    own_hash = row_hash(history.columns)
     hashes = materialize(batch.select(own_hash.alias("_hash")).distinct(), "hashes")
     if hashes.count() > _MAX_BROADCAST_HASHES:
         return history
@@ -111,21 +100,16 @@ def narrow_history(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _weighted(df: DataFrame, left: int, right: int) -> DataFrame:
-    return df.withColumns({"left_copies": F.lit(left), "right_copies": F.lit(right)})
+    return df.selectExpr("*", f"{left}L AS left_copies", f"{right}L AS right_copies")
 
 
-def _sum_copies(weighted: DataFrame) -> DataFrame:
-    weights = ("left_copies", "right_copies")
-    rows = weighted.groupBy(all_quoted(other_columns(weighted, *weights)))
-    return rows.agg(*(F.sum(weight).alias(weight) for weight in weights))
+def _combine_copies(weighted: DataFrame, left: str = "sum") -> DataFrame:
+    rows = weighted.groupBy(all_quoted(other_columns(weighted, "left_copies", "right_copies")))
+    return rows.agg(
+        F.expr(f"{left}(left_copies) AS left_copies"), F.expr("sum(right_copies) AS right_copies")
+    )
 
 
 def _surplus(counted: DataFrame) -> DataFrame:
-    surplus = counted.withColumn("left_copies", F.col("left_copies") - F.col("right_copies"))
+    surplus = counted.withColumn("left_copies", F.expr("left_copies - right_copies"))
     return repeat_rows(surplus.drop("right_copies"), "left_copies")
-
-
-def _input_bytes(df: DataFrame) -> int:
-    """The size of the files that a DataFrame scans, as Spark's planner knows it."""
-    scans = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))

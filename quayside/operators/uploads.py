@@ -33,7 +33,7 @@ def resolve_uploads(requests: DataFrame, uploads: DataFrame, at: str) -> DataFra
 
     This is an as-of join. Pairing the requests of an object with its uploads would be quadratic for
     a popular one, so both are put on one time line, along which the latest upload is carried.
-    Both inputs are read twice.
+    Both inputs are read twice; the result is materialized.
     """
     request_columns = other_columns(requests, *OBJECT)
     upload_columns = [*_RECENCY, *other_columns(uploads, *UPLOAD)]
@@ -77,7 +77,7 @@ def job_run_report(runs: DataFrame, uploads: DataFrame) -> DataFrame:
         "started_at",
         "status",
         "file_id",
-        F.zeroifnull("data_lines").cast("bigint").alias("rows_added"),
+        F.zeroifnull("data_lines").alias("rows_added"),
     )
     loaded = F.col("status") == "loaded"
     totals = {"table_rows": F.col("rows_added"), "loads": loaded.cast("int")}

@@ -1,15 +1,15 @@
-"""The steps that all loads share: type the rows, tag the category, drop the index, stamp the time."""
+"""What all loads share: type the rows, tag the category, drop the index and stamp the time."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quayside.functions.columns import all_quoted
 from quayside.functions.csv_text import Quoting
-from quayside.operators.columns import LoadTime, drop_columns, stamp_ingest_time, tag_category
+from quayside.operators.columns import LoadTime, select_columns, stamp_ingest_time, tag_category
 from quayside.schemas import ARTIST_CSV, CATEGORY, INDEX, LOAD_TIME
 from quayside.sources.csv_files import CsvFiles
+from quayside.sources.landing import Landing
 
 # The table's ledger of the uploads that it has taken.
 UPLOAD_LEDGER = "uploads"
@@ -42,4 +42,13 @@ def stamped_rows(
 
 def select_stored(parsed: DataFrame, layout: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The layout's columns without the index, then the category, then ``keep``."""
-    return drop_columns(parsed.select(all_quoted([*layout.names, CATEGORY, *keep])), INDEX)
+    return select_columns(parsed, [*stored_fields(layout).names, CATEGORY, *keep])
+
+
+def stored_fields(layout: StructType) -> StructType:
+    return StructType([field for field in layout if field.name != INDEX])
+
+
+def read_headers(landing: Landing) -> DataFrame:
+    """The inventory, empty files included, with each one's ``header_line`` and ``data_lines``."""
+    return CsvFiles.fetch(landing.uploads()).with_header().describe()

@@ -1,4 +1,8 @@
-"""Loads that keep malformed input out of the table, where a plain load would store nulls."""
+"""Loads that keep malformed input out of the table, where a plain load would store nulls.
+
+Each writes its report before its rows, so no row is ever stored without its report. Running a
+stopped job again with the same ``load_id`` completes what is missing.
+"""
 
 import logging
 from datetime import datetime
@@ -7,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.columns import LoadTime, stamp_ingest_time, tag_category
-from quayside.operators.headers import check_headers
-from quayside.operators.parsing import parse_and_check
-from quayside.plans.batch import select_stored, stamped_rows
-from quayside.schemas import ARTIST_CSV, UPLOAD
+from quayside.operators.headers import check_headers, default_names, positions_of
+from quayside.operators.parsing import parse_and_check, parse_by_name, type_cells
+from quayside.plans.batch import read_headers, select_stored, stamped_rows, stored_fields
+from quayside.schemas import ARTIST_CSV, LOAD_TIME, UPLOAD
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
@@ -24,38 +28,65 @@ def ingest_header_checked(
     landing: Landing,
     table: str,
     report: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     at: LoadTime = None,
     load_id: str | None = None,
 ) -> LoadResult:
     """Load the uploads that have the layout's own header, and refuse the others whole.
 
-    Every upload is added to the table at ``report``, where ``status`` gives the reason for a refusal.
+    Every upload is added to the table at ``report``, where ``status`` says why one was refused.
     """
-    described = CsvFiles.fetch(landing.uploads()).with_header().describe()
-    checked = materialize(check_headers(described, layout).drop("header_line"), "headers")
-    accepted = F.col("status") == "loaded"
-    data_lines = F.col("data_lines").cast("bigint")
-    verdicts = checked.select(
-        *UPLOAD,
-        "status",
-        "header_fields",
-        data_lines,
-        F.when(accepted, data_lines).otherwise(0).alias("rows_loaded"),
-    )
+    checked = check_headers(read_headers(landing), layout).drop("header_line")
+    checked = materialize(checked, "headers")
+    rows_loaded = "if(status = 'loaded', data_lines, 0) AS rows_loaded"
+    verdicts = checked.selectExpr(*UPLOAD, "status", "header_fields", "data_lines", rows_loaded)
     append_or_create(verdicts, report, load_id)
-    batch = stamped_rows(CsvFiles.fetch(checked.where(accepted)), at, layout)
+    batch = stamped_rows(CsvFiles.fetch(checked.where("status = 'loaded'")), at, layout)
     return append_or_create(batch, table, load_id)
 
 
+@scratch_scope()
+def ingest_by_header_name(
+    landing: Landing,
+    table: str,
+    refused: str,
+    *,
+    layout: StructType = ARTIST_CSV,
+    at: LoadTime = None,
+    load_id: str | None = None,
+) -> LoadResult:
+    """Load each column from the field that bears its name, wherever a file has put it.
+
+    Swapped or added columns then do no harm. An upload whose header lacks a stored column is added
+    to the table at ``refused``, with its ``missing_names``.
+    """
+    fields = stored_fields(layout)
+    names = F.col("names")
+    located = materialize(
+        read_headers(landing)
+        .withColumn("names", F.coalesce(default_names(F.col("header_line")), F.array()))
+        .withColumn("positions", positions_of(fields.names, names))
+        .withColumn("missing_names", F.array_except(F.lit(fields.names), names))
+        .drop("header_line", "data_lines", "names"),
+        "headers",
+    )
+    incomplete = located.where("size(missing_names) > 0").select(*UPLOAD, "missing_names")
+    listed = append_or_create(incomplete, refused, load_id)
+    log.info("%d uploads lack a column; see %s", listed.rows_added, refused)
+
+    complete = stamp_ingest_time(tag_category(located.where("size(missing_names) = 0")), at)
+    rows = type_cells(parse_by_name(CsvFiles.fetch(complete).lines(), fields.names), fields)
+    return append_or_create(select_stored(rows, layout, [LOAD_TIME]), table, load_id)
+
+
 @scratch_scope()
 def ingest_with_quarantine(
     landing: Landing,
     table: str,
     quarantine: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     at: datetime | None = None,
     load_id: str | None = None,
 ) -> LoadResult:
@@ -68,7 +99,7 @@ def ingest_with_quarantine(
     parsed = parse_and_check(landing.files().per_file(tag_category).lines(), layout)
     checked = materialize(select_stored(parsed, layout, evidence), "lines")
 
-    set_aside = append_or_create(checked.where(F.isnotnull("reason")), quarantine, load_id)
+    set_aside = append_or_create(checked.where("reason IS NOT NULL"), quarantine, load_id)
     log.info("%d malformed lines were set aside in %s", set_aside.rows_added, quarantine)
-    well_formed = checked.where(F.isnull("reason")).drop(*evidence)
+    well_formed = checked.where("reason IS NULL").drop(*evidence)
     return append_or_create(stamp_ingest_time(well_formed, at), table, load_id)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import replace
+from datetime import datetime
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.csv_text import Quoting
 from quayside.operators.columns import LoadTime, stamp_ingest_time
-from quayside.operators.setops import except_all
-from quayside.plans.batch import UPLOAD_LEDGER, business_rows, stamped_rows
+from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
 from quayside.plans.maintenance import snapshot_table
+from quayside.plans.previews import find_new_rows
 from quayside.schemas import ARTIST_CSV, LOAD_TIME, UPLOAD
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
@@ -39,24 +40,24 @@ def ingest_files(
     quoting: Quoting = Quoting.BACKSLASH,
     at: LoadTime = None,
     load_id: str | None = None,
-    snapshot: bool = False,
+    take_snapshot: bool = False,
 ) -> LoadResult:
     """Add every row of every upload to a table, without shuffling a row.
 
-    Nothing is deduplicated, but a retry with the same ``load_id`` adds nothing. With ``snapshot``,
-    the table as it was before the load is kept as its read-only sibling.
+    Nothing is deduplicated, but a retry with the same ``load_id`` adds nothing. With
+    ``take_snapshot``, the table as it was before the load is kept as its read-only sibling.
     """
     batch = stamped_rows(landing.files(), at, layout, quoting)
-    return load_batch(batch, table, load_id=load_id, snapshot=snapshot)
+    return load_batch(batch, table, load_id=load_id, take_snapshot=take_snapshot)
 
 
 def load_batch(
-    batch: DataFrame, table: str, *, load_id: str | None = None, snapshot: bool = False
+    batch: DataFrame, table: str, *, load_id: str | None = None, take_snapshot: bool = False
 ) -> LoadResult:
     """Snapshot a table if asked, add a batch to it, and report its size afterwards."""
     spark = batch.sparkSession
     is_retry = load_id is not None and has_load(spark, table, load_id)
-    if snapshot and not is_retry and table_exists(spark, table):
+    if take_snapshot and not is_retry and table_exists(spark, table):
         snapshot_table(spark, table)
     result = append_or_create(batch, table, load_id)
     table_rows = result.rows_added if result.first_load else read_table(spark, table).count()
@@ -66,12 +67,10 @@ def load_batch(
 
 @scratch_scope()
 def ingest_new_rows(
-    landing: Landing, table: str, *, layout: StructType = ARTIST_CSV, at: LoadTime = None
+    landing: Landing, table: str, *, layout: StructType = ARTIST_CSV, at: datetime | None = None
 ) -> LoadResult:
     """Add only the copies of business rows that the table lacks. A second run adds nothing."""
-    rows = business_rows(landing.files(), layout)
-    if table_exists(landing.spark, table):
-        rows = except_all(rows, read_table(landing.spark, table), ignore=[LOAD_TIME])
+    rows = find_new_rows(landing.files(), table, layout)
     return append_or_create(stamp_ingest_time(rows, at), table)
 
 
@@ -86,11 +85,11 @@ def ingest_pending(
 ) -> list[LoadResult]:
     """Load the uploads that are not in the table's ledger, stamped with their landing time.
 
-    They are loaded oldest first, in about equal ``steps``. Each step stores its rows and its ledger
-    entries in one change, so however the job is stopped and restarted, every upload is stored once.
-    ``stop_after`` leaves the steps beyond that number to a later run.
+    They are loaded oldest first, in about equal ``steps``. Each step stores its rows and its
+    ledger entries in one change, so however the job is stopped and restarted, every upload is
+    stored once. ``stop_after`` leaves the steps beyond that number to a later run.
     """
-    pending = materialize(not_in_ledger(landing.uploads(), table, UPLOAD_LEDGER), "pending")
+    pending = materialize(not_in_ledger(landing.listing(), table, UPLOAD_LEDGER), "pending")
     results = []
     for uploads in islice(_oldest_first(pending, steps), stop_after):
         batch = stamped_rows(CsvFiles.fetch(uploads), F.col("landed_at"), layout)

@@ -6,14 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.folder import Folder
 from quayside.operators.copies import earliest_copies
+from quayside.operators.history import repeated_loads
 from quayside.operators.setops import compare_copy, except_all
-from quayside.scratch import scratch_scope
+from quayside.schemas import LOAD
+from quayside.scratch import materialize, scratch_scope
 from quayside.sources.table import (
     LoadResult,
+    RewriteResult,
     append_or_create,
-    overwrite_table,
+    copy_table,
+    delete_matching,
     read_table,
     rewrite_table,
     table_exists,
@@ -39,24 +42,25 @@ def snapshot_path(table: str) -> str:
     return f"{parent}{slash}{SNAPSHOT_PREFIX}{name}"
 
 
-def snapshot_table(spark: SparkSession, table: str, snapshot: str | None = None) -> int:
-    """Copy a table over its previous snapshot, and count the rows. Later loads leave it alone."""
+def snapshot_table(spark: SparkSession, table: str, snapshot: str | None = None) -> str:
+    """Copy a table over its previous snapshot, and return the snapshot's path.
+
+    Later loads leave the snapshot alone. Only what was loaded since the last one is copied.
+    """
     snapshot = snapshot or snapshot_path(table)
-    if Folder(spark, table).holds(Folder(spark, snapshot).uri):
-        raise ValueError(f"the snapshot of {table} must lie outside of it")
-    return overwrite_table(read_table(spark, table), snapshot)
+    copy_table(spark, table, snapshot)
+    return snapshot
 
 
-def restore_snapshot(spark: SparkSession, table: str, snapshot: str | None = None) -> int:
-    """Roll a table back to its snapshot, and count the rows.
+def restore_snapshot(spark: SparkSession, table: str, snapshot: str | None = None) -> None:
+    """Roll a table back to its snapshot.
 
     The table still remembers the loads that are undone, so that a retry or a scheduled job does not
     bring them straight back.
     """
-    return overwrite_table(read_table(spark, snapshot or snapshot_path(table)), table)
+    copy_table(spark, snapshot or snapshot_path(table), table)
 
 
-@scratch_scope()
 def recover_lost_rows(spark: SparkSession, table: str, snapshot: str | None = None) -> LoadResult:
     """Add back the copies of rows that the snapshot has and the table lacks. Later loads stay."""
     lost = read_table(spark, snapshot or snapshot_path(table))
@@ -65,11 +69,22 @@ def recover_lost_rows(spark: SparkSession, table: str, snapshot: str | None = No
     return append_or_create(lost, table)
 
 
-def deduplicate_table(spark: SparkSession, table: str) -> int:
-    """Keep each business row once, with its earliest load time, and count what remains."""
+def deduplicate_table(spark: SparkSession, table: str) -> RewriteResult:
+    """Keep each business row once, with its earliest load time."""
     return rewrite_table(spark, table, earliest_copies)
 
 
+@scratch_scope()
+def remove_repeated_loads(spark: SparkSession, table: str) -> RewriteResult:
+    """Undo the loads that repeat an earlier one whole.
+
+    Gentler than ``deduplicate_table``: a row that a file listed twice, or that two different files
+    share, stays as often as it was loaded.
+    """
+    repeats = materialize(repeated_loads(read_table(spark, table)).select(*LOAD), "repeats")
+    return delete_matching(table, repeats, list(LOAD))
+
+
 def compact_table(
     spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> Compaction:
@@ -78,19 +93,18 @@ def compact_table(
     Nothing is shuffled and larger files are not read, so the cost follows what was loaded since the
     last compaction rather than the size of the table.
     """
-    files = table_files(spark, table)
-    small = [file for file in files if file.size < target_bytes / 2]
-    wanted = math.ceil(sum(file.size for file in small) / target_bytes)
+    sizes = dict(table_files(spark, table).collect())
+    small = [name for name, size in sizes.items() if size < target_bytes / 2]
+    wanted = math.ceil(sum(map(sizes.get, small)) / target_bytes)
     if 0 < wanted < len(small):
-        names = [file.name for file in small]
-        rewrite_table(spark, table, lambda rows: rows.coalesce(wanted), names)
-    result = Compaction(len(files), len(table_files(spark, table)))
+        rewrite_table(spark, table, lambda rows: rows.coalesce(wanted), small)
+    result = Compaction(len(sizes), table_files(spark, table).count())
     log.info("%s: compacted %d files into %d", table, result.files_before, result.files_after)
     return result
 
 
 def verify_table_copy(spark: SparkSession, table: str, copy: str) -> DataFrame:
-    """Copy a table to a new folder and compare the written files with it, value by value."""
+    """Write a table anew to another folder and compare those files with it, value by value."""
     if table_exists(spark, copy):
         raise FileExistsError(f"{copy} already holds data")
     source = read_table(spark, table)

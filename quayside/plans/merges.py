@@ -1,4 +1,7 @@
-"""Loads that replace stored rows instead of only adding to them."""
+"""Loads that replace stored rows instead of only adding to them.
+
+Each rewrites only the table's files that hold a row to be replaced, in one all-or-nothing change.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.columns import LoadTime, filter_equals, tag_category
 from quayside.operators.copies import greatest_per_key
-from quayside.operators.setops import union_all
+from quayside.operators.notifications import last_removals
 from quayside.operators.uploads import latest_uploads
 from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
 from quayside.schemas import ARTIST_CSV, ARTIST_KEY, CATEGORY, LOAD_TIME, OBJECT, UPLOAD
@@ -16,11 +19,11 @@ from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
 from quayside.sources.table import (
-    STALE,
-    append_or_create,
+    RewriteResult,
+    delete_matching,
+    merge_batch,
+    not_in_ledger,
     read_ledger,
-    replace_rows,
-    rewrite_table,
     table_exists,
 )
 
@@ -32,64 +35,89 @@ def reload_category(
     landing: Landing,
     table: str,
     category: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     at: LoadTime = None,
-) -> None:
+) -> RewriteResult:
     """Replace a category's rows by those of the latest upload of each of its objects.
 
-    Uploads of other categories are not opened, and files without the category are not rewritten.
+    Uploads of other categories are not opened.
     """
-    current = latest_uploads(filter_equals(tag_category(landing.uploads()), CATEGORY, category))
-    batch = stamped_rows(CsvFiles.fetch(materialize(current, "current")), at, layout)
-    replace_rows(batch, table, lambda stored: stored.withColumn(STALE, F.col(CATEGORY) == category))
+    current = latest_uploads(filter_equals(tag_category(landing.listing()), CATEGORY, category))
+    elsewhere = ~F.col(CATEGORY).eqNullSafe(category)
+    return merge_batch(
+        stamped_rows(CsvFiles.fetch(materialize(current, "current")), at, layout),
+        table,
+        affected=lambda stored: filter_equals(stored, CATEGORY, category),
+        combine=lambda stored, batch: stored.where(elsewhere).union(batch),
+    )
 
 
 @scratch_scope()
-def ingest_replace_reuploads(landing: Landing, table: str, layout: StructType = ARTIST_CSV) -> None:
+def ingest_replace_reuploads(
+    landing: Landing, table: str, *, layout: StructType = ARTIST_CSV
+) -> RewriteResult:
     """Keep in a table exactly the rows of each object's latest upload, with its bucket and key.
 
-    Only uploads that are newer than the one loaded for their object are opened. The ledger remembers
-    that one even if it had no rows, so an old upload that arrives late changes nothing.
+    Only uploads that are newer than the one loaded for their object are opened. The ledger
+    remembers that one even if it had no rows, so an old upload that arrives late changes nothing.
     """
-    uploads = landing.uploads()
-    loaded = read_ledger(landing.spark, table, UPLOAD_LEDGER) or uploads.select(*UPLOAD).limit(0)
-    unseen = uploads.join(loaded, list(UPLOAD), "left_anti")
-    latest = latest_uploads(unseen.unionByName(loaded, allowMissingColumns=True))
-    newer = materialize(latest.where(F.isnotnull("path")), "newer")
-
-    batch = stamped_rows(CsvFiles.fetch(newer), F.col("landed_at"), layout, keep=OBJECT)
-    reuploaded = newer.join(loaded.select(*OBJECT).distinct(), list(OBJECT), "left_semi")
-    superseded = reuploaded.select(*OBJECT, F.lit(True).alias(STALE))
-    replace_rows(
-        batch,
+    candidates = not_in_ledger(landing.listing(), table, UPLOAD_LEDGER)
+    loaded = read_ledger(landing.spark, table, UPLOAD_LEDGER)
+    if loaded is not None:
+        candidates = candidates.unionByName(loaded, allowMissingColumns=True)
+    newer = materialize(latest_uploads(candidates).where("path IS NOT NULL"), "newer")
+    objects, on = newer.select(*OBJECT), list(OBJECT)
+    return merge_batch(
+        stamped_rows(CsvFiles.fetch(newer), F.col("landed_at"), layout, keep=OBJECT),
         table,
-        lambda stored: stored.join(superseded, list(OBJECT), "left"),
+        affected=lambda stored: stored.join(objects, on, "left_semi"),
+        combine=lambda stored, batch: batch.unionByName(stored.join(objects, on, "left_anti")),
         ledgers={UPLOAD_LEDGER: newer.select(*UPLOAD)},
     )
 
 
-def upsert_rows(rows: DataFrame, table: str, key: Sequence[str] = CURRENT_ARTIST_KEY) -> int:
-    """Merge rows into a table that holds each key's row of the latest load time; count the keys.
+@scratch_scope()
+def apply_removals(deliveries: DataFrame, table: str) -> RewriteResult:
+    """Drop from a table of ``ingest_replace_reuploads`` the uploads that were removed again.
+
+    An upload is gone if its object has a removal event that is not older than the upload.
+    """
+    removals = last_removals(deliveries).toDF("_bucket", "_key", "_removed_at")
+    is_gone = F.expr(f"bucket_name = _bucket AND object_key = _key AND {LOAD_TIME} <= _removed_at")
+    return delete_matching(table, materialize(removals, "removals"), is_gone)
+
+
+@scratch_scope()
+def upsert_rows(
+    rows: DataFrame, table: str, key: Sequence[str] = CURRENT_ARTIST_KEY
+) -> RewriteResult:
+    """Merge rows into a table that holds, for each key, its row of the latest load time.
 
     Rows with a null in the key are left out. The order of merges does not matter.
     """
 
     def newest(candidates: DataFrame) -> DataFrame:
-        return greatest_per_key(candidates.dropna(subset=list(key)), key, [LOAD_TIME])
+        return greatest_per_key(candidates, key, [LOAD_TIME])
 
-    spark = rows.sparkSession
-    if not table_exists(spark, table):
-        return append_or_create(newest(rows), table).rows_added
-    return rewrite_table(spark, table, lambda current: newest(union_all(current, rows)))
+    rows = rows.dropna(subset=list(key))
+    if table_exists(rows.sparkSession, table):
+        rows = materialize(newest(rows), "updates")
+    return merge_batch(
+        rows,
+        table,
+        affected=lambda stored: stored.join(rows.select(*key), list(key), "left_semi"),
+        combine=lambda stored, batch: newest(stored.union(batch)),
+    )
 
 
 @scratch_scope()
 def upsert_files(
     landing: Landing,
     table: str,
+    *,
     layout: StructType = ARTIST_CSV,
     key: Sequence[str] = CURRENT_ARTIST_KEY,
-) -> int:
-    """``upsert_rows`` for all uploads, whose rows are as new as their landing time."""
+) -> RewriteResult:
+    """Merge all uploads into a table of current rows. A row is as new as its upload."""
     return upsert_rows(stamped_rows(landing.files(), F.col("landed_at"), layout), table, key)

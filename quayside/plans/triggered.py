@@ -2,7 +2,7 @@
 
 However many requests there are, they are resolved by one join and loaded by one write, and only the
 named files are opened. A request that finds no file does not hold up the others: it is added to the
-table at ``failures``, with the reason in ``status``.
+table at ``failures``, with the reason in ``status``, and tried again by the next call.
 """
 
 import logging
@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.functions.objects import decoded_key
 from quayside.operators.columns import LoadTime
-from quayside.operators.notifications import announcements, decode_descriptors, flatten_notifications
+from quayside.operators.notifications import (
+    announcements,
+    decode_descriptors,
+    flatten_notifications,
+    with_plain_keys,
+)
 from quayside.operators.uploads import resolve_latest, resolve_uploads, run_requests
 from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
 from quayside.plans.loads import load_batch
@@ -38,14 +42,15 @@ def run_job(
     layout: StructType = ARTIST_CSV,
     at: datetime | None = None,
     load_id: str | None = None,
-    snapshot: bool = False,
+    take_snapshot: bool = False,
+    decode_keys: bool = False,
 ) -> LoadResult:
     """Load the one object that two descriptors name, given as JSON. Raises if it cannot."""
     arguments = landing.spark.range(1).select(
         F.lit(new_bucket_name).alias("new_bucket_name"),
         F.lit(new_object_key).alias("new_object_key"),
     )
-    request = decode_descriptors(arguments).select(*OBJECT)
+    request = with_plain_keys(decode_descriptors(arguments), decode_keys).select(*OBJECT)
     found = materialize(resolve_latest(request, landing.uploads(request)), "request")
     outcome = found.first()
     if outcome.status == "bad_arguments":
@@ -53,12 +58,12 @@ def run_job(
     if outcome.status == "not_found":
         raise FileNotFoundError(f"{outcome.bucket_name} holds no object {outcome.object_key}")
     batch = stamped_rows(CsvFiles.fetch(found), at, layout)
-    return load_batch(batch, table, load_id=load_id, snapshot=snapshot)
+    return load_batch(batch, table, load_id=load_id, take_snapshot=take_snapshot)
 
 
 @scratch_scope()
 def ingest_job_runs(
-    runs: DataFrame, landing: Landing, table: str, failures: str, layout: StructType = ARTIST_CSV
+    runs: DataFrame, landing: Landing, table: str, failures: str, *, layout: StructType = ARTIST_CSV
 ) -> LoadResult:
     """Load for each run the upload that its arguments named when it started.
 
@@ -76,14 +81,16 @@ def ingest_on_notification(
     landing: Landing,
     table: str,
     failures: str,
+    *,
     layout: StructType = ARTIST_CSV,
+    decode_keys: bool = False,
 ) -> LoadResult:
     """Load for each delivery the upload that its first record named when it arrived.
 
     The kind of event is not checked, and a message that is delivered twice loads twice. A
     ``delivery_id`` loads once, also across calls.
     """
-    requests = _first_records(not_in_ledger(deliveries, table, "deliveries"))
+    requests = _first_records(not_in_ledger(deliveries, table, "deliveries"), decode_keys)
     resolved = resolve_uploads(requests, landing.uploads(requests), "received_at")
     at, ledgers = F.col("received_at"), {"deliveries": ["delivery_id"]}
     return load_resolved(resolved, table, failures, at, layout, ledgers=ledgers)
@@ -95,22 +102,19 @@ def ingest_notified(
     landing: Landing,
     table: str,
     failures: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     at: LoadTime = None,
     decode_keys: bool = False,
 ) -> LoadResult:
     """Load the latest upload of every object that is announced as created.
 
-    An upload loads once, however often it is announced and also across calls. Stores URL-encode the
-    keys in their messages; ``decode_keys`` undoes that, and so finds keys with spaces or accents.
+    An upload loads once, however often it is announced and also across calls.
     """
-    announced = announcements(deliveries)
-    if decode_keys:
-        announced = announced.withColumn("object_key", decoded_key(F.col("object_key")))
-    requests = announced.select(*OBJECT).distinct()
-    resolved = not_in_ledger(resolve_latest(requests, landing.uploads(requests)), table, UPLOAD_LEDGER)
-    return load_resolved(resolved, table, failures, at, layout, ledgers={UPLOAD_LEDGER: UPLOAD})
+    requests = with_plain_keys(announcements(deliveries), decode_keys).select(*OBJECT).distinct()
+    resolved = resolve_latest(requests, landing.uploads(requests))
+    unseen = materialize(not_in_ledger(resolved, table, UPLOAD_LEDGER), "requests")
+    return load_resolved(unseen, table, failures, at, layout, ledgers={UPLOAD_LEDGER: UPLOAD})
 
 
 @scratch_scope()
@@ -119,10 +123,11 @@ def ingest_missed_files(
     landing: Landing,
     table: str,
     report: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     at: LoadTime = None,
     load_id: str | None = None,
+    decode_keys: bool = False,
 ) -> LoadResult:
     """Load the uploads that ``ingest_on_notification`` passes over, and list them in ``report``.
 
@@ -130,7 +135,8 @@ def ingest_missed_files(
     is caught up on once, also across calls.
     """
     uploads = landing.uploads()
-    triggered = resolve_uploads(_first_records(deliveries), uploads.select(*UPLOAD), "received_at")
+    requests = _first_records(deliveries, decode_keys)
+    triggered = resolve_uploads(requests, uploads.select(*UPLOAD), "received_at")
     passed_over = uploads.join(triggered.select(*UPLOAD).distinct(), list(UPLOAD), "left_anti")
     missed = materialize(not_in_ledger(passed_over, table, UPLOAD_LEDGER), "missed")
 
@@ -152,19 +158,21 @@ def load_resolved(
 ) -> LoadResult:
     """Load the upload that each request was resolved to, and report the requests without one.
 
-    ``ledgers`` names the columns of the successful requests to record with the rows.
+    ``resolved`` must be materialized. ``ledgers`` names the columns of the successful requests to
+    record with the rows.
     """
-    resolved = materialize(resolved, "requests")
     failed = resolved.where("status != 'loaded'").drop("landed_at", "file_id", "size_bytes", "path")
     reported = append_or_create(failed, failures, load_id)
     log.info("%d requests found no file; see %s", reported.rows_added, failures)
 
     found = resolved.where("status = 'loaded'")
     entries = {name: found.select(*columns) for name, columns in (ledgers or {}).items()}
-    return append_or_create(stamped_rows(CsvFiles.fetch(found), at, layout), table, load_id, entries)
+    batch = stamped_rows(CsvFiles.fetch(found), at, layout)
+    return append_or_create(batch, table, load_id, entries)
 
 
-def _first_records(deliveries: DataFrame) -> DataFrame:
+def _first_records(deliveries: DataFrame, decode_keys: bool) -> DataFrame:
     """The object that each delivery's first record names; nulls for one without records."""
     records = flatten_notifications(deliveries, first_only=True, keep_empty=True)
-    return materialize(records.select("delivery_id", "received_at", *OBJECT), "requests")
+    requests = with_plain_keys(records, decode_keys).select("delivery_id", "received_at", *OBJECT)
+    return materialize(requests, "requests")

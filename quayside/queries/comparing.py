@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators import dry_run, setops, sql, uploads
-from quayside.operators.columns import filter_equals, tag_category
+from quayside.operators import setops, sql, uploads
+from quayside.operators.columns import filter_equals
 from quayside.operators.ordering import number_first_rows
-from quayside.plans.batch import business_rows
+from quayside.plans import previews
 from quayside.queries.sql_parts import BUSINESS, KEY_CATEGORY, LANDED, STORED
 from quayside.queries.workspace import CHOSEN_CATEGORY, Workspace
 from quayside.schemas import CATEGORY, LOAD_TIME
@@ -14,15 +14,13 @@ from quayside.schemas import CATEGORY, LOAD_TIME
 def find_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies of landed rows that the table does not hold yet."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.landing().files())
-    return setops.except_all(landed, work.recorded("stored_artists"), ignore=[LOAD_TIME])
+    return previews.find_new_rows(work.landing().files(), work.recorded_path())
 
 
 def find_new_rows_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as ``find_new_rows``, found by a SQL query over two views."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.landing().files())
-    return sql.except_all_sql(spark, landed, work.recorded("stored_artists"), ignore=[LOAD_TIME])
+    return previews.find_new_rows_sql(work.landing().files(), work.recorded_path())
 
 
 FIND_NEW_ROWS_SQL = f"""
@@ -32,8 +30,7 @@ WITH {LANDED} SELECT {BUSINESS} FROM landed EXCEPT ALL SELECT {BUSINESS} FROM st
 def find_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copies of stored rows that the landed files could not supply again."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.recorded_files())
-    return setops.except_all(work.recorded("stored_artists"), landed, ignore=[LOAD_TIME])
+    return previews.find_dropped_rows(work.recorded_files(), work.recorded_path())
 
 
 FIND_DROPPED_ROWS_SQL = f"""
@@ -43,8 +40,7 @@ WITH {LANDED} SELECT {BUSINESS} FROM stored_artists EXCEPT ALL SELECT {BUSINESS}
 def merge_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business row of the landed files and the table, once."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.landing().files())
-    return setops.union_distinct(landed, work.recorded("stored_artists"), ignore=[LOAD_TIME])
+    return previews.merge_distinct_rows(work.landing().files(), work.recorded_path())
 
 
 MERGE_DISTINCT_ROWS_SQL = f"""
@@ -56,8 +52,7 @@ def category_first_by_name(
 ) -> DataFrame:
     """The first distinct rows of one category by artist name, for checking a merge by eye."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.recorded_files())
-    merged = setops.union_distinct(landed, work.recorded("stored_artists"), ignore=[LOAD_TIME])
+    merged = previews.merge_distinct_rows(work.recorded_files(), work.recorded_path())
     return number_first_rows(filter_equals(merged, CATEGORY, category), n, "artist_name")
 
 
@@ -71,12 +66,7 @@ QUALIFY sort_position <= 20"""
 def file_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file on its own, how many of its rows the table does not hold yet."""
     work = Workspace(spark, data_dir)
-    files = work.recorded_files()
-    return dry_run.file_load_status(
-        tag_category(files.describe()).select("file_id", CATEGORY),
-        business_rows(files, keep=["file_id"]),
-        work.recorded("stored_artists"),
-    )
+    return previews.file_load_status(work.recorded_files(), work.recorded_path())
 
 
 FILE_LOAD_STATUS_SQL = f"""
@@ -93,8 +83,7 @@ GROUP BY ALL"""
 def classify_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many landed rows are new for which reason."""
     work = Workspace(spark, data_dir)
-    landed = business_rows(work.recorded_files())
-    return dry_run.classify_new_rows(landed, work.recorded("stored_artists"))
+    return previews.classify_new_rows(work.recorded_files(), work.recorded_path())
 
 
 CLASSIFY_NEW_ROWS_SQL = f"""
@@ -148,8 +137,10 @@ USING (language_category)
 """
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, query: str = _ROWS_PER_CATEGORY) -> DataFrame:
-    """Run SQL over the views ``artists`` and ``artists_snapshot``: by default, rows per category."""
+def sql_over_views(
+    spark: SparkSession, data_dir: str, query: str = _ROWS_PER_CATEGORY
+) -> DataFrame:
+    """SQL over the views ``artists`` and ``artists_snapshot``: by default, rows per category."""
     table, snapshot = _table_and_snapshot(spark, data_dir)
     return sql.sql_over_views(spark, query, artists=table, artists_snapshot=snapshot)
 

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import notifications, uploads
 from quayside.plans import triggered
-from quayside.queries.sql_parts import BUSINESS, KEY_CATEGORY, LANDED, RECORDS, RUNS, STAMP, resolved
+from quayside.queries.sql_parts import (
+    BUSINESS,
+    EVENT_INSTANT,
+    KEY_CATEGORY,
+    LANDED,
+    PLAIN_KEY,
+    RECORDS,
+    RUNS,
+    STAMP,
+    resolved,
+)
 from quayside.queries.workspace import LOADED_AT, Workspace
 from quayside.sources.table import read_load
 
@@ -55,7 +65,8 @@ def encode_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.encode_descriptors(descriptors)
 
 
-ENCODE_DESCRIPTORS_SQL = f"WITH {RECORDS} SELECT delivery_id, record_index, {_ARGUMENTS} FROM records"
+ENCODE_DESCRIPTORS_SQL = f"""
+WITH {RECORDS} SELECT delivery_id, record_index, {_ARGUMENTS} FROM records"""
 
 
 def dispatch_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +91,28 @@ SELECT bucket_name, object_key, {_URI}, {KEY_CATEGORY} AS language_category, cou
 FROM announced GROUP BY bucket_name, object_key"""
 
 
+def notification_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bucket and day, how late and how often the creation events were delivered."""
+    deliveries = Workspace(spark, data_dir).recorded("notifications")
+    return notifications.notification_delay_report(deliveries)
+
+
+NOTIFICATION_DELAY_REPORT_SQL = f"""
+WITH {RECORDS},
+creations AS (
+    SELECT bucket_name, object_key, sequencer, {EVENT_INSTANT} AS made_at, count(*) - 1 AS repeats,
+        min(received_at) AS first_received_at
+    FROM announced WHERE made_at IS NOT NULL GROUP BY ALL
+),
+delays AS (
+    SELECT *, epoch_us(first_received_at) // 1000 - epoch_ms(made_at) AS delay_ms FROM creations
+)
+SELECT bucket_name, CAST(timezone('UTC', made_at) AS DATE) AS event_day, count(*) AS n_events,
+    CAST(sum(repeats) AS BIGINT) AS n_repeats, count(*) FILTER (delay_ms > 3600000) AS n_late,
+    max(delay_ms) AS max_delay_ms
+FROM delays GROUP BY ALL"""
+
+
 def decode_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, key, category and path that each run's two JSON arguments name."""
     runs = Workspace(spark, data_dir).recorded("job_runs")
@@ -144,8 +177,8 @@ SELECT {BUSINESS}, started_at AS ingest_datetime FROM resolved JOIN landed USING
 def ingest_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the deliveries build, each loading the file that its first record names."""
     with Workspace(spark, data_dir) as work:
-        deliveries = work.recorded("notifications")
-        triggered.ingest_on_notification(deliveries, work.landing(), work.table, work.path("failures"))
+        deliveries, failures = work.recorded("notifications"), work.path("failures")
+        triggered.ingest_on_notification(deliveries, work.landing(), work.table, failures)
         return work.read()
 
 
@@ -175,10 +208,7 @@ def ingest_decoded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_announced(spark, data_dir, decode_keys=True)
 
 
-INGEST_DECODED_KEYS_SQL = _announced_rows(
-    """if(regexp_full_match(object_key, '([^%]|%[0-9A-Fa-f]{2})*'),
-        url_decode(replace(object_key, '+', ' ')), object_key)"""
-)
+INGEST_DECODED_KEYS_SQL = _announced_rows(PLAIN_KEY)
 
 
 def ingest_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:

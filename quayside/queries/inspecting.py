@@ -1,6 +1,7 @@
 """Looking at the stored table: counts, extracts, order and history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import columns, counting, history, ordering
 from quayside.queries.sql_parts import ARTIST, BUSINESS, STAMP, STORED
@@ -71,7 +72,7 @@ FILTER_EQUALS_SQL = f"{READ_TABLE_SQL} WHERE language_category = '{CHOSEN_CATEGO
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows as business rows: without a load time, and without an index if they had one."""
+    """The stored rows as business rows: without a load time, nor an index if they had one."""
     return columns.drop_columns(_stored(spark, data_dir), INDEX, LOAD_TIME)
 
 
@@ -101,14 +102,16 @@ LIMIT_ROWS_SQL = f"{READ_TABLE_SQL} {_BY_NAME} LIMIT 25"
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row with its position in the order of artist names."""
-    return ordering.number_rows(_stored(spark, data_dir), "artist_name")
+    place_in_file = F.col("_metadata.row_index")
+    return ordering.number_rows(_stored(spark, data_dir), "artist_name", tie_break=place_in_file)
 
 
-SORT_ROWS_SQL = f"SELECT row_number() OVER ({_BY_NAME}) AS sort_position, {STORED} FROM stored_artists"
+SORT_ROWS_SQL = f"""
+SELECT row_number() OVER ({_BY_NAME}) AS sort_position, {STORED} FROM stored_artists"""
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load and category: the rows added, the table's size afterwards, and if it was first."""
+    """Per load and category: the rows added, the table's size afterwards, and if it was first."""
     return history.ingest_report(_stored(spark, data_dir))
 
 

@@ -7,8 +7,11 @@ from quayside.plans import checked, loads, merges
 from quayside.queries.sql_parts import (
     ARTIST,
     BUSINESS,
+    EVENT_INSTANT,
     KEY_CATEGORY,
     LANDED,
+    PLAIN_KEY,
+    RECORDS,
     STAMP,
     STORED,
     TYPED_CELLS,
@@ -30,11 +33,12 @@ INGEST_FILES_SQL = f"WITH {LANDED} SELECT {BUSINESS}, {STAMP} FROM landed"
 def ingest_append_with_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after it is snapshotted and all landed files are added to it."""
     with Workspace(spark, data_dir) as work:
-        loads.ingest_files(work.landing(), work.start_table(), at=LOADED_AT, snapshot=True)
+        loads.ingest_files(work.landing(), work.start_table(), at=LOADED_AT, take_snapshot=True)
         return work.read()
 
 
-INGEST_APPEND_WITH_SNAPSHOT_SQL = f"{INGEST_FILES_SQL} UNION ALL SELECT {STORED} FROM stored_artists"
+INGEST_APPEND_WITH_SNAPSHOT_SQL = f"""
+{INGEST_FILES_SQL} UNION ALL SELECT {STORED} FROM stored_artists"""
 
 
 def ingest_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,8 @@ INGEST_NEW_ROWS_SQL = f"""
 WITH {LANDED}
 SELECT {STORED} FROM stored_artists
 UNION ALL
-SELECT *, {STAMP} FROM (SELECT {BUSINESS} FROM landed EXCEPT ALL SELECT {BUSINESS} FROM stored_artists)"""
+SELECT *, {STAMP}
+FROM (SELECT {BUSINESS} FROM landed EXCEPT ALL SELECT {BUSINESS} FROM stored_artists)"""
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,8 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""
-WITH {LANDED} SELECT {STORED} FROM stored_artists UNION ALL SELECT {BUSINESS}, landed_at FROM landed"""
+WITH {LANDED}
+SELECT {STORED} FROM stored_artists UNION ALL SELECT {BUSINESS}, landed_at FROM landed"""
 
 
 def ingest_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,8 @@ WITH records AS (
 split AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')) AS cells
+        lambda field: nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+    ) AS cells
     FROM records
 )
 SELECT {BUSINESS}, {STAMP} FROM (SELECT *, {TYPED_CELLS} FROM split)"""
@@ -118,6 +125,24 @@ SELECT file_id,
 FROM headers"""
 
 
+def ingest_by_header_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that a load creates when it finds each column by its name in the file's header."""
+    with Workspace(spark, data_dir) as work:
+        refused = work.path("refused")
+        checked.ingest_by_header_name(work.landing(), work.table, refused, at=LOADED_AT)
+        return work.read()
+
+
+INGEST_BY_HEADER_NAME_SQL = f"""
+WITH {LANDED},
+reordered AS (
+    SELECT files.language_category,
+        list_transform({ARTIST_CSV.names}, lambda name: cells[list_position(names, name)]) AS cells
+    FROM lines JOIN files USING (file_id) WHERE list_has_all(names, {ARTIST_CSV.names[1:]})
+)
+SELECT {BUSINESS}, {STAMP} FROM (SELECT *, {TYPED_CELLS} FROM reordered)"""
+
+
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load stored, together with the malformed lines that it set aside."""
     with Workspace(spark, data_dir) as work:
@@ -169,8 +194,26 @@ SELECT {BUSINESS}, landed_at AS ingest_datetime, bucket_name, object_key
 FROM landed JOIN latest USING (file_id)"""
 
 
+def ingest_apply_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of each object's latest rows, without the objects that were removed afterwards."""
+    with Workspace(spark, data_dir) as work:
+        merges.ingest_replace_reuploads(work.landing(), work.table)
+        merges.apply_removals(work.recorded("notifications"), work.table)
+        return work.read()
+
+
+INGEST_APPLY_REMOVALS_SQL = f"""
+WITH {RECORDS},
+removals AS (
+    SELECT bucket_name AS bucket, {PLAIN_KEY} AS key, {EVENT_INSTANT} AS removed_at
+    FROM records WHERE starts_with(event_name, 'ObjectRemoved:')
+)
+SELECT * FROM ({INGEST_REPLACE_REUPLOADS_SQL})
+ANTI JOIN removals ON bucket_name = bucket AND object_key = key AND ingest_datetime <= removed_at"""
+
+
 def upsert_current_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's newest row per category: built from the stored rows, then merged with landed ones."""
+    """Each artist's newest row per category: first of the stored rows, then of landed ones too."""
     with Workspace(spark, data_dir) as work:
         merges.upsert_rows(work.recorded("stored_artists"), work.table)
         merges.upsert_files(work.landing(), work.table)

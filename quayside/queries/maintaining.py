@@ -6,21 +6,24 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.folder import Folder
 from quayside.plans import loads, maintenance
+from quayside.queries.inspecting import REPEATED_LOADS_SQL
 from quayside.queries.sql_parts import BUSINESS, STORED
 from quayside.queries.workspace import LOADED_AT, Workspace
 from quayside.schemas import LOAD_TIME
 from quayside.sources import table
 
-_ROWS_PER_DAILY_FILE = 1_000_000
+_ROWS_PER_DAILY_FILE = 50_000
+_MIN_TARGET_BYTES = 1 << 20
 
 
 def snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new snapshot, taken over an older one and read after the table has had another load."""
     with _with_table_and_snapshot(spark, data_dir) as work:
-        maintenance.snapshot_table(spark, work.table)
+        snapshot = maintenance.snapshot_table(spark, work.table)
         loads.ingest_files(work.landing(), work.table, at=LOADED_AT)
-        return table.read_table(spark, maintenance.snapshot_path(work.table))
+        return table.read_table(spark, snapshot)
 
 
 SNAPSHOT_TABLE_SQL = f"SELECT {STORED} FROM stored_artists"
@@ -68,11 +71,27 @@ DEDUPLICATE_TABLE_SQL = f"""
 SELECT {BUSINESS}, min(ingest_datetime) AS ingest_datetime FROM stored_artists GROUP BY ALL"""
 
 
+def remove_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table after the loads that repeated an earlier one whole are taken out."""
+    work = Workspace(spark, data_dir)
+    maintenance.remove_repeated_loads(spark, work.start_table())
+    return work.read()
+
+
+REMOVE_REPEATED_LOADS_SQL = f"""
+SELECT {STORED} FROM stored_artists
+ANTI JOIN ({REPEATED_LOADS_SQL}) USING (ingest_datetime, language_category)"""
+
+
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table, stored in separate files for each day's loads, after those are merged."""
+    """The table, stored in separate files for each day's loads, after those are merged.
+
+    A table too small to give each core a file of the usual size is given smaller files.
+    """
     work = Workspace(spark, data_dir)
     table.append_or_create(_in_daily_partitions(work.recorded("stored_artists")), work.table)
-    maintenance.compact_table(spark, work.table)
+    per_core = max(_MIN_TARGET_BYTES, Folder(spark, work.table).size_bytes() // work.cores)
+    maintenance.compact_table(spark, work.table, min(per_core, maintenance.TARGET_FILE_BYTES))
     return work.read()
 
 
@@ -82,8 +101,7 @@ COMPACT_TABLE_SQL = f"SELECT {STORED} FROM stored_artists"
 def verify_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that prove a written copy of the table to be faithful."""
     work = Workspace(spark, data_dir)
-    source = work.recorded_path("stored_artists")
-    return maintenance.verify_table_copy(spark, source, work.path("copy"))
+    return maintenance.verify_table_copy(spark, work.recorded_path(), work.path("copy"))
 
 
 VERIFY_TABLE_COPY_SQL = """
@@ -100,7 +118,7 @@ def _with_table_and_snapshot(spark: SparkSession, data_dir: str) -> Workspace:
 
 
 def _in_daily_partitions(rows: DataFrame) -> DataFrame:
-    """Give each UTC day of loads a partition of its own, and a busy day several."""
+    """Give each UTC day of a scanned table a partition of its own, and a busy day several."""
     day = F.floor(F.unix_seconds(LOAD_TIME) / 86_400)
     sizes = dict(rows.groupBy(day).count().collect())
     if not sizes:
@@ -108,6 +126,6 @@ def _in_daily_partitions(rows: DataFrame) -> DataFrame:
     shares = [math.ceil(size / _ROWS_PER_DAILY_FILE) for size in sizes.values()]
     position = F.array_position(F.lit(list(sizes)), day).cast("int")
     first = F.element_at(F.lit([0, *accumulate(shares)]), position)
-    within_day = F.pmod(F.spark_partition_id(), F.element_at(F.lit(shares), position))
-    placed = rows.withColumn("_partition", first + within_day)
+    within_day = F.pmod("_metadata.row_index", F.element_at(F.lit(shares), position))
+    placed = rows.withColumn("_partition", (first + within_day).cast("int"))
     return placed.repartitionById(sum(shares), "_partition").drop("_partition")

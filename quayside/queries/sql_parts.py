@@ -7,6 +7,11 @@ BUSINESS = f"{ARTIST}, language_category"
 STORED = f"{BUSINESS}, ingest_datetime"
 STAMP = "TIMESTAMPTZ '2024-07-01 00:00:00+00' AS ingest_datetime"
 KEY_CATEGORY = "split_part(object_key, '_', 1)"
+PLAIN_KEY = """if(regexp_full_match(object_key, '([^%]|%[0-9A-Fa-f]{2})*'),
+    url_decode(replace(object_key, '+', ' ')), object_key)"""
+EVENT_INSTANT = r"""if(
+    regexp_full_match(event_time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{3}Z'),
+    try_cast(event_time AS TIMESTAMPTZ), NULL)"""
 
 
 def cells(line: str) -> str:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.queries.sql_parts import BUSINESS, LANDED, RECORDS, resolved
+from quayside.queries.sql_parts import BUSINESS, EVENT_INSTANT, LANDED, RECORDS, resolved
 from quayside.queries.workspace import Workspace
-from quayside.schemas import LOAD_TIME
+from quayside.schemas import ARTIST_TABLE, LOAD_TIME
+from quayside.sources.table import table_exists
 from quayside.streaming import loads, state
 
 
@@ -12,8 +13,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream builds from files as they land."""
     with Workspace(spark, data_dir) as work:
         for landing in work.landing_in_waves():
-            loads.ingest_stream(landing, work.table, work.path("checkpoint")).awaitTermination()
-        return work.read()
+            loads.ingest_stream(landing, work.table, work.path("checkpoint"))
+        return _streamed_table(work)
 
 
 def ingest_new_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,18 +37,18 @@ SELECT {BUSINESS} FROM (
 def ingest_notified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that a stream of notifications builds, loading once per creation event."""
     with Workspace(spark, data_dir) as work:
-        landing, failures, checkpoint = work.landing(), work.path("failures"), work.path("checkpoint")
+        landing, failures = work.landing(), work.path("failures")
         for deliveries in work.stream_in_waves("notifications", "received_at"):
+            checkpoint = work.path("checkpoint")
             loads.ingest_notified_stream(deliveries, landing, work.table, failures, checkpoint)
-        return work.read()
+        return _streamed_table(work)
 
 
-INGEST_NOTIFIED_STREAM_SQL = rf"""
+INGEST_NOTIFIED_STREAM_SQL = f"""
 WITH {LANDED}, {RECORDS},
 creations AS (
-    SELECT DISTINCT bucket_name, object_key, sequencer, try_cast(event_time AS TIMESTAMPTZ) AS made_at
-    FROM announced
-    WHERE regexp_full_match(event_time, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{{3}}Z')
+    SELECT DISTINCT bucket_name, object_key, sequencer, {EVENT_INSTANT} AS made_at
+    FROM announced WHERE made_at IS NOT NULL
 ),
 {resolved("creations", "made_at")}
 SELECT {BUSINESS}, made_at AS ingest_datetime FROM resolved JOIN landed USING (file_id)"""
@@ -87,3 +88,10 @@ WHERE regexp_matches(event_name, '^Object(Created|Removed):')
 QUALIFY row_number() OVER (
     PARTITION BY bucket_name, object_key
     ORDER BY length(digits) DESC, digits DESC, delivery_id DESC, record_index DESC) = 1"""
+
+
+def _streamed_table(work: Workspace) -> DataFrame:
+    """A stream creates its table only once something has arrived."""
+    if table_exists(work.spark, work.table):
+        return work.read()
+    return work.spark.createDataFrame([], ARTIST_TABLE)

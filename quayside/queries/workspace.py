@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ LOADED_AT = datetime(2024, 7, 1, tzinfo=UTC)
 RESTARTED_AT = datetime(2024, 6, 8, tzinfo=UTC)
 CHOSEN_CATEGORY = "velmoran"
 
-
 _SCHEMAS = {
     "stored_artists": ARTIST_TABLE,
     "snapshot_artists": ARTIST_TABLE,
@@ -37,21 +37,22 @@ _SCHEMAS = {
 class Workspace:
     """The tables in ``data_dir``, and new folders in shared scratch space for one query's files.
 
-    What a job writes stays, for the query's result to read. The inputs that were replayed for it are
-    removed at the end of a ``with`` block.
+    What a job writes stays, for the query's result to read. The inputs that were replayed for it
+    are removed at the end of a ``with`` block.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = apply_defaults(spark)
+        self.cores = spark.sparkContext.defaultParallelism
         self._data_dir = data_dir
 
-    def __enter__(self) -> "Workspace":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         self._inputs.remove()
 
-    def recorded_path(self, name: str) -> str:
+    def recorded_path(self, name: str = "stored_artists") -> str:
         return f"{self._data_dir}/{name}.parquet"
 
     def recorded(self, name: str) -> DataFrame:
@@ -80,14 +81,14 @@ class Workspace:
     def landing(self, name: str = "landed_files") -> VersionedFolder:
         """A landing folder in which all recorded uploads have arrived."""
         landing = VersionedFolder(self.spark, self._inputs.child("landing"))
-        landing.land(self.recorded(name))
+        landing.land(self.recorded(name), shards=self.cores)
         return landing
 
     def landing_in_waves(self) -> Iterator[VersionedFolder]:
         """One landing folder, as it is at ``RESTARTED_AT`` and again after all uploads."""
         landing = VersionedFolder(self.spark, self._inputs.child("landing"))
         for wave in _waves(self.recorded("landed_files"), "landed_at"):
-            landing.land(wave)
+            landing.land(wave, shards=self.cores)
             yield landing
 
     def stream_in_waves(self, name: str, arrival: str) -> Iterator[DataFrame]:

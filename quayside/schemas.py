@@ -29,6 +29,9 @@ INDEX = "_c0"
 CATEGORY = "language_category"
 LOAD_TIME = "ingest_datetime"
 
+# In a table, a load shows as the rows that share a load time and a category.
+LOAD = (LOAD_TIME, CATEGORY)
+
 # An object is a name in a bucket. It can be uploaded many times.
 OBJECT = ("bucket_name", "object_key")
 UPLOAD = (*OBJECT, "landed_at", "file_id")
@@ -56,7 +59,9 @@ ARTIST_KEY = "artist_link"
 ARTIST_TABLE = ARTIST_CSV[1:].add(CATEGORY, TEXT).add(LOAD_TIME, TIME)
 
 # An upload that is kept as a row, with the whole file as its content.
-UPLOAD_RECORD = layout(file_id=LONG, bucket_name=TEXT, object_key=TEXT, landed_at=TIME, content=TEXT)
+UPLOAD_RECORD = layout(
+    file_id=LONG, bucket_name=TEXT, object_key=TEXT, landed_at=TIME, content=TEXT
+)
 
 # A load started by hand. Despite their names, its arguments are two descriptors as JSON text.
 JOB_RUN = layout(run_id=LONG, started_at=TIME, new_bucket_name=TEXT, new_object_key=TEXT)

@@ -1,33 +1,43 @@
 """Reading headered CSV files, from a few bytes to terabytes each."""
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.folder import literal_path
-from quayside.functions.columns import all_quoted
+from quayside.functions.columns import all_quoted, row_hash
 from quayside.functions.csv_text import Quoting, first_line, is_blank, split_records
 from quayside.operators import headers, inference, parsing
+from quayside.operators.columns import select_columns
+from quayside.operators.ordering import running_sum
 from quayside.sources.store import read_files
-from quayside.sources.watch import watch_folder
 
 # Files up to this size are read in one piece. Larger ones are split across tasks.
-WHOLE_FILE_BYTES = 64 << 20
+WHOLE_FILE_BYTES = 32 << 20
 
-# What a task should read, and what opening a file is worth in bytes read.
-_TASK_BYTES = 128 << 20
+# What a task of a large load reads, and what opening a file is worth in bytes read.
+_TASK_BYTES = 256 << 20
 _OPEN_BYTES = 32 << 10
+_LARGE_LOAD_TASKS = 16
 
 _MAX_BROADCAST_FILES = 50_000
 _COMPRESSED = r"\.(?:gz|bz2|zst|lz4|snappy|deflate)\z"
 
 # Separators that cannot occur inside a line make the CSV reader hand over each line untouched,
 # while it still skips the header, blank lines and a byte-order mark.
-_DATA_LINE_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r", "inputBufferSize": "65536"}
+_DATA_LINE_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r"}
+
+# The file of a scanned row. Spark URL-encodes its path, except for plus signs.
+_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+FILE_COLUMNS = (
+    _PATH,
+    "_metadata.file_size AS size_bytes",
+    "_metadata.file_modification_time AS modified_at",
+)
 
 
 @dataclass(frozen=True)
@@ -35,17 +45,19 @@ class CsvFiles:
     """A set of CSV files, each described by columns that are handed on to its rows.
 
     Small files travel as one row with their ``content``, which is much faster than starting a
-    line reader for each and puts the header at hand without a join. Large files travel as their
-    ``path`` and are scanned in splits. Callers see no difference.
+    line reader for each and puts the header at hand without a join. Large and compressed files
+    travel as their ``path`` and are scanned by Spark's CSV source. Callers see no difference.
     """
 
     small: DataFrame
     large: DataFrame | None = None
-    large_paths: Sequence[str] = ()
-    large_rows: int = 0
+    large_paths: dict[str, int] = field(default_factory=dict)
+    """For each path in ``large``, the number of rows that name it."""
+    min_bytes: int = 0
+    """A lower bound of the files' total size, known without a pass over them."""
 
     @classmethod
-    def scan(cls, spark: SparkSession, paths: str | Sequence[str]) -> "CsvFiles":
+    def scan(cls, spark: SparkSession, paths: str | Sequence[str]) -> Self:
         """The files that Spark finds at ``paths``: not the empty ones, nor hidden names.
 
         They are described by ``path``, ``size_bytes`` and ``modified_at``. Filters on those
@@ -54,50 +66,49 @@ class CsvFiles:
         files = (
             spark.read.format("binaryFile")
             .load(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
-            .select(*_file_columns(), F.col("content").cast("string"))
+            .selectExpr(*FILE_COLUMNS, "string(content) AS content")
         )
-        is_large = (F.col("size_bytes") > WHOLE_FILE_BYTES) | F.col("path").rlike(_COMPRESSED)
+        is_large = _is_large()
         large = files.where(is_large).drop("content")
-        large_paths = [row.path for row in large.select("path").collect()]
-        if not large_paths:
+        sizes = dict(large.select("path", "size_bytes").collect())
+        if not sizes:
             return cls(files)
-        return cls(files.where(~is_large), large, large_paths, len(large_paths))
+        return cls(files.where(~is_large), large, dict.fromkeys(sizes, 1), sum(sizes.values()))
 
     @classmethod
-    def fetch(cls, manifest: DataFrame) -> "CsvFiles":
-        """Exactly the files that ``manifest`` names by ``path`` and ``size_bytes``, one per row.
+    def fetch(cls, uploads: DataFrame) -> Self:
+        """Exactly the files that rows of a landing area's inventory name, one per row.
 
         A file named by many rows is read once for each, by different tasks, so a popular file
-        causes no skew. Only the paths of large files leave the executors: at most one for every
-        ``WHOLE_FILE_BYTES`` of input. The manifest is read twice and should be materialized.
+        causes no skew. Only the paths of large and compressed files leave the executors.
+        ``uploads`` is read more than once and should be materialized.
         """
-        is_large = F.col("size_bytes") > WHOLE_FILE_BYTES
-        by_path = manifest.groupBy(F.when(is_large, F.col("path"))).agg(
-            F.count("*"), F.sum("size_bytes")
+        is_large = _is_large()
+        by_path = uploads.groupBy(F.when(is_large, F.col("path")))
+        totals = by_path.agg(F.count("*"), F.sum("size_bytes")).collect()
+        large_paths = {path: files for path, files, _ in totals if path}
+        small_work = sum(size + files * _OPEN_BYTES for path, files, size in totals if not path)
+        return cls(
+            small=read_files(_into_tasks(uploads.where(~is_large), small_work)),
+            large=uploads.where(is_large) if large_paths else None,
+            large_paths=large_paths,
+            min_bytes=sum(size for _, _, size in totals),
         )
-        totals = {path: (files, size) for path, files, size in by_path.collect()}
-        tasks = _task_count(manifest.sparkSession, *totals.pop(None, (0, 0)))
-        small = read_files(manifest.where(~is_large).repartition(tasks))
-        if not totals:
-            return cls(small)
-        large_rows = sum(files for files, _ in totals.values())
-        return cls(small, manifest.where(is_large), list(totals), large_rows)
-
-    def per_file(self, change: Callable[[DataFrame], DataFrame]) -> "CsvFiles":
+
+    def per_file(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """Filter the files or add columns to them, at a cost per file rather than per line."""
         large = None if self.large is None else change(self.large)
         return replace(self, small=change(self.small), large=large)
 
-    def with_header(self) -> "CsvFiles":
+    def with_header(self) -> Self:
         """Describe each file also by its ``header_line`` (or null) and number of ``data_lines``."""
         content = F.col("content")
-        small = self.small.withColumns(
-            {"header_line": first_line(content), "data_lines": F.size(split_records(content)) - 1}
-        )
-        large = None if self.large is None else self.large.join(self._large_heads(), "path", "left")
-        return replace(self, small=small, large=large).per_file(
-            lambda files: files.withColumn("data_lines", F.greatest("data_lines", F.lit(0)))
-        )
+        data_lines = F.greatest(F.size(split_records(content)) - 1, F.lit(0)).cast("bigint")
+        heads = {"header_line": first_line(content), "data_lines": data_lines}
+        large = self.large
+        if large is not None:
+            large = large.join(self._large_heads(), "path", "left").fillna(0, "data_lines")
+        return replace(self, small=self.small.withColumns(heads), large=large)
 
     def describe(self) -> DataFrame:
         """One row per file, with the columns that describe it."""
@@ -154,31 +165,22 @@ class CsvFiles:
 
     def _described(self, scan: DataFrame) -> DataFrame:
         """Give the rows of a scan of the large files the columns that describe their file."""
-        files = F.broadcast(self.large) if self.large_rows <= _MAX_BROADCAST_FILES else self.large
-        return scan.select(_file_path(), *all_quoted(scan.columns)).join(files, "path")
+        files = self.large.withColumn("_path", F.col("path")).drop(*scan.columns)
+        if sum(self.large_paths.values()) <= _MAX_BROADCAST_FILES:
+            files = F.broadcast(files)
+        return scan.withColumn("_path", F.expr(_PATH)).join(files, "_path").drop("_path")
 
     def _large_heads(self) -> DataFrame:
-        in_file_order = F.struct(
-            F.col("_metadata.file_block_start"), F.monotonically_increasing_id(), "line"
-        )
+        in_file_order = "struct(_metadata.file_block_start, monotonically_increasing_id(), line)"
         return (
             self._scan_large("text", "line string")
             .where(~is_blank(F.col("line")))
-            .select(_file_path(), in_file_order.alias("placed"))
+            .selectExpr(_PATH, f"{in_file_order} AS placed")
             .groupBy("path")
-            .agg(
-                F.min("placed")["line"].alias("header_line"),
-                (F.count("*") - 1).alias("data_lines"),
-            )
+            .agg(F.expr("min(placed).line AS header_line"), F.expr("count(*) - 1 AS data_lines"))
         )
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The data lines of the files that appear below ``folder``, described as by ``scan``."""
-    lines = watch_folder(spark, folder, "csv", "line string", max_files, **_DATA_LINE_OPTIONS)
-    return lines.select(*_file_columns(), "line")
-
-
 def read_csv_typed(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -186,7 +188,7 @@ def read_csv_typed(
     quoting: Quoting = Quoting.BACKSLASH,
 ) -> DataFrame:
     """Read CSVs with a declared layout, ignoring their headers. Bad cells become null."""
-    return CsvFiles.scan(spark, paths).typed(layout, quoting).select(all_quoted(layout.names))
+    return select_columns(CsvFiles.scan(spark, paths).typed(layout, quoting), layout.names)
 
 
 def read_csv_strings(
@@ -198,9 +200,9 @@ def read_csv_strings(
     """
     files = CsvFiles.scan(spark, paths)
     if names is not None:
-        return files.strings(names).select(all_quoted(names))
+        return select_columns(files.strings(names), names)
     _, names = headers.shared_header(files.with_header().describe())
-    return files.typed(parsing.text_layout(names)).select(all_quoted(names))
+    return select_columns(files.typed(parsing.text_layout(names)), names)
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -210,25 +212,28 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     header_line, _ = headers.shared_header(headed.describe())
     profile = inference.infer_columns(headed.lines(mark_files=True))
     layout = inference.inferred_layout(profile, header_line)
-    return files.typed(layout).select(all_quoted(layout.names))
+    return select_columns(files.typed(layout), layout.names)
 
 
-def _file_path() -> Column:
-    """The path of a scanned row's file. Spark URL-encodes it, except for plus signs."""
-    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("path")
+def _is_large() -> Column:
+    return F.expr(f"size_bytes > {WHOLE_FILE_BYTES} OR path RLIKE r'{_COMPRESSED}'")
 
 
-def _file_columns() -> list[Column]:
-    return [
-        _file_path(),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    ]
+def _into_tasks(uploads: DataFrame, work: int) -> DataFrame:
+    """Deal out uploads that amount to ``work`` bytes.
 
-
-def _task_count(spark: SparkSession, files: int, size: int) -> int:
-    """Tasks of a comfortable size, or smaller ones of at least 1 MB if cores would be idle."""
-    work = size + files * _OPEN_BYTES
-    busy_cores = min(spark.sparkContext.defaultParallelism, work >> 20)
-    return max(1, busy_cores, math.ceil(work / _TASK_BYTES))
+    A small load goes evenly to as many cores as it has megabytes. A large one is cut into equal
+    shares in the order of the keys. Each written file then holds few categories, which lets
+    later scans and reloads of a category skip the other files, although no row was shuffled.
+    """
+    tasks = work // _TASK_BYTES + 1
+    if tasks <= _LARGE_LOAD_TASKS:
+        cores = uploads.sparkSession.sparkContext.defaultParallelism
+        return uploads.repartition(max(1, min(cores, work >> 20)))
+    placed = running_sum(
+        uploads.withColumn("_tie", row_hash(uploads.columns)),
+        {"_work": F.col("size_bytes") + _OPEN_BYTES},
+        ["object_key", "_tie"],
+    )
+    task = F.expr(f"int(_work div {_TASK_BYTES})")
+    return placed.repartitionById(tasks, task).drop("_tie", "_work")

@@ -13,11 +13,16 @@ from quayside.operators.uploads import latest_uploads
 from quayside.schemas import OBJECT, UPLOAD
 from quayside.scratch import materialize
 from quayside.sources import store
-from quayside.sources.csv_files import CsvFiles, stream_lines
+from quayside.sources.csv_files import FILE_COLUMNS, CsvFiles
+from quayside.sources.watch import watch_folder
+
+INVENTORY = (*UPLOAD, "size_bytes", "path")
 
 # Beyond this many files, listing and reading them in tasks is faster than Spark's file source.
 _MAX_SCANNED_FILES = 5_000
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Landing(ABC):
     """Files that each hold one upload of an object.
@@ -28,7 +33,7 @@ class Landing(ABC):
 
     def __init__(self, spark: SparkSession, folders: Sequence[str]):
         self.spark = spark
-        self.folders = [Folder(spark, folder).uri for folder in folders]
+        self.folders = [Folder(spark, folder) for folder in folders]
 
     @abstractmethod
     def _identify(self, files: DataFrame) -> DataFrame:
@@ -39,44 +44,55 @@ class Landing(ABC):
 
         A caller that needs only certain ``objects`` can say so; others may then be left out.
         """
-        found = self._identify(self._find(objects))
-        return materialize(found.select(*UPLOAD, "size_bytes", "path"), "inventory")
+        return materialize(self.listing(objects), "inventory")
+
+    def listing(self, objects: DataFrame | None = None) -> DataFrame:
+        """Like ``uploads``, but taken anew by every action on it.
+
+        Spark cannot know its size, so it must not be the side of a join that could be broadcast.
+        """
+        return self._identify(self._find(objects)).selectExpr(*INVENTORY)
 
     def files(self) -> CsvFiles:
         """All uploads, ready to be parsed. Empty ones may be left out."""
         return CsvFiles.fetch(self.uploads())
 
-    def stream_lines(self, max_files: int | None = None) -> DataFrame:
-        """A stream of the data lines of arriving uploads."""
-        streams = (stream_lines(self.spark, folder, max_files) for folder in self.folders)
-        return self._identify(reduce(DataFrame.unionByName, streams))
+    def arrivals(self, max_files: int | None = None) -> DataFrame:
+        """The inventory as a stream. Spark's file source passes over empty and hidden files."""
+        streams = (
+            watch_folder(self.spark, folder.uri, "binaryFile", _BINARY_FILE, max_files)
+            for folder in self.folders
+        )
+        files = reduce(DataFrame.union, (stream.selectExpr(*FILE_COLUMNS) for stream in streams))
+        return self._identify(files).selectExpr(*INVENTORY)
 
     def _find(self, objects: DataFrame | None) -> DataFrame:
-        return store.list_files(self.spark, self.folders)
+        return store.list_files(self.spark, [folder.uri for folder in self.folders])
 
 
 class Buckets(Landing):
     """Objects at ``<store><bucket>/<key>``, where the store is like ``s3a://`` or ``/data/``.
 
-    Only the latest upload of an object exists. A stream takes each path once, so it does not
+    Only the latest upload of an object exists. ``arrivals`` takes each path once, so it does not
     notice when an object is overwritten; notifications and batch loads do.
     """
 
     def __init__(self, spark: SparkSession, store_prefix: str, buckets: Sequence[str]):
-        if not buckets or not store_prefix.endswith("/"):
-            raise ValueError("name at least one bucket, and a store that ends with a slash")
-        super().__init__(spark, [f"{store_prefix}{bucket}/" for bucket in buckets])
-        self._buckets = list(buckets)
-        self._store = self.folders[0].removesuffix(buckets[0])
+        if not buckets or not store_prefix.endswith("/") or any("/" in name for name in buckets):
+            raise ValueError("name a store that ends with a slash, and buckets without one")
+        self._buckets = sorted(set(buckets))
+        super().__init__(spark, [f"{store_prefix}{bucket}/" for bucket in self._buckets])
+        self._store = self.folders[0].uri.removesuffix(self._buckets[0])
 
     def _identify(self, files: DataFrame) -> DataFrame:
         bucket_and_key = F.split(F.substr("path", F.lit(len(self._store) + 1)), "/", 2)
-        return files.withColumns(
+        is_checksum = F.col("path").rlike(r"/\.[^/]*\.crc\z")
+        return files.where(~is_checksum).withColumns(
             {
-                "bucket_name": bucket_and_key[0],
-                "object_key": bucket_and_key[1],
+                "bucket_name": F.get(bucket_and_key, 0),
+                "object_key": F.get(bucket_and_key, 1),
                 "landed_at": F.col("modified_at"),
-                "file_id": F.xxhash64("path", "modified_at", "size_bytes"),
+                "file_id": F.xxhash64(bucket_and_key, "modified_at", "size_bytes"),
             }
         )
 
@@ -108,58 +124,57 @@ class VersionedFolder(Landing):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, [path])
+        self._root = self.folders[0]
 
-    def land(self, uploads: DataFrame, shards: int | None = None) -> None:
+    def land(self, uploads: DataFrame, shards: int = 1024) -> None:
         """Store rows that hold an upload's identity and ``content`` as files.
 
-        There is one shard per core by default. Landing an upload again with the same number of
-        shards changes nothing.
+        Shards are listed in parallel. Landing an upload again with the same number of them changes
+        nothing.
         """
-        shards = shards or self.spark.sparkContext.defaultParallelism
         name = F.concat_ws("@", *(_escape(F.col(part)) for part in OBJECT))
         path = F.format_string(
             "%s/%s/@%s@%s@%s.csv",
-            F.lit(self.folders[0]),
+            F.lit(self._root.uri),
             F.pmod(F.xxhash64("file_id"), shards),
-            F.regexp_replace(name, f"(.{{{self._NAME_LENGTH}}})", f"$1{self._CONTINUATION}"),
+            F.regexp_replace(name, rf"\G.{{{self._NAME_LENGTH}}}", f"$0{self._CONTINUATION}"),
             F.unix_micros("landed_at"),
             "file_id",
         )
-        Folder(self.spark, self.folders[0]).create()
-        store.write_files(uploads.select(path.alias("path"), "content"))
+        self._root.create()
+        store.write_files(uploads.withColumn("path", path))
 
     def files(self) -> CsvFiles:
         """A small folder is simply scanned, since none of its names is hidden from Spark."""
-        folder = Folder(self.spark, self.folders[0])
-        shards = list(folder.entries())
-        if not shards or len(shards) * folder.file_count(shards[0].name) > _MAX_SCANNED_FILES:
+        shards = self._root.names()
+        if not shards or len(shards) * self._root.file_count(shards[0]) > _MAX_SCANNED_FILES:
             return super().files()
-        return CsvFiles.scan(self.spark, literal_path(folder.uri)).per_file(self._identify)
+        return CsvFiles.scan(self.spark, literal_path(self._root.uri)).per_file(self._identify)
 
     def _identify(self, files: DataFrame) -> DataFrame:
-        name = F.replace(F.substring_index("path", "/@", -1), F.lit(self._CONTINUATION))
-        parts = F.split(name, "@")
-        return files.where((F.size(parts) == 4) & name.endswith(".csv")).withColumns(
-            {
-                "bucket_name": _unescape(F.get(parts, 0)),
-                "object_key": _unescape(F.get(parts, 1)),
-                "landed_at": F.timestamp_micros(F.get(parts, 2).try_cast("bigint")),
-                "file_id": F.substring_index(F.get(parts, 3), ".", 1).try_cast("bigint"),
-            }
+        name = f"replace(substring_index(path, '/@', -1), '{self._CONTINUATION}')"
+        return (
+            files.withColumn("_parts", F.expr(f"split(replace({name}, '~', '%'), '@')"))
+            .where("size(_parts) = 4 AND endswith(path, '.csv')")
+            .selectExpr(
+                "* EXCEPT (_parts)",
+                "try_url_decode(get(_parts, 0)) AS bucket_name",
+                "try_url_decode(get(_parts, 1)) AS object_key",
+                "timestamp_micros(try_cast(get(_parts, 2) AS bigint)) AS landed_at",
+                "try_cast(substring_index(get(_parts, 3), '.', 1) AS bigint) AS file_id",
+            )
         )
 
+    def _find(self, objects: DataFrame | None) -> DataFrame:
+        return store.list_files(self.spark, list(map(self._root.child, self._root.names())))
+
 
 def list_landed_files(landing: Landing) -> DataFrame:
     """One row per object, with the size and time of its latest upload. No file is opened."""
-    return latest_uploads(landing.uploads().drop("path")).select(
-        *OBJECT, "size_bytes", F.col("landed_at").alias("modified_at")
-    )
+    latest = latest_uploads(landing.listing().drop("path"))
+    return latest.selectExpr(*OBJECT, "size_bytes", "landed_at AS modified_at")
 
 
 def _escape(text: Column) -> Column:
     """URL encoding with ``~`` for ``%``, which paths and globs then leave as it is."""
     return F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")
-
-
-def _unescape(name: Column) -> Column:
-    return F.try_url_decode(F.replace(name, F.lit("~"), F.lit("%")))

@@ -3,14 +3,15 @@
 Spark's own overwrite deletes the old files before it has written the new ones. Here the new files
 are first written aside, under ``_quayside``, where readers do not look. Then a list of the renames
 that remain is saved, and carried out. A job that stops before the list exists has changed nothing;
-after that, whoever opens the table next finishes the list.
+after that, whoever opens the table next finishes the list. The finished list is the receipt by
+which a retry of the same load is recognized.
 
 Replaced files are never deleted. They stay in ``_quayside/replaced``, so a change can be undone.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection
+from typing import Self
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.folder import Folder, OwnFolder
+from quayside.sources.store import copy_files
 
 LEDGERS = "_quayside/ledgers"
 _STAGING = "_quayside/staging"
@@ -25,60 +27,74 @@ _PENDING = "_quayside/pending"
 _DONE = "_quayside/done"
 _REPLACED = "_quayside/replaced"
 
-_PARALLEL_RENAMES = 32
+_RECEIPT_PREFIX = "load-"
 
 
-def publish(
-    table: Folder,
-    rows: DataFrame,
-    *,
-    load_id: str | None = None,
-    replacing: Sequence[str] = (),
-    ledgers: Mapping[str, DataFrame] | None = None,
-) -> int:
-    """Add ``rows`` and ledger entries and withdraw the files ``replacing``, all or nothing.
+class Change:
+    """Additions and withdrawals that take effect together, when a ``with`` block ends well."""
 
-    Returns the number of rows written.
-    """
-    staging = OwnFolder(table.spark, table.child(_STAGING), "write")
-    staged = f"{_STAGING}/{staging.name}"
+    def __init__(self, table: Folder, load_id: str | None = None):
+        self._table = table
+        self._staging = OwnFolder(table.spark, table.child(_STAGING), "write")
+        self._receipt = _receipt(self._staging.name if load_id is None else load_id)
+        self._added: dict[str, str] = {}
+        self._withdrawn: list[str] = []
 
-    def write(df: DataFrame, part: str, destination: str) -> list[tuple[str, str]]:
-        df.write.parquet(staging.child(part), compression="snappy")
-        names = [entry.name for entry in staging.entries(part)]
-        return [(f"{staged}/{part}/{name}", destination + name) for name in names]
-
-    try:
+    def add_rows(self, rows: DataFrame, skip_empty: bool = False) -> int:
+        """Write rows and count them. A file without rows only serves to carry the schema."""
         written = Observation()
-        additions = write(rows.observe(written, F.count("*").alias("rows")), "rows", "")
-        row_count = written.get["rows"]
-        # An empty file is only worth keeping when no other file would carry the table's schema.
-        if row_count == 0 and not replacing and any(table.entries()):
-            additions = []
-        for name, entries in (ledgers or {}).items():
-            additions += write(entries, f"ledger-{name}", f"{LEDGERS}/{name}/")
-        staging.write_text("renames", json.dumps({"add": additions, "withdraw": list(replacing)}))
-    except Exception:
-        staging.remove()
-        raise
-
-    table.move(f"{staged}/renames", f"{_PENDING}/{_receipt(load_id or staging.name)}")
-    finish_pending(table)
-    staging.remove()
-    return row_count
+        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        counted.write.parquet(self._staging.child("rows"), compression="snappy")
+        n_rows = written.get["n_rows"]
+        if n_rows or not skip_empty:
+            self._add_staged("rows")
+        return n_rows
+
+    def add_copies(self, source: Folder, names: Collection[str]) -> None:
+        """Copy files of another table as they are."""
+        if names:
+            self._staging.create("copies")
+            copy_files(source.spark, source.uri, self._staging.child("copies"), names)
+            self._add_staged("copies")
+
+    def add_ledger_entries(self, ledger: str, entries: DataFrame) -> None:
+        part = f"ledger-{ledger}"
+        entries.hint("rebalance").write.parquet(self._staging.child(part), compression="snappy")
+        self._add_staged(part, f"{LEDGERS}/{ledger}/")
+
+    def withdraw(self, names: Collection[str]) -> None:
+        self._withdrawn += names
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            renames = {"add": self._added, "withdraw": self._withdrawn}
+            self._staging.write_text("renames", json.dumps(renames))
+            self._table.move({self._staged("renames"): f"{_PENDING}/{self._receipt}"})
+            finish_pending(self._table)
+        self._staging.remove()
+
+    def _add_staged(self, part: str, destination: str = "") -> None:
+        for name in self._staging.names(part):
+            self._added[self._staged(f"{part}/{name}")] = destination + name
+
+    def _staged(self, relative: str) -> str:
+        return f"{_STAGING}/{self._staging.name}/{relative}"
 
 
 def finish_pending(table: Folder) -> None:
     """Carry out any saved list of renames. Doing so twice, or at the same time, is harmless."""
-    for pending in list(table.entries(_PENDING)):
-        saved = table.read_text(f"{_PENDING}/{pending.name}")
+    for receipt in table.names(_PENDING):
+        saved = table.read_text(f"{_PENDING}/{receipt}")
         if saved is None:
             continue
         renames = json.loads(saved)
-        shelf = f"{_REPLACED}/{pending.name}/{uuid4().hex}"
-        _move_all(table, renames["add"])
-        _move_all(table, ((name, f"{shelf}/{name}") for name in renames["withdraw"]))
-        table.move(f"{_PENDING}/{pending.name}", f"{_DONE}/{pending.name}")
+        table.move(renames["add"])
+        shelf = f"{_REPLACED}/{receipt}-{uuid4().hex}"
+        table.move({name: f"{shelf}/{name}" for name in renames["withdraw"]})
+        table.move({f"{_PENDING}/{receipt}": f"{_DONE}/{receipt}"})
 
 
 def is_published(table: Folder, load_id: str) -> bool:
@@ -86,19 +102,16 @@ def is_published(table: Folder, load_id: str) -> bool:
 
 
 def published_ids(table: Folder) -> set[str]:
-    return {unquote(entry.name.removeprefix(_receipt(""))) for entry in table.entries(_DONE)}
+    return {unquote(receipt.removeprefix(_RECEIPT_PREFIX)) for receipt in table.names(_DONE)}
 
 
 def published_files(table: Folder, load_id: str) -> list[str]:
     """The names of the files of rows that a finished change added."""
-    renames = json.loads(table.read_text(f"{_DONE}/{_receipt(load_id)}"))
-    return [name for _, name in renames["add"] if not name.startswith(LEDGERS)]
+    saved = table.read_text(f"{_DONE}/{_receipt(load_id)}")
+    if saved is None:
+        raise KeyError(f"{table.uri} has taken no load {load_id!r}")
+    return [name for name in json.loads(saved)["add"].values() if not name.startswith(LEDGERS)]
 
 
 def _receipt(load_id: str) -> str:
-    return f"load-{quote(load_id, safe='')}"
-
-
-def _move_all(table: Folder, moves: Iterable[Sequence[str]]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(lambda move: table.move(*move), moves))
+    return _RECEIPT_PREFIX + quote(load_id, safe="")

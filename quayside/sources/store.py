@@ -1,4 +1,4 @@
-"""Listing, reading and writing files from inside Spark tasks.
+"""Listing, reading, writing and copying files from inside Spark tasks.
 
 Spark's file sources need every path in the application's memory, and they skip empty files and
 names that start with an underscore. Here paths are rows of a DataFrame, so there can be any
@@ -8,7 +8,7 @@ number of them, chosen by any join. The tasks only move bytes; all parsing happe
 import posixpath
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator
 from functools import partial
 from itertools import batched
 from uuid import uuid4
@@ -27,38 +27,35 @@ Batches = Iterator[pa.RecordBatch]
 
 _ENTRIES = "path string, size_bytes bigint, modified_ms bigint"
 _BATCH_ENTRIES = 10_000
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 4 << 20
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     """Every file below the given URIs: ``path``, ``size_bytes`` and ``modified_at``.
 
-    Their direct subfolders are spread over the cluster and walked in parallel.
+    The folders are walked in parallel. If they are too few for that, their subfolders are.
     """
-    roots = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(folders))).alias("path"),
-        F.lit(None).cast("bigint").alias("size_bytes"),
-        F.lit(None).cast("bigint").alias("modified_ms"),
-    )
-    return _with_timestamps(
-        roots.mapInArrow(partial(_expand_folders, recursive=False), _ENTRIES)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_expand_folders, recursive=True), _ENTRIES)
+    cores = spark.sparkContext.defaultParallelism
+    entries = _spread(spark, "path", folders).selectExpr(
+        "path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms"
     )
+    if len(folders) < cores:
+        entries = entries.mapInArrow(partial(_expand, recursive=False), _ENTRIES).repartition(cores)
+    return _only_files(entries.mapInArrow(partial(_expand, recursive=True), _ENTRIES))
 
 
 def find_files(paths: DataFrame) -> DataFrame:
     """Those of the URIs in column ``path`` that are files, described as by ``list_files``."""
-    return _with_timestamps(paths.select("path").mapInArrow(_look_up, _ENTRIES))
+    return _only_files(paths.select("path").mapInArrow(_look_up, _ENTRIES))
 
 
 def read_files(files: DataFrame) -> DataFrame:
     """Add to each row the ``content`` of the UTF-8 file at its ``path``."""
     schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return files.mapInArrow(_read, schema).withColumn("content", F.col("content").cast("string"))
+    return files.mapInArrow(_read, schema).withColumn("content", F.expr("string(content)"))
 
 
 def write_files(files: DataFrame) -> None:
@@ -67,13 +64,26 @@ def write_files(files: DataFrame) -> None:
     A file appears under its name only when it is whole, so watchers never see part of one and a
     repeated task does no harm.
     """
-    contents = files.select("path", F.col("content").cast("binary"))
-    contents.mapInArrow(_write, "path string").write.format("noop").mode("append").save()
+    _run(files.selectExpr("path", "binary(content) AS content").mapInArrow(_write, "path string"))
+
+
+def copy_files(spark: SparkSession, source: str, target: str, names: Collection[str]) -> None:
+    """Copy the named files from one folder into another, each appearing only when it is whole."""
+    copy = partial(_copy, source=source, target=target)
+    _run(_spread(spark, "name", names).mapInArrow(copy, "name string"))
+
+
+def _spread(spark: SparkSession, column: str, texts: Collection[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({column: pa.array(sorted(texts), pa.string())}))
+
 
+def _run(side_effects: DataFrame) -> None:
+    side_effects.write.format("noop").mode("append").save()
 
-def _with_timestamps(entries: DataFrame) -> DataFrame:
-    return entries.where(F.isnotnull("size_bytes")).select(
-        "path", "size_bytes", F.timestamp_millis("modified_ms").alias("modified_at")
+
+def _only_files(entries: DataFrame) -> DataFrame:
+    return entries.where("size_bytes IS NOT NULL").selectExpr(
+        "path", "size_bytes", "timestamp_millis(modified_ms) AS modified_at"
     )
 
 
@@ -107,7 +117,8 @@ def _entries(found: Iterable[tuple[str, fs.FileInfo]]) -> Batches:
         )
 
 
-def _expand_folders(batches: Batches, recursive: bool) -> Batches:
+def _expand(batches: Batches, recursive: bool) -> Batches:
+    """Pass files on, and replace each folder by its contents."""
     stores = _Stores()
     for batch in batches:
         files = batch.filter(batch["size_bytes"].is_valid())
@@ -133,8 +144,8 @@ def _read(batches: Batches) -> Batches:
         contents, held = [], 0
         for count, uri in enumerate(batch["path"].to_pylist(), start=1):
             file_system, path = stores.locate(uri)
-            with file_system.open_input_stream(path) as stream:
-                contents.append(stream.read())
+            with file_system.open_input_file(path) as file:
+                contents.append(file.read())
             held += len(contents[-1])
             if held >= _BATCH_BYTES or count == batch.num_rows:
                 rows = batch.slice(count - len(contents), len(contents))
@@ -152,7 +163,23 @@ def _write(batches: Batches) -> Batches:
                 file_system.create_dir(folder)
                 folders.add(folder)
             unfinished = f"{folder}/.{uuid4().hex}"
-            with file_system.open_output_stream(unfinished) as stream:
+            with file_system.open_output_stream(unfinished, compression=None) as stream:
                 stream.write(content.as_buffer())
             file_system.move(unfinished, path)
         yield batch.select(["path"])
+
+
+def _copy(batches: Batches, source: str, target: str) -> Batches:
+    stores = _Stores()
+    (from_system, from_folder), (to_system, to_folder) = map(stores.locate, (source, target))
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            unfinished = f"{to_folder}/.{uuid4().hex}"
+            fs.copy_files(
+                f"{from_folder}/{name}",
+                unfinished,
+                source_filesystem=from_system,
+                destination_filesystem=to_system,
+            )
+            to_system.move(unfinished, f"{to_folder}/{name}")
+        yield batch

@@ -1,23 +1,26 @@
 """Tables: flat folders of Snappy Parquet files, addressed by path and readable by any tool.
 
 A table is a bag of rows, without key or order. Every change is all or nothing and writes only the
-files that it affects. There is no lock, so a table takes one writer at a time.
+files that it affects. There is no lock: appends may run side by side, but a job that replaces rows
+or consults a ledger needs the table to itself.
 """
 
 import logging
+import posixpath
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from quayside.folder import Entry, Folder, literal_path
+from quayside.folder import Folder, literal_path
 from quayside.operators.columns import align_columns
 from quayside.sources.publish import (
     LEDGERS,
+    Change,
     finish_pending,
     is_published,
-    publish,
     published_files,
     published_ids,
 )
@@ -25,11 +28,10 @@ from quayside.sources.publish import (
 log = logging.getLogger(__name__)
 
 Transform = Callable[[DataFrame], DataFrame]
+Ledgers = Mapping[str, DataFrame]
 
-STALE = "_stale"
-
-# Marks a table that Spark's streaming file sink writes.
-STREAM_LOG = "_spark_metadata"
+# Spark names a file after a random id and its codec, so such a name stands for a single content.
+_UNIQUE_SNAPPY_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}[-.]c\d+\.snappy\.parquet")
 
 
 @dataclass(frozen=True)
@@ -41,18 +43,28 @@ class LoadResult:
     table_rows: int | None = None
 
 
+@dataclass(frozen=True)
+class RewriteResult:
+    """How many of a table's files were replaced, and how many rows took their place."""
+
+    files_replaced: int
+    rows_written: int
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Scan a table, after finishing any change that a stopped job left half done."""
-    return spark.read.parquet(literal_path(_open(spark, table).uri))
+    return _read_all(_open(spark, table))
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     """Whether there is any data at the path. An unreadable table is not a missing one."""
-    return any(_open(spark, table).entries())
+    return _open(spark, table).any_name() is not None
 
 
-def table_files(spark: SparkSession, table: str) -> list[Entry]:
-    return list(_open(spark, table).entries())
+def table_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``name`` and ``size_bytes`` of each of a table's files."""
+    files = spark.read.format("binaryFile").load(literal_path(_open(spark, table).uri))
+    return files.selectExpr("substring_index(path, '/', -1) AS name", "length AS size_bytes")
 
 
 def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
@@ -68,14 +80,11 @@ def read_load(spark: SparkSession, table: str, load_id: str) -> DataFrame:
     """The rows that one load added. Fails once a rewrite has replaced the load's files."""
     folder = _open(spark, table)
     files = published_files(folder, load_id)
-    return _read_files(folder, files) if files else read_table(spark, table).limit(0)
+    return _read_files(folder, files) if files else _read_all(folder).limit(0)
 
 
 def append_or_create(
-    batch: DataFrame,
-    table: str,
-    load_id: str | None = None,
-    ledgers: Mapping[str, DataFrame] | None = None,
+    batch: DataFrame, table: str, load_id: str | None = None, ledgers: Ledgers | None = None
 ) -> LoadResult:
     """Add a batch to a table, creating the table if it is missing. Stored rows are not rewritten.
 
@@ -83,74 +92,107 @@ def append_or_create(
     written. A ``load_id`` that the table has taken before adds nothing, which makes retries safe.
     ``ledgers`` are entries for ``read_ledger``, recorded together with the rows.
     """
-    folder = _open_for_writing(batch.sparkSession, table)
-    sample = _any_file(folder)
+    folder = _open(batch.sparkSession, table)
+    sample = folder.any_name()
     if sample is not None:
-        batch = align_columns(batch, _read_files(folder, [sample.name]).schema)
+        _require_plain(folder, [sample])
+        batch = align_columns(batch, _read_files(folder, [sample]).schema)
     if load_id is not None and is_published(folder, load_id):
         log.info("%s already holds load %s", table, load_id)
         return LoadResult(first_load=False, rows_added=0)
-    rows_added = publish(folder, batch, load_id=load_id, ledgers=ledgers)
+    with Change(folder, load_id) as change:
+        rows_added = change.add_rows(batch, skip_empty=sample is not None)
+        _record(change, ledgers)
     log.info("%s: %s, %d rows", table, "appended" if sample else "first load", rows_added)
     return LoadResult(first_load=sample is None, rows_added=rows_added)
 
 
-def overwrite_table(rows: DataFrame, table: str) -> int:
-    """Make ``rows`` the whole contents of a table, which need not exist, and count them.
+def overwrite_table(rows: DataFrame, table: str) -> RewriteResult:
+    """Make ``rows`` the whole contents of a table, which need not exist.
 
     Rows that come from the table itself are refused; ``rewrite_table`` is for that.
     """
-    folder = _open_for_writing(rows.sparkSession, table)
-    source_folders = {unquote(uri).rpartition("/")[0] for uri in rows.inputFiles()}
-    if any(folder.holds(source) for source in source_folders):
+    folder = _open(rows.sparkSession, table)
+    source_folders = {posixpath.dirname(unquote(uri)) for uri in rows.inputFiles()}
+    if any(map(folder.holds, source_folders)):
         raise ValueError(f"refusing to overwrite {table} from its own files")
-    return publish(folder, rows, replacing=_file_names(folder))
+    return _replace(folder, _file_names(folder), rows)
+
+
+def copy_table(spark: SparkSession, source: str, target: str) -> None:
+    """Make ``target`` an independent copy of the table at ``source``, replacing what it held.
+
+    Files that the two already have in common stay where they are, so refreshing an earlier copy
+    costs only what has changed since. Files of unknown origin or codec are written anew.
+    """
+    origin, folder = _open(spark, source), _open(spark, target)
+    if origin.holds(folder.uri) or folder.holds(origin.uri):
+        raise ValueError(f"refusing to overwrite {target} from its own files in {source}")
+    wanted = set(origin.names())
+    if not wanted or not all(map(_UNIQUE_SNAPPY_FILE.fullmatch, wanted)) or _is_streamed(origin):
+        overwrite_table(_read_all(origin), target)
+        return
+    held = set(_file_names(folder))
+    with Change(folder) as change:
+        change.add_copies(origin, wanted - held)
+        change.withdraw(held - wanted)
+    log.info("%s: copied %d of the %d files of %s", target, len(wanted - held), len(wanted), source)
 
 
 def rewrite_table(
     spark: SparkSession, table: str, change: Transform, files: Sequence[str] | None = None
-) -> int:
-    """Replace the rows of the named files, or of all, by ``change`` of them; count the result."""
-    folder = _open_for_writing(spark, table)
+) -> RewriteResult:
+    """Replace the rows of the named files, or of all, by ``change`` of them."""
+    folder = _open(spark, table)
     every_file = _file_names(folder)
     if not every_file:
         raise FileNotFoundError(f"there is no table at {table}")
     if files is None or set(files) == set(every_file):
-        return publish(folder, change(read_table(spark, table)), replacing=every_file)
-    return publish(folder, change(_read_files(folder, files)), replacing=files)
+        return _replace(folder, every_file, change(_read_all(folder)))
+    return _replace(folder, files, change(_read_files(folder, files)))
 
 
-def replace_rows(
+def merge_batch(
     batch: DataFrame,
     table: str,
-    mark_stale: Transform,
-    ledgers: Mapping[str, DataFrame] | None = None,
-) -> None:
-    """Remove some stored rows and add a batch, in one change.
-
-    ``mark_stale`` adds the boolean column ``STALE`` to stored rows. Only files that hold a stale
-    row are rewritten; their names are all that leaves the executors.
+    affected: Transform,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ledgers: Ledgers | None = None,
+) -> RewriteResult:
+    """Merge a batch into a table, which need not exist, rewriting as few files as possible.
+
+    ``affected`` picks out of stored rows those that the batch bears on. The files that hold such a
+    row are replaced by ``combine(their rows, batch)``.
     """
-    folder = _open_for_writing(batch.sparkSession, table)
+    folder = _open(batch.sparkSession, table)
     touched = []
-    if _any_file(folder):
-        stored = read_table(folder.spark, table)
+    if _file_names(folder):
+        stored = _read_all(folder)
         batch = align_columns(batch, stored.schema)
-        located = stored.withColumn("_file", stored.metadataColumn("_metadata")["file_name"])
-        stale_files = mark_stale(located).where(STALE).select("_file").distinct()
-        touched = [unquote(name) for (name,) in stale_files.collect()]
-    if touched:
-        kept = mark_stale(_read_files(folder, touched)).where(f"{STALE} IS NOT TRUE").drop(STALE)
-        batch = batch.unionByName(kept)
-    publish(folder, batch, replacing=touched, ledgers=ledgers)
-    log.info("%s: merged a batch, rewriting %d files", table, len(touched))
+        touched = _files_holding(stored, affected)
+    merged = combine(_read_files(folder, touched) if touched else batch.limit(0), batch)
+    return _replace(folder, touched, align_columns(merged, batch.schema), ledgers)
+
+
+def delete_matching(table: str, unwanted: DataFrame, on: list[str] | Column) -> RewriteResult:
+    """Remove the stored rows that join ``unwanted``, rewriting only the files that hold one."""
+    folder = _open(unwanted.sparkSession, table)
+    stored = _read_all(folder)
+    touched = _files_holding(stored, lambda rows: rows.join(unwanted, on, "left_semi"))
+    if not touched:
+        return RewriteResult(files_replaced=0, rows_written=0)
+
+    def others(rows: DataFrame) -> DataFrame:
+        return align_columns(rows.join(unwanted, on, "left_anti"), stored.schema)
+
+    return rewrite_table(folder.spark, table, others, touched)
 
 
 def read_ledger(spark: SparkSession, table: str, name: str) -> DataFrame | None:
     """What loads have recorded under ``name``, such as the uploads they took; None if nothing."""
     folder = _open(spark, table)
     ledger = f"{LEDGERS}/{name}"
-    return spark.read.parquet(literal_path(folder.child(ledger))) if folder.exists(ledger) else None
+    return _read_files(folder, [ledger]) if folder.exists(ledger) else None
 
 
 def not_in_ledger(work: DataFrame, table: str, name: str) -> DataFrame:
@@ -165,25 +207,49 @@ def _open(spark: SparkSession, table: str) -> Folder:
     return folder
 
 
-def _open_for_writing(spark: SparkSession, table: str) -> Folder:
-    folder = _open(spark, table)
-    if folder.exists(STREAM_LOG):
-        raise ValueError(f"{table} belongs to a stream; Spark would not see files added by others")
-    return folder
+def _replace(
+    folder: Folder, files: Sequence[str], rows: DataFrame, ledgers: Ledgers | None = None
+) -> RewriteResult:
+    with Change(folder) as change:
+        written = change.add_rows(rows, skip_empty=not files and folder.any_name() is not None)
+        change.withdraw(files)
+        _record(change, ledgers)
+    log.info("%s: wrote %d rows in place of %d files", folder.uri, written, len(files))
+    return RewriteResult(files_replaced=len(files), rows_written=written)
+
+
+def _record(change: Change, ledgers: Ledgers | None) -> None:
+    for name, entries in (ledgers or {}).items():
+        change.add_ledger_entries(name, entries)
 
 
-def _any_file(folder: Folder) -> Entry | None:
-    entry = next(folder.entries(), None)
-    if entry is not None and entry.is_folder:
-        raise ValueError(f"{folder.uri} has subfolders; only a flat table can be changed")
-    return entry
+def _files_holding(stored: DataFrame, pick: Transform) -> list[str]:
+    """The files in which ``pick`` keeps a row. Their names are all that leaves the executors."""
+    picked = pick(stored.selectExpr("*", "_metadata.file_name AS _file"))
+    return [unquote(name) for (name,) in picked.select("_file").distinct().collect()]
 
 
 def _file_names(folder: Folder) -> list[str]:
-    entries = list(folder.entries())
-    if any(entry.is_folder for entry in entries):
-        raise ValueError(f"{folder.uri} has subfolders; only a flat table can be changed")
-    return [entry.name for entry in entries]
+    names = folder.names()
+    if names:
+        _require_plain(folder, names)
+    return names
+
+
+def _require_plain(folder: Folder, names: Sequence[str]) -> None:
+    """Refuse to change a folder in which Spark's readers would not see the added files."""
+    foreign = (name for name in names if not name.startswith("part-"))
+    if not folder.is_folder() or any(map(folder.is_folder, foreign)) or _is_streamed(folder):
+        raise ValueError(f"{folder.uri} is not a flat folder of Parquet files; copy it into one")
+
+
+def _is_streamed(folder: Folder) -> bool:
+    """Whether Spark's streaming file sink keeps its own list of the folder's files."""
+    return folder.exists("_spark_metadata")
+
+
+def _read_all(folder: Folder) -> DataFrame:
+    return folder.spark.read.parquet(literal_path(folder.uri))
 
 
 def _read_files(folder: Folder, names: Sequence[str]) -> DataFrame:

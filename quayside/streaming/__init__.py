@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each keeps its progress in a ``checkpoint`` folder on shared storage, and after a stop continues from
-there without losing or repeating input. By default a job processes what has arrived and returns;
+Each keeps its progress in a ``checkpoint`` folder on shared storage, and after a stop continues
+from there without losing or repeating input. By default a job processes what has arrived and ends;
 with ``every`` it keeps running and looks for new input every so many seconds.
 """

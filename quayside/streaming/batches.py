@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.folder import Folder, literal_path
 from quayside.scratch import scratch_scope
-from quayside.sources.table import load_ids
+from quayside.sources.table import LoadResult, load_ids
 
 _BATCH = "micro_batch"
 
@@ -22,43 +22,46 @@ def start(writer: DataStreamWriter, checkpoint: str, every: float | None) -> Str
 
 
 def load_micro_batches(
-    stream: DataFrame,
+    work: DataFrame,
     table: str,
     checkpoint: str,
-    load: Callable[[DataFrame, str], object],
+    load: Callable[[DataFrame, str], LoadResult],
     every: float | None = None,
-) -> None:
-    """Call ``load(rows, load_id)`` for each micro-batch, until the stream ends.
+) -> int:
+    """Call ``load(micro_batch, load_id)`` until the stream ``work`` ends; count the rows added.
 
-    Spark's file sink first commits each micro-batch to a journal. ``load`` must add to ``table``
-    under the id it is given, which is how a restart tells the finished micro-batches from the rest.
-    Unlike ``foreachBatch``, this opens no port for calls from the JVM back into Python, and ``load``
-    can read its rows several times without the stream computing them again.
+    Spark's file sink first commits each micro-batch to a journal, which stays small because
+    ``work`` names files rather than holding their rows. ``load`` must add to ``table`` under the id
+    it is given, which is how a restart tells the finished micro-batches from the rest. Unlike
+    ``foreachBatch``, this opens no port for calls from the JVM back into Python, and ``load`` can
+    read a micro-batch several times without the stream computing it again.
     """
-    spark = stream.sparkSession
+    spark = work.sparkSession
     journal = Folder(spark, f"{checkpoint}/journal")
     # In a stream the current timestamp is that of the micro-batch, the same again on a replay.
-    numbered = stream.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
+    numbered = work.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
     writer = numbered.writeStream.format("parquet").partitionBy(_BATCH).option("path", journal.uri)
     query = start(writer, f"{checkpoint}/progress", every)
 
-    def load_waiting() -> None:
-        done = load_ids(spark, table)
-        for number in sorted(int(entry.name.partition("=")[2]) for entry in journal.entries()):
-            load_id = f"{query.id}-{number}"
-            if load_id in done:
+    def load_waiting() -> int:
+        numbers = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in journal.names())
+        stream_id, done, rows_added = query.id, load_ids(spark, table), 0
+        for number in numbers:
+            if (load_id := f"{stream_id}-{number}") in done:
                 continue
             committed = spark.read.schema(numbered.schema).parquet(literal_path(journal.uri))
-            rows = committed.where(F.col(_BATCH) == number).drop(_BATCH)
+            micro_batch = committed.where(f"{_BATCH} = {number}").drop(_BATCH)
             # A micro-batch that is still being written shows no rows yet.
-            if not rows.isEmpty():
+            if not micro_batch.isEmpty():
                 with scratch_scope():
-                    load(rows, load_id)
+                    rows_added += load(micro_batch, load_id).rows_added
+        return rows_added
 
     try:
+        rows_added = 0
         while every is not None and not query.awaitTermination(every):
-            load_waiting()
+            rows_added += load_waiting()
         query.awaitTermination()
-        load_waiting()
+        return rows_added + load_waiting()
     finally:
         query.stop()

@@ -1,103 +1,100 @@
-"""Loading files as they arrive, or as they are announced."""
+"""Loading files as they arrive, or as they are announced.
+
+The streams add to ordinary tables, which may hold earlier loads and can be snapshotted or compacted
+between runs. Each job returns the number of rows that it added.
+"""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quayside.folder import Folder
+from quayside.functions.csv_text import Quoting
 from quayside.functions.objects import event_instant
-from quayside.operators.columns import stamp_ingest_time, tag_category
-from quayside.operators.notifications import announcements
-from quayside.operators.parsing import parse_by_position
-from quayside.operators.setops import except_all_per_source
+from quayside.operators.columns import stamp_ingest_time
+from quayside.operators.notifications import announcements, with_plain_keys
 from quayside.operators.uploads import resolve_uploads
-from quayside.plans.batch import select_stored
+from quayside.plans.batch import business_rows
+from quayside.plans.previews import find_new_rows_per_file
 from quayside.plans.triggered import load_resolved
-from quayside.schemas import ARTIST_CSV, LOAD_TIME, OBJECT
+from quayside.schemas import ARTIST_CSV, OBJECT
+from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
-from quayside.sources.table import STREAM_LOG, append_or_create, read_table, table_exists
-from quayside.streaming.batches import load_micro_batches, start
+from quayside.sources.table import LoadResult, append_or_create
+from quayside.streaming.batches import load_micro_batches
 
 
 def ingest_stream(
     landing: Landing,
     table: str,
     checkpoint: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
+    quoting: Quoting = Quoting.BACKSLASH,
     every: float | None = None,
     max_files: int | None = None,
-) -> StreamingQuery:
-    """Start appending every row of each arriving upload, stamped with the processing time.
+) -> int:
+    """Append every row of each arriving upload, stamped with the processing time."""
 
-    The rows go straight into Spark's file sink, without state or shuffle. That sink keeps its own
-    list of the table's files, so the table cannot be shared with other jobs that write.
-    """
-    spark = landing.spark
-    if table_exists(spark, table) and not Folder(spark, table).exists(STREAM_LOG):
-        raise ValueError(f"{table} holds rows of other jobs, which a stream's table would hide")
-    rows = stamp_ingest_time(_arriving_rows(landing, layout, max_files), F.current_timestamp())
-    writer = rows.drop("file_id").writeStream.format("parquet")
-    return start(writer.options(path=table, compression="snappy"), checkpoint, every)
+    def load(uploads: DataFrame, load_id: str) -> LoadResult:
+        rows = business_rows(CsvFiles.fetch(uploads), layout, quoting)
+        return append_or_create(stamp_ingest_time(rows), table, load_id)
+
+    return load_micro_batches(landing.arrivals(max_files), table, checkpoint, load, every)
 
 
 def ingest_new_rows_stream(
     landing: Landing,
     table: str,
     checkpoint: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     every: float | None = None,
     max_files: int | None = None,
-) -> None:
+) -> int:
     """Add of each arriving upload only the copies of rows that the table does not hold yet.
 
     The table itself is the memory of what has been seen, so the stream keeps no state.
     """
-    spark = landing.spark
 
-    def load(rows: DataFrame, load_id: str) -> None:
-        exists = table_exists(spark, table)
-        stored = read_table(spark, table) if exists else rows.drop("file_id").limit(0)
-        new = except_all_per_source(rows, stored, "file_id", ignore=[LOAD_TIME])
-        append_or_create(stamp_ingest_time(new), table, load_id)
+    def load(uploads: DataFrame, load_id: str) -> LoadResult:
+        rows = find_new_rows_per_file(CsvFiles.fetch(uploads), table, layout)
+        return append_or_create(stamp_ingest_time(rows), table, load_id)
 
-    load_micro_batches(_arriving_rows(landing, layout, max_files), table, checkpoint, load, every)
+    return load_micro_batches(landing.arrivals(max_files), table, checkpoint, load, every)
 
 
 def ingest_notified_stream(
-    deliveries: DataFrame,
+    delivery_stream: DataFrame,
     landing: Landing,
     table: str,
     failures: str,
     checkpoint: str,
-    layout: StructType = ARTIST_CSV,
     *,
+    layout: StructType = ARTIST_CSV,
     every: float | None = None,
-) -> None:
+    decode_keys: bool = False,
+) -> int:
     """Load once per creation event the upload that was current at the event's time.
 
     Events are remembered without a watermark, so a repeat is recognized however late it comes.
     Events that find no file are added to the table at ``failures``.
     """
-    event_time = event_instant(F.col("event_time")).alias("event_time")
-    events = announcements(deliveries).select(*OBJECT, "sequencer", event_time)
-    first_sightings = _drop_nearby_repeats(events.dropna(subset="event_time")).dropDuplicates()
+    events = (
+        with_plain_keys(announcements(delivery_stream), decode_keys)
+        .select(*OBJECT, "sequencer", event_instant(F.col("event_time")).alias("event_time"))
+        .where("event_time IS NOT NULL")
+    )
 
-    def load(requests: DataFrame, load_id: str) -> None:
+    def load(requests: DataFrame, load_id: str) -> LoadResult:
         resolved = resolve_uploads(requests, landing.uploads(requests), "event_time")
-        load_resolved(resolved, table, failures, F.col("event_time"), layout, load_id=load_id)
-
-    load_micro_batches(first_sightings, table, checkpoint, load, every)
-
+        at = F.col("event_time")
+        return load_resolved(resolved, table, failures, at, layout, load_id=load_id)
 
-def _arriving_rows(landing: Landing, layout: StructType, max_files: int | None) -> DataFrame:
-    parsed = parse_by_position(tag_category(landing.stream_lines(max_files)), layout)
-    return select_stored(parsed, layout, keep=["file_id"])
+    first_sightings = _drop_nearby_repeats(events).dropDuplicates()
+    return load_micro_batches(first_sightings, table, checkpoint, load, every)
 
 
 def _drop_nearby_repeats(events: DataFrame) -> DataFrame:
@@ -108,7 +105,7 @@ def _drop_nearby_repeats(events: DataFrame) -> DataFrame:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.Table.from_batches([batch]).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return events.mapInArrow(distinct, events.schema)

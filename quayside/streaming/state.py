@@ -18,10 +18,10 @@ from quayside.streaming.batches import start
 
 
 def track_category_totals(
-    uploads: DataFrame, checkpoint: str, every: float | None = None
+    upload_stream: DataFrame, checkpoint: str, every: float | None = None
 ) -> StreamingQuery:
     """Start counting files and rows per category, from a stream of uploads with their content."""
-    files = tag_category(CsvFiles(uploads).with_header().describe())
+    files = tag_category(CsvFiles(upload_stream).with_header().describe())
     totals = files.groupBy(CATEGORY).agg(F.count("*"), F.sum("data_lines"), F.max("landed_at"))
     return _keep_in_state(totals, checkpoint, every)
 
@@ -37,7 +37,7 @@ def read_category_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def track_object_state(
-    deliveries: DataFrame, checkpoint: str, every: float | None = None
+    delivery_stream: DataFrame, checkpoint: str, every: float | None = None
 ) -> StreamingQuery:
     """Start following which objects exist, from a stream of notifications in any order.
 
@@ -45,7 +45,7 @@ def track_object_state(
     """
     event_name = F.col("event_name")
     events = (
-        flatten_notifications(deliveries)
+        flatten_notifications(delivery_stream)
         .where(is_creation(event_name) | is_removal(event_name))
         .withColumn("sequence", sequence_number(F.col("sequencer")))
         .dropna(subset=[*OBJECT, "sequence"])
