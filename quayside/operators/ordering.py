@@ -9,7 +9,7 @@ All orders are ascending with nulls first, and compare text by code point.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_quoted
@@ -83,14 +83,16 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     within_range = Window.partitionBy("_range", *per).orderBy(*order_by)
+    ranges = Observation()
     local = materialize(
         df.repartitionByRange(*per, *order_by)
         .withColumn("_range", F.spark_partition_id())
-        .withColumns({name: aggregate(value).over(within_range) for name, value in values.items()}),
+        .withColumns({name: aggregate(value).over(within_range) for name, value in values.items()})
+        .observe(ranges, F.expr("min(_range) < max(_range) AS several")),
         "running",
     )
-    if len(local.inputFiles()) == 1:
-        return local
+    if not ranges.get["several"]:
+        return local.drop("_range")
 
     # Only the last group of a range can go on in the next, so one row per range is enough.
     group = F.struct(*per)
