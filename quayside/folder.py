@@ -46,8 +46,10 @@ class Folder:
         path = self._path(relative)
         if not self._fs.exists(path):
             return []
-        children = (status.getPath().getName() for status in self._fs.listStatus(path))
-        return sorted(filter(_is_visible, children))
+        # Joining the paths in the JVM takes one call, where iterating takes several per file.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        joined = self._java("scala.Predef").genericWrapArray(children).mkString("\0")
+        return sorted(filter(_is_visible, map(posixpath.basename, joined.split("\0"))))
 
     def any_name(self) -> str | None:
         """One of ``names``, found without listing the rest."""

@@ -37,7 +37,8 @@ _QUOTED = {
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and control characters."""
-    return ~line.rlike(r"[^\x00-\x20]")
+    # The first byte settles nearly every line, which spares it the regular expression.
+    return (line < "!") & ~line.rlike(r"[^\x00-\x20]")
 
 
 def split_records(content: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column:
@@ -48,7 +49,7 @@ def split_records(content: Column, quoting: Quoting = Quoting.BACKSLASH) -> Colu
     if quoting is Quoting.DOUBLED:
         field = rf"(?:{_QUOTED[quoting]})?+[^,\r\n]*+"
         return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:,{field})*+"), 0)
-    lines = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    lines = F.when(content.contains("\r"), F.split(text, "[\r\n]")).otherwise(F.split(text, "\n"))
     return F.filter(lines, lambda line: ~is_blank(line))
 
 

@@ -23,7 +23,7 @@ LOADED_AT = datetime(2024, 7, 1, tzinfo=UTC)
 RESTARTED_AT = datetime(2024, 6, 8, tzinfo=UTC)
 CHOSEN_CATEGORY = "velmoran"
 
-_SCHEMAS = {
+RECORDED_TABLES = {
     "stored_artists": ARTIST_TABLE,
     "snapshot_artists": ARTIST_TABLE,
     "landed_files": UPLOAD_RECORD,
@@ -56,11 +56,11 @@ class Workspace:
         return f"{self._data_dir}/{name}.parquet"
 
     def recorded(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.recorded_path(name))
+        return self.spark.read.schema(RECORDED_TABLES[name]).parquet(self.recorded_path(name))
 
     def recorded_files(self, name: str = "landed_files") -> CsvFiles:
         """Recorded uploads, to be parsed straight from their table."""
-        return CsvFiles(self.recorded(name))
+        return CsvFiles.from_rows(self.recorded(name))
 
     def path(self, name: str) -> str:
         return self._outputs.child(name)

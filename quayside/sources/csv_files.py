@@ -55,6 +55,13 @@ class CsvFiles:
     """For each path in ``large``, the number of rows that name it."""
     min_bytes: int = 0
     """A lower bound of the files' total size, known without a pass over them."""
+    unsized: bool = False
+    """Whether ``small`` may hold files that are not small at all."""
+
+    @classmethod
+    def from_rows(cls, uploads: DataFrame) -> Self:
+        """Files that are kept as rows of a table or stream, each with its whole ``content``."""
+        return cls(uploads, unsized=True)
 
     @classmethod
     def scan(cls, spark: SparkSession, paths: str | Sequence[str]) -> Self:
@@ -153,11 +160,20 @@ class CsvFiles:
         return parsing.parse_by_name(self.with_header().per_file(locate).lines(), names)
 
     def _small_records(self, quoting: Quoting, mark_files: bool = False) -> DataFrame:
-        split = self.small.withColumn("content", split_records(F.col("content"), quoting))
-        records = F.slice("content", 2, F.size("content"))
-        if mark_files:
-            records = F.array_append(records, F.lit(None).cast("string"))
-        return split.withColumn("line", F.explode(records)).drop("content")
+        records = split_records(F.col("content"), quoting)
+        after_header = "slice(content, 2, size(content))"
+        wanted = f"array_append({after_header}, string(NULL))" if mark_files else after_header
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            split = files.withColumn("content", records)
+            return split.selectExpr("* EXCEPT (content)", f"explode({wanted}) AS line")
+
+        if not self.unsized:
+            return lines_of(self.small)
+        # Only the records of a large file are shuffled, so that no task parses them all.
+        is_large = F.octet_length("content") > WHOLE_FILE_BYTES
+        dealt_out = lines_of(self.small.where(is_large)).hint("rebalance")
+        return lines_of(self.small.where(~is_large)).union(dealt_out)
 
     def _scan_large(self, source: str, schema: StructType | str, **options: str) -> DataFrame:
         paths = [literal_path(path) for path in self.large_paths]

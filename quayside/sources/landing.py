@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,9 @@ class Landing(ABC):
 
         Spark cannot know its size, so it must not be the side of a join that could be broadcast.
         """
+        for folder in self.folders:
+            if not folder.exists():
+                raise FileNotFoundError(f"there is no landing area at {folder.uri}")
         return self._identify(self._find(objects)).selectExpr(*INVENTORY)
 
     def files(self) -> CsvFiles:
@@ -66,6 +70,10 @@ class Landing(ABC):
         files = reduce(DataFrame.union, (stream.selectExpr(*FILE_COLUMNS) for stream in streams))
         return self._identify(files).selectExpr(*INVENTORY)
 
+    def arriving_files(self) -> DataFrame:
+        """``arrivals`` with the whole ``content`` of each, for uncompressed files of modest size."""
+        return store.read_files(self.arrivals())
+
     def _find(self, objects: DataFrame | None) -> DataFrame:
         return store.list_files(self.spark, [folder.uri for folder in self.folders])
 
@@ -84,6 +92,14 @@ class Buckets(Landing):
         super().__init__(spark, [f"{store_prefix}{bucket}/" for bucket in self._buckets])
         self._store = self.folders[0].uri.removesuffix(self._buckets[0])
 
+    @classmethod
+    def at(cls, spark: SparkSession, *paths: str) -> Self:
+        """The buckets of one store, each given as a path like ``s3a://uploads``."""
+        parts = [Folder(spark, f"{path}/").uri.rpartition("/") for path in paths]
+        if len({store_prefix for store_prefix, _, _ in parts}) != 1:
+            raise ValueError(f"expected buckets of one store, found {paths}")
+        return cls(spark, f"{parts[0][0]}/", [bucket for _, _, bucket in parts])
+
     def _identify(self, files: DataFrame) -> DataFrame:
         bucket_and_key = F.split(F.substr("path", F.lit(len(self._store) + 1)), "/", 2)
         is_checksum = F.col("path").rlike(r"/\.[^/]*\.crc\z")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.folder import literal_path
 from quayside.sources.watch import watch_folder
 
 
-def read_notifications(spark: SparkSession, path: str) -> DataFrame:
-    """One delivery per JSON file below ``path``, be it compact, indented or broken."""
-    return _as_deliveries(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
+def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """One delivery per JSON file below ``folder``, be it compact, indented or broken."""
+    documents = spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
+    return _as_deliveries(documents)
 
 
 def stream_notifications(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,8 +145,6 @@ def rewrite_table(
     """Replace the rows of the named files, or of all, by ``change`` of them."""
     folder = _open(spark, table)
     every_file = _file_names(folder)
-    if not every_file:
-        raise FileNotFoundError(f"there is no table at {table}")
     if files is None or set(files) == set(every_file):
         return _replace(folder, every_file, change(_read_all(folder)))
     return _replace(folder, files, change(_read_files(folder, files)))
@@ -249,6 +247,8 @@ def _is_streamed(folder: Folder) -> bool:
 
 
 def _read_all(folder: Folder) -> DataFrame:
+    if folder.any_name() is None:
+        raise FileNotFoundError(f"there is no table at {folder.uri}")
     return folder.spark.read.parquet(literal_path(folder.uri))
 
 

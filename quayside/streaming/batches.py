@@ -43,9 +43,9 @@ def load_micro_batches(
     writer = numbered.writeStream.format("parquet").partitionBy(_BATCH).option("path", journal.uri)
     query = start(writer, f"{checkpoint}/progress", every)
 
-    def load_waiting() -> int:
+    def load_waiting(done: set[str]) -> int:
         numbers = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in journal.names())
-        stream_id, done, rows_added = query.id, load_ids(spark, table), 0
+        stream_id, rows_added = query.id, 0
         for number in numbers:
             if (load_id := f"{stream_id}-{number}") in done:
                 continue
@@ -55,13 +55,14 @@ def load_micro_batches(
             if not micro_batch.isEmpty():
                 with scratch_scope():
                     rows_added += load(micro_batch, load_id).rows_added
+                done.add(load_id)
         return rows_added
 
     try:
-        rows_added = 0
+        rows_added, done = 0, load_ids(spark, table)
         while every is not None and not query.awaitTermination(every):
-            rows_added += load_waiting()
+            rows_added += load_waiting(done)
         query.awaitTermination()
-        return rows_added + load_waiting()
+        return rows_added + load_waiting(done)
     finally:
         query.stop()
