@@ -1,6 +1,5 @@
 """CSV text as column expressions: a file's records, a record's fields, a cell's value."""
 
-import re
 from enum import Enum
 
 from pyspark.sql import Column
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
 
 _BYTE_ORDER_MARK = "\ufeff"
+_MAX_FROM_CSV_FIELDS = 20_480
 
 # What a cell must look like, untrimmed, to count as a value of a kind of type.
 _VALUE_PATTERNS = {
@@ -33,6 +33,8 @@ _QUOTED = {
     Quoting.BACKSLASH: r'"(?:[^"\\]++|\\(?s:.)?+)*+',
     Quoting.DOUBLED: r'"(?:[^"]++|"")*+',
 }
+_SPREADSHEET_FIELD = rf"(?:{_QUOTED[Quoting.DOUBLED]})?+[^,\r\n]*+"
+SPREADSHEET_RECORD = rf"(?=[^\r\n]){_SPREADSHEET_FIELD}(?:,{_SPREADSHEET_FIELD})*+"
 
 
 def is_blank(line: Column) -> Column:
@@ -47,8 +49,7 @@ def split_records(content: Column, quoting: Quoting = Quoting.BACKSLASH) -> Colu
         content
     )
     if quoting is Quoting.DOUBLED:
-        field = rf"(?:{_QUOTED[quoting]})?+[^,\r\n]*+"
-        return F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:,{field})*+"), 0)
+        return F.regexp_extract_all(text, F.lit(SPREADSHEET_RECORD), 0)
     lines = F.when(content.contains("\r"), F.split(text, "[\r\n]")).otherwise(F.split(text, "\n"))
     return F.filter(lines, lambda line: ~is_blank(line))
 
@@ -78,21 +79,15 @@ def header_names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), lambda field: field_value(field))
 
 
-def safe_for_from_csv(record: Column, quoting: Quoting) -> Column:
-    """A record as it is, or with every field properly quoted if ``from_csv`` might misread it.
+def trips_from_csv(record: Column) -> Column:
+    """Whether a record is one of the rare ones that ``from_csv`` might misread.
 
-    That function keeps an opening quote as text when the record is cut off right after it, and it
-    ends a record at an unquoted U+FFFF and spills the remainder into the next row.
+    That function keeps an opening quote as text when the record is cut off right after it, takes
+    U+0000 and U+FFFF for the end of its input, and fails the job on too many fields.
     """
-    escape = re.escape(quoting.value)
-
-    def requote(field: Column) -> Column:
-        value = F.ifnull(field_value(field, quoting), F.lit(""))
-        return F.format_string('"%s"', F.regexp_replace(value, f'["{escape}]', f"{escape}$0"))
-
-    at_risk = (record == '"') | record.endswith(',"') | record.contains("\uffff")
-    requoted = F.array_join(F.transform(split_fields(record, quoting), requote), ",")
-    return F.when(at_risk, requoted).otherwise(record)
+    cut_off = (record == '"') | record.endswith(',"')
+    has_end_mark = record.contains("\x00") | record.contains("\uffff")
+    return cut_off | has_end_mark | (F.octet_length(record) >= _MAX_FROM_CSV_FIELDS)
 
 
 def typed_value(cell: Column, data_type: DataType) -> Column:

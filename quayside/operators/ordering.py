@@ -95,7 +95,7 @@ def _running(
         return local.drop("_range")
 
     # Only the last group of a range can go on in the next, so one row per range is enough.
-    group = F.struct(*per)
+    group = F.struct(*per) if per else F.lit(True)
     last_row = F.struct(group.alias("group"), *order_by, F.struct(*values).alias("reached"))
     tails = local.groupBy("_range").agg(F.max(last_row).alias("tail"))
     across_ranges = Window.partitionBy("tail.group").orderBy("_range")

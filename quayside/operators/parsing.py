@@ -16,8 +16,8 @@ from quayside.functions.columns import all_quoted, computed_once, quoted
 from quayside.functions.csv_text import (
     Quoting,
     field_value,
-    safe_for_from_csv,
     split_fields,
+    trips_from_csv,
     typed_value,
 )
 from quayside.schemas import TEXT
@@ -89,11 +89,17 @@ def _split_cells(lines: DataFrame, layout: StructType, quoting: Quoting) -> Data
     """
     slots = [f"field_{index}" for index in range(len(layout))]
     options = {"escape": quoting.value, "columnNameOfCorruptRecord": "ragged"}
-    parsed = F.from_csv("_parsed", text_layout([*slots, "ragged"]).simpleString(), options)
+    line = F.col("_line")
+    parsed = F.from_csv(line, text_layout([*slots, "ragged"]).simpleString(), options)
+
+    values = F.transform(split_fields(line, quoting), lambda field: field_value(field, quoting))
+    members = ", ".join(f"get(_values, {index}) AS {slot}" for index, slot in enumerate(slots))
+    assembled = F.expr(f"struct({members}, if(size(_values) = {len(slots)}, NULL, '') AS ragged)")
+
     lines = lines.withColumnRenamed("line", "_line")
     return (
-        lines.withColumn("_parsed", safe_for_from_csv(F.col("_line"), quoting))
-        .withColumn("_parsed", computed_once(parsed))
+        lines.withColumn("_values", F.when(trips_from_csv(line), values))
+        .withColumn("_parsed", computed_once(F.nvl2("_values", assembled, parsed)))
         .selectExpr(
             *_carried(lines, layout.names),
             *(f"_parsed.{slot} AS {quoted(name)}" for slot, name in zip(slots, layout.names)),

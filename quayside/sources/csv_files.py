@@ -10,11 +10,17 @@ from pyspark.sql.types import StructType
 
 from quayside.folder import literal_path
 from quayside.functions.columns import all_quoted, row_hash
-from quayside.functions.csv_text import Quoting, first_line, is_blank, split_records
+from quayside.functions.csv_text import (
+    SPREADSHEET_RECORD,
+    Quoting,
+    first_line,
+    is_blank,
+    split_records,
+)
 from quayside.operators import headers, inference, parsing
 from quayside.operators.columns import select_columns
 from quayside.operators.ordering import running_sum
-from quayside.sources.store import read_files
+from quayside.sources.store import read_files, read_in_pieces
 
 # Files up to this size are read in one piece. Larger ones are split across tasks.
 WHOLE_FILE_BYTES = 32 << 20
@@ -139,13 +145,12 @@ class CsvFiles:
         """One row per record, with its fields bound to ``layout`` by position."""
         if quoting is Quoting.BACKSLASH:
             return parsing.parse_by_position(self.lines(), layout)
-        rows = parsing.parse_by_position(self._small_records(quoting), layout, quoting)
-        if self.large is None:
-            return rows
-        # A line break may lie inside a value, so each large file is streamed by a single task.
-        text = parsing.text_layout(layout.names)
-        cells = self._scan_large("csv", text, header="true", multiLine="true", escape=quoting.value)
-        return rows.unionByName(parsing.type_cells(self._described(cells), layout))
+        records = self._small_records(quoting)
+        if self.large is not None:
+            # A line break may lie inside a value, so one task must cut a file for the others.
+            pieces = read_in_pieces(self.large.repartition(self._n_large), SPREADSHEET_RECORD)
+            records = records.unionByName(_records(pieces.hint("rebalance"), quoting))
+        return parsing.parse_by_position(records, layout, quoting)
 
     def strings(self, names: Sequence[str]) -> DataFrame:
         """One row per data line, with the text under each of ``names`` in its file's header."""
@@ -160,20 +165,16 @@ class CsvFiles:
         return parsing.parse_by_name(self.with_header().per_file(locate).lines(), names)
 
     def _small_records(self, quoting: Quoting, mark_files: bool = False) -> DataFrame:
-        records = split_records(F.col("content"), quoting)
-        after_header = "slice(content, 2, size(content))"
-        wanted = f"array_append({after_header}, string(NULL))" if mark_files else after_header
-
-        def lines_of(files: DataFrame) -> DataFrame:
-            split = files.withColumn("content", records)
-            return split.selectExpr("* EXCEPT (content)", f"explode({wanted}) AS line")
-
         if not self.unsized:
-            return lines_of(self.small)
+            return _records(self.small, quoting, mark_files)
         # Only the records of a large file are shuffled, so that no task parses them all.
         is_large = F.octet_length("content") > WHOLE_FILE_BYTES
-        dealt_out = lines_of(self.small.where(is_large)).hint("rebalance")
-        return lines_of(self.small.where(~is_large)).union(dealt_out)
+        dealt_out = _records(self.small.where(is_large), quoting, mark_files).hint("rebalance")
+        return _records(self.small.where(~is_large), quoting, mark_files).union(dealt_out)
+
+    @property
+    def _n_large(self) -> int:
+        return sum(self.large_paths.values())
 
     def _scan_large(self, source: str, schema: StructType | str, **options: str) -> DataFrame:
         paths = [literal_path(path) for path in self.large_paths]
@@ -182,7 +183,7 @@ class CsvFiles:
     def _described(self, scan: DataFrame) -> DataFrame:
         """Give the rows of a scan of the large files the columns that describe their file."""
         files = self.large.withColumn("_path", F.col("path")).drop(*scan.columns)
-        if sum(self.large_paths.values()) <= _MAX_BROADCAST_FILES:
+        if self._n_large <= _MAX_BROADCAST_FILES:
             files = F.broadcast(files)
         return scan.withColumn("_path", F.expr(_PATH)).join(files, "_path").drop("_path")
 
@@ -231,6 +232,14 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     return select_columns(files.typed(layout), layout.names)
 
 
+def _records(files: DataFrame, quoting: Quoting, mark_files: bool = False) -> DataFrame:
+    """Replace each ``content`` by one row per ``line`` after its header."""
+    after_header = "slice(content, 2, size(content))"
+    wanted = f"array_append({after_header}, string(NULL))" if mark_files else after_header
+    split = files.withColumn("content", split_records(F.col("content"), quoting))
+    return split.selectExpr("* EXCEPT (content)", f"explode({wanted}) AS line")
+
+
 def _is_large() -> Column:
     return F.expr(f"size_bytes > {WHOLE_FILE_BYTES} OR path RLIKE r'{_COMPRESSED}'")
 

@@ -5,10 +5,12 @@ names that start with an underscore. Here paths are rows of a DataFrame, so ther
 number of them, chosen by any join. The tasks only move bytes; all parsing happens in the JVM.
 """
 
+import errno
 import posixpath
 import re
 import sys
-from collections.abc import Collection, Iterable, Iterator
+from codecs import BOM_UTF8
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import batched
 from uuid import uuid4
@@ -54,8 +56,16 @@ def find_files(paths: DataFrame) -> DataFrame:
 
 def read_files(files: DataFrame) -> DataFrame:
     """Add to each row the ``content`` of the UTF-8 file at its ``path``."""
-    schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return files.mapInArrow(_read, schema).withColumn("content", F.expr("string(content)"))
+    return _with_content(files, _read)
+
+
+def read_in_pieces(files: DataFrame, record: str) -> DataFrame:
+    """Like ``read_files`` for headered files of any size, also packed as gzip, bzip2 or zstd.
+
+    Each gives several rows, whose ``content`` is a few megabytes that end after a match of the
+    pattern ``record``. Later pieces start with a stand-in for the header, so all read alike.
+    """
+    return _with_content(files, partial(_read_pieces, record=record))
 
 
 def write_files(files: DataFrame) -> None:
@@ -77,6 +87,11 @@ def _spread(spark: SparkSession, column: str, texts: Collection[str]) -> DataFra
     return spark.createDataFrame(pa.table({column: pa.array(sorted(texts), pa.string())}))
 
 
+def _with_content(files: DataFrame, read: Callable[[Batches], Batches]) -> DataFrame:
+    schema = StructType([*files.schema, StructField("content", BinaryType())])
+    return files.mapInArrow(read, schema).withColumn("content", F.expr("string(content)"))
+
+
 def _run(side_effects: DataFrame) -> None:
     side_effects.write.format("noop").mode("append").save()
 
@@ -132,10 +147,18 @@ def _expand(batches: Batches, recursive: bool) -> Batches:
 
 def _look_up(batches: Batches) -> Batches:
     stores = _Stores()
+
+    def describe(uri: str) -> tuple[str, fs.FileInfo]:
+        file_system, path = stores.locate(uri)
+        try:
+            return uri, file_system.get_file_info(path)
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
+            return uri, fs.FileInfo(path, fs.FileType.NotFound)
+
     for batch in batches:
-        uris = batch["path"].to_pylist()
-        infos = (file_system.get_file_info(path) for file_system, path in map(stores.locate, uris))
-        yield from _entries(zip(uris, infos))
+        yield from _entries(map(describe, batch["path"].to_pylist()))
 
 
 def _read(batches: Batches) -> Batches:
@@ -153,6 +176,27 @@ def _read(batches: Batches) -> Batches:
                 contents, held = [], 0
 
 
+def _read_pieces(batches: Batches, record: str) -> Batches:
+    stores = _Stores()
+    whole_records = re.compile(rb"(?:%b)?+(?:[\r\n]*+%b[\r\n])++" % (BOM_UTF8, record.encode()))
+    for batch in batches:
+        for row, uri in enumerate(batch["path"].to_pylist()):
+            file_system, path = stores.locate(uri)
+            with file_system.open_input_stream(path) as stream:
+                for piece in _cut(stream, whole_records):
+                    yield batch.slice(row, 1).append_column("content", pa.array([piece]))
+
+
+def _cut(stream: pa.NativeFile, whole_records: re.Pattern[bytes]) -> Iterator[bytes]:
+    text = b""
+    while block := stream.read(max(_BATCH_BYTES, len(text))):
+        text += block
+        if found := whole_records.match(text):
+            yield found[0]
+            text = b"header\n" + text[found.end() :]
+    yield text
+
+
 def _write(batches: Batches) -> Batches:
     stores, folders = _Stores(), set()
     for batch in batches:

@@ -34,9 +34,9 @@ STORED = [
     (*artist("Ana"), "Velmoran", day(1)),
     (*artist("ana "), "velmoran ", day(1, microseconds=1)),
     (*artist("é", link="a/2"), "01", day(2)),
-    (*artist("é", link="a/2"), "01", day(2)),
+    (*artist("e\u0301", link="a/2"), "01", day(2)),
     (*artist("\U0001f3b5", link=None), "velmoran", day(4)),
-    (*artist("￠", link=None), "velmoran", day(4)),
+    (*artist("\uffe0", link=None), "velmoran", day(4)),
     (*artist(""), "", day(4)),
     (*artist(None), "", day(5)),
     (*artist("NULL", None), "", day(30)),
@@ -55,7 +55,7 @@ LANDED = [
     ("other", "velmoran_a.csv", day(9), csv(line("Ana", "6"), ending="\r\n")),
     ("in", "01_numbers.csv", day(2), csv(*(line("N", number, "a/9") for number in NUMBERS))),
     ("in", "_flags.csv", day(2), csv(*(line("F", explicit=flag) for flag in ["FALSE", "1", "t"]))),
-    ("in", "a b+c%20[1]_x.csv", day(3), "﻿ \n\t\r\n" + csv(line('"a, \\"b\\""'), " ", "\x01")),
+    ("in", "a b+c%20[1]_x.csv", day(3), "\ufeff \n\t\r\n" + csv(line('"a, \\"b\\""'), " ", "\x01")),
     ("in", "2024/velmoran_b", day(3), csv(line('"two\nlines"'), line('a"b\\'), HEADER, ",,,", "0,x")),
     ("in", "plain.txt", day(10), csv(line("Long") + ",", line("Bad", index="x"), line('""'))),
     ("in", LONG_KEY, day(10), csv(line("Cut"), '1,"', '2,"open, end')[:-1]),
@@ -63,19 +63,19 @@ LANDED = [
     ("in", "velmoran_gone.csv", day(4), csv(line("Old"))),
     ("in", "velmoran_gone.csv", day(11), ""),
     ("in", "empty_a.csv", day(4), ""),
-    ("in", "blank_a.csv", day(5), "﻿\r\n \n"),
+    ("in", "blank_a.csv", day(5), "\ufeff\r\n \n"),
     ("in", "head_a.csv", day(5), HEADER),
     ("in", "twice_a.csv", day(12), csv("0,a,b,c", header=",genres,genres,Genres")),
     ("in", "", day(12), "<html>\n<p>not a list</p>"),
 ]
 QUOTED = [
     ("in", "q_a.csv", day(1), csv(line('"say ""hi"",\r\nthen\n\ngo"'), "", line('"a\\"'), "1,short")),
-    ("in", "q_b.csv", day(1), "﻿" + csv(line('""', '"5"'), header='"",\"a\nb"', ending="\r\n")),
+    ("in", "q_b.csv", day(1), "\ufeff" + csv(line('""', '"5"'), header='"",\"a\nb"', ending="\r\n")),
     ("in", "q_c.csv", day(1), ""),
 ]
 SHEETS = [
     ("in", "s_a.csv", day(1), csv("0, a ,B,1,1.5,1e3,9223372036854775808,TRUE", "1", header=SESSIONS)),
-    ("in", "s_b.csv", day(1), "﻿" + csv("2,,,-2,2,,3,false,more", header=SESSIONS)),
+    ("in", "s_b.csv", day(1), "\ufeff" + csv("2,,,-2,2,,3,false,more", header=SESSIONS)),
     ("in", "s_c.csv", day(1), csv("1,2,3,4,5,6,7", header='a b,A_B," ",,a.b,É,é')),
     ("in", "s_d.csv", day(1), "only,a\theader"),
     ("in", "s_e.csv", day(1), " \n"),

@@ -1,10 +1,17 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.support import Dock, local_session
 
+# Every example costs several Spark jobs, so there are few of them, each with many rows.
+hypothesis.settings.register_profile(
+    "spark", max_examples=6, deadline=None, derandomize=True, phases=[hypothesis.Phase.generate]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,14 +1,16 @@
 """Reading files, which must give the same rows whether they are read whole or in splits."""
 
+import bz2
 import gzip
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.folder import literal_path
 from quayside.functions.csv_text import Quoting
 from quayside.schemas import ARTIST_CSV, UPLOAD_RECORD
-from quayside.sources import csv_files
+from quayside.sources import csv_files, store
 from quayside.sources.csv_files import CsvFiles, read_csv_inferred, read_csv_strings, read_csv_typed
 from tests import awkward
 from tests.support import SONGS, bag, frame, largest_share, rows_of, songs
@@ -38,7 +40,8 @@ def test_split_files_read_like_whole_ones(spark, dock, tiny_splits, reading):
     assert bag(read(split)) == bag(read(CsvFiles.from_rows(uploads))) == bag(read(CsvFiles(uploads)))
 
 
-def test_large_spreadsheet_exports_read_like_small_ones(spark, dock, tiny_splits):
+def test_large_spreadsheet_exports_read_like_small_ones(spark, dock, monkeypatch, tiny_splits):
+    monkeypatch.setattr(store, "_BATCH_BYTES", 2)
     uploads = frame(spark, awkward.TABLES["quoted_files"], UPLOAD_RECORD)
     dock.landing.land(uploads, shards=2)
     large, small = (
@@ -64,16 +67,20 @@ def test_a_large_load_is_dealt_out_evenly_in_key_order(dock, monkeypatch, many_t
     assert max(map(tasks.count, tasks)) <= 4
 
 
-def test_compressed_files_are_unpacked(spark, dock):
-    dock.put({"a.csv.gz": gzip.compress(songs("packed").encode()), "b.csv": songs("plain")})
-    rows = read_csv_typed(spark, literal_path(dock.path("store")), SONGS)
-    assert set(bag(rows)) == {(0, "packed", 1), (0, "plain", 1)}
+@pytest.mark.parametrize("quoting", Quoting)
+def test_compressed_files_are_unpacked(spark, dock, quoting):
+    text = songs("packed").encode()
+    zstd = pa.compress(text, "zstd", asbytes=True)
+    packed = {"a.gz": gzip.compress(text), "a.bz2": bz2.compress(text), "a.zst": zstd}
+    dock.put({**packed, "b.csv": songs("plain")})
+    rows = read_csv_typed(spark, literal_path(dock.path("store")), SONGS, quoting)
+    assert bag(rows) == {(0, "packed", 1): 3, (0, "plain", 1): 1}
 
 
 def test_bytes_that_are_not_utf8_spoil_only_their_cell(dock):
     # Made up: a Latin-1 letter in a UTF-8 file.
     landing = dock.put({"a.csv": b",title,plays\n0,caf\xe9,1\n1,ok,2\n"})
-    assert set(bag(landing.files().typed(SONGS), *SONGS.names)) == {(0, "caf�", 1), (1, "ok", 2)}
+    assert set(bag(landing.files().typed(SONGS), *SONGS.names)) == {(0, "caf\ufffd", 1), (1, "ok", 2)}
 
 
 def test_text_columns_follow_each_files_own_header(spark, dock):

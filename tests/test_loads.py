@@ -71,7 +71,7 @@ def test_a_resumed_load_stores_every_upload_once(dock):
 
 
 DRIFTED = {
-    "pop_fits.csv": '﻿"",title,"plays"\r\n0,a,1\r\n',
+    "pop_fits.csv": '\ufeff"",title,"plays"\r\n0,a,1\r\n',
     "pop_swapped.csv": ",plays,title\n0,2,b\n",
     "pop_renamed.csv": ",Title,plays\n0,c,3\n",
     "pop_empty.csv": "",

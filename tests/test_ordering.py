@@ -19,7 +19,7 @@ def random_rows(size, *choices):
 
 
 def test_rows_are_numbered_by_code_point_with_nulls_first(spark):
-    rows = random_rows(300, [None, "", "B", "a", "a", "a", "￠", "\U0001f3b5"], [None, -1, 2, 2])
+    rows = random_rows(300, [None, "", "B", "a", "a", "a", "\uffe0", "\U0001f3b5"], [None, -1, 2, 2])
     in_order = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
     expected = [(position, *row) for position, row in enumerate(in_order, start=1)]
     table = frame(spark, rows, "name string, n int")

@@ -2,7 +2,6 @@
 
 import pytest
 from hypothesis import given
-from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ LINES = {
     '+007,"a, \\"b\\"","fAlSe"': (7, 'a, "b"', False, None),
     '-2147483648,"",': (-2147483648, None, None, None),
     ', NULL "x" \\,': (None, ' NULL "x" \\', None, None),
-    "2,a￿b,true": (2, "a￿b", True, None),
+    "2,a\uffffb,true": (2, "a\uffffb", True, None),
     "#3,a\x00b,true": (None, "a\x00b", True, "bad_value"),
     "\x003,a,true": (None, "a", True, "bad_value"),
     "2147483648,big,true": (None, "big", True, "bad_value"),
@@ -70,11 +69,11 @@ def test_the_error_profile_accounts_for_every_line(spark):
 def test_the_header_is_the_first_line_that_is_not_blank(spark):
     headers = {
         "": None,
-        "﻿": None,
+        "\ufeff": None,
         " \r\n\t": None,
-        "﻿\n \r a,b \r\n1": " a,b ",
-        "\n﻿a": "﻿a",
-        "a b\x85c\nd": "a b\x85c",
+        "\ufeff\n \r a,b \r\n1": " a,b ",
+        "\n\ufeffa": "\ufeffa",
+        "a\u2028b\x85c\nd": "a\u2028b\x85c",
     }
     files = frame(spark, [(content,) for content in headers], "content string")
     assert dict(rows_of(files, "content", first_line(F.col("content")))) == headers
@@ -94,12 +93,11 @@ def written(value, quoting, needlessly=False):
 
 
 def cells(quoting):
-    alphabet = 'a ,"\t\x00#é\U0001f3b5￿' + ("\\\r\n" if quoting is Quoting.DOUBLED else "")
+    alphabet = 'a ,"\t\x00#é\U0001f3b5\uffff' + ("\\\r\n" if quoting is Quoting.DOUBLED else "")
     return st.tuples(st.text(alphabet, max_size=5), st.booleans())
 
 
 @pytest.mark.parametrize("quoting", Quoting)
-@hypothesis_settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(data=st.data(), ending=st.sampled_from(["\n", "\r\n", "\r", "\n\n"]))
 def test_written_rows_are_read_back_exactly(spark, quoting, data, ending):
     rows = data.draw(st.lists(st.tuples(*[cells(quoting)] * 3), min_size=40, max_size=60))

@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 from hypothesis import given
-from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from quayside.operators import setops
@@ -16,7 +15,6 @@ SCHEMA = "`a.b` string, `n m` int"
 ROWS = st.lists(st.tuples(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, 1])))
 
 
-@hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(ROWS, ROWS)
 def test_bag_operations_agree_with_counters(spark, left_rows, right_rows):
     left, right = frame(spark, left_rows * 2, SCHEMA), frame(spark, right_rows, SCHEMA)

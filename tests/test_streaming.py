@@ -95,11 +95,13 @@ def test_an_event_loads_the_upload_of_its_time_once_however_late_it_is_repeated(
     assert rows_of(dock.read("failures"), "object_key") == [("pop_missing",)]
 
 
-def test_a_late_creation_does_not_revive_a_removed_object(spark, dock):
+def test_a_late_creation_does_not_revive_a_removed_object(spark, dock, tmp_path):
+    saved = str(tmp_path / "saved")
+
     def state_after(name, *records):
         messages = notify(dock, name, *records)
-        state.track_object_state(messages, dock.path("saved")).awaitTermination()
-        objects = state.read_object_state(spark, dock.path("saved"))
+        state.track_object_state(messages, saved).awaitTermination()
+        objects = state.read_object_state(spark, saved)
         return dict(rows_of(objects, "object_key", "is_present"))
 
     assert state_after("1.json", record("a", "ObjectRemoved:Delete", sequencer="10")) == {"a": False}
@@ -107,12 +109,14 @@ def test_a_late_creation_does_not_revive_a_removed_object(spark, dock):
     assert state_after("2.json", *late) == {"a": False, "b": True}
 
 
-def test_totals_grow_as_files_land(spark, dock):
+def test_totals_grow_as_files_land(spark, dock, tmp_path):
+    saved = str(tmp_path / "saved")
+
     def totals_after(files, at):
         dock.land(files, at=at)
         uploads = dock.landing.arriving_files()
-        state.track_category_totals(uploads, dock.path("saved")).awaitTermination()
-        return set(bag(state.read_category_totals(spark, dock.path("saved"))))
+        state.track_category_totals(uploads, saved).awaitTermination()
+        return set(bag(state.read_category_totals(spark, saved)))
 
     assert totals_after({"pop_a": songs("a", "b")}, day(2)) == {("pop", 1, 2, day(2))}
     assert totals_after({"pop_a": songs("c"), "_b": songs()}, day(1)) == {
