@@ -17,15 +17,23 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.csv_text import Quoting
 from quayside.operators import counting, history, notifications, setops
-from quayside.plans import checked, loads, maintenance, merges, previews, sheets, triggered
+from quayside.operators.sql import sql_over_views
+from quayside.plans import audits, checked, loads, maintenance, merges, previews, sheets, triggered
 from quayside.scratch import scratch_scope
 from quayside.session import build_session
-from quayside.sources.landing import Buckets, Landing, VersionedFolder, list_landed_files
+from quayside.sources.landing import Buckets, Landing, VersionedFolder
 from quayside.sources.notifications import read_notifications, stream_notifications
 from quayside.sources.table import overwrite_table, read_table
 from quayside.streaming import loads as stream_loads
 from quayside.streaming import state
 
+
+def sql(spark: SparkSession, query: str, views: Sequence[str]) -> DataFrame:
+    """Run a SQL query over tables."""
+    paths = dict(view.split("=", 1) for view in views)
+    return sql_over_views(spark, query, **{name: read_table(spark, paths[name]) for name in paths})
+
+
 JOBS: list[Callable[..., Any]] = [
     loads.ingest_files,
     loads.ingest_new_rows,
@@ -63,7 +71,11 @@ JOBS: list[Callable[..., Any]] = [
     previews.merge_distinct_rows,
     previews.file_load_status,
     previews.classify_new_rows,
-    list_landed_files,
+    audits.list_landed_files,
+    audits.header_drift_report,
+    audits.cell_error_profile,
+    audits.duplicate_uploads,
+    audits.reconcile_landing,
     notifications.summarize_deliveries,
     notifications.dispatch_notifications,
     notifications.load_manifest,
@@ -73,6 +85,7 @@ JOBS: list[Callable[..., Any]] = [
     history.repeated_loads,
     counting.approx_distinct_rows,
     setops.snapshot_diff,
+    sql,
 ]
 
 # How the parameters of the jobs are asked for, by name.
@@ -98,6 +111,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "index_name": {"help": "the name for an unnamed first column"},
     "key": {"nargs": "+", "help": "the columns that identify a row"},
     "artist": {"help": "the column that identifies an artist"},
+    "query": {"help": "the query's text"},
+    "views": {"nargs": "+", "metavar": "NAME=TABLE", "help": "the tables that it may use"},
     "store": {"help": "what stands before the bucket in a path"},
     "at": {"type": datetime.fromisoformat, "help": "the load time, UTC unless stated; or now"},
     "load_id": {"help": "a name for the load, under which a retry adds nothing"},

@@ -2,17 +2,18 @@
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import cache, partial
 from uuid import uuid4
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# On an object store a rename is a copy, so many of them run side by side.
-_PARALLEL_RENAMES = 32
+# On an object store a rename is a copy and a removal takes many requests, so they run side by side.
+_PARALLEL_CALLS = 32
 
 
 class Folder:
@@ -20,6 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self._java = partial(_java_class, spark._jvm)
         self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -74,8 +76,7 @@ class Folder:
         """Rename each file to its target, unless an earlier or concurrent attempt already has."""
         for folder in set(map(posixpath.dirname, targets.values())):
             self.create(folder)
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            list(pool.map(self._rename, targets.keys(), targets.values()))
+        _for_each(targets, lambda source: self._rename(source, targets[source]))
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file. Fails if it exists."""
@@ -105,9 +106,6 @@ class Folder:
     def _path(self, relative: str) -> JavaObject:
         return self._hadoop_path(self.child(relative))
 
-    def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
-
 
 class OwnFolder(Folder):
     """A folder with a fresh random name, and so the only kind that the library removes."""
@@ -117,6 +115,7 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
+        _for_each(self.names(), lambda child: self._fs.delete(self._path(child), True))
         self._fs.delete(self._path(""), True)
 
 
@@ -125,5 +124,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
+
+def _for_each(names: Collection[str], call: Callable[[str], object]) -> None:
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        list(pool.map(call, names) if len(names) > 1 else map(call, names))
+
+
 def _is_visible(name: str) -> bool:
     return name[:1] not in ("", "_", ".")

@@ -95,7 +95,9 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
     same_bucket = F.col("bucket_name") == F.col("original.bucket_name")
     return later_copies(digests, "content", _RECENCY).select(
         "file_id",
+        *OBJECT,
         F.col("original.file_id").alias("first_file_id"),
+        first_key.alias("first_object_key"),
         (same_bucket & (key == first_key)).alias("same_object"),
         (key_category(key) == key_category(first_key)).alias("same_category"),
     )

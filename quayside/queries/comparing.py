@@ -103,7 +103,8 @@ FROM ({FIND_NEW_ROWS_SQL}) GROUP BY language_category, reason"""
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads whose content has landed before, under the same key or another."""
-    return uploads.duplicate_uploads(Workspace(spark, data_dir).recorded("landed_files"))
+    repeats = uploads.duplicate_uploads(Workspace(spark, data_dir).recorded("landed_files"))
+    return repeats.select("file_id", "first_file_id", "same_object", "same_category")
 
 
 DUPLICATE_UPLOADS_SQL = f"""

@@ -45,12 +45,14 @@ class Workspace:
         self.spark = apply_defaults(spark)
         self.cores = spark.sparkContext.defaultParallelism
         self._data_dir = data_dir
+        self._inputs: list[OwnFolder] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._inputs.remove()
+        for folder in self._inputs:
+            folder.remove()
 
     def recorded_path(self, name: str = "stored_artists") -> str:
         return f"{self._data_dir}/{name}.parquet"
@@ -80,27 +82,27 @@ class Workspace:
 
     def landing(self, name: str = "landed_files") -> VersionedFolder:
         """A landing folder in which all recorded uploads have arrived."""
-        landing = VersionedFolder(self.spark, self._inputs.child("landing"))
+        landing = VersionedFolder(self.spark, self._input_folder("landing"))
         landing.land(self.recorded(name), shards=self.cores)
         return landing
 
     def landing_in_waves(self) -> Iterator[VersionedFolder]:
         """One landing folder, as it is at ``RESTARTED_AT`` and again after all uploads."""
-        landing = VersionedFolder(self.spark, self._inputs.child("landing"))
+        landing = VersionedFolder(self.spark, self._input_folder("landing"))
         for wave in _waves(self.recorded("landed_files"), "landed_at"):
             landing.land(wave, shards=self.cores)
             yield landing
 
     def stream_in_waves(self, name: str, arrival: str) -> Iterator[DataFrame]:
         """A recorded table as a stream, as it is at ``RESTARTED_AT`` and again after all rows."""
-        feed = self._inputs.child("feed")
+        feed = self._input_folder("feed")
         for wave in _waves(self.recorded(name), arrival):
             wave.write.mode("append").parquet(feed)
             yield watch_folder(self.spark, feed, "parquet", wave.schema)
 
-    @cached_property
-    def _inputs(self) -> OwnFolder:
-        return scratch_folder(self.spark, "inputs")
+    def _input_folder(self, label: str) -> str:
+        self._inputs.append(scratch_folder(self.spark, label))
+        return self._inputs[-1].uri
 
     @cached_property
     def _outputs(self) -> OwnFolder:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from quayside.folder import Folder, literal_path
 from quayside.functions.objects import object_uri
-from quayside.operators.uploads import latest_uploads
 from quayside.schemas import OBJECT, UPLOAD
 from quayside.scratch import materialize
 from quayside.sources import store
@@ -185,12 +184,6 @@ class VersionedFolder(Landing):
         return store.list_files(self.spark, list(map(self._root.child, self._root.names())))
 
 
-def list_landed_files(landing: Landing) -> DataFrame:
-    """One row per object, with the size and time of its latest upload. No file is opened."""
-    latest = latest_uploads(landing.listing().drop("path"))
-    return latest.selectExpr(*OBJECT, "size_bytes", "landed_at AS modified_at")
-
-
 def _escape(text: Column) -> Column:
     """URL encoding with ``~`` for ``%``, which paths and globs then leave as it is."""
     return F.translate(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), "%", "~")

@@ -6,6 +6,7 @@ number of them, chosen by any join. The tasks only move bytes; all parsing happe
 """
 
 import errno
+import hashlib
 import posixpath
 import re
 import sys
@@ -13,6 +14,7 @@ from codecs import BOM_UTF8
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import batched
+from operator import methodcaller
 from uuid import uuid4
 
 import pyarrow as pa
@@ -45,7 +47,8 @@ def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
         "path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms"
     )
     if len(folders) < cores:
-        entries = entries.mapInArrow(partial(_expand, recursive=False), _ENTRIES).repartition(cores)
+        children = entries.mapInArrow(partial(_expand, recursive=False), _ENTRIES)
+        entries = children.repartition(cores, "path")
     return _only_files(entries.mapInArrow(partial(_expand, recursive=True), _ENTRIES))
 
 
@@ -56,7 +59,7 @@ def find_files(paths: DataFrame) -> DataFrame:
 
 def read_files(files: DataFrame) -> DataFrame:
     """Add to each row the ``content`` of the UTF-8 file at its ``path``."""
-    return _with_content(files, _read)
+    return _with_content(files, partial(_read, content_of=methodcaller("read")))
 
 
 def read_in_pieces(files: DataFrame, record: str) -> DataFrame:
@@ -68,6 +71,11 @@ def read_in_pieces(files: DataFrame, record: str) -> DataFrame:
     return _with_content(files, partial(_read_pieces, record=record))
 
 
+def digest_files(files: DataFrame) -> DataFrame:
+    """Like ``read_files``, with the SHA-256 of a file of any size standing for its ``content``."""
+    return _with_content(files, partial(_read, content_of=_sha256))
+
+
 def write_files(files: DataFrame) -> None:
     """Write each row's ``content`` to its ``path``.
 
@@ -161,14 +169,18 @@ def _look_up(batches: Batches) -> Batches:
         yield from _entries(map(describe, batch["path"].to_pylist()))
 
 
-def _read(batches: Batches) -> Batches:
+def _sha256(file: pa.NativeFile) -> bytes:
+    return hashlib.file_digest(file, "sha256").hexdigest().encode()
+
+
+def _read(batches: Batches, content_of: Callable[[pa.NativeFile], bytes]) -> Batches:
     stores = _Stores()
     for batch in batches:
         contents, held = [], 0
         for count, uri in enumerate(batch["path"].to_pylist(), start=1):
             file_system, path = stores.locate(uri)
             with file_system.open_input_file(path) as file:
-                contents.append(file.read())
+                contents.append(content_of(file))
             held += len(contents[-1])
             if held >= _BATCH_BYTES or count == batch.num_rows:
                 rows = batch.slice(count - len(contents), len(contents))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from quayside.folder import Folder, literal_path
 from quayside.operators.columns import align_columns
@@ -93,9 +94,8 @@ def append_or_create(
     ``ledgers`` are entries for ``read_ledger``, recorded together with the rows.
     """
     folder = _open(batch.sparkSession, table)
-    sample = folder.any_name()
+    sample = _any_file(folder)
     if sample is not None:
-        _require_plain(folder, [sample])
         batch = align_columns(batch, _read_files(folder, [sample]).schema)
     if load_id is not None and is_published(folder, load_id):
         log.info("%s already holds load %s", table, load_id)
@@ -164,26 +164,25 @@ def merge_batch(
     """
     folder = _open(batch.sparkSession, table)
     touched = []
-    if _file_names(folder):
+    if _any_file(folder) is not None:
         stored = _read_all(folder)
         batch = align_columns(batch, stored.schema)
         touched = _files_holding(stored, affected)
-    merged = combine(_read_files(folder, touched) if touched else batch.limit(0), batch)
+    merged = combine(_read_files(folder, touched, batch.schema), batch)
     return _replace(folder, touched, align_columns(merged, batch.schema), ledgers)
 
 
 def delete_matching(table: str, unwanted: DataFrame, on: list[str] | Column) -> RewriteResult:
     """Remove the stored rows that join ``unwanted``, rewriting only the files that hold one."""
     folder = _open(unwanted.sparkSession, table)
+    if _any_file(folder) is None:
+        raise FileNotFoundError(f"there is no table at {table}")
     stored = _read_all(folder)
     touched = _files_holding(stored, lambda rows: rows.join(unwanted, on, "left_semi"))
     if not touched:
         return RewriteResult(files_replaced=0, rows_written=0)
-
-    def others(rows: DataFrame) -> DataFrame:
-        return align_columns(rows.join(unwanted, on, "left_anti"), stored.schema)
-
-    return rewrite_table(folder.spark, table, others, touched)
+    others = _read_files(folder, touched, stored.schema).join(unwanted, on, "left_anti")
+    return _replace(folder, touched, align_columns(others, stored.schema))
 
 
 def read_ledger(spark: SparkSession, table: str, name: str) -> DataFrame | None:
@@ -227,6 +226,13 @@ def _files_holding(stored: DataFrame, pick: Transform) -> list[str]:
     return [unquote(name) for (name,) in picked.select("_file").distinct().collect()]
 
 
+def _any_file(folder: Folder) -> str | None:
+    name = folder.any_name()
+    if name is not None:
+        _require_plain(folder, [name])
+    return name
+
+
 def _file_names(folder: Folder) -> list[str]:
     names = folder.names()
     if names:
@@ -252,5 +258,8 @@ def _read_all(folder: Folder) -> DataFrame:
     return folder.spark.read.parquet(literal_path(folder.uri))
 
 
-def _read_files(folder: Folder, names: Sequence[str]) -> DataFrame:
-    return folder.spark.read.parquet(*(literal_path(folder.child(name)) for name in names))
+def _read_files(
+    folder: Folder, names: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    paths = [literal_path(folder.child(name)) for name in names]
+    return folder.spark.read.load(paths, "parquet", schema)

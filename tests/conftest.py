@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import hypothesis
 import pytest
 
-from tests.support import Dock, local_session
+from tests.support import MANY_TASKS, Dock, changed_settings, local_session
 
 # Every example costs several Spark jobs, so there are few of them, each with many rows.
 hypothesis.settings.register_profile(
@@ -31,24 +32,10 @@ def dock(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Changes Spark settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def many_tasks(settings):
-    """Keeps a few rows in several tasks and joins them by shuffle, as a large table would be."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(MANY_TASKS)

@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -22,6 +23,12 @@ from quayside.sources.table import append_or_create, read_table
 SONGS = layout(_c0=INT, title=TEXT, plays=INT)
 SONG_TABLE = "title string, plays int, language_category string, ingest_datetime timestamp"
 
+# Settings that keep a few rows in several tasks and join them by shuffle, like a large table.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def local_session(folder):
     spark = build_session(
@@ -30,6 +37,8 @@ def local_session(folder):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.log.level": "OFF",
+            # Short jobs end before the JVM's optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         }
     )
     if spark.conf.get("spark.checkpoint.dir", None) is None:
@@ -37,6 +46,18 @@ def local_session(folder):
     return spark
 
 
+@contextmanager
+def changed_settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def day(number, **later):
     """A day of June 2024."""
     return datetime(2024, 6, number, tzinfo=UTC) + timedelta(**later)

@@ -37,6 +37,8 @@ def test_a_job_runs_on_two_descriptors_and_can_be_rolled_back(dock, capsys):
 
     run("snapshot_diff", table=dock.table, snapshot=dock.path("ReadOnly__songs"))
     assert "snapshot_copies" in capsys.readouterr().out
+    run("sql", query="SELECT upper(title) FROM songs", views=f"songs={dock.table}")
+    assert "OLD" in capsys.readouterr().out
     run("restore_snapshot", table=dock.table)
     assert dock.titles() == ["old"]
 

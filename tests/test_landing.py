@@ -2,8 +2,9 @@
 
 import pytest
 
+from quayside.plans.audits import list_landed_files
 from quayside.sources import landing as landing_module
-from quayside.sources.landing import Buckets, list_landed_files
+from quayside.sources.landing import Buckets
 from tests.support import SONGS, bag, day, frame, songs
 
 KEYS = ["_a.csv", ".b", "2024/é +%20[1]{*}.csv", "x@y~,z", "plain"]

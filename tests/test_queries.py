@@ -8,7 +8,7 @@ import pytest
 from quayside.queries import comparing, events, inspecting, loading, maintaining, reading, streams
 from quayside.queries.sql_parts import ARTIST, BUSINESS
 from tests import awkward
-from tests.support import assert_matches_sql, bag, rows_of, run_sql
+from tests.support import MANY_TASKS, assert_matches_sql, bag, changed_settings, rows_of, run_sql
 
 MODULES = [comparing, events, inspecting, loading, maintaining, reading, streams]
 QUERIES = {
@@ -18,13 +18,38 @@ QUERIES = {
     if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
 }
 
+# Limits so low that a small data set takes the paths that a very large one would.
+LOW_LIMITS = {
+    "quayside.operators.inference._MAX_BROADCAST_BYTES": 0,
+    "quayside.operators.skew.PIECE_ROWS": 3,
+    "quayside.plans.previews._LARGE_TABLE_BYTES": 0,
+    "quayside.plans.previews._TABLE_TO_FILES": 0,
+    "quayside.sources.csv_files.WHOLE_FILE_BYTES": 3_000,
+    "quayside.sources.csv_files._LARGE_LOAD_TASKS": 1,
+    "quayside.sources.csv_files._TASK_BYTES": 100_000,
+    "quayside.sources.landing._MAX_SCANNED_FILES": 0,
+}
+
+# Settings on which no result may depend.
+FOREIGN_SESSION = {
+    **MANY_TASKS,
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+}
+
 
 @pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
-def data_set(request, tmp_path_factory):
-    if request.param == "recorded":
-        return request.getfixturevalue("data_dir")
-    tables = awkward.TABLES if request.param == "awkward" else {}
-    return awkward.write_data_set(tmp_path_factory.mktemp(request.param), tables)
+def data_set(request, spark, tmp_path_factory):
+    """The recorded tables, treated as if they were huge, and two small sets treated as they are."""
+    if request.param != "recorded":
+        tables = awkward.TABLES if request.param == "awkward" else {}
+        yield awkward.write_data_set(tmp_path_factory.mktemp(request.param), tables)
+        return
+    with changed_settings(spark, FOREIGN_SESSION), pytest.MonkeyPatch.context() as patch:
+        for name, limit in LOW_LIMITS.items():
+            patch.setattr(name, limit)
+        yield request.getfixturevalue("data_dir")
 
 
 @pytest.mark.parametrize("name", [name for name, (_, sql) in QUERIES.items() if sql])
