@@ -2,10 +2,11 @@
 
 import posixpath
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from functools import cache, partial
+from itertools import islice
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
@@ -55,18 +56,12 @@ class Folder:
 
     def any_name(self) -> str | None:
         """One of ``names``, found without listing the rest."""
-        path = self._path("")
-        if not self._fs.exists(path):
-            return None
-        statuses = self._fs.listStatusIterator(path)
-        while statuses.hasNext():
-            if _is_visible(name := statuses.next().getPath().getName()):
-                return name
-        return None
+        names = (status.getPath().getName() for status in self._children(""))
+        return next(filter(_is_visible, names), None)
 
-    def file_count(self, relative: str = "") -> int:
-        """The number of files at any depth."""
-        return self._fs.getContentSummary(self._path(relative)).getFileCount()
+    def has_more_children(self, relative: str, than: int) -> bool:
+        """Whether a subfolder has more than so many direct children. Lists no further than that."""
+        return next(islice(self._children(relative), than, None), None) is not None
 
     def size_bytes(self) -> int:
         """The size of the files at any depth."""
@@ -93,6 +88,13 @@ class Folder:
                 raise
             return None
 
+    def _children(self, relative: str) -> Iterator[JavaObject]:
+        path = self._path(relative)
+        if self._fs.exists(path):
+            statuses = self._fs.listStatusIterator(path)
+            while statuses.hasNext():
+                yield statuses.next()
+
     def _rename(self, source: str, target: str) -> None:
         cause = None
         try:

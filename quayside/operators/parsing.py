@@ -1,7 +1,7 @@
 """From CSV records to columns.
 
 The input has one record per row in column ``line``. Its other columns are kept. No record is ever
-dropped: a cell that is empty, missing or not of its type becomes null, and surplus ones are ignored.
+dropped: an empty, missing or unparsable cell becomes null, and surplus ones are ignored.
 """
 
 from collections.abc import Sequence

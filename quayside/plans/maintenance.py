@@ -18,6 +18,7 @@ from quayside.sources.table import (
     copy_table,
     delete_matching,
     read_table,
+    read_unshared,
     rewrite_table,
     table_exists,
     table_files,
@@ -62,10 +63,14 @@ def restore_snapshot(spark: SparkSession, table: str, snapshot: str | None = Non
 
 
 def recover_lost_rows(spark: SparkSession, table: str, snapshot: str | None = None) -> LoadResult:
-    """Add back the copies of rows that the snapshot has and the table lacks. Later loads stay."""
-    lost = read_table(spark, snapshot or snapshot_path(table))
+    """Add back the copies of rows that the snapshot has and the table lacks. Later loads stay.
+
+    Files that both still hold cancel out, and are not read.
+    """
+    snapshot = snapshot or snapshot_path(table)
+    lost = read_unshared(spark, snapshot, table)
     if table_exists(spark, table):
-        lost = except_all(lost, read_table(spark, table))
+        lost = except_all(lost, read_unshared(spark, table, snapshot))
     return append_or_create(lost, table)
 
 

@@ -4,7 +4,7 @@
 
 * ``landed_files``, ``quoted_files``, ``sheet_files``: uploads, each with its ``content``;
 * ``notifications`` and ``job_runs``: the messages and manual runs that named them;
-* ``stored_artists`` and ``snapshot_artists``: the table and its snapshot as earlier loads left them.
+* ``stored_artists`` and ``snapshot_artists``: the table of earlier loads, and its snapshot.
 
 A query that loads files or changes a table first replays what it needs into a fresh ``Workspace``,
 then runs the job there and returns what the job left behind.

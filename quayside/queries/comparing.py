@@ -93,7 +93,8 @@ SELECT language_category,
             THEN 'extra_copy'
         WHEN artist_link IS NULL THEN 'no_link'
         WHEN json_array(artist_link, language_category)
-            IN (SELECT json_array(artist_link, language_category) FROM stored_artists) THEN 'changed'
+            IN (SELECT json_array(artist_link, language_category) FROM stored_artists)
+            THEN 'changed'
         WHEN artist_link IN (SELECT artist_link FROM stored_artists) THEN 'other_category'
         ELSE 'new_artist'
     END AS reason,

@@ -121,7 +121,8 @@ def decode_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DECODE_DESCRIPTORS_SQL = f"""
 WITH {RUNS}
-SELECT run_id, bucket_name, object_key, string_split(object_key, '_')[1] AS language_category, {_URI}
+SELECT run_id, bucket_name, object_key, string_split(object_key, '_')[1] AS language_category,
+    {_URI}
 FROM runs"""
 
 
@@ -197,7 +198,8 @@ def _announced_rows(key: str) -> str:
 WITH {LANDED}, {RECORDS}
 SELECT {BUSINESS}, {STAMP}
 FROM landed JOIN latest USING (file_id)
-SEMI JOIN (SELECT bucket_name, {key} AS object_key FROM announced) USING (bucket_name, object_key)"""
+SEMI JOIN (SELECT bucket_name, {key} AS object_key FROM announced)
+USING (bucket_name, object_key)"""
 
 
 INGEST_NOTIFIED_SQL = _announced_rows("object_key")

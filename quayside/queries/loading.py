@@ -224,4 +224,5 @@ UPSERT_CURRENT_ARTISTS_SQL = f"""
 SELECT * FROM ({INGEST_RESUME_AFTER_STOP_SQL}) WHERE artist_link IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY artist_link, language_category
-    ORDER BY ingest_datetime DESC, {ARTIST.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1"""
+    ORDER BY ingest_datetime DESC,
+        {ARTIST.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1"""

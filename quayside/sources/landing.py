@@ -70,7 +70,7 @@ class Landing(ABC):
         return self._identify(files).selectExpr(*INVENTORY)
 
     def arriving_files(self) -> DataFrame:
-        """``arrivals`` with the whole ``content`` of each, for uncompressed files of modest size."""
+        """``arrivals`` with the whole ``content`` of each, for small uncompressed files."""
         return store.read_files(self.arrivals())
 
     def _find(self, objects: DataFrame | None) -> DataFrame:
@@ -162,7 +162,7 @@ class VersionedFolder(Landing):
     def files(self) -> CsvFiles:
         """A small folder is simply scanned, since none of its names is hidden from Spark."""
         shards = self._root.names()
-        if not shards or len(shards) * self._root.file_count(shards[0]) > _MAX_SCANNED_FILES:
+        if not shards or self._root.has_more_children(shards[0], _MAX_SCANNED_FILES // len(shards)):
             return super().files()
         return CsvFiles.scan(self.spark, literal_path(self._root.uri)).per_file(self._identify)
 

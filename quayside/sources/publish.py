@@ -10,7 +10,7 @@ Replaced files are never deleted. They stay in ``_quayside/replaced``, so a chan
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import Self
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.folder import Folder, OwnFolder
-from quayside.sources.store import copy_files
+from quayside.sources.store import copy_files, move_files
 
 LEDGERS = "_quayside/ledgers"
 _STAGING = "_quayside/staging"
@@ -29,6 +29,9 @@ _REPLACED = "_quayside/replaced"
 
 _RECEIPT_PREFIX = "load-"
 
+# On an object store a rename is a copy, so those of a large change are shared out among tasks.
+_MAX_DIRECT_RENAMES = 1_000
+
 
 class Change:
     """Additions and withdrawals that take effect together, when a ``with`` block ends well."""
@@ -91,9 +94,9 @@ def finish_pending(table: Folder) -> None:
         if saved is None:
             continue
         renames = json.loads(saved)
-        table.move(renames["add"])
+        _move(table, renames["add"])
         shelf = f"{_REPLACED}/{receipt}-{uuid4().hex}"
-        table.move({name: f"{shelf}/{name}" for name in renames["withdraw"]})
+        _move(table, {name: f"{shelf}/{name}" for name in renames["withdraw"]})
         table.move({f"{_PENDING}/{receipt}": f"{_DONE}/{receipt}"})
 
 
@@ -113,5 +116,12 @@ def published_files(table: Folder, load_id: str) -> list[str]:
     return [name for name in json.loads(saved)["add"].values() if not name.startswith(LEDGERS)]
 
 
+def _move(table: Folder, targets: Mapping[str, str]) -> None:
+    if len(targets) <= _MAX_DIRECT_RENAMES:
+        table.move(targets)
+    else:
+        move_files(table.spark, table.uri, targets)
+
+
 def _receipt(load_id: str) -> str:
     return _RECEIPT_PREFIX + quote(load_id, safe="")

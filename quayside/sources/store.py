@@ -1,4 +1,4 @@
-"""Listing, reading, writing and copying files from inside Spark tasks.
+"""Listing, reading, writing, copying and renaming files from inside Spark tasks.
 
 Spark's file sources need every path in the application's memory, and they skip empty files and
 names that start with an underscore. Here paths are rows of a DataFrame, so there can be any
@@ -11,7 +11,7 @@ import posixpath
 import re
 import sys
 from codecs import BOM_UTF8
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched
 from operator import methodcaller
@@ -43,7 +43,7 @@ def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     The folders are walked in parallel. If they are too few for that, their subfolders are.
     """
     cores = spark.sparkContext.defaultParallelism
-    entries = _spread(spark, "path", folders).selectExpr(
+    entries = _spread(spark, path=folders).selectExpr(
         "path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms"
     )
     if len(folders) < cores:
@@ -88,11 +88,18 @@ def write_files(files: DataFrame) -> None:
 def copy_files(spark: SparkSession, source: str, target: str, names: Collection[str]) -> None:
     """Copy the named files from one folder into another, each appearing only when it is whole."""
     copy = partial(_copy, source=source, target=target)
-    _run(_spread(spark, "name", names).mapInArrow(copy, "name string"))
+    _run(_spread(spark, name=names).mapInArrow(copy, "name string"))
 
 
-def _spread(spark: SparkSession, column: str, texts: Collection[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({column: pa.array(sorted(texts), pa.string())}))
+def move_files(spark: SparkSession, folder: str, targets: Mapping[str, str]) -> None:
+    """Rename each file of a folder to its target there, unless an earlier attempt already has."""
+    renames = _spread(spark, source=targets.keys(), target=targets.values())
+    _run(renames.mapInArrow(partial(_move, folder=folder), renames.schema))
+
+
+def _spread(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+    arrays = {name: pa.array(list(texts), pa.string()) for name, texts in columns.items()}
+    return spark.createDataFrame(pa.table(arrays))
 
 
 def _with_content(files: DataFrame, read: Callable[[Batches], Batches]) -> DataFrame:
@@ -239,3 +246,18 @@ def _copy(batches: Batches, source: str, target: str) -> Batches:
             )
             to_system.move(unfinished, f"{to_folder}/{name}")
         yield batch
+
+
+def _move(batches: Batches, folder: str) -> Batches:
+    file_system, root = _Stores().locate(folder)
+    for batch in batches:
+        sources, targets = batch["source"].to_pylist(), batch["target"].to_pylist()
+        for parent in set(map(posixpath.dirname, targets)):
+            file_system.create_dir(f"{root}/{parent}")
+        for source, target in zip(sources, targets):
+            try:
+                file_system.move(f"{root}/{source}", f"{root}/{target}")
+            except OSError:
+                if file_system.get_file_info(f"{root}/{source}").is_file:
+                    raise
+        yield batch

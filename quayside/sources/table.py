@@ -84,6 +84,14 @@ def read_load(spark: SparkSession, table: str, load_id: str) -> DataFrame:
     return _read_files(folder, files) if files else _read_all(folder).limit(0)
 
 
+def read_unshared(spark: SparkSession, table: str, other: str) -> DataFrame:
+    """Scan a table without the files that ``copy_table`` has left it in common with another."""
+    folder = _open(spark, table)
+    rows, names = _read_all(folder), set(folder.names())
+    shared = names.intersection(filter(_UNIQUE_SNAPPY_FILE.fullmatch, _open(spark, other).names()))
+    return _read_files(folder, sorted(names - shared), rows.schema) if shared else rows
+
+
 def append_or_create(
     batch: DataFrame, table: str, load_id: str | None = None, ledgers: Ledgers | None = None
 ) -> LoadResult:

@@ -4,7 +4,8 @@ Each is a streaming aggregation: a micro-batch is combined before the shuffle an
 keys that it mentions. The summary lives in Spark's state store, from where any batch job can read
 it at any time, in parallel. There is no watermark, since no input is too late to count.
 
-Spark's reader of state does not find a ``checkpoint`` whose path needs URL encoding, as a space does.
+Keep spaces and other characters that need URL encoding out of ``checkpoint``: Spark's reader of
+state does not find such a path.
 """
 
 from pyspark.sql import DataFrame, SparkSession

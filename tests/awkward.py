@@ -48,6 +48,7 @@ STORED = [
 SNAPSHOT = [*STORED[:6], *[STORED[-1]] * 3, (*artist("Lost"), "gone", day(1))]
 
 NUMBERS = ["+5", "-0", "007", "73.0", " 41", "41 ", "2147483647", "2147483648", "1e2", "٣", '"5"']
+RAGGED = [line('"two\nlines"'), line('a"b\\'), HEADER, ",,,", "0,x"]
 LANDED = [
     ("in", "velmoran_a.csv", day(1), csv(*[line("Ana")] * 13, line("Bo", link="a/2"))),
     ("in", "velmoran_a.csv", day(9), csv(line("Ana", "6"), ending="\r\n")),
@@ -56,7 +57,7 @@ LANDED = [
     ("in", "01_numbers.csv", day(2), csv(*(line("N", number, "a/9") for number in NUMBERS))),
     ("in", "_flags.csv", day(2), csv(*(line("F", explicit=flag) for flag in ["FALSE", "1", "t"]))),
     ("in", "a b+c%20[1]_x.csv", day(3), "\ufeff \n\t\r\n" + csv(line('"a, \\"b\\""'), " ", "\x01")),
-    ("in", "2024/velmoran_b", day(3), csv(line('"two\nlines"'), line('a"b\\'), HEADER, ",,,", "0,x")),
+    ("in", "2024/velmoran_b", day(3), csv(*RAGGED)),
     ("in", "plain.txt", day(10), csv(line("Long") + ",", line("Bad", index="x"), line('""'))),
     ("in", LONG_KEY, day(10), csv(line("Cut"), '1,"', '2,"open, end')[:-1]),
     ("in", ".hidden_a.csv", day(4), csv(line("Swap", "1"), header=SWAPPED)),
@@ -68,13 +69,14 @@ LANDED = [
     ("in", "twice_a.csv", day(12), csv("0,a,b,c", header=",genres,genres,Genres")),
     ("in", "", day(12), "<html>\n<p>not a list</p>"),
 ]
+SPEECH = '"say ""hi"",\r\nthen\n\ngo"'
 QUOTED = [
-    ("in", "q_a.csv", day(1), csv(line('"say ""hi"",\r\nthen\n\ngo"'), "", line('"a\\"'), "1,short")),
-    ("in", "q_b.csv", day(1), "\ufeff" + csv(line('""', '"5"'), header='"",\"a\nb"', ending="\r\n")),
+    ("in", "q_a.csv", day(1), csv(line(SPEECH), "", line('"a\\"'), "1,short")),
+    ("in", "q_b.csv", day(1), csv(line(SPEECH, '""'), header='\ufeff"a\nb",c', ending="\r\n")),
     ("in", "q_c.csv", day(1), ""),
 ]
 SHEETS = [
-    ("in", "s_a.csv", day(1), csv("0, a ,B,1,1.5,1e3,9223372036854775808,TRUE", "1", header=SESSIONS)),
+    ("in", "s_a.csv", day(1), csv(f"0, a ,B,1,1.5,1e3,{2**63},TRUE", "1", header=SESSIONS)),
     ("in", "s_b.csv", day(1), "\ufeff" + csv("2,,,-2,2,,3,false,more", header=SESSIONS)),
     ("in", "s_c.csv", day(1), csv("1,2,3,4,5,6,7", header='a b,A_B," ",,a.b,É,é')),
     ("in", "s_d.csv", day(1), "only,a\theader"),
@@ -90,7 +92,8 @@ BODIES = [
     (day(9), f"[{PUT}]"),
     (day(9), PUT.replace("Records", "records")),
     (day(9), PUT.replace('"', "'")),
-    *((day(3), text) for text in [None, "", " ", "null", "7", "{}", '{"Records": null}', body()]),
+    *((day(3), text) for text in [None, "", " ", "null", "7", "{}"]),
+    *((day(3), json.dumps({"Records": other})) for other in [None, [], "x", record("plain.txt")]),
     (day(3), body({}, {"s3": {"bucket": {}, "object": {}}}, record("01_numbers.csv"), indent=2)),
     (day(3), body({"s3": {"bucket": {"ownerIdentity": {}}, "object": {"key": None}}})),
     (day(3), body(*[record("_flags.csv", time=day(2), sequencer="F")] * 2)),

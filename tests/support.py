@@ -29,6 +29,9 @@ MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Short jobs end before the JVM's optimizing compiler could pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 def local_session(folder):
     spark = build_session(
@@ -37,8 +40,7 @@ def local_session(folder):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.log.level": "OFF",
-            # Short jobs end before the JVM's optimizing compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         }
     )
     if spark.conf.get("spark.checkpoint.dir", None) is None:
@@ -164,7 +166,8 @@ class Dock:
     def store(self, *titles, category="pop", at=None, load_id=None):
         """Add rows to the table as an earlier load would have."""
         rows = [(title, 1, category, at or day(1)) for title in titles]
-        return append_or_create(frame(self.spark, rows, SONG_TABLE).coalesce(1), self.table, load_id)
+        one_file = frame(self.spark, rows, SONG_TABLE).coalesce(1)
+        return append_or_create(one_file, self.table, load_id)
 
     def read(self, name="songs"):
         return read_table(self.spark, self.path(name))

@@ -36,10 +36,8 @@ RESULTS = {
     is_json_object: {
         ' {"a": [1, {"b": null}]}\n': True,
         '{"error": "x", "length": 1}': True,
-        **dict.fromkeys(
-            [None, "", "null", "7", '"x"', '""', "[{}]", "{}{}", "{},{}", "{} x", "{}]}", '{"a": 1'],
-            False,
-        ),
+        **dict.fromkeys([None, "", "null", "7", '"x"', '""', "[{}]"], False),
+        **dict.fromkeys(["{}{}", "{},{}", "{} x", "{}]}", '{"a": 1'], False),
         **dict.fromkeys(["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\n"}'], False),
     },
 }

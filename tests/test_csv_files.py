@@ -37,7 +37,9 @@ def test_split_files_read_like_whole_ones(spark, dock, tiny_splits, reading):
     split = CsvFiles.fetch(dock.landing.uploads())
     read = READINGS[reading]
     assert split.large_paths
-    assert bag(read(split)) == bag(read(CsvFiles.from_rows(uploads))) == bag(read(CsvFiles(uploads)))
+    whole = bag(read(CsvFiles(uploads)))
+    assert bag(read(split)) == whole
+    assert bag(read(CsvFiles.from_rows(uploads))) == whole
 
 
 def test_large_spreadsheet_exports_read_like_small_ones(spark, dock, monkeypatch, tiny_splits):
@@ -80,7 +82,8 @@ def test_compressed_files_are_unpacked(spark, dock, quoting):
 def test_bytes_that_are_not_utf8_spoil_only_their_cell(dock):
     # Made up: a Latin-1 letter in a UTF-8 file.
     landing = dock.put({"a.csv": b",title,plays\n0,caf\xe9,1\n1,ok,2\n"})
-    assert set(bag(landing.files().typed(SONGS), *SONGS.names)) == {(0, "caf\ufffd", 1), (1, "ok", 2)}
+    rows = landing.files().typed(SONGS)
+    assert set(bag(rows, *SONGS.names)) == {(0, "caf\ufffd", 1), (1, "ok", 2)}
 
 
 def test_text_columns_follow_each_files_own_header(spark, dock):

@@ -125,6 +125,7 @@ def test_each_data_set_is_delivered_with_its_own_types(spark, dock):
         return sheets.read_data_set(spark, dock.table, dock.path("types"), header)
 
     first, second = data_set("n,ok"), data_set("n")
-    assert (first.dtypes, second.dtypes) == ([("n", "double"), ("ok", "boolean")], [("n", "bigint")])
+    assert first.dtypes == [("n", "double"), ("ok", "boolean")]
+    assert second.dtypes == [("n", "bigint")]
     assert set(bag(first)) == {(1.0, True), (2.0, None), (2.5, False)}
     assert rows_of(second) == [(-3,)]

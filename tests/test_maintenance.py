@@ -3,7 +3,7 @@
 import pytest
 
 from quayside.plans import maintenance
-from quayside.sources.table import overwrite_table
+from quayside.sources.table import overwrite_table, read_unshared, rewrite_table
 from tests.support import SONG_TABLE, bag, day, frame, rows_of
 
 SNAPSHOT = "ReadOnly__songs"
@@ -48,6 +48,19 @@ def test_lost_copies_come_back_once_and_later_loads_stay(spark, dock):
     assert dock.titles() == ["a", "a", "b", "b"]
 
 
+def test_a_lost_file_comes_back_although_shared_files_hold_equal_rows(spark, dock):
+    dock.store("a")
+    lost = dock.files()
+    dock.store("a", "b")
+    maintenance.snapshot_table(spark, dock.table)
+    assert maintenance.recover_lost_rows(spark, dock.table).rows_added == 0
+
+    rewrite_table(spark, dock.table, lambda rows: rows.limit(0), list(lost))
+    assert len(read_unshared(spark, dock.path(SNAPSHOT), dock.table).inputFiles()) == 1
+    maintenance.recover_lost_rows(spark, dock.table)
+    assert dock.titles() == ["a", "a", "b"]
+
+
 def test_deduplicating_keeps_the_earliest_load_time(spark, dock):
     dock.store("a", None, None, at=day(2))
     dock.store("a", at=day(1))

@@ -19,7 +19,8 @@ def random_rows(size, *choices):
 
 
 def test_rows_are_numbered_by_code_point_with_nulls_first(spark):
-    rows = random_rows(300, [None, "", "B", "a", "a", "a", "\uffe0", "\U0001f3b5"], [None, -1, 2, 2])
+    names = [None, "", "B", "a", "a", "a", "\uffe0", "\U0001f3b5"]
+    rows = random_rows(300, names, [None, -1, 2, 2])
     in_order = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
     expected = [(position, *row) for position, row in enumerate(in_order, start=1)]
     table = frame(spark, rows, "name string, n int")
@@ -28,12 +29,15 @@ def test_rows_are_numbered_by_code_point_with_nulls_first(spark):
 
 
 @pytest.mark.parametrize("per", [[], ["key"]])
-@pytest.mark.parametrize("running, plain", [(ordering.running_sum, F.sum), (ordering.running_max, F.max)])
+@pytest.mark.parametrize(
+    "running, plain", [(ordering.running_sum, F.sum), (ordering.running_max, F.max)]
+)
 def test_running_aggregates_equal_a_plain_window(spark, per, running, plain):
     keys = [None, None, None, "a", *["hot"] * 6, "z"]
     rows = random_rows(400, keys, [None, *range(60)], [None] * 30 + [-5, 1, 2, 9])
     table = frame(spark, rows, "key string, at int, value int")
-    expected = table.withColumn("so_far", plain("value").over(Window.partitionBy(per).orderBy("at")))
+    in_order = Window.partitionBy(per).orderBy("at")
+    expected = table.withColumn("so_far", plain("value").over(in_order))
     assert bag(running(table, {"so_far": F.col("value")}, ["at"], per)) == bag(expected)
 
 
@@ -43,7 +47,7 @@ def test_each_request_gets_the_upload_that_was_current(spark):
     requests = [(at, "in", *row) for at, row in enumerate(random_rows(200, [*keys, None], times))]
 
     def current(key, asked):
-        earlier = [(landed, file) for file, _, own, landed in uploads if own == key and landed <= asked]
+        earlier = [(at, file) for file, _, own, at in uploads if own == key and at <= asked]
         return max(earlier, default=(None, None))[1]
 
     named = "bucket_name string, object_key string"

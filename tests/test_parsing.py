@@ -59,7 +59,8 @@ def test_a_malformed_line_keeps_its_text_and_reason(lines):
 
 
 def test_the_error_profile_accounts_for_every_line(spark):
-    lines = frame(spark, [("k", "1,a,yes"), ("k", 'x,b,""'), ("k", "2")], "kind string, line string")
+    rows = [("k", "1,a,yes"), ("k", 'x,b,""'), ("k", "2")]
+    lines = frame(spark, rows, "kind string, line string")
     assert set(bag(cell_error_profile(lines, ABC, "kind"))) == {
         ("k", "a", 2, 0, 1),
         ("k", "c", 0, 2, 1),

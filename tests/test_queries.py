@@ -26,8 +26,9 @@ LOW_LIMITS = {
     "quayside.plans.previews._TABLE_TO_FILES": 0,
     "quayside.sources.csv_files.WHOLE_FILE_BYTES": 3_000,
     "quayside.sources.csv_files._LARGE_LOAD_TASKS": 1,
-    "quayside.sources.csv_files._TASK_BYTES": 100_000,
+    "quayside.sources.csv_files._TASK_BYTES": 400_000,
     "quayside.sources.landing._MAX_SCANNED_FILES": 0,
+    "quayside.sources.publish._MAX_DIRECT_RENAMES": 20,
 }
 
 # Settings on which no result may depend.

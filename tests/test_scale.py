@@ -21,7 +21,8 @@ def test_a_plain_load_needs_neither_a_shuffle_nor_python(dock):
 def test_filters_and_projections_reach_the_scan(spark, data_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     assert "EqualTo(language_category," in plan_of(inspecting.filter_equals(spark, data_dir))
-    assert "struct<language_category:string>" in plan_of(inspecting.loaded_categories(spark, data_dir))
+    categories = inspecting.loaded_categories(spark, data_dir)
+    assert "ReadSchema: struct<language_category:string>" in plan_of(categories)
     assert "content" not in plan_of(events.reconcile_landing(spark, data_dir))
 
 

@@ -41,7 +41,8 @@ def test_ignored_columns_are_left_out_of_the_comparison(spark):
 @pytest.mark.parametrize("limit, kept", [(2, 2), (1, 4)])
 def test_hashes_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(setops, "_MAX_BROADCAST_HASHES", limit)
-    history = frame(spark, [("x", None), ("x", None), (None, "x"), ("y", "y")], "a string, b string")
+    rows = [("x", None), ("x", None), (None, "x"), ("y", "y")]
+    history = frame(spark, rows, "a string, b string")
     batch = frame(spark, [("x", None), ("z", "z")], history.schema)
     assert setops.narrow_history(history, batch).count() == kept
 

@@ -22,8 +22,8 @@ def notify(dock, name, *records):
 
 def test_a_restart_loads_only_new_files_into_a_table_that_others_change(spark, dock):
     def run(files):
-        bucket = dock.put(files)
-        return loads.ingest_stream(bucket, dock.table, dock.path("saved"), layout=SONGS, max_files=1)
+        bucket, saved = dock.put(files), dock.path("saved")
+        return loads.ingest_stream(bucket, dock.table, saved, layout=SONGS, max_files=1)
 
     dock.store("before")
     assert run({"pop_a.csv": songs("a"), "2024/pop_b é.csv": songs("b")}) == 2
@@ -104,7 +104,8 @@ def test_a_late_creation_does_not_revive_a_removed_object(spark, dock, tmp_path)
         objects = state.read_object_state(spark, saved)
         return dict(rows_of(objects, "object_key", "is_present"))
 
-    assert state_after("1.json", record("a", "ObjectRemoved:Delete", sequencer="10")) == {"a": False}
+    removal = record("a", "ObjectRemoved:Delete", sequencer="10")
+    assert state_after("1.json", removal) == {"a": False}
     late = record("a", sequencer="000f"), record("b", sequencer="0")
     assert state_after("2.json", *late) == {"a": False, "b": True}
 

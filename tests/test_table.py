@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.folder import Folder, literal_path
 from quayside.operators.columns import SchemaMismatch
+from quayside.sources import publish
 from quayside.sources.table import (
     LoadResult,
     append_or_create,
@@ -153,3 +154,12 @@ def test_a_stopped_rewrite_leaves_the_old_rows_or_the_new(dock, batch, monkeypat
         stop_before_rename(patch, step)
         overwrite_table(batch, dock.table)
     assert dock.titles() == (["x", "y"] if step else ["a"])
+
+
+def test_tasks_finish_a_large_change_that_was_half_done(dock, batch, monkeypatch):
+    dock.store("a")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_rename(patch, 2)
+        overwrite_table(batch, dock.table)
+    monkeypatch.setattr(publish, "_MAX_DIRECT_RENAMES", 0)
+    assert dock.titles() == ["x", "y"]
