@@ -11,8 +11,8 @@ from quayside.plans.maintenance import compact_table, restore_snapshot, snapshot
 from quayside.plans.previews import find_new_rows
 from quayside.plans.triggered import run_job
 from quayside.session import apply_defaults, build_session
-from quayside.sources.csv_files import read_csv_inferred, read_csv_strings, read_csv_typed
 from quayside.sources.landing import Buckets, VersionedFolder
+from quayside.sources.readers import read_csv_inferred, read_csv_strings, read_csv_typed
 from quayside.sources.table import append_or_create, overwrite_table, read_table
 from quayside.streaming.loads import ingest_stream
 

@@ -148,16 +148,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     job = options["job"]
-    with scratch_scope():
-        result = job(**_arguments(build_session(), job, options))
-        if isinstance(result, StreamingQuery):
-            result.awaitTermination()
-        elif "output" in options:
-            print(overwrite_table(result, options["output"]))
-        elif isinstance(result, DataFrame):
-            result.show(truncate=60)
-        elif result is not None:
-            print(result)
+    try:
+        with scratch_scope():
+            _deliver(job(**_arguments(build_session(), job, options)), options.get("output"))
+    except (FileExistsError, FileNotFoundError, ValueError) as refusal:
+        raise SystemExit(f"{job.__name__}: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -204,6 +199,20 @@ def _arguments(
     return arguments
 
 
+def _deliver(result: Any, output: str | None) -> None:
+    match result:
+        case StreamingQuery():
+            result.awaitTermination()
+        case DataFrame() if output:
+            print(overwrite_table(result, output))
+        case DataFrame():
+            result.show(truncate=60)
+        case int():
+            print(f"{result} rows added")
+        case _:
+            print(result or "nothing to report")
+
+
 def _landing(spark: SparkSession, options: dict[str, Any]) -> Landing:
     if "versioned" in options:
         return VersionedFolder(spark, options["versioned"])

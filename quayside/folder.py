@@ -3,7 +3,7 @@
 import posixpath
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
 from functools import cache, partial
 from itertools import islice
@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # On an object store a rename is a copy and a removal takes many requests, so they run side by side.
-_PARALLEL_CALLS = 32
+_THREADS = ThreadPoolExecutor(32)
 
 
 class Folder:
@@ -132,8 +132,8 @@ def _java_class(jvm: JVMView, name: str) -> JavaClass:
 
 
 def _for_each(names: Collection[str], call: Callable[[str], object]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        list(pool.map(call, names) if len(names) > 1 else map(call, names))
+    for finished in wait([_THREADS.submit(call, name) for name in names]).done:
+        finished.result()
 
 
 def _is_visible(name: str) -> bool:

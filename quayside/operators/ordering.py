@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_quoted
+from quayside.operators.skew import task_count
 from quayside.scratch import materialize
 
 
@@ -38,12 +39,10 @@ def number_rows(df: DataFrame, *columns: str, tie_break: Column | None = None) -
     ``tie_break`` tells copies of one row apart, so that they can span several ranges. It must come
     out the same when a task is repeated, as the default does: the partition that a row came from.
     """
-    # With a stated number of ranges, Spark does not merge those whose copies compress to nothing.
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = _total_order(df, columns)
     placed = materialize(
         df.withColumn("_tie", F.spark_partition_id() if tie_break is None else tie_break)
-        .repartitionByRange(ranges, *order, "_tie")
+        .repartitionByRange(task_count(df.sparkSession), *order, "_tie")
         .drop("_tie")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),

@@ -1,6 +1,6 @@
 """Building blocks that keep tasks even when one key holds a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import row_hash
@@ -12,6 +12,15 @@ PIECE_ROWS = 10_000
 _HOTTEST_KEYS = 10_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """A number of tasks to state where Spark must not merge them by their bytes.
+
+    Copies of a row take next to no room in a shuffle, however much work they stand for.
+    """
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join distinct ``rows`` to a ``lookup`` that has one row per key, salting the hot keys.
 
@@ -51,7 +60,7 @@ def repeat_rows(counted: DataFrame, copies: str) -> DataFrame:
         .withColumn("_start", F.explode(starts))
         .withColumn(copies, F.least(count - F.col("_start"), F.lit(PIECE_ROWS)))
         .drop("_start")
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_count(counted.sparkSession))
     )
     each_copy = F.explode(F.array_repeat(F.lit(True), count.cast("int")))
     return few.unionByName(many).withColumn(copies, each_copy).drop(copies)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.columns import all_quoted
 from quayside.operators.columns import align_columns, drop_columns
-from quayside.operators.skew import PIECE_ROWS
+from quayside.operators.skew import PIECE_ROWS, task_count
 
 # `landed_rows EXCEPT ALL stored_rows`, spelled out so that the surplus of a much repeated row is
 # produced by many tasks instead of one.
@@ -42,7 +42,7 @@ def except_all_sql(
     old = align_columns(drop_columns(old, *ignore), new.schema)
     query = SURPLUS_QUERY.format(
         columns=", ".join(all_quoted(new.columns)),
-        tasks=spark.sparkContext.defaultParallelism,
+        tasks=task_count(spark),
         piece_rows=PIECE_ROWS,
     )
     return sql_over_views(spark, query, landed_rows=new, stored_rows=old)

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators import headers, parsing, uploads
 from quayside.operators.columns import tag_category
+from quayside.operators.skew import task_count
 from quayside.schemas import ARTIST_CSV, CATEGORY, OBJECT
 from quayside.sources.landing import Landing
 from quayside.sources.store import digest_files
@@ -29,7 +30,7 @@ def cell_error_profile(landing: Landing, layout: StructType = ARTIST_CSV) -> Dat
 
 def duplicate_uploads(landing: Landing) -> DataFrame:
     """The uploads whose content has landed before, under the same key or another."""
-    dealt_out = landing.uploads().repartition(landing.spark.sparkContext.defaultParallelism)
+    dealt_out = landing.uploads().repartition(task_count(landing.spark))
     return uploads.duplicate_uploads(digest_files(dealt_out))
 
 

@@ -22,9 +22,9 @@ from quayside.sources.landing import Landing
 from quayside.sources.table import (
     LoadResult,
     append_or_create,
+    count_rows,
     has_load,
     not_in_ledger,
-    read_table,
     table_exists,
 )
 
@@ -60,7 +60,7 @@ def load_batch(
     if take_snapshot and not is_retry and table_exists(spark, table):
         snapshot_table(spark, table)
     result = append_or_create(batch, table, load_id)
-    table_rows = result.rows_added if result.first_load else read_table(spark, table).count()
+    table_rows = result.rows_added if result.first_load else count_rows(spark, table)
     log.info("%s now holds %d rows", table, table_rows)
     return replace(result, table_rows=table_rows)
 

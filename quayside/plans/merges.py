@@ -1,6 +1,8 @@
 """Loads that replace stored rows instead of only adding to them.
 
 Each rewrites only the table's files that hold a row to be replaced, in one all-or-nothing change.
+Stored rows are joined to materialized keys, which lets Spark broadcast the keys if their size
+allows and otherwise split a skewed join.
 """
 
 from collections.abc import Sequence

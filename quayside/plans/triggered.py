@@ -27,12 +27,12 @@ from quayside.schemas import ARTIST_CSV, OBJECT, UPLOAD
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
+from quayside.sources.store import text_rows
 from quayside.sources.table import LoadResult, append_or_create, not_in_ledger
 
 log = logging.getLogger(__name__)
 
 
-@scratch_scope()
 def run_job(
     landing: Landing,
     table: str,
@@ -46,18 +46,14 @@ def run_job(
     decode_keys: bool = False,
 ) -> LoadResult:
     """Load the one object that two descriptors name, given as JSON. Raises if it cannot."""
-    arguments = landing.spark.range(1).select(
-        F.lit(new_bucket_name).alias("new_bucket_name"),
-        F.lit(new_object_key).alias("new_object_key"),
+    arguments = text_rows(
+        landing.spark, new_bucket_name=[new_bucket_name], new_object_key=[new_object_key]
     )
-    request = with_plain_keys(decode_descriptors(arguments), decode_keys).select(*OBJECT)
-    found = materialize(resolve_latest(request, landing.uploads(request)), "request")
-    outcome = found.first()
-    if outcome.status == "bad_arguments":
+    request = with_plain_keys(decode_descriptors(arguments), decode_keys)
+    bucket, key = request.select(*OBJECT).first()
+    if bucket is None or key is None:
         raise ValueError("expected a JSON object with a name, and a JSON object with a key")
-    if outcome.status == "not_found":
-        raise FileNotFoundError(f"{outcome.bucket_name} holds no object {outcome.object_key}")
-    batch = stamped_rows(CsvFiles.fetch(found), at, layout)
+    batch = stamped_rows(landing.latest(bucket, key), at, layout)
     return load_batch(batch, table, load_id=load_id, take_snapshot=take_snapshot)
 
 

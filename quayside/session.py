@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from quayside.operators.skew import task_count
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Tune a session for ingest work, leaving alone whatever its owner has set.
@@ -12,9 +14,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         # Spark's own 4 MB would give a task 32 small files and the table a tiny file per task.
         "spark.sql.files.openCostInBytes": "32k",
         # Spark's own limit would start a task for each file that a micro-batch names.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
         # No event is ever too late, so stream state keeps growing and must not live on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

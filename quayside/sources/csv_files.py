@@ -1,7 +1,7 @@
 """Reading headered CSV files, from a few bytes to terabytes each."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +17,7 @@ from quayside.functions.csv_text import (
     is_blank,
     split_records,
 )
-from quayside.operators import headers, inference, parsing
-from quayside.operators.columns import select_columns
+from quayside.operators import headers, parsing
 from quayside.operators.ordering import running_sum
 from quayside.sources.store import read_files, read_in_pieces
 
@@ -50,15 +49,16 @@ FILE_COLUMNS = (
 class CsvFiles:
     """A set of CSV files, each described by columns that are handed on to its rows.
 
-    Small files travel as one row with their ``content``, which is much faster than starting a
-    line reader for each and puts the header at hand without a join. Large and compressed files
-    travel as their ``path`` and are scanned by Spark's CSV source. Callers see no difference.
+    Small files travel as one row with their ``content``, so there can be any number of them and
+    their rows meet their header and description without a join. Large and compressed files travel
+    as their ``path`` and are scanned by Spark's CSV source. Callers see no difference.
     """
 
     small: DataFrame
     large: DataFrame | None = None
-    large_paths: dict[str, int] = field(default_factory=dict)
-    """For each path in ``large``, the number of rows that name it."""
+    large_paths: Sequence[str] = ()
+    n_large: int = 0
+    """The number of rows in ``large``, of which several can name the same path."""
     min_bytes: int = 0
     """A lower bound of the files' total size, known without a pass over them."""
     unsized: bool = False
@@ -86,7 +86,7 @@ class CsvFiles:
         sizes = dict(large.select("path", "size_bytes").collect())
         if not sizes:
             return cls(files)
-        return cls(files.where(~is_large), large, dict.fromkeys(sizes, 1), sum(sizes.values()))
+        return cls(files.where(~is_large), large, list(sizes), len(sizes), sum(sizes.values()))
 
     @classmethod
     def fetch(cls, uploads: DataFrame) -> Self:
@@ -97,14 +97,16 @@ class CsvFiles:
         ``uploads`` is read more than once and should be materialized.
         """
         is_large = _is_large()
-        by_path = uploads.groupBy(F.when(is_large, F.col("path")))
-        totals = by_path.agg(F.count("*"), F.sum("size_bytes")).collect()
-        large_paths = {path: files for path, files, _ in totals if path}
+        large_path = F.when(is_large, F.col("path")).alias("path")
+        sizes = uploads.select(large_path, F.lit(1), "size_bytes")
+        totals = (sizes if uploads.isLocal() else sizes.groupBy("path").sum()).collect()
+        large_paths = {path for path, _, _ in totals if path}
         small_work = sum(size + files * _OPEN_BYTES for path, files, size in totals if not path)
         return cls(
             small=read_files(_into_tasks(uploads.where(~is_large), small_work)),
             large=uploads.where(is_large) if large_paths else None,
-            large_paths=large_paths,
+            large_paths=sorted(large_paths),
+            n_large=sum(files for path, files, _ in totals if path),
             min_bytes=sum(size for _, _, size in totals),
         )
 
@@ -148,7 +150,7 @@ class CsvFiles:
         records = self._small_records(quoting)
         if self.large is not None:
             # A line break may lie inside a value, so one task must cut a file for the others.
-            pieces = read_in_pieces(self.large.repartition(self._n_large), SPREADSHEET_RECORD)
+            pieces = read_in_pieces(self.large.repartition(self.n_large), SPREADSHEET_RECORD)
             records = records.unionByName(_records(pieces.hint("rebalance"), quoting))
         return parsing.parse_by_position(records, layout, quoting)
 
@@ -172,10 +174,6 @@ class CsvFiles:
         dealt_out = _records(self.small.where(is_large), quoting, mark_files).hint("rebalance")
         return _records(self.small.where(~is_large), quoting, mark_files).union(dealt_out)
 
-    @property
-    def _n_large(self) -> int:
-        return sum(self.large_paths.values())
-
     def _scan_large(self, source: str, schema: StructType | str, **options: str) -> DataFrame:
         paths = [literal_path(path) for path in self.large_paths]
         return self.small.sparkSession.read.load(paths, source, schema, **options)
@@ -183,7 +181,7 @@ class CsvFiles:
     def _described(self, scan: DataFrame) -> DataFrame:
         """Give the rows of a scan of the large files the columns that describe their file."""
         files = self.large.withColumn("_path", F.col("path")).drop(*scan.columns)
-        if self._n_large <= _MAX_BROADCAST_FILES:
+        if self.n_large <= _MAX_BROADCAST_FILES:
             files = F.broadcast(files)
         return scan.withColumn("_path", F.expr(_PATH)).join(files, "_path").drop("_path")
 
@@ -198,40 +196,6 @@ class CsvFiles:
         )
 
 
-def read_csv_typed(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    layout: StructType,
-    quoting: Quoting = Quoting.BACKSLASH,
-) -> DataFrame:
-    """Read CSVs with a declared layout, ignoring their headers. Bad cells become null."""
-    return select_columns(CsvFiles.scan(spark, paths).typed(layout, quoting), layout.names)
-
-
-def read_csv_strings(
-    spark: SparkSession, paths: str | Sequence[str], names: Sequence[str] | None = None
-) -> DataFrame:
-    """Read CSVs as text, finding each column by its name in each file's own header.
-
-    Without ``names``, the files must share one header, and all its columns are returned.
-    """
-    files = CsvFiles.scan(spark, paths)
-    if names is not None:
-        return select_columns(files.strings(names), names)
-    _, names = headers.shared_header(files.with_header().describe())
-    return select_columns(files.typed(parsing.text_layout(names)), names)
-
-
-def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read CSVs that share one header, inferring each column's type from all its values."""
-    files = CsvFiles.scan(spark, paths)
-    headed = files.with_header()
-    header_line, _ = headers.shared_header(headed.describe())
-    profile = inference.infer_columns(headed.lines(mark_files=True))
-    layout = inference.inferred_layout(profile, header_line)
-    return select_columns(files.typed(layout), layout.names)
-
-
 def _records(files: DataFrame, quoting: Quoting, mark_files: bool = False) -> DataFrame:
     """Replace each ``content`` by one row per ``line`` after its header."""
     after_header = "slice(content, 2, size(content))"
@@ -253,8 +217,8 @@ def _into_tasks(uploads: DataFrame, work: int) -> DataFrame:
     """
     tasks = work // _TASK_BYTES + 1
     if tasks <= _LARGE_LOAD_TASKS:
-        cores = uploads.sparkSession.sparkContext.defaultParallelism
-        return uploads.repartition(max(1, min(cores, work >> 20)))
+        cores = min(uploads.sparkSession.sparkContext.defaultParallelism, work >> 20)
+        return uploads.repartition(cores) if cores > 1 else uploads.coalesce(1)
     placed = running_sum(
         uploads.withColumn("_tie", row_hash(uploads.columns)),
         {"_work": F.col("size_bytes") + _OPEN_BYTES},

@@ -60,6 +60,20 @@ class Landing(ABC):
         """All uploads, ready to be parsed. Empty ones may be left out."""
         return CsvFiles.fetch(self.uploads())
 
+    def latest(self, bucket: str, key: str) -> CsvFiles:
+        """The latest upload of one object, ready to be parsed. Raises if there is none."""
+        named = store.text_rows(self.spark, bucket_name=[bucket], object_key=[key])
+        found = (
+            self.listing(named)
+            .where((F.col("bucket_name") == bucket) & (F.col("object_key") == key))
+            .orderBy(F.desc("landed_at"), F.desc("file_id"))
+            .limit(1)
+            .toArrow()
+        )
+        if not found:
+            raise FileNotFoundError(f"{bucket} holds no object {key}")
+        return CsvFiles.fetch(self.spark.createDataFrame(found))
+
     def arrivals(self, max_files: int | None = None) -> DataFrame:
         """The inventory as a stream. Spark's file source passes over empty and hidden files."""
         streams = (
@@ -117,12 +131,12 @@ class Buckets(Landing):
             return super()._find(None)
         # Keys come from messages: one with a "..", "." or empty step could name another file.
         stays_in_bucket = ~F.col("object_key").rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
-        paths = (
-            objects.where(F.col("bucket_name").isin(self._buckets) & stays_in_bucket)
-            .select(object_uri(*map(F.col, OBJECT), self._store).alias("path"))
-            .distinct()
-        )
-        return store.find_files(paths.repartition(self.spark.sparkContext.defaultParallelism))
+        allowed = objects.where(F.col("bucket_name").isin(self._buckets) & stays_in_bucket)
+        paths = allowed.select(object_uri(*map(F.col, OBJECT), self._store).alias("path"))
+        if objects.isLocal():
+            return store.find_files(paths.coalesce(1).distinct())
+        cores = self.spark.sparkContext.defaultParallelism
+        return store.find_files(paths.distinct().repartition(cores))
 
 
 class VersionedFolder(Landing):

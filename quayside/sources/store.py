@@ -43,7 +43,7 @@ def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
     The folders are walked in parallel. If they are too few for that, their subfolders are.
     """
     cores = spark.sparkContext.defaultParallelism
-    entries = _spread(spark, path=folders).selectExpr(
+    entries = text_rows(spark, path=folders).selectExpr(
         "path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms"
     )
     if len(folders) < cores:
@@ -88,16 +88,17 @@ def write_files(files: DataFrame) -> None:
 def copy_files(spark: SparkSession, source: str, target: str, names: Collection[str]) -> None:
     """Copy the named files from one folder into another, each appearing only when it is whole."""
     copy = partial(_copy, source=source, target=target)
-    _run(_spread(spark, name=names).mapInArrow(copy, "name string"))
+    _run(text_rows(spark, name=names).mapInArrow(copy, "name string"))
 
 
 def move_files(spark: SparkSession, folder: str, targets: Mapping[str, str]) -> None:
     """Rename each file of a folder to its target there, unless an earlier attempt already has."""
-    renames = _spread(spark, source=targets.keys(), target=targets.values())
+    renames = text_rows(spark, source=targets.keys(), target=targets.values())
     _run(renames.mapInArrow(partial(_move, folder=folder), renames.schema))
 
 
-def _spread(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+def text_rows(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+    """Texts that the application holds, as rows that Spark can read without starting a job."""
     arrays = {name: pa.array(list(texts), pa.string()) for name, texts in columns.items()}
     return spark.createDataFrame(pa.table(arrays))
 

@@ -57,6 +57,11 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return _read_all(_open(spark, table))
 
 
+def count_rows(spark: SparkSession, table: str) -> int:
+    """A table's number of rows, from the footers of its files."""
+    return _read_files(_open(spark, table), [""], StructType()).count()
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     """Whether there is any data at the path. An unreadable table is not a missing one."""
     return _open(spark, table).any_name() is not None

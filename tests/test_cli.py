@@ -43,6 +43,13 @@ def test_a_job_runs_on_two_descriptors_and_can_be_rolled_back(dock, capsys):
     assert dock.titles() == ["old"]
 
 
+def test_a_refusal_ends_the_job_with_its_reason(dock):
+    dock.store("old")
+    dock.put({"pop_a.csv": songs("a")})
+    with pytest.raises(SystemExit, match="ingest_files: missing columns"):
+        run("ingest_files", buckets=dock.path("store/in"), table=dock.table)
+
+
 def test_a_report_on_a_folder_of_messages_is_written_to_a_table(dock):
     message = body(record("pop_a.csv"), indent=2)
     # The second message is cut off on purpose.

@@ -11,7 +11,8 @@ from quayside.folder import literal_path
 from quayside.functions.csv_text import Quoting
 from quayside.schemas import ARTIST_CSV, UPLOAD_RECORD
 from quayside.sources import csv_files, store
-from quayside.sources.csv_files import CsvFiles, read_csv_inferred, read_csv_strings, read_csv_typed
+from quayside.sources.csv_files import CsvFiles
+from quayside.sources.readers import read_csv_inferred, read_csv_strings, read_csv_typed
 from tests import awkward
 from tests.support import SONGS, bag, frame, largest_share, rows_of, songs
 
@@ -107,3 +108,11 @@ def test_types_are_inferred_from_all_files(spark, dock):
     rows = read_csv_inferred(spark, literal_path(dock.path("store")))
     assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "boolean", "string", "string"]
     assert set(bag(rows)) == {(1, 1.0, True, "1", None), (None, 20.0, False, " 2", None)}
+
+
+def test_another_dialect_is_read_with_sparks_options(spark, dock):
+    dock.put({"a.csv": ";title;plays\n0;café, bar;07\n".encode("latin-1")})
+    folder, dialect = literal_path(dock.path("store/in")), {"sep": ";", "encoding": "ISO-8859-1"}
+    assert rows_of(read_csv_typed(spark, folder, SONGS, **dialect)) == [(0, "café, bar", 7)]
+    assert rows_of(read_csv_strings(spark, folder, **dialect)) == [("0", "café, bar", "07")]
+    assert rows_of(read_csv_inferred(spark, folder, **dialect)) == [(0, "café, bar", 7)]
