@@ -2,7 +2,7 @@
 
 import posixpath
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
 from functools import cache, partial
@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-# On an object store a rename is a copy and a removal takes many requests, so they run side by side.
+# On an object store a rename is a copy, so several of them run side by side.
 _THREADS = ThreadPoolExecutor(32)
 
 
@@ -71,7 +71,8 @@ class Folder:
         """Rename each file to its target, unless an earlier or concurrent attempt already has."""
         for folder in set(map(posixpath.dirname, targets.values())):
             self.create(folder)
-        _for_each(targets, lambda source: self._rename(source, targets[source]))
+        for rename in wait([_THREADS.submit(self._rename, *pair) for pair in targets.items()]).done:
+            rename.result()
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file. Fails if it exists."""
@@ -117,7 +118,6 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
-        _for_each(self.names(), lambda child: self._fs.delete(self._path(child), True))
         self._fs.delete(self._path(""), True)
 
 
@@ -131,10 +131,5 @@ def _java_class(jvm: JVMView, name: str) -> JavaClass:
     return getattr(jvm, name)
 
 
-def _for_each(names: Collection[str], call: Callable[[str], object]) -> None:
-    for finished in wait([_THREADS.submit(call, name) for name in names]).done:
-        finished.result()
-
-
 def _is_visible(name: str) -> bool:
     return name[:1] not in ("", "_", ".")

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted, row_hash
+from quayside.functions.columns import all_quoted, quoted, row_hash
 from quayside.operators.columns import align_columns, drop_columns, other_columns
 from quayside.operators.skew import repeat_rows
 from quayside.scratch import materialize
 
-# The most 8-byte row hashes that may be broadcast to filter a history.
+# The most 8-byte row hashes that may be broadcast, and values pushed down, to filter a history.
 _MAX_BROADCAST_HASHES = 5_000_000
+_MAX_PUSHED_VALUES = 200
 
 
 def union_all(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -86,17 +87,22 @@ def excess(copies: Column, over: Column) -> Column:
     return F.greatest(copies - over, F.lit(0))
 
 
-def narrow_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Drop the rows of a large history that no row of a small batch can equal, without a shuffle.
+def narrow_history(history: DataFrame, batch: DataFrame, cluster: str) -> DataFrame:
+    """Drop rows of a large history that no row of a small batch can equal, without a shuffle.
 
-    The batch's row hashes are counted and, if few enough, broadcast; otherwise the history is
-    returned whole. A hash collision only lets a needless row through.
+    The batch's values of ``cluster``, a column in which stored files tend to differ, are pushed
+    down to the scan, and its row hashes are broadcast. Either step is left out if there are too
+    many of them. A hash collision only lets a needless row through.
     """
-    own_hash = row_hash(history.columns)
-    hashes = materialize(batch.select(own_hash.alias("_hash")).distinct(), "hashes")
+    own_hash, own_cluster = row_hash(history.columns), F.col(quoted(cluster))
+    hashes = materialize(batch.select(own_hash.alias("_hash"), own_cluster).distinct(), "hashes")
+    values = [value for (value,) in hashes.drop("_hash").distinct().take(_MAX_PUSHED_VALUES + 1)]
+    if len(values) <= _MAX_PUSHED_VALUES:
+        history = history.where(own_cluster.isin(values) | own_cluster.isNull())
     if hashes.count() > _MAX_BROADCAST_HASHES:
         return history
-    return history.join(F.broadcast(hashes), own_hash == F.col("_hash"), "left_semi")
+    wanted = F.broadcast(hashes.select("_hash"))
+    return history.join(wanted, own_hash == F.col("_hash"), "left_semi")
 
 
 def _weighted(df: DataFrame, left: int, right: int) -> DataFrame:

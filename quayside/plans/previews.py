@@ -74,11 +74,12 @@ def _stored_like(landed: DataFrame, table: str) -> DataFrame:
 def _counterparts(landed: DataFrame, files: CsvFiles, table: str) -> DataFrame:
     """Stored business rows that include all those equal to a landed one.
 
-    This spares a large table the shuffle when only a few files are compared with it.
+    When only a few files are compared with a large table, this spares it the shuffle and the
+    reading of other categories.
     """
     stored = _stored_like(landed, table)
     folder = Folder(landed.sparkSession, table)
     large = max(_LARGE_TABLE_BYTES, _TABLE_TO_FILES * files.min_bytes)
     if folder.exists() and folder.size_bytes() >= large:
-        return setops.narrow_history(stored, landed)
+        return setops.narrow_history(stored, landed, CATEGORY)
     return stored

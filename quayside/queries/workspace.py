@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import cached_property
+from threading import Thread
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class Workspace:
     """The tables in ``data_dir``, and new folders in shared scratch space for one query's files.
 
     What a job writes stays, for the query's result to read. The inputs that were replayed for it
-    are removed at the end of a ``with`` block.
+    are removed after a ``with`` block, without the result having to wait for that.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -52,7 +53,7 @@ class Workspace:
 
     def __exit__(self, *error: object) -> None:
         for folder in self._inputs:
-            folder.remove()
+            Thread(target=folder.remove).start()
 
     def recorded_path(self, name: str = "stored_artists") -> str:
         return f"{self._data_dir}/{name}.parquet"

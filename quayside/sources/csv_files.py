@@ -19,7 +19,8 @@ from quayside.functions.csv_text import (
 )
 from quayside.operators import headers, parsing
 from quayside.operators.ordering import running_sum
-from quayside.sources.store import read_files, read_in_pieces
+from quayside.scratch import materialize
+from quayside.sources.store import find_files, read_files, read_in_pieces
 
 # Files up to this size are read in one piece. Larger ones are split across tasks.
 WHOLE_FILE_BYTES = 32 << 20
@@ -55,6 +56,7 @@ class CsvFiles:
     """
 
     small: DataFrame
+    """Rows without a ``content`` have it read from their ``path`` when it is first needed."""
     large: DataFrame | None = None
     large_paths: Sequence[str] = ()
     n_large: int = 0
@@ -95,7 +97,12 @@ class CsvFiles:
         A file named by many rows is read once for each, by different tasks, so a popular file
         causes no skew. Only the paths of large and compressed files leave the executors.
         ``uploads`` is read more than once and should be materialized.
+
+        A file that is gone fails the job, unless ``spark.sql.files.ignoreMissingFiles`` is set.
         """
+        if uploads.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true":
+            present = materialize(find_files(uploads).select("path").distinct(), "present")
+            uploads = uploads.join(present, "path", "left_semi")
         is_large = _is_large()
         large_path = F.when(is_large, F.col("path")).alias("path")
         sizes = uploads.select(large_path, F.lit(1), "size_bytes")
@@ -103,7 +110,7 @@ class CsvFiles:
         large_paths = {path for path, _, _ in totals if path}
         small_work = sum(size + files * _OPEN_BYTES for path, files, size in totals if not path)
         return cls(
-            small=read_files(_into_tasks(uploads.where(~is_large), small_work)),
+            small=_into_tasks(uploads.where(~is_large), small_work),
             large=uploads.where(is_large) if large_paths else None,
             large_paths=sorted(large_paths),
             n_large=sum(files for path, files, _ in totals if path),
@@ -123,7 +130,7 @@ class CsvFiles:
         large = self.large
         if large is not None:
             large = large.join(self._large_heads(), "path", "left").fillna(0, "data_lines")
-        return replace(self, small=self.small.withColumns(heads), large=large)
+        return replace(self, small=self._opened().withColumns(heads), large=large)
 
     def describe(self) -> DataFrame:
         """One row per file, with the columns that describe it."""
@@ -166,9 +173,12 @@ class CsvFiles:
 
         return parsing.parse_by_name(self.with_header().per_file(locate).lines(), names)
 
+    def _opened(self) -> DataFrame:
+        return self.small if "content" in self.small.columns else read_files(self.small)
+
     def _small_records(self, quoting: Quoting, mark_files: bool = False) -> DataFrame:
         if not self.unsized:
-            return _records(self.small, quoting, mark_files)
+            return _records(self._opened(), quoting, mark_files)
         # Only the records of a large file are shuffled, so that no task parses them all.
         is_large = F.octet_length("content") > WHOLE_FILE_BYTES
         dealt_out = _records(self.small.where(is_large), quoting, mark_files).hint("rebalance")

@@ -43,7 +43,7 @@ def read_csv_strings(
     header.
     """
     if options:
-        rows = spark.read.options(header=True, enforceSchema=False).load(paths, "csv", **options)
+        rows = spark.read.options(header=True).load(paths, "csv", **options)
         return select_columns(rows, names or rows.columns)
     files = CsvFiles.scan(spark, paths)
     if names is not None:

@@ -268,7 +268,8 @@ def _is_streamed(folder: Folder) -> bool:
 def _read_all(folder: Folder) -> DataFrame:
     if folder.any_name() is None:
         raise FileNotFoundError(f"there is no table at {folder.uri}")
-    return folder.spark.read.parquet(literal_path(folder.uri))
+    path = folder.uri if _is_streamed(folder) else literal_path(folder.uri)
+    return folder.spark.read.parquet(path)
 
 
 def _read_files(

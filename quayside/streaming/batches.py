@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.folder import Folder, literal_path
+from quayside.folder import Folder
 from quayside.scratch import scratch_scope
 from quayside.sources.table import LoadResult, load_ids
 
@@ -49,7 +49,8 @@ def load_micro_batches(
         for number in numbers:
             if (load_id := f"{stream_id}-{number}") in done:
                 continue
-            committed = spark.read.schema(numbered.schema).parquet(literal_path(journal.uri))
+            # Spark consults the sink's list of committed files only if the path is not escaped.
+            committed = spark.read.schema(numbered.schema).parquet(journal.uri)
             micro_batch = committed.where(f"{_BATCH} = {number}").drop(_BATCH)
             # A micro-batch that is still being written shows no rows yet.
             if not micro_batch.isEmpty():

@@ -42,12 +42,14 @@ def test_only_surplus_copies_are_new_and_a_second_run_adds_nothing(dock):
     assert dock.titles() == ["a", "a", "a", "b", "b"]
 
 
-def test_a_large_table_is_filtered_before_it_is_compared(dock, monkeypatch):
+def test_a_large_table_is_filtered_before_it_is_compared(dock, monkeypatch, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     monkeypatch.setattr(previews, "_LARGE_TABLE_BYTES", 1)
     dock.store("a", "b", None)
     dock.land({"pop_a.csv": songs("a", "a", "", "c")})
     new_rows = previews.find_new_rows(dock.landing.files(), dock.table, SONGS)
     assert "LeftSemi" in plan_of(new_rows)
+    assert "EqualTo(language_category,pop)" in plan_of(new_rows)
     assert bag(new_rows, "title") == {("a",): 1, ("c",): 1}
 
 

@@ -38,13 +38,13 @@ def test_ignored_columns_are_left_out_of_the_comparison(spark):
         setops.except_all(new, old)
 
 
-@pytest.mark.parametrize("limit, kept", [(2, 2), (1, 4)])
+@pytest.mark.parametrize("limit, kept", [(2, 2), (1, 3)])
 def test_hashes_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, kept):
     monkeypatch.setattr(setops, "_MAX_BROADCAST_HASHES", limit)
-    rows = [("x", None), ("x", None), (None, "x"), ("y", "y")]
+    rows = [("x", None), ("x", None), (None, "x"), ("y", None)]
     history = frame(spark, rows, "a string, b string")
     batch = frame(spark, [("x", None), ("z", "z")], history.schema)
-    assert setops.narrow_history(history, batch).count() == kept
+    assert setops.narrow_history(history, batch, "b").count() == kept
 
 
 def test_naming_a_view_again_replaces_it(spark):

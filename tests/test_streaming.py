@@ -1,6 +1,9 @@
 """Streams: stopped, restarted and fed late or repeated input."""
 
+import shutil
+
 import pytest
+from pyspark.errors import PythonException
 
 from quayside.plans.maintenance import compact_table
 from quayside.sources.notifications import stream_notifications
@@ -47,6 +50,8 @@ def test_a_micro_batch_loads_once_wherever_the_job_stops(dock, stored_before_the
 
     with pytest.raises(Stopped):
         load_micro_batches(dock.landing.arrivals(1), dock.table, dock.path("saved"), stop)
+    for committed in list(dock.root.glob("saved/journal/*/*.parquet")):
+        shutil.copy(committed, committed.with_name(f"lost-task-{committed.name}"))
     load_micro_batches(dock.landing.arrivals(1), dock.table, dock.path("saved"), store)
     assert bag(dock.read()) == {("pop_a",): 1, ("pop_b",): 1}
 
@@ -66,6 +71,22 @@ def test_a_running_stream_takes_files_that_land_meanwhile(spark, dock):
     assert load_micro_batches(arrivals, dock.table, dock.path("saved"), store, every=0.2) == 2
 
 
+def test_a_vanished_file_stops_a_stream_until_missing_files_are_ignored(dock, settings):
+    bucket, saved = dock.put({"pop_a": songs("a"), "pop_gone": songs("gone")}), dock.path("saved")
+
+    def lose_a_file(uploads, load_id):
+        (dock.root / "store/in/pop_gone").unlink()
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        load_micro_batches(bucket.arrivals(), dock.table, saved, lose_a_file)
+    with pytest.raises(PythonException, match="pop_gone"):
+        loads.ingest_stream(bucket, dock.table, saved, layout=SONGS)
+    settings({"spark.sql.files.ignoreMissingFiles": "true"})
+    loads.ingest_stream(bucket, dock.table, saved, layout=SONGS)
+    assert dock.titles() == ["a"]
+
+
 def test_each_arriving_file_adds_its_own_surplus(dock):
     def run(files):
         dock.land(files)

@@ -1,5 +1,6 @@
 """Tables: appends, refusals, copies, and changes that are cut off at every possible step."""
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -66,6 +67,13 @@ def test_a_retried_load_counts_once(spark, dock):
     assert bag(read_load(spark, dock.table, "../run 1"), "title") == {("b",): 1}
 
 
+def test_appends_can_run_side_by_side(dock):
+    dock.store("a")
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(dock.store, "bcdefg"))
+    assert dock.titles() == list("abcdefg")
+
+
 def test_another_schema_is_refused_even_by_an_empty_table(dock, batch):
     append_or_create(batch.limit(0), dock.table)
     misfits = [
