@@ -1,16 +1,16 @@
 """Addressing columns, and fingerprints of whole rows."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField, StructType
 
 # JSON's default formats stop at milliseconds.
-_LOSSLESS_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_LOSSLESS_JSON = """map(
+    'timeZone', 'UTC',
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 
 def quoted(name: str) -> str:
@@ -32,9 +32,15 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def row_digest(names: Iterable[str]) -> Column:
-    """A ``digest`` of the named columns together, in which null equals null."""
-    return digest(F.to_json(F.struct(*all_quoted(names)), _LOSSLESS_JSON))
+def row_digest(schema: StructType, ignore: Collection[str] = ()) -> Column:
+    """A ``digest`` of a row's columns other than ``ignore``, in which null equals null.
+
+    The values' lengths lead the digested text, so no two rows run together into the same one.
+    """
+    values = [_as_text(field) for field in schema if field.name not in ignore]
+    lengths = ", ".join(f"octet_length({value})" for value in values)
+    parts = ", ".join([f"string(array({lengths}))", *values])
+    return digest(F.expr(f"concat_ws('', {parts})"))
 
 
 def row_hash(names: Iterable[str]) -> Column:
@@ -44,3 +50,10 @@ def row_hash(names: Iterable[str]) -> Column:
     """
     columns = all_quoted(names)
     return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+
+
+def _as_text(field: StructField) -> str:
+    """SQL for a text that differs whenever the column's value does."""
+    if isinstance(field.dataType, StringType | NumericType | BooleanType):
+        return f"string({quoted(field.name)})"
+    return f"to_json(array({quoted(field.name)}), {_LOSSLESS_JSON})"

@@ -28,7 +28,7 @@ def distinct_row_count(df: DataFrame, ignore: Sequence[str] = (LOAD_TIME,)) -> D
 
     Takes one scan, and shuffles digests in place of the wide rows.
     """
-    business_row = row_digest(other_columns(df, *ignore)).alias("_row")
+    business_row = row_digest(df.schema, ignore).alias("_row")
     return (
         df.groupBy(business_row, *all_quoted(name for name in df.columns if name in ignore))
         .agg(F.count("*").alias("_copies"))

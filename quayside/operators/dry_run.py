@@ -17,7 +17,7 @@ def file_load_status(files: DataFrame, batch: DataFrame, table: DataFrame) -> Da
     ``batch`` holds the business rows of those files, each with its ``file_id``.
     """
     stored = align_columns(drop_columns(table, LOAD_TIME), batch.drop("file_id").schema)
-    business_row = row_digest(stored.columns).alias("business_row")
+    business_row = row_digest(stored.schema).alias("business_row")
     landed = batch.groupBy("file_id", business_row).agg(F.count("*").alias("in_file"))
     held = stored.groupBy(business_row).agg(F.count("*").alias("in_table"))
     counts = (
@@ -39,7 +39,7 @@ def classify_new_rows(batch: DataFrame, table: DataFrame, artist: str = ARTIST_K
     'new_artist': nowhere.
     """
     stored = drop_columns(table, LOAD_TIME)
-    narrow = (row_digest(stored.columns).alias("business_row"), artist, CATEGORY)
+    narrow = (row_digest(stored.schema).alias("business_row"), artist, CATEGORY)
     landed = align_columns(batch, stored.schema)
     copies = count_copies(landed.select(*narrow), stored.select(*narrow))
     is_held = F.col("right_copies") > 0

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import row_digest
-from quayside.operators.columns import other_columns
 from quayside.operators.copies import later_copies
 from quayside.operators.ordering import running_sum
 from quayside.operators.setops import excess
@@ -21,7 +20,7 @@ def ingest_report(table: DataFrame) -> DataFrame:
 
 def load_novelty_report(table: DataFrame) -> DataFrame:
     """Per load time and category: its rows, and how many of them earlier loads had not brought."""
-    business_row = row_digest(other_columns(table, LOAD_TIME)).alias("business_row")
+    business_row = row_digest(table.schema, [LOAD_TIME]).alias("business_row")
     per_load = table.groupBy(business_row, *LOAD).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
     replayed = running_sum(per_load, {"so_far": copies}, [LOAD_TIME], per=["business_row"])
@@ -38,7 +37,7 @@ def repeated_loads(table: DataFrame) -> DataFrame:
     row's digest. Sums do not depend on row order and are combined before the shuffle, so a load of
     any size travels as one short row, and loads are never compared in pairs.
     """
-    digests = table.select(*LOAD, row_digest(other_columns(table, LOAD_TIME)).alias("digest"))
+    digests = table.select(*LOAD, row_digest(table.schema, [LOAD_TIME]).alias("digest"))
     sums = (F.sum(F.xxhash64(F.lit(seed), "digest").cast("decimal(28, 0)")) for seed in (1, 2))
     loads = digests.groupBy(*LOAD).agg(
         F.count("*").alias("n_rows"), F.concat_ws(" ", F.count("*"), *sums).alias("contents")

@@ -1,6 +1,6 @@
 """Reading headered CSV files, from a few bytes to terabytes each."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -20,7 +20,7 @@ from quayside.functions.csv_text import (
 from quayside.operators import headers, parsing
 from quayside.operators.ordering import running_sum
 from quayside.scratch import materialize
-from quayside.sources.store import find_files, read_files, read_in_pieces
+from quayside.sources.store import CODECS, find_files, read_files, read_in_pieces
 
 # Files up to this size are read in one piece. Larger ones are split across tasks.
 WHOLE_FILE_BYTES = 32 << 20
@@ -30,8 +30,12 @@ _TASK_BYTES = 256 << 20
 _OPEN_BYTES = 32 << 10
 _LARGE_LOAD_TASKS = 16
 
-_MAX_BROADCAST_FILES = 50_000
-_COMPRESSED = r"\.(?:gz|bz2|zst|lz4|snappy|deflate)\z"
+# Up to this many large files, their paths and descriptions are broadcast and their rows stay put.
+_MAX_BROADCAST_FILES = 1_000_000
+
+# The endings of compressed formats that only Spark unpacks, and how well CSV typically packs.
+_HADOOP_CODECS = ["lz4", "snappy", "deflate"]
+_PACKING_RATIO = 10
 
 # Separators that cannot occur inside a line make the CSV reader hand over each line untouched,
 # while it still skips the header, blank lines and a byte-order mark.
@@ -51,8 +55,8 @@ class CsvFiles:
     """A set of CSV files, each described by columns that are handed on to its rows.
 
     Small files travel as one row with their ``content``, so there can be any number of them and
-    their rows meet their header and description without a join. Large and compressed files travel
-    as their ``path`` and are scanned by Spark's CSV source. Callers see no difference.
+    their rows meet their header and description without a join. Large files travel as their
+    ``path`` and are scanned by Spark's CSV source. Callers see no difference.
     """
 
     small: DataFrame
@@ -62,7 +66,7 @@ class CsvFiles:
     n_large: int = 0
     """The number of rows in ``large``, of which several can name the same path."""
     min_bytes: int = 0
-    """A lower bound of the files' total size, known without a pass over them."""
+    """About the least text that the files hold, as far as is known without a pass over them."""
     unsized: bool = False
     """Whether ``small`` may hold files that are not small at all."""
 
@@ -83,7 +87,7 @@ class CsvFiles:
             .load(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
             .selectExpr(*FILE_COLUMNS, "string(content) AS content")
         )
-        is_large = _is_large()
+        is_large = _is_large([*_HADOOP_CODECS, *CODECS])
         large = files.where(is_large).drop("content")
         sizes = dict(large.select("path", "size_bytes").collect())
         if not sizes:
@@ -95,7 +99,7 @@ class CsvFiles:
         """Exactly the files that rows of a landing area's inventory name, one per row.
 
         A file named by many rows is read once for each, by different tasks, so a popular file
-        causes no skew. Only the paths of large and compressed files leave the executors.
+        causes no skew. Only the paths of large files leave the executors.
         ``uploads`` is read more than once and should be materialized.
 
         A file that is gone fails the job, unless ``spark.sql.files.ignoreMissingFiles`` is set.
@@ -103,9 +107,9 @@ class CsvFiles:
         if uploads.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true":
             present = materialize(find_files(uploads).select("path").distinct(), "present")
             uploads = uploads.join(present, "path", "left_semi")
-        is_large = _is_large()
+        is_large = _is_large(_HADOOP_CODECS)
         large_path = F.when(is_large, F.col("path")).alias("path")
-        sizes = uploads.select(large_path, F.lit(1), "size_bytes")
+        sizes = uploads.select(large_path, F.lit(1).alias("files"), _text_bytes().alias("size"))
         totals = (sizes if uploads.isLocal() else sizes.groupBy("path").sum()).collect()
         large_paths = {path for path, _, _ in totals if path}
         small_work = sum(size + files * _OPEN_BYTES for path, files, size in totals if not path)
@@ -214,8 +218,17 @@ def _records(files: DataFrame, quoting: Quoting, mark_files: bool = False) -> Da
     return split.selectExpr("* EXCEPT (content)", f"explode({wanted}) AS line")
 
 
-def _is_large() -> Column:
-    return F.expr(f"size_bytes > {WHOLE_FILE_BYTES} OR path RLIKE r'{_COMPRESSED}'")
+def _is_large(always: Iterable[str]) -> Column:
+    """Whether a file is too large to be read whole, or has one of the endings in ``always``."""
+    return (_text_bytes() > WHOLE_FILE_BYTES) | F.expr(_ends_in(always))
+
+
+def _text_bytes() -> Column:
+    return F.expr(f"size_bytes * if({_ends_in(CODECS)}, {_PACKING_RATIO}, 1)")
+
+
+def _ends_in(endings: Iterable[str]) -> str:
+    return rf"path RLIKE r'\.({'|'.join(endings)})\z'"
 
 
 def _into_tasks(uploads: DataFrame, work: int) -> DataFrame:
@@ -231,7 +244,7 @@ def _into_tasks(uploads: DataFrame, work: int) -> DataFrame:
         return uploads.repartition(cores) if cores > 1 else uploads.coalesce(1)
     placed = running_sum(
         uploads.withColumn("_tie", row_hash(uploads.columns)),
-        {"_work": F.col("size_bytes") + _OPEN_BYTES},
+        {"_work": _text_bytes() + _OPEN_BYTES},
         ["object_key", "_tie"],
     )
     task = F.expr(f"int(_work div {_TASK_BYTES})")

@@ -84,7 +84,7 @@ class Landing(ABC):
         return self._identify(files).selectExpr(*INVENTORY)
 
     def arriving_files(self) -> DataFrame:
-        """``arrivals`` with the whole ``content`` of each, for small uncompressed files."""
+        """``arrivals`` with the whole ``content`` of each, which suits small files only."""
         return store.read_files(self.arrivals())
 
     def _find(self, objects: DataFrame | None) -> DataFrame:

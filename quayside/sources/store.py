@@ -14,7 +14,6 @@ from codecs import BOM_UTF8
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched
-from operator import methodcaller
 from uuid import uuid4
 
 import pyarrow as pa
@@ -33,6 +32,9 @@ _ENTRIES = "path string, size_bytes bigint, modified_ms bigint"
 _BATCH_ENTRIES = 10_000
 _BATCH_BYTES = 4 << 20
 
+# The file endings of the compressed formats that tasks can unpack, with Arrow's names for them.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -58,12 +60,12 @@ def find_files(paths: DataFrame) -> DataFrame:
 
 
 def read_files(files: DataFrame) -> DataFrame:
-    """Add to each row the ``content`` of the UTF-8 file at its ``path``."""
-    return _with_content(files, partial(_read, content_of=methodcaller("read")))
+    """Add to each row the ``content`` of the UTF-8 file at its ``path``, unpacked if need be."""
+    return _with_content(files, partial(_read, content_of=_unpacked))
 
 
 def read_in_pieces(files: DataFrame, record: str) -> DataFrame:
-    """Like ``read_files`` for headered files of any size, also packed as gzip, bzip2 or zstd.
+    """Like ``read_files`` for headered files of any size.
 
     Each gives several rows, whose ``content`` is a few megabytes that end after a match of the
     pattern ``record``. Later pieces start with a stand-in for the header, so all read alike.
@@ -177,18 +179,23 @@ def _look_up(batches: Batches) -> Batches:
         yield from _entries(map(describe, batch["path"].to_pylist()))
 
 
-def _sha256(file: pa.NativeFile) -> bytes:
+def _unpacked(file: pa.NativeFile, path: str) -> bytes:
+    codec = CODECS.get(path.rpartition(".")[2])
+    return pa.input_stream(file.read_buffer(), codec).read() if codec else file.read()
+
+
+def _sha256(file: pa.NativeFile, path: str) -> bytes:
     return hashlib.file_digest(file, "sha256").hexdigest().encode()
 
 
-def _read(batches: Batches, content_of: Callable[[pa.NativeFile], bytes]) -> Batches:
+def _read(batches: Batches, content_of: Callable[[pa.NativeFile, str], bytes]) -> Batches:
     stores = _Stores()
     for batch in batches:
         contents, held = [], 0
         for count, uri in enumerate(batch["path"].to_pylist(), start=1):
             file_system, path = stores.locate(uri)
             with file_system.open_input_file(path) as file:
-                contents.append(content_of(file))
+                contents.append(content_of(file, path))
             held += len(contents[-1])
             if held >= _BATCH_BYTES or count == batch.num_rows:
                 rows = batch.slice(count - len(contents), len(contents))
@@ -202,7 +209,7 @@ def _read_pieces(batches: Batches, record: str) -> Batches:
     for batch in batches:
         for row, uri in enumerate(batch["path"].to_pylist()):
             file_system, path = stores.locate(uri)
-            with file_system.open_input_stream(path) as stream:
+            with file_system.open_input_stream(path, buffer_size=_BATCH_BYTES) as stream:
                 for piece in _cut(stream, whole_records):
                     yield batch.slice(row, 1).append_column("content", pa.array([piece]))
 

@@ -57,12 +57,12 @@ def test_sequencers_order_as_numbers_of_any_length(spark):
     assert [text for (text,) in rows_of(ordered)] == in_order
 
 
-@pytest.mark.parametrize("fingerprint", [row_digest, row_hash])
-def test_fingerprints_tell_nearly_equal_rows_apart(spark, fingerprint):
+def test_fingerprints_tell_nearly_equal_rows_apart(spark):
     pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None), ("null", None)]
     rows = [(*pair, at) for pair in pairs for at in (day(1), day(1, microseconds=1))]
     table = frame(spark, rows * 2, "a string, b string, at timestamp")
-    assert list(bag(table, fingerprint(table.columns)).values()) == [2] * len(rows)
+    for fingerprint in (row_digest(table.schema), row_hash(table.columns)):
+        assert list(bag(table, fingerprint).values()) == [2] * len(rows)
 
 
 def test_cleaned_names_must_not_collide(spark):

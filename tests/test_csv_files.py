@@ -75,9 +75,11 @@ def test_compressed_files_are_unpacked(spark, dock, quoting):
     text = songs("packed").encode()
     zstd = pa.compress(text, "zstd", asbytes=True)
     packed = {"a.gz": gzip.compress(text), "a.bz2": bz2.compress(text), "a.zst": zstd}
-    dock.put({**packed, "b.csv": songs("plain")})
+    fetched = dock.put({**packed, "b.csv": songs("plain"), "empty.gz": b""}).files()
     rows = read_csv_typed(spark, literal_path(dock.path("store")), SONGS, quoting)
     assert bag(rows) == {(0, "packed", 1): 3, (0, "plain", 1): 1}
+    assert bag(fetched.typed(SONGS, quoting), *SONGS.names) == bag(rows)
+    assert not fetched.large_paths
 
 
 def test_bytes_that_are_not_utf8_spoil_only_their_cell(dock):
