@@ -67,11 +67,15 @@ class Folder:
         """The size of the files at any depth."""
         return self._fs.getContentSummary(self._path("")).getLength()
 
-    def move(self, targets: Mapping[str, str]) -> None:
-        """Rename each file to its target, unless an earlier or concurrent attempt already has."""
+    def move(self, targets: Mapping[str, str], missing_ok: bool = False) -> None:
+        """Rename each file to its target, unless an earlier or concurrent attempt already has.
+
+        A file that is in neither place is an error, except with ``missing_ok``.
+        """
         for folder in set(map(posixpath.dirname, targets.values())):
             self.create(folder)
-        for rename in wait([_THREADS.submit(self._rename, *pair) for pair in targets.items()]).done:
+        renames = [_THREADS.submit(self._rename, *pair, missing_ok) for pair in targets.items()]
+        for rename in wait(renames).done:
             rename.result()
 
     def write_text(self, relative: str, text: str) -> None:
@@ -96,14 +100,14 @@ class Folder:
             while statuses.hasNext():
                 yield statuses.next()
 
-    def _rename(self, source: str, target: str) -> None:
+    def _rename(self, source: str, target: str, missing_ok: bool) -> None:
         cause = None
         try:
             if self._fs.rename(self._path(source), self._path(target)):
                 return
         except Py4JJavaError as error:
             cause = error
-        if self.exists(source) and not self.exists(target):
+        if not self.exists(target) and (self.exists(source) or not missing_ok):
             raise OSError(f"could not move {self.child(source)} to {target}") from cause
 
     def _path(self, relative: str) -> JavaObject:

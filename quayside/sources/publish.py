@@ -95,8 +95,9 @@ def finish_pending(table: Folder) -> None:
             continue
         renames = json.loads(saved)
         _move(table, renames["add"])
+        # Each attempt has its own shelf, where no rename that was cut off can be in the way.
         shelf = f"{_REPLACED}/{receipt}-{uuid4().hex}"
-        _move(table, {name: f"{shelf}/{name}" for name in renames["withdraw"]})
+        _move(table, {name: f"{shelf}/{name}" for name in renames["withdraw"]}, missing_ok=True)
         table.move({f"{_PENDING}/{receipt}": f"{_DONE}/{receipt}"})
 
 
@@ -116,11 +117,11 @@ def published_files(table: Folder, load_id: str) -> list[str]:
     return [name for name in json.loads(saved)["add"].values() if not name.startswith(LEDGERS)]
 
 
-def _move(table: Folder, targets: Mapping[str, str]) -> None:
+def _move(table: Folder, targets: Mapping[str, str], missing_ok: bool = False) -> None:
     if len(targets) <= _MAX_DIRECT_RENAMES:
-        table.move(targets)
+        table.move(targets, missing_ok)
     else:
-        move_files(table.spark, table.uri, targets)
+        move_files(table.spark, table.uri, targets, missing_ok)
 
 
 def _receipt(load_id: str) -> str:

@@ -93,10 +93,12 @@ def copy_files(spark: SparkSession, source: str, target: str, names: Collection[
     _run(text_rows(spark, name=names).mapInArrow(copy, "name string"))
 
 
-def move_files(spark: SparkSession, folder: str, targets: Mapping[str, str]) -> None:
-    """Rename each file of a folder to its target there, unless an earlier attempt already has."""
+def move_files(
+    spark: SparkSession, folder: str, targets: Mapping[str, str], missing_ok: bool = False
+) -> None:
+    """``Folder.move`` for very many files."""
     renames = text_rows(spark, source=targets.keys(), target=targets.values())
-    _run(renames.mapInArrow(partial(_move, folder=folder), renames.schema))
+    _run(renames.mapInArrow(partial(_move, folder=folder, missing_ok=missing_ok), renames.schema))
 
 
 def text_rows(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
@@ -256,16 +258,18 @@ def _copy(batches: Batches, source: str, target: str) -> Batches:
         yield batch
 
 
-def _move(batches: Batches, folder: str) -> Batches:
+def _move(batches: Batches, folder: str, missing_ok: bool) -> Batches:
     file_system, root = _Stores().locate(folder)
     for batch in batches:
         sources, targets = batch["source"].to_pylist(), batch["target"].to_pylist()
         for parent in set(map(posixpath.dirname, targets)):
             file_system.create_dir(f"{root}/{parent}")
         for source, target in zip(sources, targets):
+            paths = [f"{root}/{source}", f"{root}/{target}"]
             try:
-                file_system.move(f"{root}/{source}", f"{root}/{target}")
+                file_system.move(*paths)
             except OSError:
-                if file_system.get_file_info(f"{root}/{source}").is_file:
+                stayed, arrived = (info.is_file for info in file_system.get_file_info(paths))
+                if not arrived and (stayed or not missing_ok):
                     raise
         yield batch

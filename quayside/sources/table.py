@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, table: str) -> int:
     """A table's number of rows, from the footers of its files."""
-    return _read_files(_open(spark, table), [""], StructType()).count()
+    return _read_all(_open(spark, table), StructType()).count()
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
@@ -265,11 +265,11 @@ def _is_streamed(folder: Folder) -> bool:
     return folder.exists("_spark_metadata")
 
 
-def _read_all(folder: Folder) -> DataFrame:
+def _read_all(folder: Folder, schema: StructType | None = None) -> DataFrame:
     if folder.any_name() is None:
         raise FileNotFoundError(f"there is no table at {folder.uri}")
     path = folder.uri if _is_streamed(folder) else literal_path(folder.uri)
-    return folder.spark.read.parquet(path)
+    return folder.spark.read.load(path, "parquet", schema)
 
 
 def _read_files(

@@ -32,10 +32,10 @@ class Stopped(Exception):
 def stop_before_rename(monkeypatch, number):
     calls, rename = count(), Folder._rename
 
-    def rename_or_stop(folder, source, target):
+    def rename_or_stop(*arguments):
         if next(calls) >= number:
             raise Stopped
-        rename(folder, source, target)
+        rename(*arguments)
 
     monkeypatch.setattr(Folder, "_rename", rename_or_stop)
 
@@ -171,3 +171,19 @@ def test_tasks_finish_a_large_change_that_was_half_done(dock, batch, monkeypatch
         overwrite_table(batch, dock.table)
     monkeypatch.setattr(publish, "_MAX_DIRECT_RENAMES", 0)
     assert dock.titles() == ["x", "y"]
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_old_files_stay_if_a_stopped_rewrite_has_lost_its_new_ones(dock, batch, monkeypatch, limit):
+    dock.store("a")
+    old_files = dock.files()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_rename(patch, 1)
+        overwrite_table(batch, dock.table)
+    for staged in list(dock.root.glob("songs/_quayside/staging/*/rows/*.parquet")):
+        staged.unlink()
+
+    monkeypatch.setattr(publish, "_MAX_DIRECT_RENAMES", limit)
+    with pytest.raises((OSError, PySparkException), match="staging"):
+        dock.read()
+    assert dock.files() == old_files
