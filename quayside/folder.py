@@ -79,9 +79,12 @@ class Folder:
             rename.result()
 
     def write_text(self, relative: str, text: str) -> None:
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, data: bytes) -> None:
         """Create a small file. Fails if it exists."""
         with closing(self._fs.create(self._path(relative), False)) as stream:
-            stream.write(text.encode())
+            stream.write(data)
 
     def read_text(self, relative: str) -> str | None:
         """The text of a small file; None if it is gone."""
