@@ -36,6 +36,14 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataF
     return materialize(labels, "labels")
 
 
+def first_in_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each distinct ``node`` the smallest value of ``own`` in its component, as ``first``."""
+    labelled = nodes.join(connected_components(edges), "node", "left")
+    labelled = materialize(labelled.withColumn("label", F.nvl("label", "node")), "labelled")
+    firsts = materialize(labelled.groupBy("label").agg(F.min("own").alias("first")), "firsts")
+    return labelled.join(firsts, "label").drop("label")
+
+
 def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For the nodes ``0`` to ``size - 1``, the smallest node that the edges lead to."""
     labels = np.arange(size)

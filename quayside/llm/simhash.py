@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import in_slices, mix, offsets_of, owners, ranges, run_bounds
-from quayside.llm.components import EDGES, connected_components, spanning_stars
+from quayside.llm.components import EDGES, first_in_component, spanning_stars
 from quayside.llm.frames import column, id_rank, unpack_row, whole_row
 from quayside.llm.words import WHITESPACE, Words, is_among
 from quayside.scratch import materialize
@@ -125,14 +125,9 @@ def link_fingerprints(prints: DataFrame, max_distance: int, cell_rows: int = 204
 def _first_of_group(prints: DataFrame, order: Column, max_distance: int) -> DataFrame:
     """Per distinct fingerprint, the smallest ``order`` of its ``own`` rows and of its group."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("own")), "distinct")
-    labels = connected_components(link_fingerprints(distinct, max_distance))
-    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
-    firsts = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("own").alias("first"))
-    return (
-        labelled.withColumn("label", F.coalesce("label", "fingerprint"))
-        .join(materialize(firsts, "firsts"), "label", "left")
-        .selectExpr("fingerprint", "own", "nvl(first, own) AS first")
-    )
+    edges = link_fingerprints(distinct, max_distance)
+    firsts = first_in_component(distinct.withColumnRenamed("fingerprint", "node"), edges)
+    return firsts.withColumnRenamed("node", "fingerprint")
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
