@@ -10,16 +10,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_contamination
+from quayside.llm.embeddings import embedding_groups
+from quayside.llm.licenses import scan_licenses, standard_templates
 from quayside.llm.quality import QualityModel, score_quality, train_quality_model
+from quayside.llm.shards import write_shuffled_shards
 from quayside.llm.simhash import simhash_groups
 from quayside.llm.substrings import remove_repeated_passages
 from quayside.llm.tokenization import PieceTokenizer, tokenize
+from quayside.llm.urls import judge_urls
+from quayside.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
 # The one piece of metadata that the classifier sees: a document's stated length, in powers of two.
 LENGTH_CLASS = "floor(log2(n_chars))"
 
+URL_RULES = """VALUES
+    ('net', '/', 'block'),
+    ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'),
+    ('org', '/fr/', 'allow')"""
+
+SHARDS = 24
+
 
 def recorded(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -42,6 +55,11 @@ def piece_tokenizer(spark: SparkSession, folder: str | None = None) -> PieceToke
     return PieceTokenizer(spark, f"{folder}/{PIECE_MODEL}")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a standard license notice, with the license."""
+    return scan_licenses(recorded(spark, data_dir), standard_templates(spark))
+
+
 def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, checked against SentencePiece and decoded again."""
     encoded = tokenize(recorded(spark, data_dir), piece_tokenizer(spark), verify=True)
@@ -54,6 +72,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(list) AS word, generate_subscripts(list, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS list FROM documents)
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 13, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+), judged AS (
+    SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cut = remove_repeated_passages(recorded(spark, data_dir).select("doc_id", "text"))
@@ -62,6 +100,64 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", kept)
 
 
+EMBEDDING_DEDUP_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON len(a.v) = len(b.v)
+    WHERE a.vec_id != b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.9
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT r.vec_id, l.other FROM reached r JOIN links l ON r.other = l.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, min(other) = vec_id AS kept
+FROM reached GROUP BY vec_id"""
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, and the smallest id of its group."""
+    return embedding_groups(recorded(spark, data_dir, "embeddings"))
+
+
+URL_VERDICTS_SQL = f"""
+WITH parts AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(says, 'allow') AS verdict
+FROM parts LEFT JOIN ({URL_RULES}) rules(domain, prefix, says)
+    ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.sql(URL_RULES).toDF("host", "path", "verdict")
+    judged = judge_urls(recorded(spark, data_dir, "pages").select("page_id", "url"), rules)
+    return judged.drop("url")
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled shards, and read back where each one went."""
+    folder = scratch_folder(spark, "shards").uri
+    data = F.nvl("text", F.lit("")).cast("binary")
+    return write_shuffled_shards(recorded(spark, data_dir), folder, SHARDS).select(
+        "doc_id",
+        (F.octet_length(data).cast("bigint") + 8).alias("size"),
+        F.crc32(data).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
