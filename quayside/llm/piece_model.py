@@ -123,7 +123,9 @@ class PieceModel:
         if self.byte_fallback:
             yield decoders.ByteFallback()
         yield decoders.Fuse()
-        if self.add_dummy_prefix or self.remove_extra_whitespace:
+        if self.remove_extra_whitespace:
+            yield decoders.Replace(Regex(rf"\A{METASPACE}+"), "")
+        elif self.add_dummy_prefix:
             yield decoders.Replace(Regex(rf"\A{METASPACE}"), "")
         yield decoders.Replace(METASPACE, " ")
 
