@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, NumericType, StringType, StructField
 
 from quayside.folder import literal_path
 from quayside.functions.columns import row_digest
@@ -56,6 +57,8 @@ def write_shuffled_shards(
     bucket_starts = spark.sparkContext.broadcast(offsets_of(sizes))
     whole, extra = divmod(sizes.sum(), shards)
     shard_starts = offsets_of(whole + (np.arange(shards) < extra))
+    schema = named.selectExpr("row", "0L AS slot", "0 AS shard").schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def shuffle(key: tuple, members: pa.Table) -> pa.Table:
         number = key[0].as_py()
@@ -64,11 +67,10 @@ def write_shuffled_shards(
         _fisher_yates(order, seed, number)
         positions = bucket_starts.value[number] + np.arange(len(order))
         shard = shard_starts.searchsorted(positions, "right") - 1
-        placed = {"slot": positions - shard_starts[shard], "shard": shard.astype(np.int32)}
-        return pa.table({"row": members["row"].take(order), **placed})
+        placed = {"slot": positions - shard_starts[shard], "shard": shard}
+        return pa.table({"row": members["row"].take(order), **placed}).cast(arrow_schema)
 
     scattered = _tell_copies_apart(named.drop("size"), census, (most_copies or 0) > 1)
-    schema = StructType([named.schema["row"], *StructType.fromDDL("slot bigint, shard int")])
     placed = scattered.select("row", "digest", bucket).groupBy("bucket").applyInArrow(shuffle, schema)
     written = unpack_row(placed, ["slot", "shard"]).sortWithinPartitions("shard", "slot")
     written.write.partitionBy("shard").parquet(path)
