@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
 
 _BYTE_ORDER_MARK = "\ufeff"
-_MAX_FROM_CSV_FIELDS = 20_480
 
 # What a cell must look like, untrimmed, to count as a value of a kind of type.
 _VALUE_PATTERNS = {
@@ -68,8 +67,18 @@ def split_fields(record: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
+def field_value_sql(field: str, quoting: Quoting = Quoting.BACKSLASH) -> str:
+    """SQL for the text of an element of ``split_fields``, untrimmed; null if it is empty.
+
+    As text, the columns of a whole layout reach the JVM in one call.
+    """
+    unquoted = f"""replace(substr({field}, 2), r'{quoting.value}"', '"')"""
+    return f"""CASE WHEN {field} IN ('', '"') THEN NULL
+        WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
+
+
 def field_value(field: Column, quoting: Quoting = Quoting.BACKSLASH) -> Column:
-    """The text of an element of ``split_fields``, untrimmed; null if it is empty."""
+    """``field_value_sql`` for a column."""
     unquoted = F.replace(F.substr(field, F.lit(2)), F.lit(f'{quoting.value}"'), F.lit('"'))
     return F.when(field.isin("", '"'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
@@ -79,17 +88,6 @@ def header_names(header_line: Column) -> Column:
     return F.transform(split_fields(header_line), lambda field: field_value(field))
 
 
-def trips_from_csv(record: Column) -> Column:
-    """Whether a record is one of the rare ones that ``from_csv`` might misread.
-
-    That function keeps an opening quote as text when the record is cut off right after it, takes
-    U+0000 and U+FFFF for the end of its input, and fails the job on too many fields.
-    """
-    cut_off = (record == '"') | record.endswith(',"')
-    has_end_mark = record.contains("\x00") | record.contains("\uffff")
-    return cut_off | has_end_mark | (F.octet_length(record) >= _MAX_FROM_CSV_FIELDS)
-
-
 def typed_value(cell: Column, data_type: DataType) -> Column:
     """A text cell as a value of ``data_type``; null if it is not one.
 

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.functions.columns import all_quoted, computed_once, quoted
-from quayside.functions.csv_text import (
-    Quoting,
-    field_value,
-    split_fields,
-    trips_from_csv,
-    typed_value,
-)
+from quayside.functions.csv_text import Quoting, field_value_sql, split_fields, typed_value
 from quayside.schemas import TEXT
 
 _ALL_FIELDS = "_has_all_fields"
@@ -55,10 +49,10 @@ def parse_and_check(lines: DataFrame, layout: StructType) -> DataFrame:
 def parse_by_name(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each line by text columns, taken from the fields that its ``positions`` point at."""
     split = lines.withColumn("line", split_fields(F.col("line")))
-    fields = (F.get("line", F.col("positions")[index]) for index in range(len(names)))
-    return split.select(
+    values = (field_value_sql(f"get(line, positions[{index}])") for index in range(len(names)))
+    return split.selectExpr(
         *_carried(split, ["line", "positions", *names]),
-        *(field_value(field).alias(name) for field, name in zip(fields, names)),
+        *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
     )
 
 
@@ -87,24 +81,13 @@ def _split_cells(lines: DataFrame, layout: StructType, quoting: Quoting) -> Data
 
     The line itself moves to ``_line``, out of the way of the layout's names.
     """
-    slots = [f"field_{index}" for index in range(len(layout))]
-    options = {"escape": quoting.value, "columnNameOfCorruptRecord": "ragged"}
-    line = F.col("_line")
-    parsed = F.from_csv(line, text_layout([*slots, "ragged"]).simpleString(), options)
-
-    values = F.transform(split_fields(line, quoting), lambda field: field_value(field, quoting))
-    members = ", ".join(f"get(_values, {index}) AS {slot}" for index, slot in enumerate(slots))
-    assembled = F.expr(f"struct({members}, if(size(_values) = {len(slots)}, NULL, '') AS ragged)")
-
     lines = lines.withColumnRenamed("line", "_line")
-    return (
-        lines.withColumn("_values", F.when(trips_from_csv(line), values))
-        .withColumn("_parsed", computed_once(F.nvl2("_values", assembled, parsed)))
-        .selectExpr(
-            *_carried(lines, layout.names),
-            *(f"_parsed.{slot} AS {quoted(name)}" for slot, name in zip(slots, layout.names)),
-            f"_parsed.ragged IS NULL AS {_ALL_FIELDS}",
-        )
+    fields = computed_once(split_fields(F.col("_line"), quoting))
+    values = (field_value_sql(f"get(_fields, {index})", quoting) for index in range(len(layout)))
+    return lines.withColumn("_fields", fields).selectExpr(
+        *_carried(lines, layout.names),
+        *(f"{value} AS {quoted(name)}" for value, name in zip(values, layout.names)),
+        f"size(_fields) = {len(layout)} AS {_ALL_FIELDS}",
     )
 
 
