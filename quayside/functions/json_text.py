@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from quayside.schemas import INT, TEXT, layout
+from quayside.schemas import LONG, TEXT, layout
 
-_ENVELOPE = layout(documents=ArrayType(layout()), length=INT, error=TEXT)
+_ENVELOPE = layout(documents=ArrayType(layout()), digest=LONG, error=TEXT)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,14 +19,15 @@ def is_json_object(text: Column) -> Column:
 
     ``from_json`` alone salvages cut-off documents and ignores whatever follows the first value.
     Inside an envelope the text must also end properly, or the member after it is not reached.
+    That member is a digest of the text, so a text cannot supply it by itself.
     """
-    length = F.octet_length(text)
+    digest = F.xxhash64(text)
     envelope = F.concat(
-        F.lit('{"documents":['), text, F.lit('],"length":'), length.cast("string"), F.lit("}")
+        F.lit('{"documents":['), text, F.lit('],"digest":'), digest.cast("string"), F.lit("}")
     )
     intact = F.struct(
         F.array(F.struct()).alias("documents"),
-        length.alias("length"),
+        digest.alias("digest"),
         F.lit(None).cast(TEXT).alias("error"),
     )
     return F.from_json(envelope, _ENVELOPE, _STRICT).eqNullSafe(intact)
