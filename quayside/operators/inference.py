@@ -10,8 +10,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 
 from quayside.functions.csv_text import column_name, field_value, split_fields, typed_value
 from quayside.operators.headers import distinct_names
-from quayside.operators.skew import lookup_join
 from quayside.schemas import TEXT
+from quayside.scratch import materialize
 
 # The types that a column can get, in the order in which they are tried.
 TYPES = {"integer": LongType(), "float": DoubleType(), "boolean": BooleanType(), "text": TEXT}
@@ -72,7 +72,8 @@ def type_data_sets(lines: DataFrame, profile: DataFrame) -> DataFrame:
     if (size or 0) <= _MAX_BROADCAST_BYTES:
         typed = lines.join(F.broadcast(types), "header_line", "left")
     else:
-        typed = lookup_join(lines, types, "header_line")
+        # Against a plain scan, Spark can split the partition of a header that most lines share.
+        typed = lines.join(materialize(types, "types"), "header_line", "left")
 
     def cell(own_type: Column, text: Column) -> Column:
         return F.struct(

@@ -8,20 +8,20 @@ from quayside.functions.columns import all_quoted
 from quayside.operators.columns import align_columns, drop_columns
 from quayside.operators.skew import PIECE_ROWS, task_count
 
-# `landed_rows EXCEPT ALL stored_rows`, spelled out so that the surplus of a much repeated row is
-# produced by many tasks instead of one.
+# The result of `landed_rows EXCEPT ALL stored_rows`. Spark would build all copies of a row in one
+# task's memory; here the few rows with very many are dealt out in pieces, and the rest stay put.
 SURPLUS_QUERY = """
-WITH weighted AS (
-    SELECT *, 1 AS _weight FROM landed_rows
-    UNION ALL
-    SELECT *, -1 AS _weight FROM stored_rows
-),
-surplus AS (
-    SELECT {columns}, sum(_weight) AS _copies FROM weighted GROUP BY ALL HAVING _copies > 0
+WITH surplus AS (
+    SELECT {columns}, sum(_weight) AS _copies
+    FROM (SELECT *, 1 AS _weight FROM landed_rows UNION ALL SELECT *, -1 FROM stored_rows)
+    GROUP BY ALL
 ),
 pieces AS (
-    SELECT /*+ REPARTITION({tasks}) */ {columns}, least(_copies - _start, {piece_rows}) AS _copies
-    FROM surplus LATERAL VIEW explode(sequence(0L, _copies - 1, {piece_rows}L)) AS _start
+    SELECT * FROM surplus WHERE _copies BETWEEN 1 AND {piece_rows}
+    UNION ALL
+    SELECT /*+ REPARTITION({tasks}) */ {columns}, least(_copies - _start, {piece_rows})
+    FROM (SELECT * FROM surplus WHERE _copies > {piece_rows})
+    LATERAL VIEW explode(sequence(0L, _copies - 1, {piece_rows}L)) AS _start
 )
 SELECT {columns} FROM pieces LATERAL VIEW explode(array_repeat(true, int(_copies))) AS _copy
 """
