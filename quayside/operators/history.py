@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import row_digest
-from quayside.operators.copies import later_copies
-from quayside.operators.ordering import running_sum
+from quayside.functions.columns import all_quoted, row_digest
+from quayside.operators.columns import other_columns
+from quayside.operators.copies import greatest_per_key, later_copies
+from quayside.operators.ordering import Series, running_sum
 from quayside.operators.setops import excess
-from quayside.schemas import LOAD, LOAD_TIME
+from quayside.schemas import ARTIST_KEY, CATEGORY, LOAD, LOAD_TIME
 
 
 def ingest_report(table: DataFrame) -> DataFrame:
@@ -23,13 +24,35 @@ def load_novelty_report(table: DataFrame) -> DataFrame:
     business_row = row_digest(table.schema, [LOAD_TIME]).alias("business_row")
     per_load = table.groupBy(business_row, *LOAD).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
-    replayed = running_sum(per_load, {"so_far": copies}, [LOAD_TIME], per=["business_row"])
+    series = Series(["business_row"], [LOAD_TIME], most_rows=_count_load_times(table))
+    replayed = series.with_sum(per_load, "so_far", copies)
     return replayed.groupBy(*LOAD).agg(
         F.sum(copies).alias("n_rows"),
         F.sum(excess(copies, F.col("so_far") - copies)).alias("new_rows"),
     )
 
 
+def change_history(table: DataFrame, artist: str = ARTIST_KEY) -> DataFrame:
+    """One row per version of an artist within a category, with the period in which it held.
+
+    Each load time observes an artist once, by its greatest row. A version is a run of equal
+    observations: ``n_loads`` of them, from ``valid_from`` until the next version's start
+    ``valid_to``, which is null for the last. Rows without an artist are left out.
+    """
+    key, business = [artist, CATEGORY], all_quoted(other_columns(table, LOAD_TIME))
+    series = Series(key, [LOAD_TIME], most_rows=_count_load_times(table))
+    observed = greatest_per_key(table.dropna(subset=[artist]), [*key, LOAD_TIME], [])
+    compared = series.with_neighbour(observed, "_before", F.struct(*business), -1)
+    has_changed = ~F.struct(*business).eqNullSafe(F.col("_before"))
+    versions = (
+        series.with_sum(compared, "_version", has_changed.cast("int"))
+        .groupBy(*business, "_version")
+        .agg(F.min(LOAD_TIME).alias(LOAD_TIME), F.count("*").alias("n_loads"))
+    )
+    closed = series.with_neighbour(versions, "valid_to", F.col(LOAD_TIME), 1)
+    return closed.selectExpr(*business, f"{LOAD_TIME} AS valid_from", "valid_to", "n_loads")
+
+
 def repeated_loads(table: DataFrame) -> DataFrame:
     """The loads that hold the same rows as an earlier load of their category, each equally often.
 
@@ -45,3 +68,7 @@ def repeated_loads(table: DataFrame) -> DataFrame:
     return later_copies(loads, "contents", [LOAD_TIME]).selectExpr(
         *LOAD, f"original.{LOAD_TIME} AS first_ingest_datetime", "n_rows"
     )
+
+
+def _count_load_times(table: DataFrame) -> int:
+    return table.agg(F.approx_count_distinct(LOAD_TIME)).first()[0]

@@ -8,6 +8,7 @@ All orders are ascending with nulls first, and compare text by code point.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from quayside.functions.columns import all_quoted
 from quayside.operators.skew import task_count
 from quayside.scratch import materialize
 
+# The longest group that one task may work through alone.
+_WINDOW_ROWS = 1_000_000
+
 
 def sort_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Sort by the given columns, and break ties by all others in table order."""
@@ -77,6 +81,41 @@ def running_max(
     return _running(df, values, order_by, per, F.max, F.greatest)
 
 
+@dataclass(frozen=True)
+class Series:
+    """The ``per`` groups of a table, each in order and none longer than ``most_rows``.
+
+    Within a bound, all steps share one plain window and its single shuffle. Longer groups are cut
+    into ranges, with the same result.
+    """
+
+    per: Sequence[str]
+    order_by: Sequence[str]
+    most_rows: int
+
+    def with_sum(self, df: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the value's sum up to this row and its ties."""
+        if self.most_rows > _WINDOW_ROWS:
+            return running_sum(df, {name: value}, self.order_by, self.per)
+        return df.withColumn(name, self._over_group(F.sum(value)))
+
+    def with_neighbour(self, df: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
+        """Add the value of the row ``offset`` places later, or null. The order must have no ties."""
+        if self.most_rows <= _WINDOW_ROWS:
+            return df.withColumn(name, self._over_group(F.lead(value, offset)))
+        numbered = self.with_sum(df, "_place", F.lit(1))
+
+        def place(shift: int) -> Column:
+            return F.struct(*self.per, (F.col("_place") - shift).alias("number")).alias("_place")
+
+        neighbours = numbered.select(place(offset), value.alias(name))
+        own = numbered.withColumn("_place", place(0))
+        return own.join(neighbours, "_place", "left").drop("_place")
+
+    def _over_group(self, function: Column) -> Column:
+        return function.over(Window.partitionBy(*self.per).orderBy(*self.order_by))
+
+
 def _running(
     df: DataFrame,
     values: Mapping[str, Column],
