@@ -9,7 +9,7 @@ from quayside.operators.columns import SchemaMismatch
 from quayside.plans.loads import ingest_files, ingest_new_rows, ingest_pending
 from quayside.plans.maintenance import compact_table, restore_snapshot, snapshot_table
 from quayside.plans.previews import find_new_rows
-from quayside.plans.triggered import run_job
+from quayside.plans.triggered import handle_upload_event, run_job
 from quayside.session import apply_defaults, build_session
 from quayside.sources.landing import Buckets, VersionedFolder
 from quayside.sources.readers import read_csv_inferred, read_csv_strings, read_csv_typed
@@ -26,6 +26,7 @@ __all__ = [
     "build_session",
     "compact_table",
     "find_new_rows",
+    "handle_upload_event",
     "ingest_files",
     "ingest_new_rows",
     "ingest_pending",

@@ -7,8 +7,10 @@ cannot drift apart.
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,10 @@ JOBS: list[Callable[..., Any]] = [
     checked.ingest_header_checked,
     checked.ingest_by_header_name,
     checked.ingest_with_quarantine,
+    triggered.handle_upload_event,
+    triggered.handle_upload_events,
     triggered.run_job,
+    triggered.run_jobs,
     triggered.ingest_job_runs,
     triggered.ingest_on_notification,
     triggered.ingest_notified,
@@ -51,6 +56,7 @@ JOBS: list[Callable[..., Any]] = [
     merges.apply_removals,
     merges.upsert_files,
     sheets.convert_untidy_csv,
+    sheets.convert_unknown_csv,
     sheets.convert_inferred_csv,
     stream_loads.ingest_stream,
     stream_loads.ingest_new_rows_stream,
@@ -65,6 +71,8 @@ JOBS: list[Callable[..., Any]] = [
     maintenance.deduplicate_table,
     maintenance.remove_repeated_loads,
     maintenance.compact_table,
+    maintenance.list_replaced_files,
+    maintenance.write_change_history,
     maintenance.verify_table_copy,
     previews.find_new_rows,
     previews.find_dropped_rows,
@@ -75,6 +83,7 @@ JOBS: list[Callable[..., Any]] = [
     audits.header_drift_report,
     audits.cell_error_profile,
     audits.duplicate_uploads,
+    audits.damaged_uploads,
     audits.reconcile_landing,
     notifications.summarize_deliveries,
     notifications.dispatch_notifications,
@@ -92,6 +101,9 @@ JOBS: list[Callable[..., Any]] = [
 _OPTIONS: dict[str, dict[str, Any]] = {
     "table": {"help": "the table's folder"},
     "snapshot": {"help": "the folder of the table's snapshot"},
+    "tables": {"help": "a folder for one table per layout"},
+    "history": {"help": "a table for the artists' versions"},
+    "document": {"help": "a file that holds one notification, or - for standard input"},
     "copy": {"help": "a new folder for the copy"},
     "report": {"help": "a table for the report on the uploads"},
     "refused": {"help": "a table for the refused uploads"},
@@ -121,8 +133,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "steps": {"type": int, "help": "the number of steps to save progress after"},
     "stop_after": {"type": int, "help": "leave the steps beyond this number to a later run"},
     "every": {"type": float, "help": "keep running and look for input every so many seconds"},
-    "max_files": {"type": int, "help": "the most files in one micro-batch"},
+    "max_files": {"type": int, "help": "about the most files to store in one step"},
     "target_bytes": {"type": int, "help": "the size of the merged files"},
+    "retention_days": {"type": float, "help": "the age from which a replaced file is expired"},
     "late_seconds": {"type": int, "help": "the delay from which a delivery counts as late"},
 }
 
@@ -130,6 +143,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 _READERS: dict[str, Callable[[SparkSession, str], Any]] = {
     "deliveries": read_notifications,
     "delivery_stream": stream_notifications,
+    "document": lambda _, path: sys.stdin.read() if path == "-" else Path(path).read_text("utf-8"),
     "layout": lambda _, text: StructType.fromDDL(text),
     "quoting": lambda _, text: Quoting[text.upper()],
 }
@@ -138,7 +152,7 @@ _READERS: dict[str, Callable[[SparkSession, str], Any]] = {
 _FROM_LANDING: dict[str, Callable[[Landing], Any]] = {
     "landing": lambda landing: landing,
     "files": lambda landing: landing.files(),
-    "upload_stream": lambda landing: landing.arriving_files(),
+    "upload_stream": lambda landing: landing.arrivals(),
 }
 
 

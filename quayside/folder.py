@@ -6,7 +6,6 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing
 from functools import cache, partial
-from itertools import islice
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
@@ -59,10 +58,6 @@ class Folder:
         names = (status.getPath().getName() for status in self._children(""))
         return next(filter(_is_visible, names), None)
 
-    def has_more_children(self, relative: str, than: int) -> bool:
-        """Whether a subfolder has more than so many direct children. Lists no further than that."""
-        return next(islice(self._children(relative), than, None), None) is not None
-
     def size_bytes(self) -> int:
         """The size of the files at any depth."""
         return self._fs.getContentSummary(self._path("")).getLength()

@@ -27,6 +27,25 @@ def tidy_names(header_line: Column, index_name: str) -> Column:
     return F.transform(header_names(header_line), tidy)
 
 
+def storage_names(header_line: Column, index_name: str) -> Column:
+    """Cleaned names, with ``_c<position>`` for one left empty and ``index_name`` for ``_c0``."""
+
+    def name_at(raw: Column, position: Column) -> Column:
+        name = column_name(F.when(clean_name(raw) != "", clean_name(raw)), position)
+        return F.when(name == INDEX, index_name).otherwise(name)
+
+    return F.transform(header_names(header_line), name_at)
+
+
+def colliding_names(names: Column) -> Column:
+    """Those of ``names`` that equal another but for the case of A to Z."""
+
+    def collides(name: Column) -> Column:
+        return F.size(F.filter(names, lambda other: _folded(other) == _folded(name))) > 1
+
+    return F.filter(names, collides)
+
+
 def positions_of(wanted: Sequence[str], names: Column) -> Column:
     """Where each wanted name first occurs among ``names``, from 0; -1 if it does not."""
     return F.array(*((F.array_position(names, name) - 1).cast("int") for name in wanted))
@@ -97,8 +116,7 @@ def sanitize_headers(files: DataFrame) -> DataFrame:
         "file_id",
         F.posexplode(default_names(F.col("header_line"))).alias("field_index", "raw_name"),
     ).withColumn("clean_name", clean_name(F.col("raw_name")))
-    folded = F.translate("clean_name", string.ascii_uppercase, string.ascii_lowercase)
-    namesakes = F.count("*").over(Window.partitionBy("file_id", folded))
+    namesakes = F.count("*").over(Window.partitionBy("file_id", _folded(F.col("clean_name"))))
     return fields.withColumn("collides", namesakes > 1)
 
 
@@ -121,3 +139,7 @@ def distinct_names(names: Sequence[str]) -> list[str]:
     uses = Counter(name.lower() for name in names)
     numbered = [f"{name}{at}" if uses[name.lower()] > 1 else name for at, name in enumerate(names)]
     return numbered if len(uses) == len(names) else distinct_names(numbered)
+
+
+def _folded(name: Column) -> Column:
+    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)

@@ -94,17 +94,24 @@ def narrow_history(history: DataFrame, batch: DataFrame, cluster: str) -> DataFr
     down to the scan, and its row hashes are broadcast. Either step is left out if there are too
     many of them. A hash collision only lets a needless row through.
     """
-    own_hash, own_cluster = row_hash(history.columns), F.col(quoted(cluster))
-    hashes = materialize(batch.select(own_hash.alias("_hash"), own_cluster).distinct(), "hashes")
-    values = [value for (value,) in hashes.drop("_hash").distinct().take(_MAX_PUSHED_VALUES + 1)]
-    if len(values) <= _MAX_PUSHED_VALUES:
-        history = history.where(own_cluster.isin(values) | own_cluster.isNull())
+    own_hash = row_hash(history.columns)
+    hashes = materialize(batch.select(own_hash.alias("_hash"), quoted(cluster)).distinct(), "hashes")
+    history = narrow_to_values(history, hashes, cluster)
     if hashes.count() > _MAX_BROADCAST_HASHES:
         return history
     wanted = F.broadcast(hashes.select("_hash"))
     return history.join(wanted, own_hash == F.col("_hash"), "left_semi")
 
 
+def narrow_to_values(history: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """Filter a scan by the values that a batch has in one column, if those are few."""
+    column = F.col(quoted(name))
+    values = [value for (value,) in batch.select(column).distinct().take(_MAX_PUSHED_VALUES + 1)]
+    if len(values) > _MAX_PUSHED_VALUES:
+        return history
+    return history.where(column.isin(values) | column.isNull())
+
+
 def _weighted(df: DataFrame, left: int, right: int) -> DataFrame:
     return df.selectExpr("*", f"{left}L AS left_copies", f"{right}L AS right_copies")
 

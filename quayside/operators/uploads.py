@@ -56,9 +56,14 @@ def resolve_uploads(requests: DataFrame, uploads: DataFrame, at: str) -> DataFra
     return _with_status(carried.where("turn >= 0").select(*OBJECT, "request.*", "upload.*"))
 
 
-def resolve_latest(objects: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Like ``resolve_uploads`` for distinct objects, each asking for its latest upload."""
-    return _with_status(objects.join(latest_uploads(uploads), list(OBJECT), "left"))
+def resolve_latest(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Like ``resolve_uploads``, with each request asking for the latest upload, whenever it landed.
+
+    The result is not materialized. The uploads are, so that Spark can split the partition of a
+    popular object.
+    """
+    latest = materialize(latest_uploads(uploads), "latest")
+    return _with_status(requests.join(latest, list(OBJECT), "left"))
 
 
 def run_requests(runs: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 from quayside.operators import headers, parsing, uploads
 from quayside.operators.columns import tag_category
 from quayside.operators.skew import task_count
-from quayside.schemas import ARTIST_CSV, CATEGORY, OBJECT
+from quayside.schemas import ARTIST_CSV, CATEGORY, OBJECT, UPLOAD
+from quayside.sources.contents import digest_files, with_damage
 from quayside.sources.landing import Landing
-from quayside.sources.store import digest_files
 
 
 def list_landed_files(landing: Landing) -> DataFrame:
@@ -19,7 +19,8 @@ def list_landed_files(landing: Landing) -> DataFrame:
 
 def header_drift_report(landing: Landing, layout: StructType = ARTIST_CSV) -> DataFrame:
     """Each distinct header among the uploads, and how it departs from the layout."""
-    return headers.header_drift_report(landing.files().with_header().describe(), layout)
+    described = landing.files().with_header().with_line_count().describe()
+    return headers.header_drift_report(described, layout)
 
 
 def cell_error_profile(landing: Landing, layout: StructType = ARTIST_CSV) -> DataFrame:
@@ -34,6 +35,12 @@ def duplicate_uploads(landing: Landing) -> DataFrame:
     return uploads.duplicate_uploads(digest_files(dealt_out))
 
 
+def damaged_uploads(landing: Landing) -> DataFrame:
+    """The compressed uploads that cannot be unpacked to their end, each with its ``damage``."""
+    dealt_out = landing.uploads().repartition(task_count(landing.spark))
+    return with_damage(dealt_out).where("damage IS NOT NULL").select(*UPLOAD, "damage")
+
+
 def reconcile_landing(landing: Landing, deliveries: DataFrame) -> DataFrame:
     """Each object that landed or was announced, and whether it did both."""
     return uploads.reconcile_landing(landing.listing(), deliveries)

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.csv_text import Quoting
 from quayside.operators.columns import LoadTime, select_columns, stamp_ingest_time, tag_category
-from quayside.schemas import ARTIST_CSV, CATEGORY, INDEX, LOAD_TIME
+from quayside.schemas import ARTIST_CSV, CATEGORY, INDEX, LOAD_TIME, UPLOAD
 from quayside.sources.csv_files import CsvFiles
-from quayside.sources.landing import Landing
 
 # The table's ledger of the uploads that it has taken.
 UPLOAD_LEDGER = "uploads"
@@ -49,6 +48,6 @@ def stored_fields(layout: StructType) -> StructType:
     return StructType([field for field in layout if field.name != INDEX])
 
 
-def read_headers(landing: Landing) -> DataFrame:
-    """The inventory, empty files included, with each one's ``header_line`` and ``data_lines``."""
-    return CsvFiles.fetch(landing.uploads()).with_header().describe()
+def taken(uploads: DataFrame) -> dict[str, DataFrame]:
+    """The ledger entries by which later jobs know that a load has dealt with these uploads."""
+    return {UPLOAD_LEDGER: uploads.select(*UPLOAD)}

@@ -7,13 +7,14 @@ stopped job again with the same ``load_id`` completes what is missing.
 import logging
 from datetime import datetime
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.columns import LoadTime, stamp_ingest_time, tag_category
 from quayside.operators.headers import check_headers, default_names, positions_of
 from quayside.operators.parsing import parse_and_check, parse_by_name, type_cells
-from quayside.plans.batch import read_headers, select_stored, stamped_rows, stored_fields
+from quayside.plans.batch import select_stored, stamped_rows, stored_fields, taken
 from quayside.schemas import ARTIST_CSV, LOAD_TIME, UPLOAD
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
@@ -22,6 +23,9 @@ from quayside.sources.table import LoadResult, append_or_create
 
 log = logging.getLogger(__name__)
 
+# Files with malformed lines are remembered by a hash of this many values, which bounds their list.
+_FILE_SLOTS = 1 << 16
+
 
 @scratch_scope()
 def ingest_header_checked(
@@ -37,13 +41,13 @@ def ingest_header_checked(
 
     Every upload is added to the table at ``report``, where ``status`` says why one was refused.
     """
-    checked = check_headers(read_headers(landing), layout).drop("header_line")
-    checked = materialize(checked, "headers")
+    described = landing.files().with_header().with_line_count().describe()
+    checked = materialize(check_headers(described, layout).drop("header_line"), "headers")
     rows_loaded = "if(status = 'loaded', data_lines, 0) AS rows_loaded"
     verdicts = checked.selectExpr(*UPLOAD, "status", "header_fields", "data_lines", rows_loaded)
     append_or_create(verdicts, report, load_id)
     batch = stamped_rows(CsvFiles.fetch(checked.where("status = 'loaded'")), at, layout)
-    return append_or_create(batch, table, load_id)
+    return append_or_create(batch, table, load_id, taken(checked))
 
 
 @scratch_scope()
@@ -64,11 +68,13 @@ def ingest_by_header_name(
     fields = stored_fields(layout)
     names = F.col("names")
     located = materialize(
-        read_headers(landing)
+        landing.files()
+        .with_header()
+        .describe()
         .withColumn("names", F.coalesce(default_names(F.col("header_line")), F.array()))
         .withColumn("positions", positions_of(fields.names, names))
         .withColumn("missing_names", F.array_except(F.lit(fields.names), names))
-        .drop("header_line", "data_lines", "names"),
+        .drop("header_line", "names"),
         "headers",
     )
     incomplete = located.where("size(missing_names) > 0").select(*UPLOAD, "missing_names")
@@ -77,7 +83,7 @@ def ingest_by_header_name(
 
     complete = stamp_ingest_time(tag_category(located.where("size(missing_names) = 0")), at)
     rows = type_cells(parse_by_name(CsvFiles.fetch(complete).lines(), fields.names), fields)
-    return append_or_create(select_stored(rows, layout, [LOAD_TIME]), table, load_id)
+    return append_or_create(select_stored(rows, layout, [LOAD_TIME]), table, load_id, taken(located))
 
 
 @scratch_scope()
@@ -93,13 +99,24 @@ def ingest_with_quarantine(
     """Load the well-formed lines, and add the others to the table at ``quarantine``.
 
     There they keep what could be parsed of them, a ``reason``, their ``file_id`` and their
-    ``raw_line``. Each file is read and parsed once.
+    ``raw_line``. Every row is written once. The pass that writes the well-formed ones notes which
+    files hold others, and only those files are opened again.
     """
-    evidence = ["reason", "file_id", "raw_line"]
-    parsed = parse_and_check(landing.files().per_file(tag_category).lines(), layout)
-    checked = materialize(select_stored(parsed, layout, evidence), "lines")
-
-    set_aside = append_or_create(checked.where("reason IS NOT NULL"), quarantine, load_id)
-    log.info("%d malformed lines were set aside in %s", set_aside.rows_added, quarantine)
-    well_formed = checked.where("reason IS NULL").drop(*evidence)
-    return append_or_create(stamp_ingest_time(well_formed, at), table, load_id)
+    uploads, flawed = landing.uploads(), Observation()
+    slot = F.pmod(F.xxhash64("path"), F.lit(_FILE_SLOTS))
+
+    def checked_lines(chosen: DataFrame) -> DataFrame:
+        files = CsvFiles.fetch(tag_category(chosen.withColumn("_slot", slot)))
+        return parse_and_check(files.lines(), layout)
+
+    def set_aside() -> None:
+        slots = ", ".join(map(str, [-1, *flawed.get["slots"]]))
+        malformed = checked_lines(uploads.withColumn("_slot", slot).where(f"_slot IN ({slots})"))
+        evidence = select_stored(malformed, layout, ["reason", "file_id", "raw_line"])
+        result = append_or_create(evidence.where("reason IS NOT NULL"), quarantine, load_id)
+        log.info("%d malformed lines were set aside in %s", result.rows_added, quarantine)
+
+    noted = F.expr("collect_set(nvl2(reason, _slot, NULL)) AS slots")
+    well_formed = checked_lines(uploads).observe(flawed, noted).where("reason IS NULL")
+    batch = stamp_ingest_time(select_stored(well_formed, layout), at)
+    return append_or_create(batch, table, load_id, taken(uploads), before_publish=set_aside)

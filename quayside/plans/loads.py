@@ -12,18 +12,18 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.csv_text import Quoting
 from quayside.operators.columns import LoadTime, stamp_ingest_time
-from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
+from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows, taken
 from quayside.plans.maintenance import snapshot_table
 from quayside.plans.previews import find_new_rows
-from quayside.schemas import ARTIST_CSV, UPLOAD
+from quayside.schemas import ARTIST_CSV
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
 from quayside.sources.table import (
+    Ledgers,
     LoadResult,
     append_or_create,
     count_rows,
-    has_load,
     not_in_ledger,
     table_exists,
 )
@@ -47,19 +47,30 @@ def ingest_files(
     Nothing is deduplicated, but a retry with the same ``load_id`` adds nothing. With
     ``take_snapshot``, the table as it was before the load is kept as its read-only sibling.
     """
-    batch = stamped_rows(landing.files(), at, layout, quoting)
-    return load_batch(batch, table, load_id=load_id, take_snapshot=take_snapshot)
+    uploads = landing.uploads()
+    batch = stamped_rows(CsvFiles.fetch(uploads), at, layout, quoting)
+    return load_batch(batch, table, taken(uploads), load_id=load_id, take_snapshot=take_snapshot)
 
 
 def load_batch(
-    batch: DataFrame, table: str, *, load_id: str | None = None, take_snapshot: bool = False
+    batch: DataFrame,
+    table: str,
+    ledgers: Ledgers | None = None,
+    *,
+    load_id: str | None = None,
+    take_snapshot: bool = False,
 ) -> LoadResult:
-    """Snapshot a table if asked, add a batch to it, and report its size afterwards."""
+    """Snapshot a table if asked, add a batch to it, and report its size afterwards.
+
+    A batch that is refused, fails or repeats a ``load_id`` leaves the snapshot as it was.
+    """
     spark = batch.sparkSession
-    is_retry = load_id is not None and has_load(spark, table, load_id)
-    if take_snapshot and not is_retry and table_exists(spark, table):
-        snapshot_table(spark, table)
-    result = append_or_create(batch, table, load_id)
+
+    def keep_previous_state() -> None:
+        if take_snapshot and table_exists(spark, table):
+            snapshot_table(spark, table)
+
+    result = append_or_create(batch, table, load_id, ledgers, keep_previous_state)
     table_rows = result.rows_added if result.first_load else count_rows(spark, table)
     log.info("%s now holds %d rows", table, table_rows)
     return replace(result, table_rows=table_rows)
@@ -70,8 +81,9 @@ def ingest_new_rows(
     landing: Landing, table: str, *, layout: StructType = ARTIST_CSV, at: datetime | None = None
 ) -> LoadResult:
     """Add only the copies of business rows that the table lacks. A second run adds nothing."""
-    rows = find_new_rows(landing.files(), table, layout)
-    return append_or_create(stamp_ingest_time(rows, at), table)
+    uploads = landing.uploads()
+    rows = find_new_rows(CsvFiles.fetch(uploads), table, layout)
+    return append_or_create(stamp_ingest_time(rows, at), table, ledgers=taken(uploads))
 
 
 @scratch_scope()
@@ -83,7 +95,7 @@ def ingest_pending(
     steps: int = 1,
     stop_after: int | None = None,
 ) -> list[LoadResult]:
-    """Load the uploads that are not in the table's ledger, stamped with their landing time.
+    """Load the uploads that no job has loaded into the table, stamped with their landing time.
 
     They are loaded oldest first, in about equal ``steps``. Each step stores its rows and its
     ledger entries in one change, so however the job is stopped and restarted, every upload is
@@ -93,8 +105,7 @@ def ingest_pending(
     results = []
     for uploads in islice(_oldest_first(pending, steps), stop_after):
         batch = stamped_rows(CsvFiles.fetch(uploads), F.col("landed_at"), layout)
-        ledgers = {UPLOAD_LEDGER: uploads.select(*UPLOAD)}
-        results.append(append_or_create(batch, table, ledgers=ledgers))
+        results.append(append_or_create(batch, table, ledgers=taken(uploads)))
     return results
 
 

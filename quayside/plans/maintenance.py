@@ -3,20 +3,27 @@
 import logging
 import math
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.folder import Folder
+from quayside.operators.columns import stamp_ingest_time
 from quayside.operators.copies import earliest_copies
-from quayside.operators.history import repeated_loads
+from quayside.operators.history import change_history, repeated_loads
 from quayside.operators.setops import compare_copy, except_all
-from quayside.schemas import LOAD
+from quayside.schemas import ARTIST_KEY, CATEGORY, LOAD
 from quayside.scratch import materialize, scratch_scope
+from quayside.sources.listing import list_files
+from quayside.sources.publish import REPLACED
 from quayside.sources.table import (
     LoadResult,
     RewriteResult,
     append_or_create,
     copy_table,
     delete_matching,
+    overwrite_table,
     read_table,
     read_unshared,
     rewrite_table,
@@ -95,19 +102,44 @@ def compact_table(
 ) -> Compaction:
     """Merge the files under half of ``target_bytes`` into files of about that size.
 
-    Nothing is shuffled and larger files are not read, so the cost follows what was loaded since the
-    last compaction rather than the size of the table.
+    Larger files are not read, so the cost follows what was loaded since the last compaction rather
+    than the size of the table. The merged files hold ranges of categories, so that a later scan or
+    reload of one category passes over most of them.
     """
     sizes = dict(table_files(spark, table).collect())
     small = [name for name, size in sizes.items() if size < target_bytes / 2]
     wanted = math.ceil(sum(map(sizes.get, small)) / target_bytes)
     if 0 < wanted < len(small):
-        rewrite_table(spark, table, lambda rows: rows.coalesce(wanted), small)
+        rewrite_table(spark, table, lambda rows: _clustered(rows, wanted), small)
     result = Compaction(len(sizes), table_files(spark, table).count())
     log.info("%s: compacted %d files into %d", table, result.files_before, result.files_after)
     return result
 
 
+def list_replaced_files(
+    spark: SparkSession, table: str, retention_days: float = 30, at: datetime | None = None
+) -> DataFrame:
+    """The files that rewrites have set aside, and which are ``expired`` by now, or by ``at``.
+
+    Neither the table nor its snapshot reads any of them. The library deletes nothing that an
+    earlier run wrote: hand the expired paths to the store's own deletion job.
+    """
+    shelved = list_files(spark, [Folder(spark, table).child(REPLACED)])
+    noted = r"timestamp_millis(try_cast(regexp_extract(path, r'-[0-9a-f]{32}@(\d+)/') AS bigint))"
+    dated = shelved.selectExpr("path", "size_bytes", f"nvl({noted}, modified_at) AS replaced_at")
+    age_days = (F.unix_millis("now") - F.unix_millis("replaced_at")) / 86_400_000
+    stamped = stamp_ingest_time(dated, at, "now")
+    return stamped.withColumn("expired", age_days > retention_days).drop("now")
+
+
+@scratch_scope()
+def write_change_history(
+    spark: SparkSession, table: str, history: str, artist: str = ARTIST_KEY
+) -> RewriteResult:
+    """Overwrite ``history`` with each artist's versions per category, and when each held."""
+    return overwrite_table(change_history(read_table(spark, table), artist), history)
+
+
 def verify_table_copy(spark: SparkSession, table: str, copy: str) -> DataFrame:
     """Write a table anew to another folder and compare those files with it, value by value."""
     if table_exists(spark, copy):
@@ -115,3 +147,14 @@ def verify_table_copy(spark: SparkSession, table: str, copy: str) -> DataFrame:
     source = read_table(spark, table)
     append_or_create(source, copy)
     return compare_copy(source, read_table(spark, copy))
+
+
+def _clustered(rows: DataFrame, files: int) -> DataFrame:
+    if CATEGORY not in rows.columns:
+        return rows.coalesce(files)
+    if files == 1:
+        return rows.coalesce(1).sortWithinPartitions(CATEGORY)
+    # A large category is cut by where its rows lie now, which tells even copies apart.
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    ranged = rows.withColumn("_place", place).repartitionByRange(files, CATEGORY, "_place")
+    return ranged.drop("_place").sortWithinPartitions(CATEGORY)

@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.columns import LoadTime, filter_equals, tag_category
+from quayside.operators.columns import LoadTime, align_columns, filter_equals, tag_category
 from quayside.operators.copies import greatest_per_key
 from quayside.operators.notifications import last_removals
+from quayside.operators.setops import narrow_to_values
 from quayside.operators.uploads import latest_uploads
-from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
-from quayside.schemas import ARTIST_CSV, ARTIST_KEY, CATEGORY, LOAD_TIME, OBJECT, UPLOAD
+from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows, taken
+from quayside.schemas import ARTIST_CSV, ARTIST_KEY, CATEGORY, LOAD_TIME, OBJECT
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
 from quayside.sources.table import (
+    Ledgers,
     RewriteResult,
     delete_matching,
     merge_batch,
     not_in_ledger,
     read_ledger,
+    read_table,
     table_exists,
 )
 
-CURRENT_ARTIST_KEY = (ARTIST_KEY, CATEGORY)
+CURRENT_ARTIST_KEY = (CATEGORY, ARTIST_KEY)
 
 
 @scratch_scope()
@@ -45,13 +48,14 @@ def reload_category(
 
     Uploads of other categories are not opened.
     """
-    current = latest_uploads(filter_equals(tag_category(landing.listing()), CATEGORY, category))
+    own = materialize(filter_equals(tag_category(landing.listing()), CATEGORY, category), "own")
     elsewhere = ~F.col(CATEGORY).eqNullSafe(category)
     return merge_batch(
-        stamped_rows(CsvFiles.fetch(materialize(current, "current")), at, layout),
+        stamped_rows(CsvFiles.fetch(materialize(latest_uploads(own), "current")), at, layout),
         table,
         affected=lambda stored: filter_equals(stored, CATEGORY, category),
         combine=lambda stored, batch: stored.where(elsewhere).union(batch),
+        ledgers=taken(own),
     )
 
 
@@ -75,7 +79,7 @@ def ingest_replace_reuploads(
         table,
         affected=lambda stored: stored.join(objects, on, "left_semi"),
         combine=lambda stored, batch: batch.unionByName(stored.join(objects, on, "left_anti")),
-        ledgers={UPLOAD_LEDGER: newer.select(*UPLOAD)},
+        ledgers=taken(newer),
     )
 
 
@@ -92,25 +96,38 @@ def apply_removals(deliveries: DataFrame, table: str) -> RewriteResult:
 
 @scratch_scope()
 def upsert_rows(
-    rows: DataFrame, table: str, key: Sequence[str] = CURRENT_ARTIST_KEY
+    rows: DataFrame,
+    table: str,
+    key: Sequence[str] = CURRENT_ARTIST_KEY,
+    ledgers: Ledgers | None = None,
 ) -> RewriteResult:
     """Merge rows into a table that holds, for each key, its row of the latest load time.
 
     Rows with a null in the key are left out. The order of merges does not matter.
+
+    Files hold ranges of the key, and the rows' values of its first column are pushed into the scans
+    of the table. A file is rewritten only if one of its rows loses to a new one.
     """
+    spark, key = rows.sparkSession, list(key)
 
     def newest(candidates: DataFrame) -> DataFrame:
         return greatest_per_key(candidates, key, [LOAD_TIME])
 
-    rows = rows.dropna(subset=list(key))
-    if table_exists(rows.sparkSession, table):
-        rows = materialize(newest(rows), "updates")
-    return merge_batch(
-        rows,
-        table,
-        affected=lambda stored: stored.join(rows.select(*key), list(key), "left_semi"),
-        combine=lambda stored, batch: newest(stored.union(batch)),
-    )
+    def rivals(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return narrow_to_values(stored, new, key[0]).join(new.select(key), key, "left_semi")
+
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        merged = batch.unionByName(stored.join(batch.select(key), key, "left_anti"))
+        return merged.sort(key)
+
+    winners = materialize(newest(rows.dropna(subset=key)), "updates")
+    if table_exists(spark, table):
+        held = read_table(spark, table)
+        # As the last column, the mark decides only between equal rows, where the stored one stays.
+        contest = align_columns(winners, held.schema).withColumn("_stored", F.lit(False))
+        contest = contest.unionByName(rivals(held, winners).withColumn("_stored", F.lit(True)))
+        winners = materialize(newest(contest).where("NOT _stored").drop("_stored"), "winners")
+    return merge_batch(winners, table, lambda stored: rivals(stored, winners), combine, ledgers)
 
 
 @scratch_scope()
@@ -122,4 +139,6 @@ def upsert_files(
     key: Sequence[str] = CURRENT_ARTIST_KEY,
 ) -> RewriteResult:
     """Merge all uploads into a table of current rows. A row is as new as its upload."""
-    return upsert_rows(stamped_rows(landing.files(), F.col("landed_at"), layout), table, key)
+    uploads = landing.uploads()
+    rows = stamped_rows(CsvFiles.fetch(uploads), F.col("landed_at"), layout)
+    return upsert_rows(rows, table, key, taken(uploads))

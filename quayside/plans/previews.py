@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quayside.folder import Folder
 from quayside.operators import dry_run, setops
 from quayside.operators.columns import align_columns, drop_columns, tag_category
 from quayside.operators.sql import except_all_sql
 from quayside.plans.batch import business_rows
 from quayside.schemas import ARTIST_CSV, CATEGORY, LOAD_TIME
+from quayside.scratch import materialize
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.table import read_table, table_exists
 
@@ -19,8 +19,7 @@ _TABLE_TO_FILES = 4
 
 def find_new_rows(files: CsvFiles, table: str, layout: StructType = ARTIST_CSV) -> DataFrame:
     """The copies of the files' business rows that the table does not hold yet."""
-    landed = business_rows(files, layout)
-    return setops.except_all(landed, _counterparts(landed, files, table))
+    return setops.except_all(*_with_counterparts(business_rows(files, layout), files, table))
 
 
 def find_new_rows_sql(files: CsvFiles, table: str, layout: StructType = ARTIST_CSV) -> DataFrame:
@@ -34,7 +33,7 @@ def find_new_rows_per_file(
 ) -> DataFrame:
     """What the table would gain if the files added their own new rows one after the other."""
     landed = business_rows(files, layout, keep=["file_id"])
-    stored = _counterparts(landed.drop("file_id"), files, table)
+    landed, stored = _with_counterparts(landed, files, table, "file_id")
     return setops.except_all_per_source(landed, stored, "file_id")
 
 
@@ -54,7 +53,7 @@ def file_load_status(files: CsvFiles, table: str, layout: StructType = ARTIST_CS
     """For each file on its own, its rows and how many of them the table does not hold yet."""
     landed = business_rows(files, layout, keep=["file_id"])
     described = tag_category(files.describe()).select("file_id", CATEGORY)
-    stored = _counterparts(landed.drop("file_id"), files, table)
+    landed, stored = _with_counterparts(landed, files, table, "file_id")
     return dry_run.file_load_status(described, landed, stored)
 
 
@@ -71,15 +70,21 @@ def _stored_like(landed: DataFrame, table: str) -> DataFrame:
     return align_columns(drop_columns(read_table(spark, table), LOAD_TIME), landed.schema)
 
 
-def _counterparts(landed: DataFrame, files: CsvFiles, table: str) -> DataFrame:
-    """Stored business rows that include all those equal to a landed one.
+def _with_counterparts(
+    landed: DataFrame, files: CsvFiles, table: str, *not_stored: str
+) -> tuple[DataFrame, DataFrame]:
+    """The landed rows, and stored business rows that include all those equal to one of them.
 
-    When only a few files are compared with a large table, this spares it the shuffle and the
-    reading of other categories.
+    When only a few files are compared with a large table, they are parsed once beforehand. That
+    spares the table the shuffle and the reading of other categories.
     """
-    stored = _stored_like(landed, table)
-    folder = Folder(landed.sparkSession, table)
-    large = max(_LARGE_TABLE_BYTES, _TABLE_TO_FILES * files.min_bytes)
-    if folder.exists() and folder.size_bytes() >= large:
-        return setops.narrow_history(stored, landed, CATEGORY)
-    return stored
+    stored = _stored_like(landed.drop(*not_stored), table)
+    if _scanned_bytes(stored) < max(_LARGE_TABLE_BYTES, _TABLE_TO_FILES * files.min_bytes):
+        return landed, stored
+    landed = materialize(landed, "landed")
+    return landed, setops.narrow_history(stored, landed.drop(*not_stored), CATEGORY)
+
+
+def _scanned_bytes(scan: DataFrame) -> int:
+    """Spark's own estimate, from the listing that it has made for the scan anyway."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,38 +1,121 @@
 """Loads of the files that notifications or job arguments name.
 
 However many requests there are, they are resolved by one join and loaded by one write, and only the
-named files are opened. A request that finds no file does not hold up the others: it is added to the
-table at ``failures``, with the reason in ``status``, and tried again by the next call.
+named files are opened. A request that finds no file does not hold up the others: it is listed once in
+the table at ``failures``, with the reason in ``status``. The next call tries it again, unless it did
+not even name an object.
 """
 
+import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.columns import LoadTime
+from quayside.operators.columns import LoadTime, align_columns
 from quayside.operators.notifications import (
     announcements,
     decode_descriptors,
     flatten_notifications,
     with_plain_keys,
 )
+from quayside.operators.ordering import running_sum
 from quayside.operators.uploads import resolve_latest, resolve_uploads, run_requests
-from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows
+from quayside.plans.batch import UPLOAD_LEDGER, stamped_rows, taken
 from quayside.plans.loads import load_batch
 from quayside.schemas import ARTIST_CSV, OBJECT, UPLOAD
 from quayside.scratch import materialize, scratch_scope
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Landing
 from quayside.sources.store import text_rows
-from quayside.sources.table import LoadResult, append_or_create, not_in_ledger
+from quayside.sources.table import (
+    Ledgers,
+    LoadResult,
+    append_or_create,
+    count_rows,
+    not_in_ledger,
+    read_table,
+    table_exists,
+)
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class EventOutcome:
+    """What became of one notification: 'loaded', 'not_found' or 'bad_event'."""
+
+    status: str
+    bucket_name: str | None
+    object_key: str | None
+    rows_added: int
+    table_rows: int
+
+
+@scratch_scope()
+def handle_upload_event(
+    landing: Landing,
+    table: str,
+    document: str | Mapping | None,
+    *,
+    layout: StructType = ARTIST_CSV,
+    at: datetime | None = None,
+    load_id: str | None = None,
+    take_snapshot: bool = False,
+    decode_keys: bool = False,
+) -> EventOutcome:
+    """Load the object that the first record of one notification names, and tell the outcome.
+
+    The document is JSON text, or what ``json.loads`` makes of it. One that is broken or names a
+    missing object changes nothing.
+    """
+    spark = landing.spark
+    body = json.dumps(document) if isinstance(document, Mapping) else document
+    record = flatten_notifications(text_rows(spark, body=[body]), first_only=True, keep_empty=True)
+    bucket, key = with_plain_keys(record, decode_keys).select(*OBJECT).first()
+    if bucket is None or key is None:
+        return EventOutcome("bad_event", bucket, key, 0, _table_rows(spark, table))
+    upload = landing.latest(bucket, key)
+    if upload is None:
+        return EventOutcome("not_found", bucket, key, 0, _table_rows(spark, table))
+    batch = stamped_rows(CsvFiles.fetch(upload), at, layout)
+    result = load_batch(batch, table, taken(upload), load_id=load_id, take_snapshot=take_snapshot)
+    return EventOutcome("loaded", bucket, key, result.rows_added, result.table_rows)
+
+
+def handle_upload_events(
+    deliveries: DataFrame,
+    landing: Landing,
+    table: str,
+    *,
+    layout: StructType = ARTIST_CSV,
+    decode_keys: bool = False,
+) -> DataFrame:
+    """Do in one write what ``handle_upload_event`` would do for each delivery as it was received.
+
+    Each gives its ``delivery_id`` and the columns of an ``EventOutcome``.
+    """
+    requests = _first_records(deliveries, decode_keys)
+    uploads = landing.uploads(requests)
+    counted = CsvFiles.fetch(uploads).with_line_count().describe()
+    resolved = running_sum(
+        resolve_latest(requests, counted).withColumn("rows_added", F.zeroifnull("data_lines")),
+        {"added_so_far": F.col("rows_added")},
+        ["received_at", "delivery_id"],
+    )
+    rows_before = _table_rows(landing.spark, table)
+    batch, entries = _batch_and_entries(resolved, F.col("received_at"), layout)
+    append_or_create(batch, table, ledgers=entries)
+    return resolved.replace("bad_arguments", "bad_event", "status").selectExpr(
+        "delivery_id", "status", *OBJECT, "rows_added", f"{rows_before} + added_so_far AS table_rows"
+    )
+
+
+@scratch_scope()
 def run_job(
     landing: Landing,
     table: str,
@@ -53,8 +136,41 @@ def run_job(
     bucket, key = request.select(*OBJECT).first()
     if bucket is None or key is None:
         raise ValueError("expected a JSON object with a name, and a JSON object with a key")
-    batch = stamped_rows(landing.latest(bucket, key), at, layout)
-    return load_batch(batch, table, load_id=load_id, take_snapshot=take_snapshot)
+    upload = landing.latest(bucket, key)
+    if upload is None:
+        raise FileNotFoundError(f"{bucket} holds no object {key}")
+    batch = stamped_rows(CsvFiles.fetch(upload), at, layout)
+    return load_batch(batch, table, taken(upload), load_id=load_id, take_snapshot=take_snapshot)
+
+
+@scratch_scope()
+def run_jobs(
+    runs: DataFrame, landing: Landing, table: str, failures: str, *, layout: StructType = ARTIST_CSV
+) -> LoadResult:
+    """Do what ``run_job`` with a snapshot would do for each run, in the order of their starts.
+
+    Every run loads its object as it is now, stamped with its start. Only the last snapshot would
+    survive, so all earlier runs share one write. A ``run_id`` loads once, also across calls.
+    """
+    requests = materialize(not_in_ledger(run_requests(runs), table, "runs"), "requests")
+    resolved = materialize(resolve_latest(requests, landing.uploads(requests)), "resolved")
+    _report_failures(resolved, failures)
+    latest = resolved.where("status = 'loaded'").sort(F.desc("started_at"), F.desc("run_id"))
+    last = latest.select("run_id").take(2)
+    if not last:
+        return LoadResult(False, 0, _table_rows(landing.spark, table))
+
+    def batch_of(chosen: DataFrame) -> tuple[DataFrame, Ledgers]:
+        return _batch_and_entries(chosen, F.col("started_at"), layout, {"runs": ["run_id"]})
+
+    is_last, earlier = F.col("run_id") == last[0].run_id, LoadResult(False, 0)
+    if len(last) > 1:
+        batch, entries = batch_of(resolved.where(~is_last))
+        earlier = append_or_create(batch, table, ledgers=entries)
+    batch, entries = batch_of(resolved.where(is_last))
+    final = load_batch(batch, table, entries, take_snapshot=True)
+    rows_added = earlier.rows_added + final.rows_added
+    return LoadResult(earlier.first_load or final.first_load, rows_added, final.table_rows)
 
 
 @scratch_scope()
@@ -110,7 +226,7 @@ def ingest_notified(
     requests = with_plain_keys(announcements(deliveries), decode_keys).select(*OBJECT).distinct()
     resolved = resolve_latest(requests, landing.uploads(requests))
     unseen = materialize(not_in_ledger(resolved, table, UPLOAD_LEDGER), "requests")
-    return load_resolved(unseen, table, failures, at, layout, ledgers={UPLOAD_LEDGER: UPLOAD})
+    return load_resolved(unseen, table, failures, at, layout)
 
 
 @scratch_scope()
@@ -139,7 +255,7 @@ def ingest_missed_files(
     listed = append_or_create(missed.select(*UPLOAD), report, load_id)
     log.info("%d uploads were missed; see %s", listed.rows_added, report)
     batch = stamped_rows(CsvFiles.fetch(missed), at, layout)
-    return append_or_create(batch, table, load_id, {UPLOAD_LEDGER: missed.select(*UPLOAD)})
+    return append_or_create(batch, table, load_id, taken(missed))
 
 
 def load_resolved(
@@ -154,17 +270,38 @@ def load_resolved(
 ) -> LoadResult:
     """Load the upload that each request was resolved to, and report the requests without one.
 
-    ``resolved`` must be materialized. ``ledgers`` names the columns of the successful requests to
-    record with the rows.
+    ``resolved`` must be materialized. ``ledgers`` names the columns to record, with the rows, of
+    the requests that need not be tried again.
     """
+    _report_failures(resolved, failures, load_id)
+    batch, entries = _batch_and_entries(resolved, at, layout, ledgers)
+    return append_or_create(batch, table, load_id, entries)
+
+
+def _batch_and_entries(
+    resolved: DataFrame,
+    at: LoadTime,
+    layout: StructType,
+    ledgers: Mapping[str, Sequence[str]] | None = None,
+) -> tuple[DataFrame, Ledgers]:
+    found, settled = resolved.where("status = 'loaded'"), resolved.where("status != 'not_found'")
+    entries = {name: settled.select(*columns) for name, columns in (ledgers or {}).items()}
+    batch = stamped_rows(CsvFiles.fetch(found), at, layout)
+    return batch, entries | taken(found.select(*UPLOAD).distinct())
+
+
+def _report_failures(resolved: DataFrame, failures: str, load_id: str | None = None) -> None:
+    """List the failures that are not listed yet. A load's id, if it has one, tells that cheaply."""
+    spark = resolved.sparkSession
     failed = resolved.where("status != 'loaded'").drop("landed_at", "file_id", "size_bytes", "path")
+    if load_id is None and table_exists(spark, failures):
+        failed = failed.subtract(align_columns(read_table(spark, failures), failed.schema))
     reported = append_or_create(failed, failures, load_id)
-    log.info("%d requests found no file; see %s", reported.rows_added, failures)
+    log.info("%d more requests found no file; see %s", reported.rows_added, failures)
 
-    found = resolved.where("status = 'loaded'")
-    entries = {name: found.select(*columns) for name, columns in (ledgers or {}).items()}
-    batch = stamped_rows(CsvFiles.fetch(found), at, layout)
-    return append_or_create(batch, table, load_id, entries)
+
+def _table_rows(spark: SparkSession, table: str) -> int:
+    return count_rows(spark, table) if table_exists(spark, table) else 0
 
 
 def _first_records(deliveries: DataFrame, decode_keys: bool) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import notifications, uploads
-from quayside.plans import triggered
+from quayside.plans import maintenance, triggered
 from quayside.queries.sql_parts import (
     BUSINESS,
     EVENT_INSTANT,
@@ -13,10 +13,11 @@ from quayside.queries.sql_parts import (
     RECORDS,
     RUNS,
     STAMP,
+    STORED,
     resolved,
 )
 from quayside.queries.workspace import LOADED_AT, Workspace
-from quayside.sources.table import read_load
+from quayside.sources.table import read_load, read_table
 
 _URI = "'s3a://' || bucket_name || '/' || object_key AS uri"
 _FIRST_RECORDS = resolved("(SELECT * FROM records WHERE record_index = 0)", "received_at")
@@ -146,7 +147,7 @@ USING (bucket_name, object_key)"""
 def job_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's outcome: the file it found, the rows it added and the table's size afterwards."""
     work = Workspace(spark, data_dir)
-    files = work.recorded_files().with_header().describe()
+    files = work.recorded_files().with_line_count().describe()
     return uploads.job_run_report(work.recorded("job_runs"), files)
 
 
@@ -175,6 +176,57 @@ WITH {LANDED}, {RUNS}, {resolved("runs", "started_at")}
 SELECT {BUSINESS}, started_at AS ingest_datetime FROM resolved JOIN landed USING (file_id)"""
 
 
+def ingest_plain_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table and its snapshot, after each run has loaded its object from an ordinary bucket."""
+    with Workspace(spark, data_dir) as work:
+        snapshot = work.start_table("snapshot_artists", maintenance.snapshot_path(work.table))
+        runs, failures = work.recorded("job_runs"), work.path("failures")
+        triggered.run_jobs(runs, work.buckets(), work.start_table(), failures)
+        in_snapshot = read_table(spark, snapshot).selectExpr("*", "'snapshot' AS found_in")
+        return work.read().selectExpr("*", "'table' AS found_in").union(in_snapshot)
+
+
+_OBJECTS = r"""
+objects AS (
+    SELECT * FROM files SEMI JOIN latest USING (file_id)
+    WHERE NOT regexp_matches(object_key, '(^|/)\.{0,2}(/|$)')
+)"""
+
+INGEST_PLAIN_BUCKET_SQL = f"""
+WITH {LANDED}, {RUNS}, {_OBJECTS},
+loads AS (
+    SELECT file_id, started_at, row_number() OVER (ORDER BY started_at DESC, run_id DESC) AS age
+    FROM runs JOIN objects USING (bucket_name, object_key)
+),
+final AS (
+    SELECT {STORED}, NULL AS age FROM stored_artists
+    UNION ALL SELECT {BUSINESS}, started_at, age FROM loads JOIN landed USING (file_id)
+)
+SELECT {STORED}, 'table' AS found_in FROM final
+UNION ALL SELECT {STORED}, 'snapshot' FROM final WHERE age IS DISTINCT FROM 1 AND EXISTS (FROM loads)
+UNION ALL SELECT {STORED}, 'snapshot' FROM snapshot_artists WHERE NOT EXISTS (FROM loads)"""
+
+
+def handle_upload_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each notification, whose object is loaded from an ordinary bucket."""
+    with Workspace(spark, data_dir) as work:
+        deliveries = work.recorded("notifications")
+        return triggered.handle_upload_events(deliveries, work.buckets(), work.start_table())
+
+
+HANDLE_UPLOAD_EVENT_SQL = f"""
+WITH {LANDED}, {RECORDS}, {_OBJECTS}
+SELECT delivery_id,
+    CASE WHEN bucket_name IS NULL OR object_key IS NULL THEN 'bad_event'
+        WHEN file_id IS NULL THEN 'not_found' ELSE 'loaded' END AS status,
+    bucket_name, object_key, coalesce(data_lines, 0) AS rows_added,
+    CAST(sum(coalesce(data_lines, 0)) OVER (ORDER BY notifications.received_at, delivery_id)
+        + (SELECT count(*) FROM stored_artists) AS BIGINT) AS table_rows
+FROM notifications
+LEFT JOIN (FROM records WHERE record_index = 0) USING (delivery_id)
+LEFT JOIN objects USING (bucket_name, object_key)"""
+
+
 def ingest_on_notification(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the deliveries build, each loading the file that its first record names."""
     with Workspace(spark, data_dir) as work:

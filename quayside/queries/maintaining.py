@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.folder import Folder
 from quayside.plans import loads, maintenance
 from quayside.queries.inspecting import REPEATED_LOADS_SQL
-from quayside.queries.sql_parts import BUSINESS, STORED
+from quayside.queries.sql_parts import ARTIST, BUSINESS, STORED
 from quayside.queries.workspace import LOADED_AT, Workspace
 from quayside.schemas import LOAD_TIME
 from quayside.sources import table
@@ -98,6 +98,31 @@ def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPACT_TABLE_SQL = f"SELECT {STORED} FROM stored_artists"
 
 
+def artist_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's versions per category, with their periods, read from a table of their own."""
+    work = Workspace(spark, data_dir)
+    maintenance.write_change_history(spark, work.recorded_path(), work.path("history"))
+    return work.read("history")
+
+
+ARTIST_CHANGE_HISTORY_SQL = f"""
+WITH observed AS (
+    SELECT * FROM stored_artists WHERE artist_link IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY artist_link, language_category, ingest_datetime
+        ORDER BY {ARTIST.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
+),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY artist_link, language_category ORDER BY ingest_datetime)
+        - row_number() OVER (PARTITION BY {BUSINESS} ORDER BY ingest_datetime) AS island
+    FROM observed
+)
+SELECT {BUSINESS}, min(ingest_datetime) AS valid_from,
+    lead(valid_from) OVER (PARTITION BY artist_link, language_category ORDER BY valid_from)
+        AS valid_to,
+    count(*) AS n_loads
+FROM islands GROUP BY {BUSINESS}, island"""
+
+
 def verify_table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts that prove a written copy of the table to be faithful."""
     work = Workspace(spark, data_dir)

@@ -57,8 +57,9 @@ SELECT {BUSINESS}, made_at AS ingest_datetime FROM resolved JOIN landed USING (f
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running totals of files and rows per category, once all files have landed."""
     with Workspace(spark, data_dir) as work:
-        for uploads in work.stream_in_waves("landed_files", "landed_at"):
-            state.track_category_totals(uploads, work.path("checkpoint")).awaitTermination()
+        for landing in work.landing_in_waves():
+            totals = state.track_category_totals(landing.arrivals(), work.path("checkpoint"))
+            totals.awaitTermination()
         return state.read_category_totals(spark, work.path("checkpoint"))
 
 

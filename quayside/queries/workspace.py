@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.folder import OwnFolder
-from quayside.schemas import ARTIST_TABLE, DELIVERY, JOB_RUN, UPLOAD_RECORD
+from quayside.operators.uploads import latest_uploads
+from quayside.schemas import ARTIST_TABLE, DELIVERY, JOB_RUN, OBJECT, UPLOAD_RECORD
 from quayside.scratch import scratch_folder
 from quayside.session import apply_defaults
 from quayside.sources.csv_files import CsvFiles
-from quayside.sources.landing import VersionedFolder
+from quayside.sources.landing import Buckets, VersionedFolder
 from quayside.sources.table import append_or_create, read_table
 from quayside.sources.watch import watch_folder
 
@@ -24,6 +25,12 @@ LOADED_AT = datetime(2024, 7, 1, tzinfo=UTC)
 RESTARTED_AT = datetime(2024, 6, 8, tzinfo=UTC)
 CHOSEN_CATEGORY = "velmoran"
 
+# An object whose bucket is a single step, and all of whose steps are short enough for a file name.
+_CAN_BE_A_FILE = r"""bucket_name NOT RLIKE r'\A\.{0,2}\z|[/\x00]'
+    AND forall(split(bucket_name || '/' || object_key, '/'), step -> octet_length(step) < 256)"""
+_KEY_FOLDERS = """explode(transform(
+    regexp_extract_all(object_key, '/', 0), (_, at) -> substring_index(object_key, '/', at + 1)))"""
+
 RECORDED_TABLES = {
     "stored_artists": ARTIST_TABLE,
     "snapshot_artists": ARTIST_TABLE,
@@ -84,14 +91,28 @@ class Workspace:
     def landing(self, name: str = "landed_files") -> VersionedFolder:
         """A landing folder in which all recorded uploads have arrived."""
         landing = VersionedFolder(self.spark, self._input_folder("landing"))
-        landing.land(self.recorded(name), shards=self.cores)
+        landing.land(self.recorded(name))
         return landing
 
+    def buckets(self) -> Buckets:
+        """Ordinary buckets with each object's latest upload at ``<bucket>/<key>``.
+
+        A name that cannot be a file, such as one that is also another key's folder, is left out.
+        """
+        uploads = self.recorded("landed_files").where(_CAN_BE_A_FILE)
+        names = [name for (name,) in uploads.select("bucket_name").distinct().collect()]
+        buckets = Buckets(self.spark, f"{self._input_folder('store')}/", names or ["uploads"])
+        for folder in buckets.folders:
+            folder.create()
+        folders = uploads.selectExpr("bucket_name", f"{_KEY_FOLDERS} AS object_key").distinct()
+        buckets.put(latest_uploads(uploads).join(folders, list(OBJECT), "left_anti"))
+        return buckets
+
     def landing_in_waves(self) -> Iterator[VersionedFolder]:
         """One landing folder, as it is at ``RESTARTED_AT`` and again after all uploads."""
         landing = VersionedFolder(self.spark, self._input_folder("landing"))
         for wave in _waves(self.recorded("landed_files"), "landed_at"):
-            landing.land(wave, shards=self.cores)
+            landing.land(wave)
             yield landing
 
     def stream_in_waves(self, name: str, arrival: str) -> Iterator[DataFrame]:

@@ -1,28 +1,23 @@
 """Reading headered CSV files, from a few bytes to terabytes each."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.folder import literal_path
 from quayside.functions.columns import row_hash
-from quayside.functions.csv_text import (
-    SPREADSHEET_RECORD,
-    Quoting,
-    first_line,
-    is_blank,
-    split_records,
-)
+from quayside.functions.csv_text import SPREADSHEET_RECORD, Quoting, first_line, split_records
 from quayside.operators import headers, parsing
 from quayside.operators.ordering import running_sum
 from quayside.scratch import materialize
-from quayside.sources.store import CODECS, find_files, read_files, read_in_pieces
+from quayside.sources import contents
+from quayside.sources.listing import find_files, match_files
 
-# Files up to this size are read in one piece. Larger ones are split across tasks.
+# A file up to this size is read by one task. Larger ones are split across tasks where they can be.
 WHOLE_FILE_BYTES = 32 << 20
 
 # What a task of a large load reads, and what opening a file is worth in bytes read.
@@ -30,73 +25,58 @@ _TASK_BYTES = 256 << 20
 _OPEN_BYTES = 32 << 10
 _LARGE_LOAD_TASKS = 16
 
-# Up to this many large files, their paths and descriptions are broadcast and their rows stay put.
-_MAX_BROADCAST_FILES = 1_000_000
+# While the descriptions of the large files take no more, they are broadcast and the rows stay put.
+_MAX_BROADCAST_BYTES = 128 << 20
 
-# The endings of compressed formats that only Spark unpacks, and how well CSV typically packs.
-_HADOOP_CODECS = ["lz4", "snappy", "deflate"]
-_PACKING_RATIO = 10
+# Names that Spark's readers pass over, that they unpack unseen, and that only they can unpack.
+HIDDEN_FROM_SPARK = r"path RLIKE r'/[_.][^/]*\z'"
+_NAMED_AS_PACKED = r"path RLIKE r'(?i)\.(gz|gzip|bz2|zst|zstd)\z'"
+_HADOOP_CODEC = r"path RLIKE r'\.(lz4|snappy|deflate)\z'"
 
 # Separators that cannot occur inside a line make the CSV reader hand over each line untouched,
 # while it still skips the header, blank lines and a byte-order mark.
 _DATA_LINE_OPTIONS = {"header": "true", "sep": "\n", "quote": "\r"}
 
 # The file of a scanned row. Spark URL-encodes its path, except for plus signs.
-_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
-FILE_COLUMNS = (
-    _PATH,
-    "_metadata.file_size AS size_bytes",
-    "_metadata.file_modification_time AS modified_at",
-)
+_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files, each described by columns that are handed on to its rows.
 
-    Small files travel as one row with their ``content``, so there can be any number of them and
-    their rows meet their header and description without a join. Large files travel as their
-    ``path`` and are scanned by Spark's CSV source. Callers see no difference.
+    Small files travel as one row each and are read by the task that holds the row, so there can be
+    any number of them and their lines meet their description without a join. So do files that
+    cannot be split. Large files are scanned by Spark's CSV source. Callers see no difference.
     """
 
     small: DataFrame
-    """Rows without a ``content`` have it read from their ``path`` when it is first needed."""
+    """Rows without a ``content`` have it read from their ``path`` when it is needed."""
     large: DataFrame | None = None
     large_paths: Sequence[str] = ()
     n_large: int = 0
     """The number of rows in ``large``, of which several can name the same path."""
     min_bytes: int = 0
     """About the least text that the files hold, as far as is known without a pass over them."""
-    unsized: bool = False
-    """Whether ``small`` may hold files that are not small at all."""
+    spread: bool = False
+    """Whether the lines of ``small`` are shuffled before they are parsed."""
 
     @classmethod
-    def from_rows(cls, uploads: DataFrame) -> Self:
-        """Files that are kept as rows of a table or stream, each with its whole ``content``."""
-        return cls(uploads, unsized=True)
+    def from_rows(cls, uploads: DataFrame, spread: bool = False) -> Self:
+        """Files that are kept as rows of a table or stream, each with its whole ``content``.
 
-    @classmethod
-    def scan(cls, spark: SparkSession, paths: str | Sequence[str]) -> Self:
-        """The files that Spark finds at ``paths``: not the empty ones, nor hidden names.
-
-        They are described by ``path``, ``size_bytes`` and ``modified_at``. Filters on those
-        columns are applied before a file is opened.
+        The contents are scanned once. Ask to ``spread`` them if a few are far larger than the rest.
         """
-        files = (
-            spark.read.format("binaryFile")
-            .load(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
-            .selectExpr(*FILE_COLUMNS, "string(content) AS content")
-        )
-        is_large = _is_large([*_HADOOP_CODECS, *CODECS])
-        large = files.where(is_large).drop("content")
-        sizes = dict(large.select("path", "size_bytes").collect())
-        if not sizes:
-            return cls(files)
-        return cls(files.where(~is_large), large, list(sizes), len(sizes), sum(sizes.values()))
+        return cls(uploads, spread=spread)
+
+    @classmethod
+    def scan(cls, spark: SparkSession, patterns: Sequence[str]) -> Self:
+        """The files at or below glob patterns, with ``path``, ``size_bytes`` and ``modified_at``."""
+        return cls.fetch(materialize(match_files(spark, patterns), "inventory"))
 
     @classmethod
     def fetch(cls, uploads: DataFrame) -> Self:
-        """Exactly the files that rows of a landing area's inventory name, one per row.
+        """Exactly the files that rows of an inventory name, one per row.
 
         A file named by many rows is read once for each, by different tasks, so a popular file
         causes no skew. Only the paths of large files leave the executors.
@@ -107,15 +87,21 @@ class CsvFiles:
         if uploads.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true":
             present = materialize(find_files(uploads).select("path").distinct(), "present")
             uploads = uploads.join(present, "path", "left_semi")
-        is_large = _is_large(_HADOOP_CODECS)
-        large_path = F.when(is_large, F.col("path")).alias("path")
-        sizes = uploads.select(large_path, F.lit(1).alias("files"), _text_bytes().alias("size"))
-        totals = (sizes if uploads.isLocal() else sizes.groupBy("path").sum()).collect()
+        plain = f"size_bytes > {WHOLE_FILE_BYTES} AND NOT {_NAMED_AS_PACKED}"
+        is_large = f"({plain} OR {_HADOOP_CODEC}) AND NOT {HIDDEN_FROM_SPARK}"
+        marked = uploads.withColumn("_large", F.expr(is_large))
+        totals = _totals(marked, uploads.isLocal())
+        if any(path for path, _, _ in totals):
+            sniffed = contents.with_codec(marked.where("_large"))
+            splittable = sniffed.withColumn("_large", F.isnull("codec")).drop("codec")
+            marked = materialize(marked.where("NOT _large").union(splittable), "inventory")
+            totals = _totals(marked)
+
         large_paths = {path for path, _, _ in totals if path}
         small_work = sum(size + files * _OPEN_BYTES for path, files, size in totals if not path)
         return cls(
-            small=_into_tasks(uploads.where(~is_large), small_work),
-            large=uploads.where(is_large) if large_paths else None,
+            small=_into_tasks(marked.where("NOT _large").drop("_large"), small_work),
+            large=marked.where("_large").drop("_large") if large_paths else None,
             large_paths=sorted(large_paths),
             n_large=sum(files for path, files, _ in totals if path),
             min_bytes=sum(size for _, _, size in totals),
@@ -127,14 +113,24 @@ class CsvFiles:
         return replace(self, small=change(self.small), large=large)
 
     def with_header(self) -> Self:
-        """Describe each file also by its ``header_line`` (or null) and number of ``data_lines``."""
-        content = F.col("content")
-        data_lines = F.greatest(F.size(split_records(content)) - 1, F.lit(0)).cast("bigint")
-        heads = {"header_line": first_line(content), "data_lines": data_lines}
+        """Describe each file also by its ``header_line`` (or null), reading no further than that."""
+
+        def add_header(files: DataFrame) -> DataFrame:
+            heads = files if "content" in files.columns else contents.read_heads(files)
+            return heads.select(*files.columns, first_line(F.col("content")).alias("header_line"))
+
+        return self.per_file(add_header)
+
+    def with_line_count(self) -> Self:
+        """Describe each file also by its number of ``data_lines``."""
+        if "content" in self.small.columns:
+            data_lines = F.greatest(F.size(split_records(F.col("content"))) - 1, F.lit(0))
+            return replace(self, small=self.small.withColumn("data_lines", data_lines.cast("long")))
         large = self.large
         if large is not None:
-            large = large.join(self._large_heads(), "path", "left").fillna(0, "data_lines")
-        return replace(self, small=self._opened().withColumns(heads), large=large)
+            counts = self._large_lines().groupBy(F.expr(_PATH)).count().toDF("path", "data_lines")
+            large = large.join(counts, "path", "left").fillna(0, "data_lines")
+        return replace(self, small=contents.with_line_count(self.small), large=large)
 
     def describe(self) -> DataFrame:
         """One row per file, with the columns that describe it."""
@@ -144,15 +140,14 @@ class CsvFiles:
     def lines(self, mark_files: bool = False) -> DataFrame:
         """One row per non-blank ``line`` after a file's header.
 
-        ``mark_files`` adds a row with a null line for every file, so that none goes unseen.
+        ``mark_files`` adds at least one row with a null line for every file, so none goes unseen.
         """
         lines = self._small_records(Quoting.BACKSLASH, mark_files)
         if self.large is None:
             return lines
         if mark_files:
             lines = lines.unionByName(self.large, allowMissingColumns=True)
-        scan = self._scan_large("csv", "line string", **_DATA_LINE_OPTIONS)
-        return lines.unionByName(self._described(scan))
+        return lines.unionByName(self._described(self._large_lines()))
 
     def typed(self, layout: StructType, quoting: Quoting = Quoting.BACKSLASH) -> DataFrame:
         """One row per record, with its fields bound to ``layout`` by position."""
@@ -161,7 +156,7 @@ class CsvFiles:
         records = self._small_records(quoting)
         if self.large is not None:
             # A line break may lie inside a value, so one task must cut a file for the others.
-            pieces = read_in_pieces(self.large.repartition(self.n_large), SPREADSHEET_RECORD)
+            pieces = contents.read_pieces(self.large.repartition(self.n_large), SPREADSHEET_RECORD)
             records = records.unionByName(_records(pieces.hint("rebalance"), quoting))
         return parsing.parse_by_position(records, layout, quoting)
 
@@ -172,43 +167,31 @@ class CsvFiles:
             return (
                 files.withColumn("positions", headers.default_names(F.col("header_line")))
                 .withColumn("positions", headers.positions_of(names, F.col("positions")))
-                .drop("header_line", "data_lines")
+                .drop("header_line")
             )
 
         return parsing.parse_by_name(self.with_header().per_file(locate).lines(), names)
 
-    def _opened(self) -> DataFrame:
-        return self.small if "content" in self.small.columns else read_files(self.small)
-
     def _small_records(self, quoting: Quoting, mark_files: bool = False) -> DataFrame:
-        if not self.unsized:
-            return _records(self._opened(), quoting, mark_files)
-        # Only the records of a large file are shuffled, so that no task parses them all.
-        is_large = F.octet_length("content") > WHOLE_FILE_BYTES
-        dealt_out = _records(self.small.where(is_large), quoting, mark_files).hint("rebalance")
-        return _records(self.small.where(~is_large), quoting, mark_files).union(dealt_out)
-
-    def _scan_large(self, source: str, schema: StructType | str, **options: str) -> DataFrame:
+        pieces = self.small
+        if "content" not in pieces.columns:
+            record = SPREADSHEET_RECORD if quoting is Quoting.DOUBLED else None
+            pieces = contents.read_pieces(pieces, record)
+        records = _records(pieces, quoting, mark_files)
+        return records.hint("rebalance") if self.spread else records
+
+    def _large_lines(self) -> DataFrame:
         paths = [literal_path(path) for path in self.large_paths]
-        return self.small.sparkSession.read.load(paths, source, schema, **options)
+        return self.small.sparkSession.read.load(paths, "csv", "line string", **_DATA_LINE_OPTIONS)
 
     def _described(self, scan: DataFrame) -> DataFrame:
         """Give the rows of a scan of the large files the columns that describe their file."""
-        files = self.large.withColumn("_path", F.col("path")).drop(*scan.columns)
-        if self.n_large <= _MAX_BROADCAST_FILES:
+        files = materialize(self.large.withColumn("_path", F.col("path")), "large")
+        (size,) = files.selectExpr("nvl(sum(octet_length(to_json(struct(*)))), 0)").first()
+        if size <= _MAX_BROADCAST_BYTES:
             files = F.broadcast(files)
         return scan.withColumn("_path", F.expr(_PATH)).join(files, "_path").drop("_path")
 
-    def _large_heads(self) -> DataFrame:
-        in_file_order = "struct(_metadata.file_block_start, monotonically_increasing_id(), line)"
-        return (
-            self._scan_large("text", "line string")
-            .where(~is_blank(F.col("line")))
-            .selectExpr(_PATH, f"{in_file_order} AS placed")
-            .groupBy("path")
-            .agg(F.expr("min(placed).line AS header_line"), F.expr("count(*) - 1 AS data_lines"))
-        )
-
 
 def _records(files: DataFrame, quoting: Quoting, mark_files: bool = False) -> DataFrame:
     """Replace each ``content`` by one row per ``line`` after its header."""
@@ -218,34 +201,30 @@ def _records(files: DataFrame, quoting: Quoting, mark_files: bool = False) -> Da
     return split.selectExpr("* EXCEPT (content)", f"explode({wanted}) AS line")
 
 
-def _is_large(always: Iterable[str]) -> Column:
-    """Whether a file is too large to be read whole, or has one of the endings in ``always``."""
-    return (_text_bytes() > WHOLE_FILE_BYTES) | F.expr(_ends_in(always))
-
-
-def _text_bytes() -> Column:
-    return F.expr(f"size_bytes * if({_ends_in(CODECS)}, {_PACKING_RATIO}, 1)")
-
-
-def _ends_in(endings: Iterable[str]) -> str:
-    return rf"path RLIKE r'\.({'|'.join(endings)})\z'"
+def _totals(marked: DataFrame, is_local: bool = False) -> list[Row]:
+    """The number of rows and of bytes for each large file's path, and under null for the others."""
+    sizes = marked.selectExpr("if(_large, path, NULL) AS path", "1 AS files", "size_bytes")
+    return (sizes if is_local else sizes.groupBy("path").sum()).collect()
 
 
 def _into_tasks(uploads: DataFrame, work: int) -> DataFrame:
-    """Deal out uploads that amount to ``work`` bytes.
+    """Deal out uploads that amount to ``work`` bytes, in the order of their keys.
 
-    A small load goes evenly to as many cores as it has megabytes. A large one is cut into equal
-    shares in the order of the keys. Each written file then holds few categories, which lets
-    later scans and reloads of a category skip the other files, although no row was shuffled.
+    Each written file then holds few categories, which lets later scans and reloads of a category
+    skip the other files, although no row was shuffled. A small load goes to as many cores as it has
+    megabytes, in equal numbers of files. A large one is cut into equal shares of bytes.
     """
     tasks = work // _TASK_BYTES + 1
+    key = "object_key" if "object_key" in uploads.columns else "path"
     if tasks <= _LARGE_LOAD_TASKS:
         cores = min(uploads.sparkSession.sparkContext.defaultParallelism, work >> 20)
-        return uploads.repartition(cores) if cores > 1 else uploads.coalesce(1)
+        if cores <= 1:
+            return uploads.coalesce(1)
+        return uploads.repartitionByRange(cores, key, *uploads.drop(key).columns)
     placed = running_sum(
         uploads.withColumn("_tie", row_hash(uploads.columns)),
-        {"_work": _text_bytes() + _OPEN_BYTES},
-        ["object_key", "_tie"],
+        {"_work": F.col("size_bytes") + _OPEN_BYTES},
+        [key, "_tie"],
     )
     task = F.expr(f"int(_work div {_TASK_BYTES})")
     return placed.repartitionById(tasks, task).drop("_tie", "_work")

@@ -2,26 +2,23 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.folder import Folder, literal_path
+from quayside.folder import Folder
 from quayside.functions.objects import object_uri
 from quayside.schemas import OBJECT, UPLOAD
 from quayside.scratch import materialize
 from quayside.sources import store
-from quayside.sources.csv_files import FILE_COLUMNS, CsvFiles
-from quayside.sources.watch import watch_folder
+from quayside.sources.csv_files import CsvFiles
+from quayside.sources.listing import find_files, list_below, list_files, watch_files
 
 INVENTORY = (*UPLOAD, "size_bytes", "path")
 
-# Beyond this many files, listing and reading them in tasks is faster than Spark's file source.
-_MAX_SCANNED_FILES = 5_000
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# A step of a key that could lead to another file (empty, "." or ".."), or a NUL character.
+_UNSAFE_KEY = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
 
 
 class Landing(ABC):
@@ -31,6 +28,9 @@ class Landing(ABC):
     Subclasses say how those follow from a file's path and modification time.
     """
 
+    # What tells one upload's file from another's.
+    _VERSION = ("path", "size_bytes", "modified_at")
+
     def __init__(self, spark: SparkSession, folders: Sequence[str]):
         self.spark = spark
         self.folders = [Folder(spark, folder) for folder in folders]
@@ -51,17 +51,15 @@ class Landing(ABC):
 
         Spark cannot know its size, so it must not be the side of a join that could be broadcast.
         """
-        for folder in self.folders:
-            if not folder.exists():
-                raise FileNotFoundError(f"there is no landing area at {folder.uri}")
+        self._require_folders()
         return self._identify(self._find(objects)).selectExpr(*INVENTORY)
 
     def files(self) -> CsvFiles:
-        """All uploads, ready to be parsed. Empty ones may be left out."""
+        """All uploads, ready to be parsed."""
         return CsvFiles.fetch(self.uploads())
 
-    def latest(self, bucket: str, key: str) -> CsvFiles:
-        """The latest upload of one object, ready to be parsed. Raises if there is none."""
+    def latest(self, bucket: str, key: str) -> DataFrame | None:
+        """The inventory's row for the latest upload of one object, if there is any."""
         named = store.text_rows(self.spark, bucket_name=[bucket], object_key=[key])
         found = (
             self.listing(named)
@@ -70,40 +68,43 @@ class Landing(ABC):
             .limit(1)
             .toArrow()
         )
-        if not found:
-            raise FileNotFoundError(f"{bucket} holds no object {key}")
-        return CsvFiles.fetch(self.spark.createDataFrame(found))
-
-    def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """The inventory as a stream. Spark's file source passes over empty and hidden files."""
-        streams = (
-            watch_folder(self.spark, folder.uri, "binaryFile", _BINARY_FILE, max_files)
-            for folder in self.folders
-        )
-        files = reduce(DataFrame.union, (stream.selectExpr(*FILE_COLUMNS) for stream in streams))
-        return self._identify(files).selectExpr(*INVENTORY)
+        return self.spark.createDataFrame(found) if found else None
 
-    def arriving_files(self) -> DataFrame:
-        """``arrivals`` with the whole ``content`` of each, which suits small files only."""
-        return store.read_files(self.arrivals())
+    def arrivals(self) -> DataFrame:
+        """The inventory as a stream, in which an overwritten object arrives anew."""
+        self._require_folders()
+        files = watch_files(self.spark, [folder.uri for folder in self.folders], self._VERSION)
+        return self._identify(files).selectExpr(*INVENTORY)
 
     def _find(self, objects: DataFrame | None) -> DataFrame:
-        return store.list_files(self.spark, [folder.uri for folder in self.folders])
+        return list_files(self.spark, [folder.uri for folder in self.folders])
+
+    def _require_folders(self) -> None:
+        for folder in self.folders:
+            if not folder.exists():
+                raise FileNotFoundError(f"there is no landing area at {folder.uri}")
 
 
 class Buckets(Landing):
     """Objects at ``<store><bucket>/<key>``, where the store is like ``s3a://`` or ``/data/``.
 
-    Only the latest upload of an object exists. ``arrivals`` takes each path once, so it does not
-    notice when an object is overwritten; notifications and batch loads do.
+    Only the latest upload of an object exists. Buckets too large to list can come with the store's
+    own ``inventory``: rows of ``bucket_name``, ``object_key``, ``size_bytes`` and ``modified_at``.
     """
 
-    def __init__(self, spark: SparkSession, store_prefix: str, buckets: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store_prefix: str,
+        buckets: Sequence[str],
+        inventory: DataFrame | None = None,
+    ):
         if not buckets or not store_prefix.endswith("/") or any("/" in name for name in buckets):
             raise ValueError("name a store that ends with a slash, and buckets without one")
         self._buckets = sorted(set(buckets))
         super().__init__(spark, [f"{store_prefix}{bucket}/" for bucket in self._buckets])
         self._store = self.folders[0].uri.removesuffix(self._buckets[0])
+        self._inventory = inventory
 
     @classmethod
     def at(cls, spark: SparkSession, *paths: str) -> Self:
@@ -113,10 +114,13 @@ class Buckets(Landing):
             raise ValueError(f"expected buckets of one store, found {paths}")
         return cls(spark, f"{parts[0][0]}/", [bucket for _, _, bucket in parts])
 
+    def put(self, objects: DataFrame) -> None:
+        """Store each object's ``content``. Names that no file of these buckets can have are skipped."""
+        store.write_files(self._with_path(objects))
+
     def _identify(self, files: DataFrame) -> DataFrame:
         bucket_and_key = F.split(F.substr("path", F.lit(len(self._store) + 1)), "/", 2)
-        is_checksum = F.col("path").rlike(r"/\.[^/]*\.crc\z")
-        return files.where(~is_checksum).withColumns(
+        return files.withColumns(
             {
                 "bucket_name": F.get(bucket_and_key, 0),
                 "object_key": F.get(bucket_and_key, 1),
@@ -127,26 +131,29 @@ class Buckets(Landing):
 
     def _find(self, objects: DataFrame | None) -> DataFrame:
         """Look named objects up directly, so that a small load does not list a large bucket."""
+        if objects is None and self._inventory is not None:
+            return self._with_path(self._inventory).select("path", "size_bytes", "modified_at")
         if objects is None:
             return super()._find(None)
-        # Keys come from messages: one with a "..", "." or empty step could name another file.
-        stays_in_bucket = ~F.col("object_key").rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
-        allowed = objects.where(F.col("bucket_name").isin(self._buckets) & stays_in_bucket)
-        paths = allowed.select(object_uri(*map(F.col, OBJECT), self._store).alias("path"))
-        if objects.isLocal():
-            return store.find_files(paths.coalesce(1).distinct())
-        cores = self.spark.sparkContext.defaultParallelism
-        return store.find_files(paths.distinct().repartition(cores))
+        return find_files(_distinct_paths(self._with_path(objects), objects.isLocal()))
+
+    def _with_path(self, objects: DataFrame) -> DataFrame:
+        """Names come from messages, so those that could reach beyond the buckets are dropped."""
+        is_safe = F.col("bucket_name").isin(self._buckets) & ~F.col("object_key").rlike(_UNSAFE_KEY)
+        path = object_uri(*map(F.col, OBJECT), self._store)
+        return objects.where(is_safe).withColumn("path", path)
 
 
 class VersionedFolder(Landing):
-    """Every upload as a file of its own: ``<shard>/@<bucket>@<key>@<microseconds>@<id>.csv``.
+    """Every upload as a file of its own: ``<hash>/@<bucket>@<key>@<microseconds>@<id>.csv``.
 
-    Earlier uploads of an object stay available, and a repeated upload is a new arrival for a
-    stream. Buckets and keys are escaped, so any key makes a name that Spark's readers accept, and
-    uploads are spread evenly over the shards however many share a bucket or key.
+    Earlier uploads of an object stay available. Buckets and keys are escaped, so any key makes a
+    valid name. The hash is that of the object, as two levels of folders: the first shares a whole
+    listing among tasks, and the second is all that a lookup of one object has to list.
     """
 
+    _VERSION = ("path",)
+
     # A name too long for a file system continues in a subfolder. Escaped text has no commas.
     _CONTINUATION = ",/,"
     _NAME_LENGTH = 200
@@ -155,17 +162,15 @@ class VersionedFolder(Landing):
         super().__init__(spark, [path])
         self._root = self.folders[0]
 
-    def land(self, uploads: DataFrame, shards: int = 1024) -> None:
+    def land(self, uploads: DataFrame) -> None:
         """Store rows that hold an upload's identity and ``content`` as files.
 
-        Shards are listed in parallel. Landing an upload again with the same number of them changes
-        nothing.
+        Landing an upload again changes nothing.
         """
         name = F.concat_ws("@", *(_escape(F.col(part)) for part in OBJECT))
         path = F.format_string(
-            "%s/%s/@%s@%s@%s.csv",
-            F.lit(self._root.uri),
-            F.pmod(F.xxhash64("file_id"), shards),
+            "%s/@%s@%s@%s.csv",
+            self._object_folder(),
             F.regexp_replace(name, rf"\G.{{{self._NAME_LENGTH}}}", f"$0{self._CONTINUATION}"),
             F.unix_micros("landed_at"),
             "file_id",
@@ -173,13 +178,6 @@ class VersionedFolder(Landing):
         self._root.create()
         store.write_files(uploads.withColumn("path", path))
 
-    def files(self) -> CsvFiles:
-        """A small folder is simply scanned, since none of its names is hidden from Spark."""
-        shards = self._root.names()
-        if not shards or self._root.has_more_children(shards[0], _MAX_SCANNED_FILES // len(shards)):
-            return super().files()
-        return CsvFiles.scan(self.spark, literal_path(self._root.uri)).per_file(self._identify)
-
     def _identify(self, files: DataFrame) -> DataFrame:
         name = f"replace(substring_index(path, '/@', -1), '{self._CONTINUATION}')"
         return (
@@ -195,7 +193,21 @@ class VersionedFolder(Landing):
         )
 
     def _find(self, objects: DataFrame | None) -> DataFrame:
-        return store.list_files(self.spark, list(map(self._root.child, self._root.names())))
+        if objects is None:
+            return list_files(self.spark, list(map(self._root.child, self._root.names())))
+        folders = objects.select(self._object_folder().alias("path"))
+        return list_below(_distinct_paths(folders, objects.isLocal()))
+
+    def _object_folder(self) -> Column:
+        steps = "overlay(lpad(hex(xxhash64(bucket_name, object_key)), 16, '0'), '/', 3, 0)"
+        return F.concat(F.lit(self._root.child("")), F.expr(steps))
+
+
+def _distinct_paths(rows: DataFrame, few: bool) -> DataFrame:
+    paths = rows.select("path")
+    if few:
+        return paths.coalesce(1).distinct()
+    return paths.distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _escape(text: Column) -> Column:

@@ -1,26 +1,28 @@
 """Reading the object store's messages as deliveries: ``delivery_id``, ``received_at``, ``body``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quayside.folder import literal_path
-from quayside.sources.watch import watch_folder
+from quayside.folder import Folder, literal_path
+from quayside.sources.contents import read_whole
+from quayside.sources.listing import match_files, watch_files
 
 
 def read_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """One delivery per JSON file below ``folder``, be it compact, indented or broken."""
-    documents = spark.read.text(literal_path(folder), wholetext=True, recursiveFileLookup=True)
-    return _as_deliveries(documents)
+    """One delivery per file of any name below ``folder``, be it compact, indented or broken."""
+    return _as_deliveries(match_files(spark, [literal_path(folder)]))
 
 
 def stream_notifications(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of one delivery per JSON file that appears below ``folder``."""
-    return _as_deliveries(watch_folder(spark, folder, "text", "value string", wholetext="true"))
-
-
-def _as_deliveries(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.xxhash64("_metadata.file_path").alias("delivery_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
+    """A stream of one delivery per file that appears, or is overwritten, below ``folder``."""
+    watched = Folder(spark, folder)
+    if not watched.exists():
+        raise FileNotFoundError(f"there is nothing at {watched.uri}")
+    return _as_deliveries(watch_files(spark, [watched.uri]))
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    return read_whole(files).selectExpr(
+        "xxhash64(path, modified_at, size_bytes) AS delivery_id",
+        "modified_at AS received_at",
+        "content AS body",
     )

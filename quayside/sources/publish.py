@@ -10,9 +10,10 @@ Replaced files are never deleted. They stay in ``_quayside/replaced``, so a chan
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from time import time_ns
 from typing import Self
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
@@ -22,10 +23,10 @@ from quayside.folder import Folder, OwnFolder
 from quayside.sources.store import copy_files, move_files
 
 LEDGERS = "_quayside/ledgers"
+REPLACED = "_quayside/replaced"
 _STAGING = "_quayside/staging"
 _PENDING = "_quayside/pending"
 _DONE = "_quayside/done"
-_REPLACED = "_quayside/replaced"
 
 _RECEIPT_PREFIX = "load-"
 
@@ -60,6 +61,11 @@ class Change:
             copy_files(source.spark, source.uri, self._staging.child("copies"), names)
             self._add_staged("copies")
 
+    def add_files(self, write: Callable[[str], Collection[str]]) -> None:
+        """Let ``write`` put files below a given URI. Those whose relative paths it returns count."""
+        for name in write(self._staging.child("files")):
+            self._added[self._staged(f"files/{name}")] = name
+
     def add_ledger_entries(self, ledger: str, entries: DataFrame) -> None:
         part = f"ledger-{ledger}"
         entries.hint("rebalance").write.parquet(self._staging.child(part), compression="snappy")
@@ -96,7 +102,8 @@ def finish_pending(table: Folder) -> None:
         renames = json.loads(saved)
         _move(table, renames["add"])
         # Each attempt has its own shelf, where no rename that was cut off can be in the way.
-        shelf = f"{_REPLACED}/{receipt}-{uuid4().hex}"
+        # Its name ends in the time, since a file's own modification time may survive a rename.
+        shelf = f"{REPLACED}/{receipt}-{uuid4().hex}@{time_ns() // 1_000_000}"
         _move(table, {name: f"{shelf}/{name}" for name in renames["withdraw"]}, missing_ok=True)
         table.move({f"{_PENDING}/{receipt}": f"{_DONE}/{receipt}"})
 
@@ -105,10 +112,6 @@ def is_published(table: Folder, load_id: str) -> bool:
     return table.exists(f"{_DONE}/{_receipt(load_id)}")
 
 
-def published_ids(table: Folder) -> set[str]:
-    return {unquote(receipt.removeprefix(_RECEIPT_PREFIX)) for receipt in table.names(_DONE)}
-
-
 def published_files(table: Folder, load_id: str) -> list[str]:
     """The names of the files of rows that a finished change added."""
     saved = table.read_text(f"{_DONE}/{_receipt(load_id)}")

@@ -1,7 +1,11 @@
-"""Reading headered CSVs by path or glob pattern: typed, as text, or with inferred types.
+"""Reading headered CSVs typed, as text, or with inferred types.
+
+A ``source`` is a landing area, or one or more paths or glob patterns. Every file counts, whatever
+its name. ``keep`` names columns describing a file, such as ``path``, that should lead its rows.
 
 Files of another dialect take ``options`` of Spark's CSV reader, such as ``sep`` or ``encoding``.
-That reader's rules then decide what their cells, names and inferred types are.
+That reader's rules then decide what their cells, names and inferred types are. It cannot see names
+that start with ``_`` or ``.``, so such a file raises ``ValueError`` instead of being left out.
 """
 
 from collections.abc import Sequence
@@ -14,28 +18,35 @@ from quayside.operators.columns import select_columns
 from quayside.operators.headers import shared_header
 from quayside.operators.inference import infer_columns, inferred_layout
 from quayside.operators.parsing import text_layout, type_cells
-from quayside.sources.csv_files import CsvFiles
+from quayside.sources.csv_files import HIDDEN_FROM_SPARK, CsvFiles
+from quayside.sources.landing import Landing
+from quayside.sources.listing import match_files
 
-Paths = str | list[str]
+Source = Landing | str | list[str]
 
 
 def read_csv_typed(
     spark: SparkSession,
-    paths: Paths,
+    source: Source,
     layout: StructType,
     quoting: Quoting = Quoting.BACKSLASH,
+    keep: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
     """Read CSVs with a declared layout, ignoring their headers. Bad cells become null."""
     if options:
-        multi_line = quoting is Quoting.DOUBLED
-        reader = spark.read.options(header=True, escape=quoting.value, multiLine=multi_line)
-        return type_cells(reader.load(paths, "csv", text_layout(layout.names), **options), layout)
-    return select_columns(CsvFiles.scan(spark, paths).typed(layout, quoting), layout.names)
+        dialect = {"escape": quoting.value, "multiLine": quoting is Quoting.DOUBLED, **options}
+        cells = _read_dialect(spark, source, keep, text_layout(layout.names), dialect)
+        return type_cells(cells, layout)
+    return select_columns(_files(spark, source).typed(layout, quoting), [*keep, *layout.names])
 
 
 def read_csv_strings(
-    spark: SparkSession, paths: Paths, names: Sequence[str] | None = None, **options: str
+    spark: SparkSession,
+    source: Source,
+    names: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Read CSVs as text, finding each column by its name in each file's own header.
 
@@ -43,21 +54,44 @@ def read_csv_strings(
     header.
     """
     if options:
-        rows = spark.read.options(header=True).load(paths, "csv", **options)
+        rows = _read_dialect(spark, source, keep, None, options)
         return select_columns(rows, names or rows.columns)
-    files = CsvFiles.scan(spark, paths)
+    files = _files(spark, source)
     if names is not None:
-        return select_columns(files.strings(names), names)
+        return select_columns(files.strings(names), [*keep, *names])
     _, names = shared_header(files.with_header().describe())
-    return select_columns(files.typed(text_layout(names)), names)
+    return select_columns(files.typed(text_layout(names)), [*keep, *names])
 
 
-def read_csv_inferred(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, source: Source, **options: str) -> DataFrame:
     """Read CSVs that share one header, inferring each column's type from all its values."""
     if options:
-        return read_csv_strings(spark, paths, inferSchema="true", **options)
-    files = CsvFiles.scan(spark, paths)
+        return read_csv_strings(spark, source, inferSchema="true", **options)
+    files = _files(spark, source)
     headed = files.with_header()
     header_line, _ = shared_header(headed.describe())
     layout = inferred_layout(infer_columns(headed.lines(mark_files=True)), header_line)
     return select_columns(files.typed(layout), layout.names)
+
+
+def _files(spark: SparkSession, source: Source) -> CsvFiles:
+    if isinstance(source, Landing):
+        return source.files()
+    return CsvFiles.scan(spark, [source] if isinstance(source, str) else source)
+
+
+def _read_dialect(
+    spark: SparkSession,
+    source: Source,
+    keep: Sequence[str],
+    schema: StructType | None,
+    options: dict[str, str | bool],
+) -> DataFrame:
+    if isinstance(source, Landing) or keep:
+        raise ValueError("options go only with paths, and not with keep")
+    patterns = [source] if isinstance(source, str) else source
+    hidden = match_files(spark, patterns).where(f"size_bytes > 0 AND {HIDDEN_FROM_SPARK}").first()
+    if hidden:
+        raise ValueError(f"Spark's CSV reader would pass over {hidden.path}")
+    reader = spark.read.options(header=True, recursiveFileLookup=True)
+    return reader.load(patterns, "csv", schema, **options)

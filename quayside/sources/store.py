@@ -1,81 +1,74 @@
-"""Listing, reading, writing, copying and renaming files from inside Spark tasks.
+"""Reaching files from inside Spark tasks, to write, copy and rename them.
 
 Spark's file sources need every path in the application's memory, and they skip empty files and
 names that start with an underscore. Here paths are rows of a DataFrame, so there can be any
-number of them, chosen by any join. The tasks only move bytes; all parsing happens in the JVM.
+number of them, chosen by any join. ``listing`` and ``contents`` find and read files in this way.
 """
 
-import errno
-import hashlib
 import posixpath
 import re
 import sys
-from codecs import BOM_UTF8
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from functools import partial
-from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Ships the task functions below with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-_ENTRIES = "path string, size_bytes bigint, modified_ms bigint"
-_BATCH_ENTRIES = 10_000
-_BATCH_BYTES = 4 << 20
+# The ending of a file that is still being written, here as in Hadoop's own tools.
+UNFINISHED = "._COPYING_"
 
-# The file endings of the compressed formats that tasks can unpack, with Arrow's names for them.
-CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+# The settings of Hadoop's S3 connector, after ``fs.s3a.``, and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+class Stores:
+    """A task's connections, one to each file system or bucket that it meets."""
 
-def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
-    """Every file below the given URIs: ``path``, ``size_bytes`` and ``modified_at``.
-
-    The folders are walked in parallel. If they are too few for that, their subfolders are.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    entries = text_rows(spark, path=folders).selectExpr(
-        "path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms"
-    )
-    if len(folders) < cores:
-        children = entries.mapInArrow(partial(_expand, recursive=False), _ENTRIES)
-        entries = children.repartition(cores, "path")
-    return _only_files(entries.mapInArrow(partial(_expand, recursive=True), _ENTRIES))
-
-
-def find_files(paths: DataFrame) -> DataFrame:
-    """Those of the URIs in column ``path`` that are files, described as by ``list_files``."""
-    return _only_files(paths.select("path").mapInArrow(_look_up, _ENTRIES))
-
-
-def read_files(files: DataFrame) -> DataFrame:
-    """Add to each row the ``content`` of the UTF-8 file at its ``path``, unpacked if need be."""
-    return _with_content(files, partial(_read, content_of=_unpacked))
-
+    def __init__(self, s3_settings: Mapping[str, str]) -> None:
+        self._s3_settings = s3_settings
+        self._open: dict[str, tuple[fs.FileSystem, str]] = {}
 
-def read_in_pieces(files: DataFrame, record: str) -> DataFrame:
-    """Like ``read_files`` for headered files of any size.
+    @classmethod
+    def map(
+        cls, rows: DataFrame, task: Callable[..., Batches], schema: StructType | str
+    ) -> DataFrame:
+        """Run ``task(batches, stores)`` on each partition, with the session's store settings."""
+        stores = cls(_s3_settings(rows.sparkSession))
+        return rows.mapInArrow(partial(task, stores=stores), schema)
 
-    Each gives several rows, whose ``content`` is a few megabytes that end after a match of the
-    pattern ``record``. Later pieces start with a stand-in for the header, so all read alike.
-    """
-    return _with_content(files, partial(_read_pieces, record=record))
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
+        store = f"{scheme}://{authority}/"
+        if store not in self._open:
+            is_s3 = scheme in ("s3", "s3a", "s3n")
+            self._open[store] = self._s3(authority) if is_s3 else fs.FileSystem.from_uri(store)
+        file_system, root = self._open[store]
+        return file_system, root.rstrip("/") + path
 
+    def _s3(self, bucket: str) -> tuple[fs.FileSystem, str]:
+        def setting(name: str) -> str | None:
+            return self._s3_settings.get(f"bucket.{bucket}.{name}", self._s3_settings.get(name))
 
-def digest_files(files: DataFrame) -> DataFrame:
-    """Like ``read_files``, with the SHA-256 of a file of any size standing for its ``content``."""
-    return _with_content(files, partial(_read, content_of=_sha256))
+        options = {option: setting(name) for name, option in _S3_OPTIONS.items() if setting(name)}
+        if not options.keys() & {"region", "endpoint_override"}:
+            options["region"] = fs.resolve_s3_region(bucket)
+        scheme = "http" if setting("connection.ssl.enabled") == "false" else "https"
+        return fs.S3FileSystem(scheme=scheme, **options), bucket
 
 
 def write_files(files: DataFrame) -> None:
@@ -84,13 +77,12 @@ def write_files(files: DataFrame) -> None:
     A file appears under its name only when it is whole, so watchers never see part of one and a
     repeated task does no harm.
     """
-    _run(files.selectExpr("path", "binary(content) AS content").mapInArrow(_write, "path string"))
+    _run(files.selectExpr("path", "binary(content) AS content"), _write)
 
 
 def copy_files(spark: SparkSession, source: str, target: str, names: Collection[str]) -> None:
     """Copy the named files from one folder into another, each appearing only when it is whole."""
-    copy = partial(_copy, source=source, target=target)
-    _run(text_rows(spark, name=names).mapInArrow(copy, "name string"))
+    _run(text_rows(spark, name=names), partial(_copy, source=source, target=target))
 
 
 def move_files(
@@ -98,7 +90,7 @@ def move_files(
 ) -> None:
     """``Folder.move`` for very many files."""
     renames = text_rows(spark, source=targets.keys(), target=targets.values())
-    _run(renames.mapInArrow(partial(_move, folder=folder, missing_ok=missing_ok), renames.schema))
+    _run(renames, partial(_move, folder=folder, missing_ok=missing_ok))
 
 
 def text_rows(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
@@ -107,169 +99,64 @@ def text_rows(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(pa.table(arrays))
 
 
-def _with_content(files: DataFrame, read: Callable[[Batches], Batches]) -> DataFrame:
-    schema = StructType([*files.schema, StructField("content", BinaryType())])
-    return files.mapInArrow(read, schema).withColumn("content", F.expr("string(content)"))
+def _s3_settings(spark: SparkSession) -> dict[str, str]:
+    settings = spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix("fs.s3a.")
+    # Printing the names in the JVM takes one call, where iterating takes several per name.
+    names = settings.keySet().toString().strip("[]").split(", ")
+    wanted = (*_S3_OPTIONS, "connection.ssl.enabled")
+    return {name: settings[name] for name in names if name.endswith(wanted)}
 
 
-def _run(side_effects: DataFrame) -> None:
-    side_effects.write.format("noop").mode("append").save()
+def _run(rows: DataFrame, action: Callable[[pa.RecordBatch, Stores], None]) -> None:
+    def task(batches: Batches, stores: Stores) -> Batches:
+        for batch in batches:
+            action(batch, stores)
+        return iter(())
 
+    Stores.map(rows, task, rows.schema).write.format("noop").mode("append").save()
 
-def _only_files(entries: DataFrame) -> DataFrame:
-    return entries.where("size_bytes IS NOT NULL").selectExpr(
-        "path", "size_bytes", "timestamp_millis(modified_ms) AS modified_at"
-    )
 
+def _unfinished(folder: str) -> str:
+    return f"{folder}/.{uuid4().hex}{UNFINISHED}"
 
-class _Stores:
-    """A task's connections, one to each file system or bucket that it meets."""
-
-    def __init__(self) -> None:
-        self._open: dict[str, tuple[fs.FileSystem, str]] = {}
 
-    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", uri).groups("")
-        store = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if store not in self._open:
-            self._open[store] = fs.FileSystem.from_uri(store)
-        file_system, root = self._open[store]
-        return file_system, root.rstrip("/") + path
+def _write(batch: pa.RecordBatch, stores: Stores) -> None:
+    folders = set()
+    for uri, content in zip(batch["path"].to_pylist(), batch["content"]):
+        file_system, path = stores.locate(uri)
+        folder = posixpath.dirname(path)
+        if folder not in folders:
+            file_system.create_dir(folder)
+            folders.add(folder)
+        unfinished = _unfinished(folder)
+        with file_system.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content.as_buffer())
+        file_system.move(unfinished, path)
 
 
-def _entries(found: Iterable[tuple[str, fs.FileInfo]]) -> Batches:
-    """Paths with their size and time. Only a file has a size."""
-    for chunk in batched(found, _BATCH_ENTRIES):
-        infos = [info if info.is_file else None for _, info in chunk]
-        yield pa.record_batch(
-            {
-                "path": pa.array([uri for uri, _ in chunk], pa.string()),
-                "size_bytes": pa.array([info and info.size for info in infos], pa.int64()),
-                "modified_ms": pa.array(
-                    [info and info.mtime_ns // 1_000_000 for info in infos], pa.int64()
-                ),
-            }
+def _copy(batch: pa.RecordBatch, stores: Stores, source: str, target: str) -> None:
+    (from_system, from_folder), (to_system, to_folder) = map(stores.locate, (source, target))
+    for name in batch["name"].to_pylist():
+        unfinished = _unfinished(to_folder)
+        fs.copy_files(
+            f"{from_folder}/{name}",
+            unfinished,
+            source_filesystem=from_system,
+            destination_filesystem=to_system,
         )
+        to_system.move(unfinished, f"{to_folder}/{name}")
 
 
-def _expand(batches: Batches, recursive: bool) -> Batches:
-    """Pass files on, and replace each folder by its contents."""
-    stores = _Stores()
-    for batch in batches:
-        files = batch.filter(batch["size_bytes"].is_valid())
-        yield pa.record_batch(files.columns, names=files.column_names)
-        for uri in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-            file_system, folder = stores.locate(uri)
-            selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-            found = file_system.get_file_info(selector)
-            yield from _entries((uri + info.path.removeprefix(folder), info) for info in found)
-
-
-def _look_up(batches: Batches) -> Batches:
-    stores = _Stores()
-
-    def describe(uri: str) -> tuple[str, fs.FileInfo]:
-        file_system, path = stores.locate(uri)
+def _move(batch: pa.RecordBatch, stores: Stores, folder: str, missing_ok: bool) -> None:
+    file_system, root = stores.locate(folder)
+    sources, targets = batch["source"].to_pylist(), batch["target"].to_pylist()
+    for parent in set(map(posixpath.dirname, targets)):
+        file_system.create_dir(f"{root}/{parent}")
+    for source, target in zip(sources, targets):
+        paths = [f"{root}/{source}", f"{root}/{target}"]
         try:
-            return uri, file_system.get_file_info(path)
-        except OSError as error:
-            if error.errno != errno.ENAMETOOLONG:
+            file_system.move(*paths)
+        except OSError:
+            stayed, arrived = (info.is_file for info in file_system.get_file_info(paths))
+            if not arrived and (stayed or not missing_ok):
                 raise
-            return uri, fs.FileInfo(path, fs.FileType.NotFound)
-
-    for batch in batches:
-        yield from _entries(map(describe, batch["path"].to_pylist()))
-
-
-def _unpacked(file: pa.NativeFile, path: str) -> bytes:
-    codec = CODECS.get(path.rpartition(".")[2])
-    return pa.input_stream(file.read_buffer(), codec).read() if codec else file.read()
-
-
-def _sha256(file: pa.NativeFile, path: str) -> bytes:
-    return hashlib.file_digest(file, "sha256").hexdigest().encode()
-
-
-def _read(batches: Batches, content_of: Callable[[pa.NativeFile, str], bytes]) -> Batches:
-    stores = _Stores()
-    for batch in batches:
-        contents, held = [], 0
-        for count, uri in enumerate(batch["path"].to_pylist(), start=1):
-            file_system, path = stores.locate(uri)
-            with file_system.open_input_file(path) as file:
-                contents.append(content_of(file, path))
-            held += len(contents[-1])
-            if held >= _BATCH_BYTES or count == batch.num_rows:
-                rows = batch.slice(count - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held = [], 0
-
-
-def _read_pieces(batches: Batches, record: str) -> Batches:
-    stores = _Stores()
-    whole_records = re.compile(rb"(?:%b)?+(?:[\r\n]*+%b[\r\n])++" % (BOM_UTF8, record.encode()))
-    for batch in batches:
-        for row, uri in enumerate(batch["path"].to_pylist()):
-            file_system, path = stores.locate(uri)
-            with file_system.open_input_stream(path, buffer_size=_BATCH_BYTES) as stream:
-                for piece in _cut(stream, whole_records):
-                    yield batch.slice(row, 1).append_column("content", pa.array([piece]))
-
-
-def _cut(stream: pa.NativeFile, whole_records: re.Pattern[bytes]) -> Iterator[bytes]:
-    text = b""
-    while block := stream.read(max(_BATCH_BYTES, len(text))):
-        text += block
-        if found := whole_records.match(text):
-            yield found[0]
-            text = b"header\n" + text[found.end() :]
-    yield text
-
-
-def _write(batches: Batches) -> Batches:
-    stores, folders = _Stores(), set()
-    for batch in batches:
-        for uri, content in zip(batch["path"].to_pylist(), batch["content"]):
-            file_system, path = stores.locate(uri)
-            folder = posixpath.dirname(path)
-            if folder not in folders:
-                file_system.create_dir(folder)
-                folders.add(folder)
-            unfinished = f"{folder}/.{uuid4().hex}"
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content.as_buffer())
-            file_system.move(unfinished, path)
-        yield batch.select(["path"])
-
-
-def _copy(batches: Batches, source: str, target: str) -> Batches:
-    stores = _Stores()
-    (from_system, from_folder), (to_system, to_folder) = map(stores.locate, (source, target))
-    for batch in batches:
-        for name in batch["name"].to_pylist():
-            unfinished = f"{to_folder}/.{uuid4().hex}"
-            fs.copy_files(
-                f"{from_folder}/{name}",
-                unfinished,
-                source_filesystem=from_system,
-                destination_filesystem=to_system,
-            )
-            to_system.move(unfinished, f"{to_folder}/{name}")
-        yield batch
-
-
-def _move(batches: Batches, folder: str, missing_ok: bool) -> Batches:
-    file_system, root = _Stores().locate(folder)
-    for batch in batches:
-        sources, targets = batch["source"].to_pylist(), batch["target"].to_pylist()
-        for parent in set(map(posixpath.dirname, targets)):
-            file_system.create_dir(f"{root}/{parent}")
-        for source, target in zip(sources, targets):
-            paths = [f"{root}/{source}", f"{root}/{target}"]
-            try:
-                file_system.move(*paths)
-            except OSError:
-                stayed, arrived = (info.is_file for info in file_system.get_file_info(paths))
-                if not arrived and (stayed or not missing_ok):
-                    raise
-        yield batch

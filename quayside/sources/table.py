@@ -17,14 +17,7 @@ from pyspark.sql.types import StructType
 
 from quayside.folder import Folder, literal_path
 from quayside.operators.columns import align_columns
-from quayside.sources.publish import (
-    LEDGERS,
-    Change,
-    finish_pending,
-    is_published,
-    published_files,
-    published_ids,
-)
+from quayside.sources.publish import LEDGERS, Change, finish_pending, is_published, published_files
 
 log = logging.getLogger(__name__)
 
@@ -77,11 +70,6 @@ def has_load(spark: SparkSession, table: str, load_id: str) -> bool:
     return is_published(_open(spark, table), load_id)
 
 
-def load_ids(spark: SparkSession, table: str) -> set[str]:
-    """The ids of all loads that a table has taken."""
-    return published_ids(_open(spark, table))
-
-
 def read_load(spark: SparkSession, table: str, load_id: str) -> DataFrame:
     """The rows that one load added. Fails once a rewrite has replaced the load's files."""
     folder = _open(spark, table)
@@ -98,13 +86,18 @@ def read_unshared(spark: SparkSession, table: str, other: str) -> DataFrame:
 
 
 def append_or_create(
-    batch: DataFrame, table: str, load_id: str | None = None, ledgers: Ledgers | None = None
+    batch: DataFrame,
+    table: str,
+    load_id: str | None = None,
+    ledgers: Ledgers | None = None,
+    before_publish: Callable[[], object] = lambda: None,
 ) -> LoadResult:
     """Add a batch to a table, creating the table if it is missing. Stored rows are not rewritten.
 
     Columns are matched by name; any other difference raises ``SchemaMismatch`` before a row is
     written. A ``load_id`` that the table has taken before adds nothing, which makes retries safe.
-    ``ledgers`` are entries for ``read_ledger``, recorded together with the rows.
+    ``ledgers`` are entries for ``read_ledger``, recorded together with the rows. ``before_publish``
+    is called when the batch has been accepted and written aside, but the table is still as it was.
     """
     folder = _open(batch.sparkSession, table)
     sample = _any_file(folder)
@@ -116,6 +109,7 @@ def append_or_create(
     with Change(folder, load_id) as change:
         rows_added = change.add_rows(batch, skip_empty=sample is not None)
         _record(change, ledgers)
+        before_publish()
     log.info("%s: %s, %d rows", table, "appended" if sample else "first load", rows_added)
     return LoadResult(first_load=sample is None, rows_added=rows_added)
 

@@ -1,16 +1,21 @@
 """Starting a stream, and applying a batch job to each of its micro-batches exactly once."""
 
+import re
 from collections.abc import Callable
+from datetime import datetime
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from quayside.folder import Folder
+from quayside.folder import Folder, literal_path
 from quayside.scratch import scratch_scope
-from quayside.sources.table import LoadResult, load_ids
+from quayside.sources.table import LoadResult
 
 _BATCH = "micro_batch"
+_LOADED = "_loaded"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: float | None) -> StreamingQuery:
@@ -23,47 +28,57 @@ def start(writer: DataStreamWriter, checkpoint: str, every: float | None) -> Str
 
 def load_micro_batches(
     work: DataFrame,
-    table: str,
     checkpoint: str,
     load: Callable[[DataFrame, str], LoadResult],
     every: float | None = None,
 ) -> int:
     """Call ``load(micro_batch, load_id)`` until the stream ``work`` ends; count the rows added.
 
-    Spark's file sink first commits each micro-batch to a journal, which stays small because
-    ``work`` names files rather than holding their rows. ``load`` must add to ``table`` under the id
-    it is given, which is how a restart tells the finished micro-batches from the rest. Unlike
-    ``foreachBatch``, this opens no port for calls from the JVM back into Python, and ``load`` can
-    read a micro-batch several times without the stream computing it again.
+    Spark's file sink first commits each micro-batch to a folder of a journal, which stays small
+    because ``work`` names files rather than holding their rows. A folder is filed away once it is
+    loaded, so a trigger sees only what waits, however old the stream is. After a stop, ``load`` may
+    be called with the same id again and must then add nothing. Unlike ``foreachBatch``, this opens
+    no port for calls from the JVM back into Python.
     """
-    spark = work.sparkSession
-    journal = Folder(spark, f"{checkpoint}/journal")
+    journal = Folder(work.sparkSession, f"{checkpoint}/journal")
     # In a stream the current timestamp is that of the micro-batch, the same again on a replay.
     numbered = work.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
     writer = numbered.writeStream.format("parquet").partitionBy(_BATCH).option("path", journal.uri)
     query = start(writer, f"{checkpoint}/progress", every)
 
-    def load_waiting(done: set[str]) -> int:
-        numbers = sorted(int(name.removeprefix(f"{_BATCH}=")) for name in journal.names())
-        stream_id, rows_added = query.id, 0
-        for number in numbers:
-            if (load_id := f"{stream_id}-{number}") in done:
-                continue
-            # Spark consults the sink's list of committed files only if the path is not escaped.
-            committed = spark.read.schema(numbered.schema).parquet(journal.uri)
-            micro_batch = committed.where(f"{_BATCH} = {number}").drop(_BATCH)
-            # A micro-batch that is still being written shows no rows yet.
-            if not micro_batch.isEmpty():
+    def load_waiting(committed_until: float) -> int:
+        rows_added = 0
+        for name in journal.names():
+            if (number := int(name.removeprefix(f"{_BATCH}="))) < committed_until:
                 with scratch_scope():
-                    rows_added += load(micro_batch, load_id).rows_added
-                done.add(load_id)
+                    micro_batch = _read_committed(journal, name, work.schema)
+                    rows_added += load(micro_batch, f"{query.id}-{number}").rows_added
+                journal.move({name: f"{_LOADED}/{name}"})
         return rows_added
 
     try:
-        rows_added, done = 0, load_ids(spark, table)
+        rows_added = 0
         while every is not None and not query.awaitTermination(every):
-            rows_added += load_waiting(done)
+            rows_added += load_waiting(_last_commit(query))
         query.awaitTermination()
-        return rows_added + load_waiting(done)
+        return rows_added + load_waiting(inf if every is None else _last_commit(query))
     finally:
         query.stop()
+
+
+def _last_commit(query: StreamingQuery) -> float:
+    """When the last whole trigger ended, in milliseconds. All earlier micro-batches are committed."""
+    progress = query.lastProgress
+    if progress is None:
+        return -inf
+    return datetime.fromisoformat(progress.timestamp).timestamp() * 1000 + progress.batchDuration
+
+
+def _read_committed(journal: Folder, name: str, schema: StructType) -> DataFrame:
+    """One folder of the journal. Only if a task left two files must the sink's index decide."""
+    tasks = [re.search(r"part-(\d+)", file)[1] for file in journal.names(name)]
+    reader = journal.spark.read.schema(schema)
+    if len(set(tasks)) == len(tasks):
+        return reader.parquet(literal_path(journal.child(name)))
+    # Spark consults the sink's list of committed files only if the path is not escaped.
+    return reader.parquet(journal.uri).where(name).drop(_BATCH)

@@ -4,7 +4,9 @@ The streams add to ordinary tables, which may hold earlier loads and can be snap
 between runs. Each job returns the number of rows that it added.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from quayside.functions.objects import event_instant
 from quayside.operators.columns import stamp_ingest_time
 from quayside.operators.notifications import announcements, with_plain_keys
 from quayside.operators.uploads import resolve_uploads
-from quayside.plans.batch import business_rows
+from quayside.plans.batch import business_rows, taken
 from quayside.plans.previews import find_new_rows_per_file
 from quayside.plans.triggered import load_resolved
 from quayside.schemas import ARTIST_CSV, OBJECT
@@ -36,13 +38,12 @@ def ingest_stream(
     every: float | None = None,
     max_files: int | None = None,
 ) -> int:
-    """Append every row of each arriving upload, stamped with the processing time."""
+    """Append every row of each arriving upload, stamped with the processing time.
 
-    def load(uploads: DataFrame, load_id: str) -> LoadResult:
-        rows = business_rows(CsvFiles.fetch(uploads), layout, quoting)
-        return append_or_create(stamp_ingest_time(rows), table, load_id)
-
-    return load_micro_batches(landing.arrivals(max_files), table, checkpoint, load, every)
+    With ``max_files``, a backlog is stored in steps of about that many files.
+    """
+    rows_of = partial(business_rows, layout=layout, quoting=quoting)
+    return _load_arrivals(landing, table, checkpoint, rows_of, every, max_files)
 
 
 def ingest_new_rows_stream(
@@ -58,12 +59,8 @@ def ingest_new_rows_stream(
 
     The table itself is the memory of what has been seen, so the stream keeps no state.
     """
-
-    def load(uploads: DataFrame, load_id: str) -> LoadResult:
-        rows = find_new_rows_per_file(CsvFiles.fetch(uploads), table, layout)
-        return append_or_create(stamp_ingest_time(rows), table, load_id)
-
-    return load_micro_batches(landing.arrivals(max_files), table, checkpoint, load, every)
+    rows_of = partial(find_new_rows_per_file, table=table, layout=layout)
+    return _load_arrivals(landing, table, checkpoint, rows_of, every, max_files)
 
 
 def ingest_notified_stream(
@@ -94,7 +91,26 @@ def ingest_notified_stream(
         return load_resolved(resolved, table, failures, at, layout, load_id=load_id)
 
     first_sightings = _drop_nearby_repeats(events).dropDuplicates()
-    return load_micro_batches(first_sightings, table, checkpoint, load, every)
+    return load_micro_batches(first_sightings, checkpoint, load, every)
+
+
+def _load_arrivals(
+    landing: Landing,
+    table: str,
+    checkpoint: str,
+    rows_of: Callable[[CsvFiles], DataFrame],
+    every: float | None,
+    max_files: int | None,
+) -> int:
+    def load(uploads: DataFrame, load_id: str) -> LoadResult:
+        steps, rows_added = ceil(uploads.count() / max_files) if max_files else 1, 0
+        for step in range(steps):
+            part = uploads.where(f"pmod(xxhash64(path), {steps}) = {step}")
+            rows = stamp_ingest_time(rows_of(CsvFiles.fetch(part)))
+            rows_added += append_or_create(rows, table, f"{load_id}-{step}", taken(part)).rows_added
+        return LoadResult(first_load=False, rows_added=rows_added)
+
+    return load_micro_batches(landing.arrivals(), checkpoint, load, every)
 
 
 def _drop_nearby_repeats(events: DataFrame) -> DataFrame:

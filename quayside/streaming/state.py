@@ -23,8 +23,8 @@ from quayside.streaming.batches import start
 def track_category_totals(
     upload_stream: DataFrame, checkpoint: str, every: float | None = None
 ) -> StreamingQuery:
-    """Start counting files and rows per category, from a stream of uploads with their content."""
-    files = tag_category(CsvFiles.from_rows(upload_stream).with_header().describe())
+    """Start counting files and rows per category, from a landing area's ``arrivals``."""
+    files = tag_category(CsvFiles(upload_stream).with_line_count().describe())
     totals = files.groupBy(CATEGORY).agg(F.count("*"), F.sum("data_lines"), F.max("landed_at"))
     return _keep_in_state(totals, checkpoint, every)
 

@@ -109,7 +109,10 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     names, rows = run_sql(sql, data_dir)
     assert result.columns == names
-    found, expected = bag(result), Counter(rows)
+    found, expected = (
+        Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in side)
+        for side in (rows_of(result), rows)
+    )
     assert (list(found - expected)[:3], list(expected - found)[:3]) == ([], [])
 
 
@@ -152,7 +155,7 @@ class Dock:
     def land(self, files, at=None, bucket="in"):
         """Upload contents by key to the versioned folder."""
         rows = [(next(self._file_ids), bucket, key, at or day(1), files[key]) for key in files]
-        self.landing.land(frame(self.spark, rows, UPLOAD_RECORD), shards=2)
+        self.landing.land(frame(self.spark, rows, UPLOAD_RECORD))
 
     def put(self, files, at=None, bucket="in"):
         """Write contents by key as plain files, and return their bucket as a landing area."""

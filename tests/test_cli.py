@@ -43,6 +43,14 @@ def test_a_job_runs_on_two_descriptors_and_can_be_rolled_back(dock, capsys):
     assert dock.titles() == ["old"]
 
 
+def test_one_notification_loads_its_object(dock, capsys):
+    dock.put({"pop_a.csv": songs("a"), "event.json": body(record("pop_a.csv"), indent=2)})
+    places = {"buckets": dock.path("store/in"), "table": dock.table}
+    run("handle_upload_event", document=dock.path("store/in/event.json"), layout=LAYOUT, **places)
+    assert "status='loaded'" in capsys.readouterr().out
+    assert dock.titles() == ["a"]
+
+
 def test_a_refusal_ends_the_job_with_its_reason(dock):
     dock.store("old")
     dock.put({"pop_a.csv": songs("a")})

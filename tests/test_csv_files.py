@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.folder import literal_path
 from quayside.functions.csv_text import Quoting
+from quayside.plans.audits import damaged_uploads
+from quayside.plans.loads import ingest_files
 from quayside.schemas import ARTIST_CSV, UPLOAD_RECORD
-from quayside.sources import csv_files, store
+from quayside.sources import contents, csv_files
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.readers import read_csv_inferred, read_csv_strings, read_csv_typed
 from tests import awkward
@@ -20,7 +22,8 @@ READINGS = {
     "typed": lambda files: files.typed(ARTIST_CSV).select("file_id", *ARTIST_CSV.names),
     "strings": lambda files: files.strings(["_c0", "followers"]).select("_c0", "followers"),
     "lines": lambda files: files.lines(mark_files=True).select("object_key", "line"),
-    "headers": lambda files: files.with_header().describe().select("header_line", "data_lines"),
+    "headers": lambda files: files.with_header().describe().select("file_id", "header_line"),
+    "counts": lambda files: files.with_line_count().describe().select("file_id", "data_lines"),
 }
 
 
@@ -34,7 +37,7 @@ def tiny_splits(monkeypatch, settings):
 @pytest.mark.parametrize("reading", READINGS)
 def test_split_files_read_like_whole_ones(spark, dock, tiny_splits, reading):
     uploads = frame(spark, awkward.TABLES["landed_files"], UPLOAD_RECORD)
-    dock.landing.land(uploads, shards=2)
+    dock.landing.land(uploads)
     split = CsvFiles.fetch(dock.landing.uploads())
     read = READINGS[reading]
     assert split.large_paths
@@ -43,10 +46,21 @@ def test_split_files_read_like_whole_ones(spark, dock, tiny_splits, reading):
     assert bag(read(CsvFiles.from_rows(uploads))) == whole
 
 
+@pytest.mark.parametrize("reading", READINGS)
+def test_files_in_pieces_read_like_whole_ones(spark, dock, monkeypatch, reading):
+    monkeypatch.setattr(contents, "_PIECE_BYTES", 2)
+    monkeypatch.setattr(contents, "_HEADER_BYTES", 1)
+    uploads = frame(spark, awkward.TABLES["landed_files"], UPLOAD_RECORD)
+    dock.landing.land(uploads)
+    pieces, whole = (bag(READINGS[reading](f)) for f in (dock.landing.files(), CsvFiles(uploads)))
+    assert set(pieces) == set(whole)
+    assert pieces == whole or reading == "lines"
+
+
 def test_large_spreadsheet_exports_read_like_small_ones(spark, dock, monkeypatch, tiny_splits):
-    monkeypatch.setattr(store, "_BATCH_BYTES", 2)
+    monkeypatch.setattr(contents, "_PIECE_BYTES", 2)
     uploads = frame(spark, awkward.TABLES["quoted_files"], UPLOAD_RECORD)
-    dock.landing.land(uploads, shards=2)
+    dock.landing.land(uploads)
     large, small = (
         bag(files.typed(ARTIST_CSV, Quoting.DOUBLED), *ARTIST_CSV.names)
         for files in (dock.landing.files(), CsvFiles(uploads))
@@ -56,7 +70,7 @@ def test_large_spreadsheet_exports_read_like_small_ones(spark, dock, monkeypatch
 
 def test_one_huge_row_of_content_is_parsed_by_many_tasks(spark, tiny_splits, many_tasks):
     uploads = frame(spark, [(songs(*range(400)),)], "content string")
-    assert largest_share(CsvFiles.from_rows(uploads).typed(SONGS)) < 0.2
+    assert largest_share(CsvFiles.from_rows(uploads, spread=True).typed(SONGS)) < 0.2
 
 
 def test_a_large_load_is_dealt_out_evenly_in_key_order(dock, monkeypatch, many_tasks):
@@ -82,6 +96,66 @@ def test_compressed_files_are_unpacked(spark, dock, quoting):
     assert not fetched.large_paths
 
 
+@pytest.mark.parametrize("whole_file_bytes", [4, 1 << 20])
+def test_no_name_hides_a_file_or_decides_its_codec(spark, dock, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    files = {name: songs(name) for name in ("_a.csv", ".b", "_in/c", "plain.gz")}
+    dock.put({**files, "packed.csv": gzip.compress(songs("packed.csv").encode())})
+    folder, expected = literal_path(dock.path("store")), {(n,): 1 for n in [*files, "packed.csv"]}
+    assert bag(read_csv_typed(spark, folder, SONGS), "title") == expected
+    assert bag(read_csv_strings(spark, folder), "title") == expected
+    assert bag(read_csv_inferred(spark, folder), "title") == expected
+    with pytest.raises(ValueError, match="would pass over"):
+        read_csv_strings(spark, folder, sep=";")
+
+
+def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(dock, caplog):
+    # Both archives are damaged on purpose.
+    packed = gzip.compress(songs("lost").encode())
+    bucket = dock.put({"a": songs("a"), "cut.gz": packed[:25], "noise.gz": packed[:10] + b"\xff" * 9})
+    ingest_files(bucket, dock.table, layout=SONGS)
+    assert dock.titles() == ["a"]
+    assert "cut.gz cannot be unpacked" in caplog.text
+    assert set(bag(damaged_uploads(bucket), "object_key")) == {("cut.gz",), ("noise.gz",)}
+
+
+def test_an_archive_is_unpacked_in_pieces_and_a_header_ends_the_reading(dock, monkeypatch):
+    monkeypatch.setattr(contents, "_PIECE_BYTES", 50_000)
+    packed = gzip.compress(songs(*["same"] * 100_000).encode())
+    bucket = dock.put({"a.gz": packed})
+    assert contents.read_pieces(bucket.uploads()).where("length(content) > 60000").isEmpty()
+    assert bucket.files().typed(SONGS).count() == 100_000
+    # Cut off on purpose, but far beyond the header.
+    headed = dock.put({"a.gz": packed[:-100]}).files().with_header()
+    assert rows_of(headed.describe(), "header_line") == [(",title,plays",)]
+
+
+@pytest.mark.parametrize(
+    ("patterns", "expected"),
+    [
+        (["*.csv"], "_b.csv a.csv"),
+        (["a.csv", "?.*"], "a.csv c.txt"),
+        (["202[!5]/{d,x}*"], "2024/d[1].csv"),
+        (["2024/d\\[1\\].csv", "2025/"], "2024/d[1].csv 2025/e.csv"),
+    ],
+)
+def test_glob_patterns_choose_each_file_once(spark, dock, patterns, expected):
+    dock.put({n: songs(n) for n in ("a.csv", "_b.csv", "c.txt", "2024/d[1].csv", "2025/e.csv")})
+    paths = [f"{literal_path(dock.path('store/in'))}/{pattern}" for pattern in patterns]
+    assert sorted(rows_of(read_csv_typed(spark, paths, SONGS), "title")) == [*zip(expected.split())]
+
+
+def test_a_cell_does_not_depend_on_the_length_of_its_line(spark):
+    # Made-up cells whose quoting is malformed.
+    cells = [r'"a\\b"', '"a""b"', '"a"b', r'"a\b"', 'a"b', '"a\x00b"', r'"a\""']
+    files = [
+        (padding, "header\n" + "".join(f"{n},{c},1,{'x' * padding}\n" for n, c in enumerate(cells)))
+        for padding in (0, 30_000)
+    ]
+    rows = CsvFiles(frame(spark, files, "padding int, content string")).typed(SONGS)
+    assert set(bag(rows, *SONGS.names).values()) == {2}
+
+
 def test_bytes_that_are_not_utf8_spoil_only_their_cell(dock):
     # Made up: a Latin-1 letter in a UTF-8 file.
     landing = dock.put({"a.csv": b",title,plays\n0,caf\xe9,1\n1,ok,2\n"})

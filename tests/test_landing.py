@@ -1,11 +1,16 @@
 """Landing areas: what they list, and what they let a message reach."""
 
+import pyarrow as pa
 import pytest
 
+from quayside.operators.notifications import summarize_deliveries
 from quayside.plans.audits import list_landed_files
-from quayside.sources import landing as landing_module
+from quayside.plans.previews import file_load_status
+from quayside.sources import listing
 from quayside.sources.landing import Buckets
-from tests.support import SONGS, bag, day, frame, songs
+from quayside.sources.notifications import read_notifications
+from quayside.sources.store import Stores
+from tests.support import SONGS, bag, body, day, frame, record, rows_of, songs
 
 KEYS = ["_a.csv", ".b", "2024/é +%20[1]{*}.csv", "x@y~,z", "plain"]
 
@@ -25,12 +30,59 @@ def test_a_versioned_folder_takes_any_key_and_lists_the_latest_upload(dock):
     assert dock.landing.files().describe().count() == 2 * len(keys)
 
 
-def test_a_crowded_folder_gives_the_same_rows_as_a_small_one(dock, monkeypatch):
-    dock.land({key: songs(at) for at, key in enumerate(KEYS)})
-    scanned = bag(dock.landing.files().typed(SONGS), "object_key", "title")
-    monkeypatch.setattr(landing_module, "_MAX_SCANNED_FILES", 0)
-    assert bag(dock.landing.files().typed(SONGS), "object_key", "title") == scanned
-    assert scanned.total() == len(KEYS)
+def test_empty_uploads_are_reported_like_any_others(dock):
+    files = {"_a": songs("a"), "pop_empty": ""}
+    dock.land(files)
+    for landing in (dock.landing, dock.put(files)):
+        status = file_load_status(landing.files(), dock.table, SONGS)
+        assert set(bag(status, "language_category", "n_rows")) == {("", 1), ("pop", 0)}
+
+
+def test_a_flat_bucket_is_listed_page_by_page(dock, monkeypatch):
+    monkeypatch.setattr(listing, "_PAGE_ENTRIES", 3)
+    assert dock.put(dict.fromkeys("abcdefghij", "")).uploads().count() == 10
+
+
+def test_a_ready_inventory_takes_the_place_of_a_listing(spark, dock):
+    listed = dock.put({"a": songs("a"), "b": songs("b")})
+    inventory = list_landed_files(listed).where("object_key = 'a'")
+    bucket = Buckets(spark, dock.path("store") + "/", ["in"], inventory)
+    assert rows_of(bucket.uploads()) == rows_of(listed.uploads().where("object_key = 'a'"))
+
+
+def test_a_lookup_in_a_versioned_folder_lists_only_its_objects(spark, dock):
+    for _ in range(2):
+        dock.land(dict.fromkeys(KEYS, ""))
+    named = frame(spark, [("in", "plain"), ("in", None)], "bucket_name string, object_key string")
+    assert bag(dock.landing.uploads(named), "object_key") == {("plain",): 2}
+
+
+def test_every_message_file_is_a_delivery_and_none_can_vouch_for_itself(spark, dock):
+    message = body(record("a"))
+    # Made up to close the envelope in which a body is parsed.
+    forged = [f'{message}],"{member}":{len(message) + 15}}}' for member in ("length", "digest")]
+    dock.put({"1.json": message, "2.json": "", "_3.json": message, "4": forged[0], "5": forged[1]})
+    summary = summarize_deliveries(read_notifications(spark, dock.path("store/in")))
+    assert bag(summary, "status") == {("ok",): 2, ("unreadable",): 3}
+
+
+def test_the_sessions_store_settings_reach_the_tasks(spark):
+    # Made-up credentials and addresses. Nothing is connected to.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.access.key", "made-up-id")
+    session.conf.set("fs.s3a.secret.key", "made-up-secret")
+    session.conf.set("fs.s3a.endpoint", "all.invalid")
+    session.conf.set("fs.s3a.endpoint.region", "nowhere-1")
+    session.conf.set("fs.s3a.bucket.in.endpoint", "own.invalid")
+
+    def describe(batches, stores):
+        file_system, path = stores.locate("s3a://in/a b.csv")
+        options = file_system.__reduce__()[1][0]
+        names = ["access_key", "secret_key", "endpoint_override", "region"]
+        yield pa.record_batch({"value": [path, *map(options.get, names)]})
+
+    found = rows_of(Stores.map(session.range(0, 1, 1, 1), describe, "value string"))
+    assert found == [*zip(["in/a b.csv", "made-up-id", "made-up-secret", "own.invalid", "nowhere-1"])]
 
 
 def test_a_message_cannot_reach_beyond_the_allowed_buckets(spark, dock):

@@ -2,7 +2,10 @@
 
 from datetime import UTC, datetime
 
-from quayside.plans import checked, loads, previews, sheets
+import pytest
+
+from quayside.operators.columns import SchemaMismatch
+from quayside.plans import checked, loads, merges, previews, sheets
 from quayside.sources.table import LoadResult
 from tests.support import SONGS, bag, day, plan_of, rows_of, songs
 
@@ -34,6 +37,34 @@ def test_the_snapshot_shows_the_table_before_the_load_even_after_a_retry(dock):
     assert dock.titles("ReadOnly__songs") == ["old"]
 
 
+def test_a_refused_load_leaves_the_snapshot_as_it_was(dock):
+    dock.store("good")
+    bucket = dock.put({"pop_a.csv": songs("bad")})
+    loads.ingest_files(bucket, dock.table, layout=SONGS, take_snapshot=True)
+    with pytest.raises(SchemaMismatch):
+        loads.ingest_files(bucket, dock.table, take_snapshot=True)
+    assert dock.titles("ReadOnly__songs") == ["good"]
+
+
+@pytest.mark.parametrize(
+    ("job", "third"),
+    [
+        (loads.ingest_files, None),
+        (loads.ingest_new_rows, None),
+        (checked.ingest_header_checked, "report"),
+        (checked.ingest_by_header_name, "report"),
+        (checked.ingest_with_quarantine, "report"),
+        (merges.reload_category, "category"),
+    ],
+)
+def test_nothing_is_pending_after_any_other_load(dock, job, third):
+    bucket = dock.put({"pop_a.csv": songs("a"), "pop_empty": ""})
+    arguments = {None: [], "report": [dock.path("report")], "category": ["pop"]}[third]
+    job(bucket, dock.table, *arguments, layout=SONGS)
+    assert loads.ingest_pending(bucket, dock.table, layout=SONGS) == []
+    assert loads.ingest_files(bucket, dock.table, layout=SONGS).table_rows == 2
+
+
 def test_only_surplus_copies_are_new_and_a_second_run_adds_nothing(dock):
     dock.store("a", "b")
     dock.land({"pop_a.csv": songs("a", "a", "a"), "folk_a.csv": songs("b")})
@@ -119,6 +150,22 @@ def test_converting_sheets_replaces_the_table_and_reports_the_rest(dock):
     assert rows_of(dock.read("rest"), "object_key", "header_line") == [("c", ",mass")]
 
 
+def test_unknown_sheets_get_a_table_per_layout_and_refusals_their_reason(dock):
+    files = {"a": ', "Mass (kg)",file_id\n7, 1\n', "b": "row_id,Mass__kg_,file_id\n2,3,x,more\n"}
+    bucket = dock.put({**files, "c": "n\n9\n", "d": "a b,A(B,c\n1,2,3\n", "e": ""})
+    for replaced in (0, 2):
+        result = sheets.convert_unknown_csv(bucket, dock.path("sheets"), dock.path("report"))
+        assert (result.files_replaced, result.rows_written) == (replaced, 3)
+
+    report = dock.read("report")
+    tables = dict(rows_of(report, "object_key", "table_name"))
+    masses = dock.read(f"sheets/{tables['a']}").drop("file id")
+    assert masses.columns == ["row_id", "Mass__kg_", "file_id"]
+    assert bag(masses) == {("7", " 1", None): 1, ("2", "3", "x"): 1}
+    refused = rows_of(report.where("table_name IS NULL"), "reason", "colliding_names")
+    assert sorted(refused) == [("colliding_names", ["a_b", "A_B"]), ("no_header", None)]
+
+
 def test_each_data_set_is_delivered_with_its_own_types(spark, dock):
     dock.land({"a": "n,ok\n1,true\n2\n", "b": "n,ok\n2.5,FALSE,more\n", "c": "n\n-3\n"})
     sheets.convert_inferred_csv(dock.landing, dock.table, dock.path("types"))

@@ -1,7 +1,10 @@
 """Snapshots, repairs and rewrites."""
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 
+from quayside.operators import ordering
 from quayside.plans import maintenance
 from quayside.sources.table import overwrite_table, read_unshared, rewrite_table
 from tests.support import SONG_TABLE, bag, day, frame, rows_of
@@ -97,3 +100,30 @@ def test_a_verified_copy_needs_a_new_folder(spark, dock):
     assert rows_of(counts) == [(3, 3, 2, 0, 0)]
     with pytest.raises(FileExistsError):
         maintenance.verify_table_copy(spark, dock.table, dock.path("copy"))
+
+
+def test_replaced_files_expire_by_the_time_of_their_replacement(spark, dock):
+    dock.store("a", "a")
+    [replaced] = dock.files()
+    assert maintenance.list_replaced_files(spark, dock.table).isEmpty()
+    maintenance.deduplicate_table(spark, dock.table)
+    for days, expired in [(6, False), (8, True)]:
+        later = datetime.now(UTC) + timedelta(days)
+        listed = maintenance.list_replaced_files(spark, dock.table, 7, later)
+        assert rows_of(listed.selectExpr("split_part(path, '/', -1)", "expired")) == [
+            (replaced, expired)
+        ]
+
+
+@pytest.mark.parametrize("window_rows", [0, 100])
+def test_a_value_that_returns_starts_a_new_version(spark, dock, monkeypatch, window_rows):
+    monkeypatch.setattr(ordering, "_WINDOW_ROWS", window_rows)
+    seen = [(None, 1), (None, 2), (5, 3), (4, 3), (None, 6), (None, 6)]
+    rows = [("a", plays, "pop", day(number)) for plays, number in seen] + [(None, 1, "pop", day(4))]
+    overwrite_table(frame(spark, rows, SONG_TABLE), dock.table)
+    maintenance.write_change_history(spark, dock.table, dock.path("history"), artist="title")
+    assert bag(dock.read("history"), "plays", "valid_from", "valid_to", "n_loads") == {
+        (None, day(1), day(3), 2): 1,
+        (5, day(3), day(6), 1): 1,
+        (None, day(6), None, 1): 1,
+    }

@@ -1,6 +1,7 @@
 """Loads that replace rows."""
 
-from quayside.plans import merges
+from quayside.plans import loads, maintenance, merges
+from quayside.sources.table import RewriteResult
 from tests.support import SONG_TABLE, SONGS, bag, body, day, deliveries, frame, record, songs
 
 
@@ -50,3 +51,32 @@ def test_an_upsert_takes_the_newest_row_whole(spark, dock):
     merges.upsert_files(dock.landing, dock.table, layout=SONGS, key=["title"])
     expected = [("kept", 5), ("updated", None), ("tied", 6), ("new", 1)]
     assert bag(dock.read(), "title", "plays") == dict.fromkeys(expected, 1)
+
+
+def test_an_upsert_rewrites_only_the_files_in_which_a_row_loses(spark, dock, many_tasks):
+    def upsert(rows):
+        batch = frame(spark, rows, SONG_TABLE)
+        return merges.upsert_rows(batch, dock.table, ["language_category", "title"])
+
+    rows = [(f"song {number}", 1, f"style {number % 4}", day(2)) for number in range(400)]
+    upsert(rows)
+    files = dock.files()
+    assert len(files) == 8
+    assert upsert([*rows[:100], ("song 7", 9, "style 3", day(1))]) == RewriteResult(0, 0)
+    assert dock.files() == files
+    assert upsert([*rows[:100], ("song 7", 9, "style 3", day(3))]).files_replaced == 1
+    assert bag(dock.read(), "plays") == {(1,): 399, (9,): 1}
+
+
+def test_a_reload_spares_most_files_after_a_mixed_load_and_after_compaction(spark, dock):
+    def share_replaced(category):
+        files = len(dock.files())
+        return merges.reload_category(bucket, dock.table, category, layout=SONGS).files_replaced / files
+
+    bucket = dock.put({f"style{number % 20}_{number}": songs(number) for number in range(300)})
+    for _ in range(3):
+        loads.ingest_files(bucket, dock.table, layout=SONGS)
+    assert share_replaced("style0") <= 1 / 2
+    small_bytes = sum(file.stat().st_size for file in dock.root.glob("songs/*.parquet"))
+    maintenance.compact_table(spark, dock.table, small_bytes // 4)
+    assert share_replaced("style9") <= 1 / 2

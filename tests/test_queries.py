@@ -21,13 +21,14 @@ QUERIES = {
 # Limits so low that a small data set takes the paths that a very large one would.
 LOW_LIMITS = {
     "quayside.operators.inference._MAX_BROADCAST_BYTES": 0,
+    "quayside.operators.ordering._WINDOW_ROWS": 0,
     "quayside.operators.skew.PIECE_ROWS": 3,
     "quayside.plans.previews._LARGE_TABLE_BYTES": 0,
     "quayside.plans.previews._TABLE_TO_FILES": 0,
+    "quayside.sources.contents._PIECE_BYTES": 700,
     "quayside.sources.csv_files.WHOLE_FILE_BYTES": 3_000,
     "quayside.sources.csv_files._LARGE_LOAD_TASKS": 1,
     "quayside.sources.csv_files._TASK_BYTES": 400_000,
-    "quayside.sources.landing._MAX_SCANNED_FILES": 0,
     "quayside.sources.publish._MAX_DIRECT_RENAMES": 20,
 }
 

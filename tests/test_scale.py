@@ -1,21 +1,51 @@
 """What must hold for a job to survive large and skewed data: its plan and its tasks' shares."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import inference, setops, skew
 from quayside.operators.sql import except_all_sql
 from quayside.plans.batch import stamped_rows
-from quayside.queries import comparing, events, inspecting
+from quayside.queries import comparing, events, inspecting, reading
 from tests.support import SONGS, bag, day, frame, largest_share, plan_of, rows_of, songs
 
 
-def test_a_plain_load_needs_neither_a_shuffle_nor_python(dock):
-    dock.land({"pop_a.csv": songs("a")})
-    plan = plan_of(stamped_rows(dock.landing.files(), day(1), SONGS).where("plays > 0"))
-    assert "Exchange" not in plan
-    assert "Python" not in plan and "Arrow" not in plan
-    assert plan.count("from_csv") == 1
+def final_plan(df):
+    df.collect()
+    return plan_of(df).partition("== Initial Plan ==")[0]
+
+
+def test_a_plain_load_shuffles_only_names_and_parses_in_the_jvm(dock):
+    bucket = dock.put({f"pop_{number}.csv": songs("a") for number in range(100)})
+    plan = plan_of(stamped_rows(bucket.files(), day(1), SONGS).where("plays > 0"))
+    after_reading, before_reading = plan.split("MapInArrow")
+    assert "Exchange" not in after_reading and "Python" not in after_reading
+    assert before_reading.count("Exchange") == 1
+    assert plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        comparing.find_dropped_rows,
+        comparing.category_first_by_name,
+        reading.cell_error_profile,
+        reading.rename_index,
+        reading.tag_category,
+    ],
+)
+def test_recorded_contents_are_scanned_once(spark, data_dir, query):
+    assert len(re.findall(r"FileScan parquet \[[^]]*content", final_plan(query(spark, data_dir)))) == 1
+
+
+def test_surplus_rows_and_running_totals_are_not_shuffled_needlessly(spark, data_dir):
+    surplus = final_plan(comparing.find_new_rows_sql(spark, data_dir))
+    assert len(re.findall(r"- Exchange (?:hash|RoundRobin)", surplus)) <= 2
+    assert len(re.findall(r"- Exchange hash", surplus)) == 1
+    # By row and load, by row, and the small result by load.
+    assert plan_of(inspecting.load_novelty_report(spark, data_dir)).count("Exchange") == 3
 
 
 def test_filters_and_projections_reach_the_scan(spark, data_dir, settings):

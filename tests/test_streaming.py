@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.errors import PythonException
 
+from quayside.plans.loads import ingest_pending
 from quayside.plans.maintenance import compact_table
 from quayside.sources.notifications import stream_notifications
 from quayside.sources.table import append_or_create
@@ -36,6 +37,18 @@ def test_a_restart_loads_only_new_files_into_a_table_that_others_change(spark, d
     assert dock.titles() == ["a", "b", "before", "c", "c"]
 
 
+@pytest.mark.parametrize("job", [loads.ingest_stream, loads.ingest_new_rows_stream])
+def test_every_upload_to_a_plain_bucket_arrives_once_and_only_what_waits_is_read(dock, job):
+    def run(files, at):
+        return job(dock.put(files, at), dock.table, dock.path("saved"), layout=SONGS)
+
+    assert run({"pop_a.csv": songs("a"), "_x.csv": songs("x"), "empty": ""}, day(1)) == 2
+    assert run({"pop_a.csv": songs("b")}, day(2)) == 1
+    assert dock.titles() == ["a", "b", "x"]
+    assert not list(dock.root.glob("saved/journal/micro_batch=*"))
+    assert ingest_pending(dock.put({}), dock.table, layout=SONGS) == []
+
+
 @pytest.mark.parametrize("stored_before_the_stop", [False, True])
 def test_a_micro_batch_loads_once_wherever_the_job_stops(dock, stored_before_the_stop):
     dock.land({"pop_a": songs("a"), "pop_b": songs("b")})
@@ -49,10 +62,10 @@ def test_a_micro_batch_loads_once_wherever_the_job_stops(dock, stored_before_the
         raise Stopped
 
     with pytest.raises(Stopped):
-        load_micro_batches(dock.landing.arrivals(1), dock.table, dock.path("saved"), stop)
+        load_micro_batches(dock.landing.arrivals(), dock.path("saved"), stop)
     for committed in list(dock.root.glob("saved/journal/*/*.parquet")):
         shutil.copy(committed, committed.with_name(f"lost-task-{committed.name}"))
-    load_micro_batches(dock.landing.arrivals(1), dock.table, dock.path("saved"), store)
+    load_micro_batches(dock.landing.arrivals(), dock.path("saved"), store)
     assert bag(dock.read()) == {("pop_a",): 1, ("pop_b",): 1}
 
 
@@ -68,7 +81,7 @@ def test_a_running_stream_takes_files_that_land_meanwhile(spark, dock):
         return result
 
     arrivals = dock.landing.arrivals()
-    assert load_micro_batches(arrivals, dock.table, dock.path("saved"), store, every=0.2) == 2
+    assert load_micro_batches(arrivals, dock.path("saved"), store, every=0.2) == 2
 
 
 def test_a_vanished_file_stops_a_stream_until_missing_files_are_ignored(dock, settings):
@@ -79,7 +92,7 @@ def test_a_vanished_file_stops_a_stream_until_missing_files_are_ignored(dock, se
         raise Stopped
 
     with pytest.raises(Stopped):
-        load_micro_batches(bucket.arrivals(), dock.table, saved, lose_a_file)
+        load_micro_batches(bucket.arrivals(), saved, lose_a_file)
     with pytest.raises(PythonException, match="pop_gone"):
         loads.ingest_stream(bucket, dock.table, saved, layout=SONGS)
     settings({"spark.sql.files.ignoreMissingFiles": "true"})
@@ -135,13 +148,11 @@ def test_totals_grow_as_files_land(spark, dock, tmp_path):
     saved = str(tmp_path / "saved")
 
     def totals_after(files, at):
-        dock.land(files, at=at)
-        uploads = dock.landing.arriving_files()
-        state.track_category_totals(uploads, saved).awaitTermination()
+        state.track_category_totals(dock.put(files, at).arrivals(), saved).awaitTermination()
         return set(bag(state.read_category_totals(spark, saved)))
 
     assert totals_after({"pop_a": songs("a", "b")}, day(2)) == {("pop", 1, 2, day(2))}
-    assert totals_after({"pop_a": songs("c"), "_b": songs()}, day(1)) == {
+    assert totals_after({"pop_a": songs("c"), "_b": songs(), "_c": ""}, day(1)) == {
         ("pop", 2, 3, day(2)),
-        ("", 1, 0, day(1)),
+        ("", 2, 0, day(1)),
     }

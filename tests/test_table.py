@@ -67,6 +67,17 @@ def test_a_retried_load_counts_once(spark, dock):
     assert bag(read_load(spark, dock.table, "../run 1"), "title") == {("b",): 1}
 
 
+def test_of_five_offered_batches_only_those_that_fit_are_stored_and_once(spark, dock):
+    first, second = (frame(spark, [(title, 1, "pop", day(1))], SONG_TABLE) for title in "ab")
+    reordered = second.select(second.columns[::-1])
+    for load_id, offered in [("a", first), ("b", reordered), ("b", reordered)]:
+        append_or_create(offered, dock.table, load_id)
+    for load_id, name in [("c", "note"), ("d", "plays")]:
+        with pytest.raises(SchemaMismatch):
+            append_or_create(second.withColumn(name, F.lit("text")), dock.table, load_id)
+    assert bag(dock.read()) == bag(first.union(second))
+
+
 def test_appends_can_run_side_by_side(dock):
     dock.store("a")
     with ThreadPoolExecutor(6) as pool:

@@ -1,13 +1,15 @@
 """Loads that job arguments or notifications start."""
 
 import json
+from dataclasses import astuple
 
 import pytest
 
 from quayside.plans import triggered
+from quayside.plans.loads import ingest_pending
 from quayside.schemas import JOB_RUN
 from quayside.sources.table import LoadResult
-from tests.support import SONGS, bag, body, day, deliveries, frame, record, songs
+from tests.support import SONGS, bag, body, day, deliveries, frame, record, rows_of, songs
 
 BUCKET = '{"name": "in"}'
 
@@ -51,6 +53,37 @@ def test_failed_runs_are_reported_and_tried_again_while_others_load_once(spark,
     load()
     stored = bag(dock.read(), "title", "ingest_datetime")
     assert stored == {("a", day(5)): 1, ("a", day(6)): 1, ("b", day(6)): 1}
+    assert bag(dock.read("failures"), "run_id", "status") == failed
+    assert ingest_pending(dock.landing, dock.table, layout=SONGS) == []
+
+
+def test_events_have_the_same_outcomes_singly_and_together(spark, dock):
+    bucket = dock.put({"_a [1]%.csv": songs("a", "b"), "empty": ""})
+    first = body(record("_a [1]%.csv"), record("empty"))
+    # The second message is cut off on purpose.
+    bodies = [body(record("missing")), first[:-2], first, None, body(record("empty")), first]
+    singly = [triggered.handle_upload_event(bucket, dock.table, b, layout=SONGS) for b in bodies]
+    assert [(outcome.status, outcome.table_rows) for outcome in singly] == [
+        *[("not_found", 0), ("bad_event", 0), ("loaded", 2)],
+        *[("bad_event", 2), ("loaded", 2), ("loaded", 4)],
+    ]
+    log, other = deliveries(spark, *bodies), dock.path("other")
+    together = rows_of(triggered.handle_upload_events(log, bucket, other, layout=SONGS))
+    assert [row[1:] for row in sorted(together)] == list(map(astuple, singly))
+    assert dock.titles() == dock.titles("other") == ["a", "a", "b", "b"]
+    assert ingest_pending(bucket, dock.table, layout=SONGS) == []
+
+
+def test_many_runs_leave_the_state_before_the_last_load_in_the_snapshot(spark, dock):
+    dock.store("old")
+    bucket = dock.put({"a": songs("a"), "b": songs("b")}, at=day(30))
+    keys = ["b", "a", "a", "b", "missing"]
+    runs = frame(spark, [(n, day(2), BUCKET, descriptor(key)) for n, key in enumerate(keys)], JOB_RUN)
+    for added in (4, 0):
+        result = triggered.run_jobs(runs, bucket, dock.table, dock.path("failures"), layout=SONGS)
+        assert result == LoadResult(False, added, 5)
+        assert dock.titles("ReadOnly__songs") == ["a", "a", "b", "old"]
+        assert rows_of(dock.read("failures"), "run_id") == [(4,)]
 
 
 def test_catching_up_loads_exactly_what_the_handler_passed_over(spark, dock):
@@ -67,12 +100,13 @@ def test_catching_up_loads_exactly_what_the_handler_passed_over(spark, dock):
     assert dock.read("missed").count() == 3
 
 
-def test_only_announced_files_are_opened_and_each_loads_once(spark, dock):
-    # Opening this made-up archive would fail the load.
-    bucket = dock.put({"pop_a": songs("a"), "pop_broken.gz": b"not gzip"})
+def test_only_announced_files_are_opened_and_each_loads_once(spark, dock, caplog):
+    # Opening this made-up archive would log a warning.
+    bucket = dock.put({"pop_a": songs("a"), "pop_broken.gz": b"\x1f\x8b\x08"})
     records = [record("pop_a"), record("pop_x"), record("pop_broken.gz", "ObjectTagging:Put")]
     log = deliveries(spark, body(*records), body(*records))
     for _ in range(2):
         triggered.ingest_notified(log, bucket, dock.table, dock.path("missing"), layout=SONGS)
     assert dock.titles() == ["a"]
-    assert set(bag(dock.read("missing"), "object_key", "status")) == {("pop_x", "not_found")}
+    assert bag(dock.read("missing"), "object_key", "status") == {("pop_x", "not_found"): 1}
+    assert "unpacked" not in caplog.text
