@@ -5,7 +5,6 @@ its values times the dot product of its factors. Per factor, that sum over all p
 ``(sum of x v)^2 - sum of (x v)^2``, so a row is scored in time linear in its non-zero features.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -50,15 +49,15 @@ class FactorisationMachine:
         labels: np.ndarray,
         feature_count: int,
         rank: int = 8,
-        steps: int = 400,
+        steps: int = 800,
         batch_rows: int = 64,
-        learning_rate: float = 0.05,
-        penalties: Sequence[float] | float = 1e-3,
+        learning_rate: float = 0.1,
+        penalty: float = 1e-3,
         seed: int = 0,
     ) -> Self:
         """Minimise the logistic loss with AdaGrad. The bias is the smoothed log odds of label 1.
 
-        ``penalties`` weigh the squared parameters, of all features alike or of each by itself.
+        ``penalty`` weighs the squared parameters. The cost does not grow with the number of rows.
         """
         random = np.random.default_rng(seed)
         parameters = np.zeros((1 + rank, feature_count))
@@ -71,7 +70,7 @@ class FactorisationMachine:
         for _ in range(steps):
             chosen = random.integers(len(labels), size=batch_rows)
             gradient = machine.gradient(rows.take(chosen), labels[chosen])
-            gradient += parameters * penalties
+            gradient += parameters * penalty
             squares += gradient**2
             parameters -= learning_rate * gradient / np.sqrt(squares)
         return machine

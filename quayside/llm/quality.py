@@ -32,6 +32,9 @@ _BYTE_KINDS = (
 _STATISTICS = len(_BYTE_KINDS) + 5
 _LEVELS = 12
 
+# Larger values need smaller weights, so with few examples the model leans on structure, not words.
+_STATISTIC_SCALE = 2
+
 # Features are numbered: hashed words, hashed metadata, statistics, and the level of each statistic.
 _WORD_BUCKETS = 4096
 _METADATA_BUCKETS = 1024
@@ -153,7 +156,7 @@ def _sparse_rows(words: Words, metadata: np.ndarray) -> SparseRows:
     places = np.tile(np.arange(_STATISTICS), (size, 1))
     categories = np.hstack([metadata.reshape(size, -1), _FIRST_LEVEL + places * _LEVELS + levels])
     others = np.hstack([_FIRST_STATISTIC + places, categories])
-    other_values = np.hstack([statistics, np.ones(categories.shape)])
+    other_values = np.hstack([_STATISTIC_SCALE * statistics, np.ones(categories.shape)])
 
     row = np.concatenate([row, np.repeat(np.arange(size), others.shape[1])])
     order = np.argsort(row, kind="stable")
