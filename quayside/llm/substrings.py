@@ -59,6 +59,7 @@ _MERGE_BYTES = 24 << 20
 
 _DOCUMENT = ["rank", "variant"]
 _OCCURRENCE = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("variant", "<i4"), ("position", "<i4")])
+_PACKED = "bucket bigint, settled boolean, packed binary"
 _OUTCOME = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
 
 # Takes words and the rows that they are from; gives first words, hashes and hashes for routing.
@@ -84,7 +85,7 @@ def remove_repeated_passages(
     # Only rows that share an id but not their text need more than the id to find them again.
     variant = F.hash(column(text)) if ids_clash else F.lit(0)
     rows = docs.select(whole_row(), id_rank(key).alias("rank"), variant.alias("variant"))
-    buckets = max(2 * task_count(docs.sparkSession), ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    buckets = max(task_count(docs.sparkSession), ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
 
     anchors = _repeated(rows, text, cover.anchors, buckets, with_first=True)
     windows = _repeated(rows.join(anchors, _DOCUMENT), text, cover.windows, buckets)
@@ -154,15 +155,15 @@ def _repeated(
             occurrences = np.concatenate([np.unique(earliest), arrived])
             later, repeated = _compare(occurrences["hash"], occurrences["rank"], with_first)
             earliest = occurrences[~later]
-            yield _by_document(np.concatenate([settled, occurrences[repeated]]))
+            yield _send_home(np.concatenate([settled, occurrences[repeated]]), buckets)
 
     return (
         rows.sortWithinPartitions(*_DOCUMENT)
-        .mapInArrow(scatter, "bucket bigint, settled boolean, packed binary")
+        .mapInArrow(scatter, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(settle, "rank bigint, variant int, positions array<int>")
-        .groupBy(*_DOCUMENT)
-        .agg(F.flatten(F.collect_set("positions")).alias("positions"))
+        .applyInArrow(settle, _PACKED)
+        .groupBy("bucket")
+        .applyInArrow(_by_document, "rank bigint, variant int, positions array<int>")
     )
 
 
@@ -182,8 +183,14 @@ def _scatter(
             occurrences[name] = rows[name].to_numpy()[row]
         later, repeated = _compare(hashes ^ (routes << 32), occurrences["rank"], with_first)
         yield _pack(occurrences[~later], routes[~later] % buckets, settled=False)
-        settled = occurrences[repeated]
-        yield _pack(settled, mix(settled["rank"].astype(np.uint64)) % buckets, settled=True)
+        yield _send_home(occurrences[repeated], buckets)
+
+
+def _send_home(repeated: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pack occurrences, without their hashes, for the buckets of their documents."""
+    repeated["hash"] = 0
+    homes = mix((repeated["rank"] ^ repeated["variant"]).view(np.uint64)) % buckets
+    return _pack(repeated, homes, settled=True)
 
 
 def _compare(hashes: np.ndarray, ranks: np.ndarray, with_first: bool) -> tuple[np.ndarray, ...]:
@@ -213,7 +220,7 @@ def _pack(occurrences: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.Rec
         {
             "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
             "settled": np.full(len(packed), settled),
-            "packed": packed,
+            "packed": packed.cast(pa.binary()),
         }
     )
 
@@ -246,19 +253,16 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _by_document(occurrences: np.ndarray) -> pa.RecordBatch:
-    fields = [occurrences[name] for name in ("position", "variant", "rank")]
-    order = np.lexsort(fields)
-    order = order[run_bounds(*(field[order] for field in fields))[:-1]]
-    positions, variants, ranks = (field[order] for field in fields)
-    bounds = run_bounds(ranks, variants)
-    return pa.record_batch(
-        {
-            "rank": ranks[bounds[:-1]],
-            "variant": variants[bounds[:-1]],
-            "positions": list_array(bounds, positions),
-        }
-    )
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of a bucket, with its distinct positions."""
+    found = np.empty(0, _OCCURRENCE)
+    for piece in _gathered(batches):
+        found = np.concatenate([found, _unpack(piece["packed"])])
+        found = found[np.lexsort([found["position"], found["variant"], found["rank"]])]
+        found = found[run_bounds(found["position"], found["variant"], found["rank"])[:-1]]
+    bounds = run_bounds(found["variant"], found["rank"])
+    documents = {name: found[name][bounds[:-1]] for name in _DOCUMENT}
+    yield pa.record_batch({**documents, "positions": list_array(bounds, found["position"].copy())})
 
 
 def _cut_windows(
