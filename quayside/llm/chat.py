@@ -116,7 +116,9 @@ def format_conversations(
     )
 
 
-def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def digest_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Read formatted conversations back, to prove that no turn and no loss mask went astray.
 
     ``turns_sha256`` digests each role and text, both followed by a line feed. ``loss_chars`` and

@@ -29,7 +29,7 @@ _REMEMBERED_FINGERPRINTS = 100_000
 
 @dataclass(frozen=True)
 class Fields:
-    """One turn of a fixed ``role`` from the values at ``paths``, or none if all of them are null."""
+    """One turn of a fixed ``role`` from the values at ``paths``, or none if all are null."""
 
     role: str
     paths: Sequence[str]

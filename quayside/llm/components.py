@@ -32,12 +32,12 @@ def connected_components(edges: DataFrame, task_edges: int = 1_000_000) -> DataF
     labels = edges.coalesce(1).mapInArrow(_finish, "node bigint, label bigint")
     for merged in reversed(merges):
         later = materialize(labels, "labels").toDF("label", "final")
-        labels = merged.join(later, "label", "left").selectExpr("node", "nvl(final, label) AS label")
+        labels = merged.join(later, "label", "left").selectExpr("node", "nvl(final, label) label")
     return materialize(labels, "labels")
 
 
 def first_in_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each distinct ``node`` the smallest value of ``own`` in its component, as ``first``."""
+    """Add to each distinct ``node`` the smallest ``own`` in its component, as ``first``."""
     labelled = nodes.join(connected_components(edges), "node", "left")
     labelled = materialize(labelled.withColumn("label", F.nvl("label", "node")), "labelled")
     firsts = materialize(labelled.groupBy("label").agg(F.min("own").alias("first")), "firsts")

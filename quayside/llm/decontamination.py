@@ -246,14 +246,15 @@ def _candidates(
     for level in levels:
         if level.size in partitions:
             pairs, agreement = np.unique(np.concatenate(hits[level.size]), return_counts=True)
-            windows, items = np.divmod(pairs[agreement >= partitions[level.size].agreement], 1 << 32)
+            enough = agreement >= partitions[level.size].agreement
+            windows, items = np.divmod(pairs[enough], 1 << 32)
             found.append(level.row[windows] << 32 | items)
     return np.unique(np.concatenate(found))
 
 
 @dataclass(frozen=True)
 class _Blocks:
-    """The shingles of several texts in blocks of one size. A text's last block neighbours itself."""
+    """The shingles of several texts in equal blocks. A text's last block neighbours itself."""
 
     size: int
     row: np.ndarray

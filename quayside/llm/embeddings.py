@@ -62,7 +62,8 @@ def embedding_groups(
     usable = finite & F.exists(components, lambda value: value != 0)
     rows = vectors.select(column(key).alias("id"), F.when(usable, components).alias("vector"))
     equal = rows.where("vector IS NOT NULL").groupBy("vector")
-    distinct = materialize(equal.agg(F.count("*").alias("copies"), F.min("id").alias("own")), "unit")
+    classes = equal.agg(F.count("*").alias("copies"), F.min("id").alias("own"))
+    distinct = materialize(classes, "vectors")
 
     grid = _Grid.fit(distinct, threshold, axes)
     size = max(distinct.count(), 1)
@@ -107,7 +108,8 @@ class _Grid:
                 products += extended.T @ extended
             yield pa.record_batch({"place": np.arange(products.size), "value": products.ravel()})
 
-        partial_sums = distinct.select("vector").mapInArrow(sum_products, "place long, value double")
+        vectors = distinct.select("vector")
+        partial_sums = vectors.mapInArrow(sum_products, "place bigint, value double")
         sums = partial_sums.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
         moments = np.zeros((width + 1, width + 1))
         moments.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
@@ -174,7 +176,8 @@ def _close_blocks(ordered: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
     squared_gap = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
     pairs = ordered.sparkSession.range(0, 1, 1, 1).selectExpr("id AS a", "id AS b")
     for boxes in reversed(levels):
-        halfway = materialize(pairs.join(boxes.toDF("a", "node_a", "low_a", "high_a"), "a"), "pairs")
+        with_a = pairs.join(boxes.toDF("a", "node_a", "low_a", "high_a"), "a")
+        halfway = materialize(with_a, "pairs")
         close = halfway.join(boxes.toDF("b", "node_b", "low_b", "high_b"), "b").where(
             (F.col("node_a") <= F.col("node_b")) & (squared_gap <= grid.squared_epsilon)
         )
@@ -183,12 +186,13 @@ def _close_blocks(ordered: DataFrame, blocks: int, grid: _Grid) -> DataFrame:
 
 
 def _join_blocks(ordered: DataFrame, pairs: DataFrame, grid: _Grid) -> DataFrame:
-    """Per pair of blocks and linked ``node``: its ``links`` there, and a ``root`` that it reaches."""
+    """Per pair of blocks and linked ``node``: its ``links`` there, and a ``root`` it reaches."""
 
     def join(pair: tuple, rows: pa.Table) -> pa.Table:
         rows, found = rows.sort_by("node"), []
         for chosen, matrix in _by_length(rows["vector"].combine_chunks()):
-            nodes, blocks, copies = (rows[c].to_numpy()[chosen] for c in ("node", "block", "copies"))
+            described = rows.select(["node", "block", "copies"]).take(chosen)
+            nodes, blocks, copies = (values.to_numpy() for values in described.columns)
             points = grid.project(rows["vector"].take(chosen).combine_chunks())
             a, b = (range(*blocks.searchsorted([side.as_py(), side.as_py() + 1])) for side in pair)
             leaves = _close_intervals(points, a, b, grid.squared_epsilon)

@@ -167,8 +167,15 @@ def _sparse_rows(words: Words, metadata: np.ndarray) -> SparseRows:
     )
 
 
-def _statistics(words: Words, hashes: np.ndarray, row: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Per text, measures of its structure from 0 to 1. ``shares`` are those of its distinct words."""
+def _statistics(
+    words: Words, hashes: np.ndarray, row: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
+    """Per text, measures of its structure from 0 to 1.
+
+    They are the shares of the kinds of bytes, words per byte, length, the share of words seen
+    before, of words that repeat their predecessor, and of the commonest word's repeats. ``row`` and
+    ``shares`` describe each text's distinct words.
+    """
     size, lengths, counts = len(words.counts), np.diff(words.offsets), np.maximum(words.counts, 1)
 
     def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -181,7 +188,7 @@ def _statistics(words: Words, hashes: np.ndarray, row: np.ndarray, shares: np.nd
     np.maximum.at(top_share, row, shares - 1 / counts[row])
     return np.column_stack(
         [
-            *(per_text(is_among(words.data, kind), words.offsets) / lengths for kind in _BYTE_KINDS),
+            *(per_text(is_among(words.data, k), words.offsets) / lengths for k in _BYTE_KINDS),
             words.counts / lengths,
             np.minimum(np.log2(counts) / 16, 1) ** 2,
             (words.counts - np.bincount(row, minlength=size)) / counts,

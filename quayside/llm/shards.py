@@ -71,7 +71,8 @@ def write_shuffled_shards(
         return pa.table({"row": members["row"].take(order), **placed}).cast(arrow_schema)
 
     scattered = _tell_copies_apart(named.drop("size"), census, (most_copies or 0) > 1)
-    placed = scattered.select("row", "digest", bucket).groupBy("bucket").applyInArrow(shuffle, schema)
+    by_bucket = scattered.select("row", "digest", bucket).groupBy("bucket")
+    placed = by_bucket.applyInArrow(shuffle, schema)
     written = unpack_row(placed, ["slot", "shard"]).sortWithinPartitions("shard", "slot")
     written.write.partitionBy("shard").parquet(path)
     return spark.read.schema(written.schema).parquet(literal_path(path))
@@ -98,7 +99,7 @@ def _tell_copies_apart(named: DataFrame, census: DataFrame, any_repeated: bool)
         return named.withColumn("copy", F.lit(0).cast("bigint"))
     repeated = materialize(census.where("count > 1").select("digest"), "repeated")
     copies = named.join(repeated, "digest", "left_semi").groupBy("digest")
-    counted = materialize(copies.agg(F.first("row").alias("row"), F.count("*").alias("count")), "rows")
+    counted = materialize(copies.agg(F.expr("first(row) row"), F.expr("count(*) count")), "rows")
     single = named.join(repeated, "digest", "left_anti").withColumn("copy", F.lit(0))
     return single.unionByName(_numbered_copies(counted))
 

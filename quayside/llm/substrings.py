@@ -304,7 +304,8 @@ def _remains(words: Words, row: np.ndarray, starts: np.ndarray, ends: np.ndarray
     cut_to = np.where(closes, text_end, words.starts.take(ends, mode="clip")).tolist()
     remains = []
     for first, last in pairwise(run_bounds(row)):
-        kept = zip([text_start[first], *cut_to[first:last]], [*cut_from[first:last], text_end[first]])
+        kept_from = [text_start[first], *cut_to[first:last]]
+        kept = zip(kept_from, [*cut_from[first:last], text_end[first]])
         remains.append(b"".join(words.data[start:end] for start, end in kept))
     return remains
 

@@ -167,5 +167,6 @@ class _Codec:
         lists = self.encode(texts)
         round_trip = pc.equal(self.decode(lists), texts).fill_null(True)
         return pa.StructArray.from_arrays(
-            [lists, self.has_parity(texts, lists), round_trip], ["token_ids", "parity", "round_trip"]
+            [lists, self.has_parity(texts, lists), round_trip],
+            ["token_ids", "parity", "round_trip"],
         )

@@ -50,7 +50,8 @@ class DigestArray:
             counts = stored.searchsorted(keys[asked], "right") - first
             asked, entries = asked[owners(counts)], part.take(ranges(first, counts))
             confirmed = pc.equal(entries["text"], wanted.take(asked))
-            yield from zip(pc.filter(asked, confirmed).tolist(), entries.filter(confirmed).to_pylist())
+            places = pc.filter(asked, confirmed).to_pylist()
+            yield from zip(places, entries.filter(confirmed).to_pylist())
 
 
 def judge_urls(
@@ -95,7 +96,7 @@ def _lower(host: Column) -> Column:
 
 
 def _entries(rules: DataFrame) -> DataFrame:
-    """One entry per host and path. That of a bare host lists the lengths of all its rules' paths."""
+    """One entry per host and path. That of a bare host lists the lengths of its rules' paths."""
     malformed = F.expr("contains(host, '/') OR left(path, 1) NOT IN ('', '/')")
     refusal = F.raise_error(F.concat(F.lit("a rule's path must start at its first /: "), "host"))
     clean = rules.where("host != '' AND verdict IS NOT NULL").select(

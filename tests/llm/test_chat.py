@@ -102,7 +102,7 @@ def test_the_mask_covers_exactly_the_assistant_texts(spark):
 
 def test_nulls_ties_repeats_and_long_texts_are_read_back(spark):
     long = "</turn>\\" * 200_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, -3, None, None), (1, 1, "assistant", long), (None, 0, "assistant", None)]
     digests = digest_conversations(format_conversations(turn_rows(spark, rows)))
     ordered = [("", ""), *(("user", text) for text in "aab"), ("assistant", long), ("user", "last")]

@@ -40,7 +40,8 @@ def licensed_documents(templates):
             words = words[: round(len(words) * random.uniform(0.7, 1))]
         if key % 5 == 2:
             words[random.randrange(len(words))] = "edited"
-        yield key, f"{prose(key, key % 13)} {'\n # '.join(words).upper()} {prose(-key, key % 7 * 9)}"
+        comment = "\n # ".join(words).upper()
+        yield key, f"{prose(key, key % 13)} {comment} {prose(-key, key % 7 * 9)}"
     yield from [(None, templates[0][1]), (500, templates[1][1]), (500, templates[1][1]), *ODD_ROWS]
     yield 501, f"{ODD_ROWS[-1][1]} {templates[-1][1]}"
 

@@ -35,7 +35,8 @@ def test_the_gradient_equals_finite_differences(machine):
     labels = np.array([1, 0])
 
     def loss(parameters):
-        chances = replace(machine, weights=parameters[0], factors=parameters[1:]).probabilities(ROWS)
+        moved = replace(machine, weights=parameters[0], factors=parameters[1:])
+        chances = moved.probabilities(ROWS)
         return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
     here = np.vstack([machine.weights, machine.factors])
@@ -49,13 +50,15 @@ def test_an_interaction_of_words_and_metadata_is_learnt_which_no_linear_model_co
     docs = frame(spark, rows, "doc_id bigint, text string, site int")
     truth = {n: int(n % 2 == site) for n, _, site in rows}
     model = train_quality_model(docs, frame(spark, list(truth.items())[:600], LABEL), ["site"])
-    held_out = rows_of(score_quality(docs.where("doc_id >= 600"), model, 0.5), "doc_id", "predicted")
+    scored = score_quality(docs.where("doc_id >= 600"), model, threshold=0.5)
+    held_out = rows_of(scored, "doc_id", "predicted")
     assert np.mean([truth[n] == predicted for n, predicted in held_out]) > 0.95
 
 
 def test_odd_rows_and_labels_give_scores_that_do_not_depend_on_the_partitioning(spark):
     # Made-up junk: prose in capitals with exclamation marks.
-    rows = [(n, prose(n, 80) if n % 4 else prose(n, 80).upper().replace(" ", "!! ")) for n in range(200)]
+    texts = (prose(n, 80) for n in range(200))
+    rows = [(n, t if n % 4 else t.upper().replace(" ", "!! ")) for n, t in enumerate(texts)]
     labels = [(n, int(n % 4 > 0)) for n in range(150)] + [(None, 1), (1, None), (1, 1), (9001, 1)]
     rows += [*ODD_ROWS, rows[1], (None, prose("no id", 80))]
     scores = []

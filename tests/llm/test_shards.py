@@ -23,7 +23,8 @@ def test_every_row_gets_one_slot_and_a_hot_row_is_spread(spark, tmp_path):
     assert bag(shards.drop("shard", "slot")) == bag(docs.drop("slot"))
     sizes = Counter(shard for (shard,) in rows_of(shards, "shard"))
     assert max(sizes.values()) - min(sizes.values()) <= 1
-    assert bag(shards, "shard", "slot") == Counter((s, n) for s in range(7) for n in range(sizes[s]))
+    gapless = ((shard, slot) for shard in range(7) for slot in range(sizes[shard]))
+    assert bag(shards, "shard", "slot") == Counter(gapless)
     others = bag(shards.where("text != 'hot'"), "shard")
     assert all(100 < others[(shard,)] < 190 for shard in range(7))
     for file in (tmp_path / "out").glob("shard=*/*.parquet"):

@@ -61,7 +61,8 @@ def test_unigram_models_encode_and_decode_as_sentencepiece_does(spark, tmp_path,
 
 
 def test_ids_without_text_are_passed_over(spark, model_path):
-    rows = frame(spark, [([1, 272, None, -5, 99_999, 0, 2],), ([],), (None,)], "token_ids array<int>")
+    lists = [[1, 272, None, -5, 99_999, 0, 2], [], None]
+    rows = frame(spark, zip(lists), "token_ids array<int>")
     decoded = detokenize(rows, PieceTokenizer(spark, str(model_path)))
     assert rows_of(decoded, "text") == [("the ⁇ ",), ("",), (None,)]
 

@@ -16,7 +16,7 @@ from tests.support import bag, frame, rows_of
 
 RULE = "host string, path string, verdict string"
 
-ODD_URLS = [None, "", "a.test/x", "://", "http://A.TEST", "http://É.test/X?/y#z", "x?u=://a.test#/x"]
+ODD_URLS = [None, "", "a.test/x", "://", "http://A.TEST", "http://É.test/X?/y#z", "?u=://a.test#/x"]
 ODD_URLS += ["http://a.test:80/x", "http://ba.test/\nx", f"http://{'a.' * 300}test/{'x' * 100_000}"]
 
 
