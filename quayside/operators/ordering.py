@@ -100,7 +100,7 @@ class Series:
         return df.withColumn(name, self._over_group(F.sum(value)))
 
     def with_neighbour(self, df: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
-        """Add the value of the row ``offset`` places later, or null. The order must have no ties."""
+        """Add the value of the row ``offset`` places later, or null. The order must be strict."""
         if self.most_rows <= _WINDOW_ROWS:
             return df.withColumn(name, self._over_group(F.lead(value, offset)))
         numbered = self.with_sum(df, "_place", F.lit(1))

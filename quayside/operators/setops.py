@@ -95,7 +95,8 @@ def narrow_history(history: DataFrame, batch: DataFrame, cluster: str) -> DataFr
     many of them. A hash collision only lets a needless row through.
     """
     own_hash = row_hash(history.columns)
-    hashes = materialize(batch.select(own_hash.alias("_hash"), quoted(cluster)).distinct(), "hashes")
+    narrow = batch.select(own_hash.alias("_hash"), quoted(cluster))
+    hashes = materialize(narrow.distinct(), "hashes")
     history = narrow_to_values(history, hashes, cluster)
     if hashes.count() > _MAX_BROADCAST_HASHES:
         return history

@@ -83,7 +83,8 @@ def ingest_by_header_name(
 
     complete = stamp_ingest_time(tag_category(located.where("size(missing_names) = 0")), at)
     rows = type_cells(parse_by_name(CsvFiles.fetch(complete).lines(), fields.names), fields)
-    return append_or_create(select_stored(rows, layout, [LOAD_TIME]), table, load_id, taken(located))
+    batch = select_stored(rows, layout, [LOAD_TIME])
+    return append_or_create(batch, table, load_id, taken(located))
 
 
 @scratch_scope()

@@ -1,8 +1,8 @@
 """Loads of the files that notifications or job arguments name.
 
 However many requests there are, they are resolved by one join and loaded by one write, and only the
-named files are opened. A request that finds no file does not hold up the others: it is listed once in
-the table at ``failures``, with the reason in ``status``. The next call tries it again, unless it did
+named files are opened. A request that finds no file does not hold up the others: it is listed once
+in the table at ``failures``, with the reason in ``status``. The next call retries it, unless it did
 not even name an object.
 """
 
@@ -111,7 +111,7 @@ def handle_upload_events(
     batch, entries = _batch_and_entries(resolved, F.col("received_at"), layout)
     append_or_create(batch, table, ledgers=entries)
     return resolved.replace("bad_arguments", "bad_event", "status").selectExpr(
-        "delivery_id", "status", *OBJECT, "rows_added", f"{rows_before} + added_so_far AS table_rows"
+        "delivery_id", "status", *OBJECT, "rows_added", f"{rows_before} + added_so_far table_rows"
     )
 
 

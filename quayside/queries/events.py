@@ -203,7 +203,8 @@ final AS (
     UNION ALL SELECT {BUSINESS}, started_at, age FROM loads JOIN landed USING (file_id)
 )
 SELECT {STORED}, 'table' AS found_in FROM final
-UNION ALL SELECT {STORED}, 'snapshot' FROM final WHERE age IS DISTINCT FROM 1 AND EXISTS (FROM loads)
+UNION ALL SELECT {STORED}, 'snapshot' FROM final
+    WHERE age IS DISTINCT FROM 1 AND EXISTS (FROM loads)
 UNION ALL SELECT {STORED}, 'snapshot' FROM snapshot_artists WHERE NOT EXISTS (FROM loads)"""
 
 

@@ -112,7 +112,8 @@ WITH observed AS (
         ORDER BY {ARTIST.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1
 ),
 islands AS (
-    SELECT *, row_number() OVER (PARTITION BY artist_link, language_category ORDER BY ingest_datetime)
+    SELECT *,
+        row_number() OVER (PARTITION BY artist_link, language_category ORDER BY ingest_datetime)
         - row_number() OVER (PARTITION BY {BUSINESS} ORDER BY ingest_datetime) AS island
     FROM observed
 )

@@ -17,7 +17,7 @@ from quayside.session import apply_defaults
 from quayside.sources.csv_files import CsvFiles
 from quayside.sources.landing import Buckets, VersionedFolder
 from quayside.sources.table import append_or_create, read_table
-from quayside.sources.watch import watch_folder
+from quayside.sources.watch import watch_parquet
 
 # The parameters that the queries run their jobs with: the load time, the moment at which a job that
 # runs twice is interrupted, and the category of the jobs that take one.
@@ -120,7 +120,7 @@ class Workspace:
         feed = self._input_folder("feed")
         for wave in _waves(self.recorded(name), arrival):
             wave.write.mode("append").parquet(feed)
-            yield watch_folder(self.spark, feed, "parquet", wave.schema)
+            yield watch_parquet(self.spark, feed, wave.schema)
 
     def _input_folder(self, label: str) -> str:
         self._inputs.append(scratch_folder(self.spark, label))

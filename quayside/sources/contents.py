@@ -70,7 +70,11 @@ def read_whole(files: DataFrame) -> DataFrame:
 
 def digest_files(files: DataFrame) -> DataFrame:
     """Add the SHA-256 of each file's bytes, standing for its ``content``."""
-    return _with_text(files, lambda file: [hashlib.file_digest(file, "sha256").hexdigest().encode()])
+
+    def digest(file: pa.NativeFile) -> list[bytes]:
+        return [hashlib.file_digest(file, "sha256").hexdigest().encode()]
+
+    return _with_text(files, digest)
 
 
 def with_line_count(files: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class CsvFiles:
 
     @classmethod
     def scan(cls, spark: SparkSession, patterns: Sequence[str]) -> Self:
-        """The files at or below glob patterns, with ``path``, ``size_bytes`` and ``modified_at``."""
+        """The files at or below glob patterns, described as in a ``listing``."""
         return cls.fetch(materialize(match_files(spark, patterns), "inventory"))
 
     @classmethod
@@ -113,7 +113,7 @@ class CsvFiles:
         return replace(self, small=change(self.small), large=large)
 
     def with_header(self) -> Self:
-        """Describe each file also by its ``header_line`` (or null), reading no further than that."""
+        """Describe each file also by its ``header_line`` (or null), and read no further."""
 
         def add_header(files: DataFrame) -> DataFrame:
             heads = files if "content" in files.columns else contents.read_heads(files)

@@ -115,7 +115,7 @@ class Buckets(Landing):
         return cls(spark, f"{parts[0][0]}/", [bucket for _, _, bucket in parts])
 
     def put(self, objects: DataFrame) -> None:
-        """Store each object's ``content``. Names that no file of these buckets can have are skipped."""
+        """Store each object's ``content``. Names that lead out of these buckets are skipped."""
         store.write_files(self._with_path(objects))
 
     def _identify(self, files: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, folders: Collection[str]) -> DataFrame:
 
 def list_below(folders: DataFrame, by_subfolder: bool = False) -> DataFrame:
     """``list_files`` for the URIs in column ``path``."""
-    entries = folders.selectExpr("path", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ms")
+    entries = folders.selectExpr("path", "bigint(NULL) size_bytes", "bigint(NULL) modified_ms")
     if by_subfolder:
         children = Stores.map(entries, partial(_expand, recursive=False), _ENTRIES)
         entries = children.repartition(folders.sparkSession.sparkContext.defaultParallelism, "path")

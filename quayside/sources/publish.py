@@ -62,7 +62,7 @@ class Change:
             self._add_staged("copies")
 
     def add_files(self, write: Callable[[str], Collection[str]]) -> None:
-        """Let ``write`` put files below a given URI. Those whose relative paths it returns count."""
+        """Let ``write`` put files below a URI. Those whose relative paths it returns count."""
         for name in write(self._staging.child("files")):
             self._added[self._staged(f"files/{name}")] = name
 

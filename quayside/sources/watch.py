@@ -1,4 +1,4 @@
-"""A folder as a streaming source."""
+"""A growing Parquet folder, such as a log of deliveries, as a streaming source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,20 +6,7 @@ from pyspark.sql.types import StructType
 from quayside.folder import literal_path
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    file_format: str,
-    schema: StructType | str,
-    max_files: int | None = None,
-    **options: str,
-) -> DataFrame:
-    """Stream the files that appear below ``folder``, however old they are.
-
-    A file belongs to exactly one micro-batch, which holds at most ``max_files``.
-    """
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream the rows of the Parquet files that appear in ``folder``, however old they are."""
     # Spark would otherwise ignore a file that is moved in with a week-old modification time.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(literal_path(folder), file_format, schema, **options)
+    return spark.readStream.load(literal_path(folder), "parquet", schema, maxFileAge="36500d")

@@ -67,7 +67,7 @@ def load_micro_batches(
 
 
 def _last_commit(query: StreamingQuery) -> float:
-    """When the last whole trigger ended, in milliseconds. All earlier micro-batches are committed."""
+    """When the last whole trigger ended, in milliseconds. Earlier micro-batches are committed."""
     progress = query.lastProgress
     if progress is None:
         return -inf

@@ -112,7 +112,8 @@ def test_no_name_hides_a_file_or_decides_its_codec(spark, dock, monkeypatch, who
 def test_a_damaged_archive_is_reported_and_does_not_stop_the_others(dock, caplog):
     # Both archives are damaged on purpose.
     packed = gzip.compress(songs("lost").encode())
-    bucket = dock.put({"a": songs("a"), "cut.gz": packed[:25], "noise.gz": packed[:10] + b"\xff" * 9})
+    damaged = {"cut.gz": packed[:25], "noise.gz": packed[:10] + b"\xff" * 9}
+    bucket = dock.put({"a": songs("a"), **damaged})
     ingest_files(bucket, dock.table, layout=SONGS)
     assert dock.titles() == ["a"]
     assert "cut.gz cannot be unpacked" in caplog.text

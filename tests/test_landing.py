@@ -82,7 +82,8 @@ def test_the_sessions_store_settings_reach_the_tasks(spark):
         yield pa.record_batch({"value": [path, *map(options.get, names)]})
 
     found = rows_of(Stores.map(session.range(0, 1, 1, 1), describe, "value string"))
-    assert found == [*zip(["in/a b.csv", "made-up-id", "made-up-secret", "own.invalid", "nowhere-1"])]
+    expected = ["in/a b.csv", "made-up-id", "made-up-secret", "own.invalid", "nowhere-1"]
+    assert [value for (value,) in found] == expected
 
 
 def test_a_message_cannot_reach_beyond_the_allowed_buckets(spark, dock):

@@ -71,7 +71,8 @@ def test_an_upsert_rewrites_only_the_files_in_which_a_row_loses(spark, dock, man
 def test_a_reload_spares_most_files_after_a_mixed_load_and_after_compaction(spark, dock):
     def share_replaced(category):
         files = len(dock.files())
-        return merges.reload_category(bucket, dock.table, category, layout=SONGS).files_replaced / files
+        result = merges.reload_category(bucket, dock.table, category, layout=SONGS)
+        return result.files_replaced / files
 
     bucket = dock.put({f"style{number % 20}_{number}": songs(number) for number in range(300)})
     for _ in range(3):

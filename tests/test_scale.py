@@ -37,7 +37,8 @@ def test_a_plain_load_shuffles_only_names_and_parses_in_the_jvm(dock):
     ],
 )
 def test_recorded_contents_are_scanned_once(spark, data_dir, query):
-    assert len(re.findall(r"FileScan parquet \[[^]]*content", final_plan(query(spark, data_dir)))) == 1
+    plan = final_plan(query(spark, data_dir))
+    assert len(re.findall(r"FileScan parquet \[[^]]*content", plan)) == 1
 
 
 def test_surplus_rows_and_running_totals_are_not_shuffled_needlessly(spark, data_dir):

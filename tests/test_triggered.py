@@ -78,7 +78,8 @@ def test_many_runs_leave_the_state_before_the_last_load_in_the_snapshot(spark, d
     dock.store("old")
     bucket = dock.put({"a": songs("a"), "b": songs("b")}, at=day(30))
     keys = ["b", "a", "a", "b", "missing"]
-    runs = frame(spark, [(n, day(2), BUCKET, descriptor(key)) for n, key in enumerate(keys)], JOB_RUN)
+    rows = [(run_id, day(2), BUCKET, descriptor(key)) for run_id, key in enumerate(keys)]
+    runs = frame(spark, rows, JOB_RUN)
     for added in (4, 0):
         result = triggered.run_jobs(runs, bucket, dock.table, dock.path("failures"), layout=SONGS)
         assert result == LoadResult(False, added, 5)
