@@ -64,6 +64,15 @@ class PieceModel:
         pieces_span_words = any(METASPACE in p.text.lstrip(METASPACE) for p in self.pieces)
         return self.add_dummy_prefix and spaces_stay_put and not pieces_span_words
 
+    @property
+    def separator_id(self) -> int | None:
+        """The id that a NUL character always gets without affecting its neighbours, if any."""
+        if self.character_map or self.remove_extra_whitespace or not self.encodes_words_apart:
+            return None
+        if not self.byte_fallback or any("\0" in piece.text for piece in self.pieces):
+            return None
+        return [piece.text for piece in self.pieces].index("<0x00>")
+
     def tokenizer(self) -> Tokenizer:
         """A tokenizer with the same ids. The names of control and byte pieces are ordinary text.
 
@@ -117,12 +126,13 @@ class PieceModel:
         yield normalizers.Replace(" ", METASPACE)
 
     def _decoders(self, names: list[str]) -> Iterator[decoders.Decoder]:
-        for name, piece in zip(names, self.pieces):
-            if piece.kind in (UNKNOWN, CONTROL):
-                yield decoders.Replace(name, self.unknown_surface * (piece.kind == UNKNOWN))
         if self.byte_fallback:
             yield decoders.ByteFallback()
+        # Fused first, the pieces are searched once per text instead of one by one.
         yield decoders.Fuse()
+        for name, piece in zip(names, self.pieces):
+            if piece.kind in (UNKNOWN, CONTROL):
+                yield decoders.Replace(name, self.unknown_surface * (piece.kind == UNKNOWN))
         if self.remove_extra_whitespace:
             yield decoders.Replace(Regex(rf"\A{METASPACE}+"), "")
         elif self.add_dummy_prefix:

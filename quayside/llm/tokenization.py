@@ -7,10 +7,10 @@ play no part.
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from quayside.folder import literal_path
-from quayside.llm.arrays import in_slices, offsets_of, sized_slices
+from quayside.llm.arrays import in_slices, list_array, offsets_of, sized_slices
 from quayside.llm.frames import column, with_fields
 from quayside.llm.piece_model import METASPACE, PieceModel
 from quayside.llm.shipping import broadcast_with_code
@@ -29,7 +29,8 @@ from quayside.llm.shipping import broadcast_with_code
 # The first space after a word. The dummy prefix of what follows takes its place.
 _WORD_BREAK = re.compile(f" (?<=[^ {METASPACE}] )(?=.)", re.DOTALL)
 
-_WORDS_PER_CALL = 16_384
+_WORDS_PER_CALL = 32_768
+_WORDS_PER_INPUT = 64
 _DECODED_IDS_PER_CALL = 500_000
 
 # Awkward texts that a rebuilt tokenizer must encode as SentencePiece does before it is used.
@@ -56,7 +57,8 @@ class PieceTokenizer:
         file = spark.read.format("binaryFile").load(literal_path(model_path))
         serialized = bytes(file.first()["content"])
         model = PieceModel.parse(serialized)
-        codec = _Codec(serialized, model.tokenizer().to_str(), model.encodes_words_apart, threads)
+        rebuilt = model.tokenizer().to_str()
+        codec = _Codec(serialized, rebuilt, model.encodes_words_apart, model.separator_id, threads)
         self._codec = broadcast_with_code(spark, codec)
         probes = pa.array(_PROBES)
         if codec.has_parity(probes, codec.encode(probes)).false_count:
@@ -127,6 +129,7 @@ class _Codec:
     original: bytes
     rebuilt: str
     words_apart: bool
+    separator_id: int | None
     threads: int
 
     @cached_property
@@ -141,17 +144,28 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Where the model allows it, each distinct word of the texts is encoded only once."""
         split = _WORD_BREAK.split if self.words_apart else lambda text: [text]
-        parts = [split(text) for text in texts.fill_null("").to_pylist()]
+        parts = [split(text) if text else [] for text in texts.to_pylist()]
         coded = pa.array(list(chain.from_iterable(parts)), pa.large_string()).dictionary_encode()
-        distinct, lists = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(distinct), _WORDS_PER_CALL):
-            batch = distinct[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-        by_part = pa.concat_arrays(lists).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        lists = map(self._encode_parts, batched(distinct, _WORDS_PER_CALL))
+        by_part = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
         offsets = by_part.offsets.take(offsets_of(np.fromiter(map(len, parts), np.int64)))
         return pa.ListArray.from_arrays(offsets, by_part.values, mask=texts.is_null())
 
+    def _encode_parts(self, parts: Sequence[str]) -> pa.Array:
+        """An input costs more than a word does, so words share inputs if a separator allows it."""
+        if self.separator_id is None:
+            return self._encode_batch(parts)
+        inputs = ["\0 ".join(words) + "\0" for words in batched(parts, _WORDS_PER_INPUT)]
+        ids = self._encode_batch(inputs).values.to_numpy()
+        separators = np.cumsum([part.count("\0") + 1 for part in parts])
+        ends = np.flatnonzero(ids == self.separator_id)[separators - 1]
+        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _encode_batch(self, inputs: Sequence[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         rows = np.split(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy())[1:-1])
