@@ -6,7 +6,6 @@ between runs. Each job returns the number of rows that it added.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,14 +102,19 @@ def _load_arrivals(
     max_files: int | None,
 ) -> int:
     def load(uploads: DataFrame, load_id: str) -> LoadResult:
-        steps, rows_added = ceil(uploads.count() / max_files) if max_files else 1, 0
+        (steps,) = uploads.coalesce(1).selectExpr("nvl(ceil(count(*) / max(max_files)), 1)").first()
+        rows_added = 0
         for step in range(steps):
             part = uploads.where(f"pmod(xxhash64(path), {steps}) = {step}")
             rows = stamp_ingest_time(rows_of(CsvFiles.fetch(part)))
             rows_added += append_or_create(rows, table, f"{load_id}-{step}", taken(part)).rows_added
         return LoadResult(first_load=False, rows_added=rows_added)
 
-    return load_micro_batches(landing.arrivals(), checkpoint, load, every)
+    if max_files is not None and max_files < 1:
+        raise ValueError("max_files must be at least 1")
+    # A micro-batch keeps its own limit, so a restart with another one finishes the same steps.
+    arrivals = landing.arrivals().withColumn("max_files", F.lit(max_files).cast("bigint"))
+    return load_micro_batches(arrivals, checkpoint, load, every)
 
 
 def _drop_nearby_repeats(events: DataFrame) -> DataFrame:

@@ -69,6 +69,21 @@ def test_a_micro_batch_loads_once_wherever_the_job_stops(dock, stored_before_the
     assert bag(dock.read()) == {("pop_a",): 1, ("pop_b",): 1}
 
 
+def test_a_backlog_that_was_half_loaded_is_finished_under_another_limit(dock, monkeypatch):
+    titles = list("abcdefgh")
+    bucket, saved = dock.put({title: songs(title) for title in titles}), dock.path("saved")
+
+    def store_and_stop(*arguments):
+        append_or_create(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(loads, "append_or_create", store_and_stop)
+        loads.ingest_stream(bucket, dock.table, saved, layout=SONGS, max_files=4)
+    loads.ingest_stream(bucket, dock.table, saved, layout=SONGS)
+    assert dock.titles() == titles
+
+
 def test_a_running_stream_takes_files_that_land_meanwhile(spark, dock):
     dock.land({"pop_a": songs("a")})
 
