@@ -9,9 +9,11 @@ import logging
 import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -107,8 +109,7 @@ def append_or_create(
         log.info("%s already holds load %s", table, load_id)
         return LoadResult(first_load=False, rows_added=0)
     with Change(folder, load_id) as change:
-        rows_added = change.add_rows(batch, skip_empty=sample is not None)
-        _record(change, ledgers)
+        rows_added = _stage(change, batch, ledgers, skip_empty=sample is not None)
         before_publish()
     log.info("%s: %s, %d rows", table, "appended" if sample else "first load", rows_added)
     return LoadResult(first_load=sample is None, rows_added=rows_added)
@@ -215,16 +216,24 @@ def _replace(
     folder: Folder, files: Sequence[str], rows: DataFrame, ledgers: Ledgers | None = None
 ) -> RewriteResult:
     with Change(folder) as change:
-        written = change.add_rows(rows, skip_empty=not files and folder.any_name() is not None)
+        keeps_a_file = not files and folder.any_name() is not None
+        written = _stage(change, rows, ledgers, skip_empty=keeps_a_file)
         change.withdraw(files)
-        _record(change, ledgers)
     log.info("%s: wrote %d rows in place of %d files", folder.uri, written, len(files))
     return RewriteResult(files_replaced=len(files), rows_written=written)
 
 
-def _record(change: Change, ledgers: Ledgers | None) -> None:
-    for name, entries in (ledgers or {}).items():
-        change.add_ledger_entries(name, entries)
+def _stage(change: Change, rows: DataFrame, ledgers: Ledgers | None, skip_empty: bool) -> int:
+    """Write rows aside and count them. Their few ledger entries are written meanwhile."""
+    recordings = []
+    with ThreadPoolExecutor() as threads:
+        for name, entries in (ledgers or {}).items():
+            record = inheritable_thread_target(rows.sparkSession)(change.add_ledger_entries)
+            recordings.append(threads.submit(record, name, entries))
+        written = change.add_rows(rows, skip_empty)
+    for recording in recordings:
+        recording.result()
+    return written
 
 
 def _files_holding(stored: DataFrame, pick: Transform) -> list[str]:
