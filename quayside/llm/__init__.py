@@ -6,6 +6,7 @@
 
 Documents are rows with an integer id and a text, by default ``doc_id`` and ``text``. Other columns
 may have any name. Where an operator adds columns, they replace input columns of the same name.
+Operators that need a text's characters read bytes that are not UTF-8 as U+FFFD.
 Intermediate results are written under ``spark.checkpoint.dir``, so they outlive any executor.
 """
 

@@ -121,7 +121,8 @@ def canonical_turns(
             yield pa.array([converter.convert(text) for text in texts.to_pylist()], _CONVERTED)
 
     is_json = isinstance(rows.schema[record].dataType, StringType)
-    return with_fields(rows, convert(column(record) if is_json else F.to_json(column(record))))
+    as_json = column(record) if is_json else F.to_json(column(record))
+    return with_fields(rows, convert(F.make_valid_utf8(as_json)))
 
 
 def layout_census(converted: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def _matcher(items: DataFrame, text: Column, search: ContainmentSearch) -> Colum
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(index.value.matches, in_slices(batches))
 
-    return matches(text)
+    return matches(F.make_valid_utf8(text))
 
 
 @dataclass(frozen=True)

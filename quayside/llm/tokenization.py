@@ -72,7 +72,7 @@ class PieceTokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(codec.value.encode, in_slices(batches))
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of ids. Null stays null; control, null and out-of-range ids give no text."""
@@ -98,7 +98,7 @@ class PieceTokenizer:
         def encode_verified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(codec.value.encode_verified, in_slices(batches))
 
-        return encode_verified(text)
+        return encode_verified(F.make_valid_utf8(text))
 
 
 def tokenize(

@@ -68,6 +68,13 @@ def test_empty_tables_hold_no_match(spark):
     assert rows_of(find_contamination(documents(spark, []), frame(spark, ITEMS, ITEM))) == []
 
 
+def test_bytes_that_are_not_utf8_part_words(spark):
+    # Damaged on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, 'a' || string(X'ff') || 'b c' AS text")
+    found = find_contamination(docs, frame(spark, [(7, "a b c")], ITEM))
+    assert rows_of(found, "doc_id", "item_id") == [(1, 7)]
+
+
 def test_documents_are_not_shuffled(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     plan = plan_of(find_contamination(docs, frame(spark, ITEMS, ITEM)))

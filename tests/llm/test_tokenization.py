@@ -2,7 +2,7 @@ import struct
 from random import Random
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from quayside.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from quayside.llm.tokenization import PieceTokenizer, detokenize, tokenize
@@ -60,6 +60,21 @@ def test_unigram_models_encode_and_decode_as_sentencepiece_does(spark, tmp_path,
     assert_parity(spark, path, [*enumerate(awkward_texts(1000)), *ODD_ROWS[:5]])
 
 
+def test_a_models_character_map_is_applied_as_sentencepiece_does(spark, tmp_path):
+    character_map = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    usual_spacing = field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1]))
+    path = tmp_path / "normalising.model"
+    path.write_bytes(unigram_model(1, 1, 1) + character_map + usual_spacing)
+    assert_parity(spark, path, list(enumerate([*awkward_texts(1000), "Ａｂ ﬁ e\u0301 ①"])))
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark, model_path):
+    # Damaged on purpose.
+    docs = spark.sql("SELECT string(X'61ff62') AS text")
+    tokenizer = PieceTokenizer(spark, str(model_path))
+    assert rows_of(detokenize(tokenize(docs, tokenizer), tokenizer), "text") == [("a\ufffdb",)]
+
+
 def test_ids_without_text_are_passed_over(spark, model_path):
     lists = [[1, 272, None, -5, 99_999, 0, 2], [], None]
     rows = frame(spark, zip(lists), "token_ids array<int>")
