@@ -62,6 +62,34 @@ def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes, nodes[smallest_reachable(len(nodes), numbers[: len(a)], numbers[len(a) :])]
 
 
+class Forest:
+    """The components of the nodes ``0`` to ``size - 1``, for edges that come a few at a time.
+
+    Edges wait until there are as many as nodes, so memory and the cost per edge stay bounded.
+    Meanwhile, nodes with equal ``labels`` are connected, and others may be.
+    """
+
+    def __init__(self, size: int):
+        self.labels = np.arange(size)
+        self._waiting: list[np.ndarray] = []
+        self._room = size
+
+    def connect(self, a: np.ndarray, b: np.ndarray) -> None:
+        if len(a):
+            self._waiting.append(self.labels[np.stack([a, b])])
+            self._room -= len(a)
+        if self._room < 0:
+            self.roots()
+
+    def roots(self) -> np.ndarray:
+        """The smallest node that each node is connected to."""
+        if self._waiting:
+            size = len(self.labels)
+            self.labels = smallest_reachable(size, *np.hstack(self._waiting))[self.labels]
+            self._waiting, self._room = [], size
+        return self.labels
+
+
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     first = F.least(
         *(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab")

@@ -9,6 +9,7 @@ to a few hundred vectors, whose cosines it computes.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over very
 many dimensions leave no distant blocks, and then the work grows with the square of their number.
+A block is shuffled once for each partner, so blocks are as large as memory and parallelism allow.
 """
 
 from collections.abc import Iterator
@@ -19,18 +20,22 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import list_array
-from quayside.llm.components import first_in_component, smallest_reachable
+from quayside.llm.components import Forest, first_in_component
 from quayside.llm.frames import column
 from quayside.operators.ordering import number_rows
+from quayside.operators.skew import task_count
 from quayside.scratch import materialize
 
 _FAN_OUT = 16
 _LEAF_ROWS = 256
 
+# Bounds a block's vectors and their projections in double precision. A task holds two blocks.
+_BLOCK_BYTES = 48 << 20
+
 # The axes are sought among this many components, which bounds the covariance matrix at 8 MB.
 _MOST_COMPONENTS = 1024
 
@@ -44,7 +49,7 @@ def embedding_groups(
     vectors: DataFrame,
     threshold: float = 0.9,
     axes: int = 32,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -56,6 +61,8 @@ def embedding_groups(
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing.
     Nor do vectors of different lengths link. Equal vectors, repeated rows among them, link with
     each other but are compared as one. A null id is kept only in a group without any other id.
+
+    ``axes`` and ``block_rows`` change only the cost. By default, blocks fit the data and cluster.
     """
     components = column(vector)
     finite = F.forall(components, lambda value: F.abs(value) < float("inf"))
@@ -65,9 +72,11 @@ def embedding_groups(
     classes = equal.agg(F.count("*").alias("copies"), F.min("id").alias("own"))
     distinct = materialize(classes, "vectors")
 
-    grid = _Grid.fit(distinct, threshold, axes)
-    size = max(distinct.count(), 1)
-    blocks = ceil(size / block_rows)
+    extent = distinct.selectExpr("greatest(count(*), 1)", "nvl(max(size(vector)), 1)")
+    size, longest = extent.first()
+    grid = _Grid.fit(distinct, min(longest, _MOST_COMPONENTS), threshold, axes)
+    tasks = task_count(vectors.sparkSession)
+    blocks = ceil(size / (block_rows or rows_per_block(size, longest + axes, tasks)))
     cells = F.arrow_udf(grid.cells, "array<int>")
     ordered = number_rows(distinct.withColumn("cells", cells("vector")), "cells").selectExpr(
         "sort_position AS node",
@@ -78,9 +87,11 @@ def embedding_groups(
 
     edges = links.where("node != root").selectExpr("node AS a", "root AS b")
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = first_in_component(ordered, edges).join(counts, "node", "left")
+    nodes = ordered.select("node", "own", "copies", _digest()).join(counts, "node", "left")
+    groups = first_in_component(nodes.where("copies > 1 OR links > 0"), edges)
+    members = rows.select("id", _digest())
     component = F.nvl("first", "id")
-    return rows.join(materialize(groups, "groups"), "vector", "left").select(
+    return members.join(materialize(groups, "groups"), "digest", "left").select(
         F.col("id").alias(key),
         F.expr("nvl(copies - 1, 0) + nvl(links, 0) AS n_links"),
         component.alias("component_id"),
@@ -88,6 +99,17 @@ def embedding_groups(
     )
 
 
+def rows_per_block(vectors: int, numbers_per_vector: int, tasks: int) -> int:
+    """The largest block that fits in memory and still leaves a pair of blocks for every task."""
+    for_all_tasks = max(ceil(vectors / ceil(sqrt(2 * tasks))), _LEAF_ROWS)
+    return min(for_all_tasks, ceil(_BLOCK_BYTES / (8 * numbers_per_vector)))
+
+
+def _digest() -> Column:
+    """128 bits of hash by which a row finds its ``vector`` again, without shuffling that."""
+    return F.array(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
+
+
 @dataclass(frozen=True)
 class _Grid:
     """Orthonormal ``axes``, one per column, around the ``mean`` of the unit vectors."""
@@ -97,9 +119,8 @@ class _Grid:
     threshold: float
 
     @classmethod
-    def fit(cls, distinct: DataFrame, threshold: float, axes: int) -> Self:
-        """Find the principal axes of all vectors, from sums that each task forms for its own."""
-        width = min(distinct.agg(F.max(F.size("vector"))).first()[0] or 1, _MOST_COMPONENTS)
+    def fit(cls, distinct: DataFrame, width: int, threshold: float, axes: int) -> Self:
+        """Find the principal axes of all vectors' first ``width`` components, from tasks' sums."""
 
         def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             products = np.zeros((width + 1, width + 1))
@@ -239,23 +260,33 @@ def _close_intervals(
 def _link(
     matrix: np.ndarray, copies: np.ndarray, leaves: Iterator[tuple[range, range]], threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Count and merge the links of each pair of leaves, so that no list of all links is held."""
+    """Count and merge the links of each pair of leaves, so that no list of all links is held.
+
+    Single precision, with room for all its rounding, first rules out the rows that have no link.
+    """
     norms = np.linalg.norm(matrix, axis=1)
-    units = matrix / norms[:, None]
-    links, roots = np.zeros(len(matrix), np.int64), np.arange(len(matrix))
+    rough = (matrix / norms[:, None]).astype(np.float32)
+    rough_threshold = threshold - (matrix.shape[1] + 4) * np.finfo(np.float32).eps
+    links, forest = np.zeros(len(matrix), np.int64), Forest(len(matrix))
     for a, b in leaves:
-        cosines = units[a.start : a.stop] @ units[b.start : b.stop].T
-        if cosines.max() < threshold - _SLACK:
+        cosines = rough[a.start : a.stop] @ rough[b.start : b.stop].T
+        if cosines.max() < rough_threshold:
             continue
-        # At the threshold, the definition decides and not the rounding of the unit vectors.
-        x, y = np.nonzero(np.abs(cosines - threshold) <= _SLACK)
-        dots = (matrix[x + a.start] * matrix[y + b.start]).sum(1)
-        cosines[x, y] = dots / (norms[x + a.start] * norms[y + b.start])
-
-        x, y = np.nonzero(np.triu(cosines >= threshold, 1) if a == b else cosines >= threshold)
-        x, y = x + a.start, y + b.start
-        np.add.at(links, x, copies[y])
-        np.add.at(links, y, copies[x])
-        apart = roots[x] != roots[y]
-        roots = smallest_reachable(len(roots), roots[x[apart]], roots[y[apart]])[roots]
-    return links, roots
+        close = cosines >= rough_threshold
+        x, y = a.start + np.flatnonzero(close.any(1)), b.start + np.flatnonzero(close.any(0))
+        linked = _reach(matrix[x], matrix[y], np.outer(norms[x], norms[y]), threshold)
+        linked &= x[:, None] < y
+        links[x] += linked @ copies[y]
+        links[y] += copies[x] @ linked
+        row, other = np.nonzero(linked & (forest.labels[x, None] != forest.labels[y]))
+        forest.connect(x[row], y[other])
+    return links, forest.roots()
+
+
+def _reach(left: np.ndarray, right: np.ndarray, norms: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of rows have a cosine of at least ``threshold``, given their norms' products."""
+    cosines = left @ right.T / norms
+    # At the threshold a plain sum decides, as a matrix product rounds differently for each shape.
+    x, y = np.nonzero(np.abs(cosines - threshold) <= _SLACK)
+    cosines[x, y] = (left[x] * right[y]).sum(1) / norms[x, y]
+    return cosines >= threshold

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quayside.llm import embeddings
-from quayside.llm.embeddings import embedding_groups
+from quayside.llm.embeddings import embedding_groups, rows_per_block
 from tests.llm.support import smallest_connected, with_clashing_columns
 from tests.support import bag, frame, rows_of
 
@@ -20,7 +20,8 @@ def brute_force(matrix, threshold):
 
 
 @pytest.mark.parametrize(
-    ("dimensions", "threshold", "block_rows"), [(3, 0.998, 50), (10, 0.9, 4096), (64, 0.9, 700)]
+    ("dimensions", "threshold", "block_rows"),
+    [(3, 0.998, 50), (10, 0.9, 4096), (64, 0.9, 700), (20, 0.9, None)],
 )
 def test_links_and_groups_match_brute_force(spark, dimensions, threshold, block_rows):
     random = np.random.default_rng(dimensions)
@@ -33,6 +34,22 @@ def test_links_and_groups_match_brute_force(spark, dimensions, threshold, block_
     assert bag(found) == brute_force(matrix, threshold)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold_are_judged_right(spark):
+    random = np.random.default_rng(0)
+    pairs = []
+    for cosine in 0.9 + np.tile([-1e-11, 1e-11], 100):
+        along, across = np.linalg.qr(random.normal(size=(64, 2))).Q.T
+        pairs += [along, cosine * along + np.sqrt(1 - cosine**2) * across]
+    found = embedding_groups(frame(spark, enumerate(np.stack(pairs).tolist()), VECTOR))
+    assert dict(rows_of(found, "vec_id", "n_links")) == {n: n // 2 % 2 for n in range(400)}
+
+
+def test_blocks_grow_with_the_table_until_they_fill_their_memory():
+    assert rows_per_block(100, 96, tasks=8) >= 100
+    assert rows_per_block(40_000, 96, tasks=8) == 10_000
+    assert rows_per_block(10**9, 96, tasks=8) * 96 * 8 == 48 << 20
+
+
 def test_distant_intervals_are_skipped():
     points = np.arange(4096.0)[:, None]
     leaves = list(embeddings._close_intervals(points, range(4096), range(4096), 1.0))
