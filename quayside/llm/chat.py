@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
@@ -24,11 +24,11 @@ _PARTS = pa.schema(
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
         "n_unmapped": pa.int64(),
+        "complete": pa.bool_(),
     }
 )
-_DIGESTS = pa.schema(
+_DIGEST = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -36,6 +36,8 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS = pa.schema([_PARTS.field("conv_id"), *_DIGEST])
+_PARTS_OR_DIGESTS = _PARTS.append(pa.field("digest", _DIGEST))
 
 
 @dataclass(frozen=True)
@@ -85,12 +87,13 @@ def format_conversations(
 ) -> DataFrame:
     """Render the ``turns`` of each conversation's records in the order of their ``position``.
 
-    The columns are ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans`` and ``n_unmapped``.
-    The spans are the code points of ``text`` to train on: the escaped texts of the trained roles.
+    The columns are ``conv_id``, ``section``, ``part``, ``text``, ``loss_spans``, ``n_unmapped`` and
+    ``complete``. The spans are the code points of ``text`` to train on: the escaped texts of the
+    trained roles.
 
-    An ordinary conversation is one row. A huge one is shared among tasks in sections of
-    ``section_records`` positions, and cut between records into parts of about ``part_chars``. Its
-    text is that of its rows in the order of section and part.
+    An ordinary conversation is one ``complete`` row in section 0. A huge one is shared among tasks
+    in sections of ``section_records`` positions, and cut between records into parts of about
+    ``part_chars``. Its text is that of its rows in the order of section and part.
 
     Null positions come last. Ties are ordered by role and text, and repeated records all count.
     Null ids form one conversation. Null roles and texts are empty, and records whose ``turns`` are
@@ -98,20 +101,23 @@ def format_conversations(
     """
     place = F.coalesce(column(position).cast("bigint"), F.lit(2**63 - 1)).alias("position")
     rows = records.select(column(key).cast("bigint").alias("conv_id"), place, "turns")
+    rows = rows.withColumn("section", F.expr(f"position DIV {section_records:d}"))
+    # A row without a position tells section 0 that its conversation has other sections.
+    notices = rows.where("section != 0").selectExpr("conv_id", "0L AS section").distinct()
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sections = groupby(_each_row(batches), itemgetter("conv_id", "section"))
         parts = (
-            (*section, number, "".join(part.pieces), part.loss_spans, part.unmapped)
-            for section, members in sections
-            for number, part in enumerate(_parts(members, template, part_chars))
+            (conv_id, section, number, *part.values())
+            for (conv_id, section), members in sections
+            for number, part in enumerate(_parts(members, section, template, part_chars))
         )
         return _batches(parts, _PARTS, rows=64)
 
     return (
-        rows.withColumn("section", F.expr(f"position DIV {section_records:d}"))
+        rows.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "position", "turns")
+        .sortWithinPartitions("conv_id", "section", "position", "turns")
         .mapInArrow(render, from_arrow_schema(_PARTS))
     )
 
@@ -122,19 +128,30 @@ def digest_conversations(
     """Read formatted conversations back, to prove that no turn and no loss mask went astray.
 
     ``turns_sha256`` digests each role and text, both followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` describe the unescaped text under the mask. SHA-256 cannot be split, so the
-    parts of a conversation stream through one task, which holds one of them at a time.
+    ``loss_sha256`` describe the unescaped text under the mask.
+
+    A complete row is digested where it lies. SHA-256 cannot be split, so the parts of any other
+    conversation are shuffled and stream through one task, which holds one of them at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def shortened(part: dict) -> dict:
+            return {"conv_id": part["conv_id"], "digest": _digest([part], template)}
+
+        rows = (shortened(part) if part["complete"] else part for part in _each_row(batches))
+        return _batches(rows, _PARTS_OR_DIGESTS, rows=64)
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(_each_row(batches), itemgetter("conv_id"))
         digests = ((conv_id, *_digest(parts, template)) for conv_id, parts in conversations)
         return _batches(digests, _DIGESTS, rows=10_000)
 
     return (
-        formatted.repartition("conv_id")
+        formatted.select(*_PARTS.names)
+        .mapInArrow(digest_complete, from_arrow_schema(_PARTS_OR_DIGESTS))
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(digest, from_arrow_schema(_DIGESTS))
+        .mapInArrow(digest_rest, from_arrow_schema(_DIGESTS))
     )
 
 
@@ -143,7 +160,12 @@ class _Part:
     pieces: list[str] = field(default_factory=list)
     loss_spans: list[tuple[int, int]] = field(default_factory=list)
     length: int = 0
+    records: int = 0
     unmapped: int = 0
+    complete: bool = False
+
+    def values(self) -> tuple:
+        return "".join(self.pieces), self.loss_spans, self.unmapped, self.complete
 
     def add(self, role: str, text: str, template: ChatTemplate) -> None:
         head, body, tail = template.render(role, text)
@@ -154,22 +176,31 @@ class _Part:
         self.length = start + len(body) + len(tail)
 
 
-def _parts(records: Iterable[dict], template: ChatTemplate, part_chars: int) -> Iterator[_Part]:
-    part = _Part()
+def _parts(
+    records: Iterable[dict], section: int, template: ChatTemplate, part_chars: int
+) -> Iterator[_Part]:
+    part = _Part(complete=section == 0)
     for record in records:
+        if record["position"] is None:
+            part.complete = False
+            continue
         if part.length >= part_chars:
-            yield part
+            yield replace(part, complete=False)
             part = _Part()
+        part.records += 1
         part.unmapped += record["turns"] is None
         for turn in filter(None, record["turns"] or ()):
             part.add(turn["role"] or "", turn["text"] or "", template)
-    yield part
+    if part.records:
+        yield part
 
 
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> tuple[int, str, int, str, int]:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
+        if known := part.get("digest"):
+            return tuple(known.values())
         formatted_chars += len(part["text"])
         for role, text in template.parse(part["text"]):
             turns.update(f"{role}\n{text}\n".encode())
@@ -185,6 +216,6 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
-def _batches(values: Iterable[tuple], schema: pa.Schema, rows: int) -> Iterator[pa.RecordBatch]:
+def _batches(values: Iterable, schema: pa.Schema, rows: int) -> Iterator[pa.RecordBatch]:
     for chunk in batched(values, rows):
         yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -121,6 +122,18 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_by_many_tasks(spark,
     assert rows_of(digest_conversations(formatted))[0][1:5] == digests_of(turns)
 
 
+def test_a_row_is_complete_only_if_it_holds_its_whole_conversation(spark, many_tasks):
+    positions = {1: [0, 1], 2: [0, 25], 3: [-25, 0], 4: [25], 5: [0, 1, 2], None: [0, None]}
+    rows = [(chat, at, "assistant", "ok") for chat, turns in positions.items() for at in turns]
+    formatted = format_conversations(turn_rows(spark, rows), section_records=10, part_chars=40)
+    assert rows_of(formatted.where("complete"), "conv_id") == [(1,)]
+    assert formatted.where("text = ''").isEmpty()
+    digests = rows_of(digest_conversations(with_clashing_columns(formatted)))
+    assert Counter(row[:5] for row in digests) == Counter(
+        (chat, *digests_of([("assistant", "ok")] * len(turns))) for chat, turns in positions.items()
+    )
+
+
 def test_unmapped_records_are_counted_and_empty_tables_stay_empty(spark):
     formatted = format_conversations(canonical_turns(records(spark, ["{}"])))
     assert rows_of(formatted, "text", "n_unmapped") == [("", 1)]
