@@ -29,6 +29,9 @@ from quayside.llm.shipping import broadcast_with_code
 # The first space after a word. The dummy prefix of what follows takes its place.
 _WORD_BREAK = re.compile(f" (?<=[^ {METASPACE}] )(?=.)", re.DOTALL)
 
+# Both libraries need dozens of times an input's size, so longer texts are cut between words.
+_PASSAGE_CHARS = 32_768
+
 _WORDS_PER_CALL = 32_768
 _WORDS_PER_INPUT = 64
 _DECODED_IDS_PER_CALL = 500_000
@@ -91,6 +94,7 @@ class PieceTokenizer:
 
         Parity means that SentencePiece itself gives the same ids. A text does not survive the round
         trip where the model normalises it, as every model does to a literal ``▁``. Null has both.
+        If no piece of the model spans words, all of a very long text is checked passage by passage.
         """
         codec = self._codec
 
@@ -142,6 +146,16 @@ class _Codec:
         return SentencePieceProcessor(model_proto=self.original, num_threads=self.threads)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        passages, bounds = self._passages(texts)
+        return _joined(pa.concat_arrays(list(map(self._encode_words, passages))), bounds, texts)
+
+    def _passages(self, texts: pa.Array) -> tuple[Iterator[pa.Array], np.ndarray]:
+        """Bounded slices of the texts' passages, and the number of each text's first passage."""
+        cut = [_cut(text) if text and self.words_apart else [text] for text in texts.to_pylist()]
+        passages = pa.array(list(chain.from_iterable(cut)), pa.large_string())
+        return in_slices([passages]), offsets_of(np.fromiter(map(len, cut), np.int64))
+
+    def _encode_words(self, texts: pa.Array) -> pa.Array:
         """Where the model allows it, each distinct word of the texts is encoded only once."""
         split = _WORD_BREAK.split if self.words_apart else lambda text: [text]
         parts = [split(text) if text else [] for text in texts.to_pylist()]
@@ -149,8 +163,7 @@ class _Codec:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         lists = map(self._encode_parts, batched(distinct, _WORDS_PER_CALL))
         by_part = pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
-        offsets = by_part.offsets.take(offsets_of(np.fromiter(map(len, parts), np.int64)))
-        return pa.ListArray.from_arrays(offsets, by_part.values, mask=texts.is_null())
+        return _joined(by_part, offsets_of(np.fromiter(map(len, parts), np.int64)), texts)
 
     def _encode_parts(self, parts: Sequence[str]) -> pa.Array:
         """An input costs more than a word does, so words share inputs if a separator allows it."""
@@ -178,9 +191,28 @@ class _Codec:
         return pa.array([ours.equals(theirs) for ours, theirs in zip(lists, expected)], pa.bool_())
 
     def encode_verified(self, texts: pa.Array) -> pa.Array:
-        lists = self.encode(texts)
-        round_trip = pc.equal(self.decode(lists), texts).fill_null(True)
+        passages, bounds = self._passages(texts)
+        lists, *checks = map(pa.concat_arrays, zip(*map(self._verified, passages)))
+        passed = (np.logical_and.reduceat(np.array(check), bounds[:-1]) for check in checks)
         return pa.StructArray.from_arrays(
-            [lists, self.has_parity(texts, lists), round_trip],
-            ["token_ids", "parity", "round_trip"],
+            [_joined(lists, bounds, texts), *passed], ["token_ids", "parity", "round_trip"]
         )
+
+    def _verified(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+        lists = self._encode_words(texts)
+        round_trip = pc.equal(self.decode(lists), texts).fill_null(True)
+        return lists, self.has_parity(texts, lists), round_trip
+
+
+def _cut(text: str) -> list[str]:
+    """A text's passages, without the spaces that part them."""
+    passages, start = [], 0
+    while space := _WORD_BREAK.search(text, start + _PASSAGE_CHARS):
+        passages.append(text[start : space.start()])
+        start = space.end()
+    return [*passages, text[start:]]
+
+
+def _joined(lists: pa.Array, bounds: np.ndarray, texts: pa.Array) -> pa.Array:
+    """For each text, the ``lists`` between its ``bounds`` as one; null for a null text."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values, mask=texts.is_null())

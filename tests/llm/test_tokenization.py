@@ -54,6 +54,17 @@ def test_a_bpe_model_encodes_and_decodes_as_sentencepiece_does(spark, model_path
     assert_parity(spark, model_path, [*enumerate(texts), *ODD_ROWS, (None, "a"), (None, "a")])
 
 
+def test_very_long_texts_get_the_ids_that_sentencepiece_gives_them_whole(
+    spark, model_path, tmp_path
+):
+    awkward = "".join(awkward_texts(20_000))
+    plain = awkward.replace("▁", "")
+    rows = list(enumerate([awkward, None, plain, f"{plain} ▁", "a" * 32_768 + " ", "the " * 10**6]))
+    (trimming := tmp_path / "unigram.model").write_bytes(unigram_model(1, 1, 1))
+    assert_parity(spark, model_path, rows)
+    assert_parity(spark, trimming, rows)
+
+
 @pytest.mark.parametrize("options", [(1, 1, 0), (1, 0, 0), (0, 1, 1)])
 def test_unigram_models_encode_and_decode_as_sentencepiece_does(spark, tmp_path, options):
     (path := tmp_path / "unigram.model").write_bytes(unigram_model(*options))
