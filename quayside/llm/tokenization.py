@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from quayside.folder import literal_path
 from quayside.llm.arrays import in_slices, list_array, offsets_of, sized_slices
 from quayside.llm.frames import column, with_fields
+from quayside.llm.piece_decoding import DecodingTable
 from quayside.llm.piece_model import METASPACE, PieceModel
 from quayside.llm.shipping import broadcast_with_code
 
@@ -51,17 +52,24 @@ _PROBES = (
 class PieceTokenizer:
     """A SentencePiece model, from any path that Spark can read, as column functions.
 
-    Each Python worker encodes and decodes its batches with ``threads`` threads, a number that it
-    takes from the first tokenizer it runs. Raises ``ValueError`` if the model cannot be rebuilt, or
-    if the rebuilt one departs from SentencePiece on a set of awkward texts.
+    Each Python worker encodes its batches with ``threads`` threads, a number that it takes from the
+    first tokenizer it runs. Raises ``ValueError`` if the model cannot be rebuilt, or if the rebuilt
+    one departs from SentencePiece on a set of awkward texts.
     """
 
     def __init__(self, spark: SparkSession, model_path: str, threads: int = 2):
         file = spark.read.format("binaryFile").load(literal_path(model_path))
         serialized = bytes(file.first()["content"])
         model = PieceModel.parse(serialized)
-        rebuilt = model.tokenizer().to_str()
-        codec = _Codec(serialized, rebuilt, model.encodes_words_apart, model.separator_id, threads)
+        rebuilt = model.tokenizer()
+        codec = _Codec(
+            original=serialized,
+            rebuilt=rebuilt.to_str(),
+            table=DecodingTable.of(model, rebuilt),
+            words_apart=model.encodes_words_apart,
+            separator_id=model.separator_id,
+            threads=threads,
+        )
         self._codec = broadcast_with_code(spark, codec)
         probes = pa.array(_PROBES)
         if codec.has_parity(probes, codec.encode(probes)).false_count:
@@ -85,7 +93,7 @@ class PieceTokenizer:
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for rows in sized_slices(lists.value_lengths(), _DECODED_IDS_PER_CALL):
-                    yield codec.value.decode(lists[rows])
+                    yield codec.value.table.decode(lists[rows])
 
         return decode(ids.cast("array<int>"))
 
@@ -132,6 +140,7 @@ class _Codec:
 
     original: bytes
     rebuilt: str
+    table: DecodingTable
     words_apart: bool
     separator_id: int | None
     threads: int
@@ -143,7 +152,7 @@ class _Codec:
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.original, num_threads=self.threads)
+        return SentencePieceProcessor(model_proto=self.original, num_threads=1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         passages, bounds = self._passages(texts)
@@ -179,16 +188,10 @@ class _Codec:
         encodings = self._tokenizer.encode_batch_fast(inputs, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        rows = np.split(ids, offsets_of(lists.value_lengths().fill_null(0).to_numpy())[1:-1])
-        texts = self._tokenizer.decode_batch([row[row >= 0].tolist() for row in rows], False)
-        return pa.array(texts, pa.string(), mask=np.array(lists.is_null()))
-
     def has_parity(self, texts: pa.Array, lists: pa.Array) -> pa.Array:
-        expected = self._processor.encode(texts.fill_null("").to_pylist())
-        expected = pa.array(expected, lists.type, mask=np.array(texts.is_null()))
-        return pa.array([ours.equals(theirs) for ours, theirs in zip(lists, expected)], pa.bool_())
+        theirs = self._processor.encode_as_numpy(texts.fill_null("").to_pylist())
+        ours = np.split(lists.values.to_numpy(), lists.offsets.to_numpy())[1:-1]
+        return pa.array(list(map(np.array_equal, ours, theirs)), pa.bool_())
 
     def encode_verified(self, texts: pa.Array) -> pa.Array:
         passages, bounds = self._passages(texts)
@@ -200,7 +203,7 @@ class _Codec:
 
     def _verified(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
         lists = self._encode_words(texts)
-        round_trip = pc.equal(self.decode(lists), texts).fill_null(True)
+        round_trip = pc.equal(self.table.decode(lists), texts).fill_null(True)
         return lists, self.has_parity(texts, lists), round_trip
 
 

@@ -1,6 +1,7 @@
 import struct
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
@@ -93,6 +94,24 @@ def test_ids_without_text_are_passed_over(spark, model_path):
     assert rows_of(decoded, "text") == [("the ⁇ ",), ("",), (None,)]
 
 
+@pytest.mark.parametrize("options", [(1, 1, 0), (1, 0, 0), (1, 1, 1)])
+def test_any_ids_are_decoded_as_sentencepiece_does_even_broken_bytes(spark, tmp_path, options):
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(*options))
+    original, random = SentencePieceProcessor(str(path)), Random(1)
+    names = ["<unk>", "▁", "▁", "▁a", "he", *(f"<0x{byte:02X}>" for byte in " é▁".encode())]
+    ids = original.piece_to_id(names)
+    lists = [[1] * (n % 2) + random.choices(ids, k=n % 9) + [2] * (n % 3) for n in range(3000)]
+    rows = frame(spark, enumerate(lists), "n int, token_ids array<int>")
+    decoded = detokenize(rows, PieceTokenizer(spark, str(path)))
+    assert sorted(rows_of(decoded, "n", "text")) == list(enumerate(map(original.decode, lists)))
+
+
+def test_other_ids_than_those_of_sentencepiece_have_no_parity(spark, model_path):
+    codec = PieceTokenizer(spark, str(model_path))._codec.value
+    lists = pa.array([[272], [273], [272, 272], []], pa.list_(pa.int32()))
+    assert codec.has_parity(pa.array(["the"] * 4), lists).to_pylist() == [True, False, False, False]
+
+
 def test_an_empty_table_stays_empty(spark, model_path):
     assert rows_of(tokenize(documents(spark, []), PieceTokenizer(spark, str(model_path)))) == []
 
