@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import in_slices, mix, offsets_of, owners, ranges, run_bounds
@@ -84,17 +84,25 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each group of ``simhash_groups``.
 
     It is the row with the smallest id; null ids come last. Ties go to the smaller hash of the
-    text, and of repeated rows one stays.
+    text, and of repeated rows one stays. Texts are shuffled only if the list of the rows that go is
+    too large for Spark to broadcast.
     """
     identity = ["rank", "text_hash"]
     named = [id_rank(key).alias("rank"), F.xxhash64(column(text)).alias("text_hash")]
     fingerprint = simhash(column(text), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(*named, fingerprint), "fingerprints")
     firsts = _first_of_group(prints, F.struct(*identity), max_distance)
-    kept = materialize(firsts.where("own = first").select("first.*"), "kept")
-    copy = F.row_number().over(Window.partitionBy(*identity).orderBy("rank"))
-    once = docs.select(whole_row(), *named).withColumn("copy", copy).where("copy = 1")
-    return unpack_row(once.join(kept, identity, "left_semi"))
+    kept = firsts.where("own = first").selectExpr("first.*", "true AS kept")
+    judged = prints.groupBy(*identity).count().join(kept, identity, "left")
+    surplus = materialize(judged.where("kept IS NULL OR count > 1").drop("count"), "surplus")
+
+    rows, repeated = docs.select(whole_row(), *named), surplus.where("kept")
+    single = rows.join(surplus, identity, "left_anti")
+    if repeated.isEmpty():
+        return unpack_row(single)
+    # Spark splits a join on a much repeated row only if no grouping follows it directly.
+    copies = materialize(rows.join(repeated, identity, "left_semi"), "copies")
+    return unpack_row(single.unionByName(copies.dropDuplicates(identity)))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, cell_rows: int = 2048) -> DataFrame:

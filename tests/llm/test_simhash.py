@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from quayside.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_groups
+from quayside.scratch import materialize
 from tests.llm.support import (
     CLASHING,
     ODD_ROWS,
@@ -14,7 +15,7 @@ from tests.llm.support import (
     smallest_connected,
     with_clashing_columns,
 )
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, plan_of, rows_of
 
 
 def plain_simhash(text):
@@ -78,5 +79,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert bag(kept) == Counter((*row, *CLASHING) for row in expected)
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_of_them(spark):
+    docs = materialize(documents(spark, [(n, prose(n % 20, 50)) for n in range(30)]), "docs")
+    kept = drop_near_duplicates(docs)
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(rows_of(kept, "doc_id")) == list(zip(range(20)))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(simhash_groups(documents(spark, []))) == []
