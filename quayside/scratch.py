@@ -27,14 +27,20 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, root, label)
 
 
+def scoped_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A ``scratch_folder`` that goes with the enclosing ``scratch_scope``, if there is one."""
+    folder = scratch_folder(spark, label)
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into scratch space and return a scan of the result.
 
     Later steps then all see the same rows, and Spark plans their joins on the real size.
     """
     spark = df.sparkSession
-    folder = scratch_folder(spark, label)
-    _made_in_scope.get([]).append(folder)
+    folder = scoped_folder(spark, label)
     df.write.parquet(folder.uri)
     return spark.read.schema(df.schema).parquet(literal_path(folder.uri))
 
