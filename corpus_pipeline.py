@@ -3,11 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns that they were given. ``sf_dir`` holds the Parquet tables ``documents``,
 ``labels`` and ``benchmark``. An empty table passes through every stage as an empty table.
+
+As a job that can be stopped and resumed: ``spark-submit corpus_pipeline.py <tables> <output>``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.folder import Folder, OwnFolder, literal_path
 from quayside.llm.decontamination import drop_contaminated
 from quayside.llm.frames import unpack_row
 from quayside.llm.quality import drop_low_quality
@@ -15,7 +23,12 @@ from quayside.llm.queries import piece_tokenizer, quality_model, recorded
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.substrings import remove_repeated_passages
 from quayside.llm.tokenization import tokenize
-from quayside.scratch import materialize
+from quayside.scratch import scoped_folder, scratch_scope
+from quayside.session import build_session
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +87,74 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = recorded(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    A result is removed once the next is written, so scratch space never holds more than two.
+    """
+    docs, previous = recorded(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scoped_folder(spark, name)
+        _write_stage(stage, docs, sf_dir, folder)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(literal_path(folder.uri)), folder
     return docs
+
+
+class StageResult(NamedTuple):
+    """Where a stage's rows are, how many it kept, and whether an earlier run had written them."""
+
+    name: str
+    path: str
+    rows: int
+    reused: bool
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """Like ``run``, but keep each result in a folder under ``output``, and skip finished stages.
+
+    A result is reused only if it was written whole from the same input: after a file of the tables
+    has changed, or a stage has run again, so do all later stages. Other code or another tokenizer
+    needs another ``output``. Nothing that an earlier run left is removed.
+    """
+    root, results = Folder(spark, output), []
+    docs, source = recorded(spark, sf_dir), _input_version(spark, sf_dir)
+    for name, stage in STAGES:
+        label = f"{name}-{xxhash.xxh64_hexdigest(source)}"
+        attempts = (attempt for attempt in root.names() if attempt.startswith(label))
+        source = next((attempt for attempt in attempts if root.exists(f"{attempt}/_SUCCESS")), None)
+        reused = source is not None
+        if not reused:
+            folder = OwnFolder(spark, root.uri, label)
+            _write_stage(stage, docs, sf_dir, folder)
+            source = folder.name
+        docs = spark.read.parquet(literal_path(root.child(source)))
+        results.append(StageResult(name, root.child(source), docs.count(), reused))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline or resume it, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help=f"the folder of the tables {', '.join(_INPUT_TABLES)}")
+    parser.add_argument("output", help="a shared folder for the results; give it again to resume")
+    options = parser.parse_args(argv)
+    for name, path, rows, reused in run_resumably(build_session(), options.tables, options.output):
+        print(f"{name}: {rows} rows {'reused from' if reused else 'written to'} {path}")
+
+
+@scratch_scope()
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, folder: Folder) -> None:
+    """Write a stage's result, and then remove the working tables that it was made from."""
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(folder.uri)
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and modification times of the tables' files."""
+    paths = [f"{sf_dir}/{table}.parquet" for table in _INPUT_TABLES]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+if __name__ == "__main__":
+    main()
