@@ -1,5 +1,6 @@
 """Reading a SentencePiece model file, and rebuilding it for the ``tokenizers`` library."""
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ METASPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
+# A unigram model scores a user-defined piece this much for each byte but its first.
+_USER_DEFINED_BONUS = 0.1
+
 
 class Piece(NamedTuple):
     text: str
@@ -57,6 +61,12 @@ class PieceModel:
             escape_whitespace=bool(normaliser.get(5, True)),
         )
 
+    @property
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, longest first."""
+        texts = (piece.text for piece in self.pieces if piece.kind == USER_DEFINED)
+        return sorted(texts, key=len, reverse=True)
+
     @property
     def encodes_words_apart(self) -> bool:
         """Whether a text's ids are those of its space-separated words, each encoded by itself."""
@@ -82,8 +92,12 @@ class PieceModel:
             raise ValueError("only unigram and BPE models are supported")
         if self.whitespace_as_suffix or not self.escape_whitespace:
             raise ValueError("only models whose pieces begin with the space marker are supported")
-        if any(piece.kind in (USER_DEFINED, UNUSED) for piece in self.pieces):
-            raise ValueError("models with user-defined or unused pieces are not supported")
+        if any(piece.kind == UNUSED for piece in self.pieces):
+            raise ValueError("models with unused pieces are not supported")
+        if self.character_map:
+            mapped = normalizers.Precompiled(self.character_map).normalize_str
+            if any(mapped(symbol) != symbol for symbol in self.symbols):
+                raise ValueError("the character map must leave user-defined pieces as they are")
 
         # No plain space survives normalisation, so no text can spell a name that holds one.
         names = [f" {p.text} " if p.kind in (UNKNOWN, CONTROL) else p.text for p in self.pieces]
@@ -91,22 +105,24 @@ class PieceModel:
         build = self._unigram if self.model_type == UNIGRAM else self._bpe
         tokenizer = build(names, unknown)
         tokenizer.normalizer = normalizers.Sequence(list(self._normalisers()))
+        if cuts := list(self._cuts()):
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
         tokenizer.decoder = decoders.Sequence(list(self._decoders(names)))
         return tokenizer
 
     def _unigram(self, names: list[str], unknown: int) -> Tokenizer:
-        scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
-        tokenizer = Tokenizer(models.Unigram(scored, unknown, self.byte_fallback))
-        if self.byte_fallback:
-            # A cut inside the literal text "<0x41>" keeps it from being taken for that byte.
-            inside_byte_name = Regex("(?<=<0)x(?=[0-9A-F]{2}>)")
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(inside_byte_name, "merged_with_next")
-        return tokenizer
+        scores = (
+            _USER_DEFINED_BONUS * (len(text.encode()) - 1) if kind == USER_DEFINED else score
+            for text, score, kind in self.pieces
+        )
+        return Tokenizer(models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback))
 
     def _bpe(self, names: list[str], unknown: int) -> Tokenizer:
         """Any two pieces that form a third may merge, in the order of that piece's score.
 
         SentencePiece breaks ties to the left, which is to let the longer left part go first.
+        User-defined pieces are looked up whole. That then goes for every piece, which changes
+        nothing as long as merging arrives at each of them anyway.
         """
         scores = {piece.text: piece.score for piece in self.pieces if piece.kind == NORMAL}
         splits = ((text[:cut], text[cut:]) for text in scores for cut in range(1, len(text)))
@@ -114,7 +130,19 @@ class PieceModel:
         merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
         ids = {name: place for place, name in enumerate(names)}
         fallback = {"unk_token": names[unknown], "byte_fallback": self.byte_fallback}
-        return Tokenizer(models.BPE(ids, merges, fuse_unk=True, **fallback))
+        model = models.BPE(ids, merges, fuse_unk=True, **fallback)
+        if self.symbols:
+            if any(len(model.tokenize(text)) > 1 for text in scores):
+                raise ValueError("beside user-defined pieces, all others must arise by merging")
+            model.ignore_merges = True
+        return Tokenizer(model)
+
+    def _cuts(self) -> Iterator[pre_tokenizers.PreTokenizer]:
+        if self.model_type == BPE and self.symbols:
+            yield pre_tokenizers.Split(Regex("|".join(map(re.escape, self.symbols))), "isolated")
+        if self.byte_fallback and (self.model_type == UNIGRAM or self.symbols):
+            # A cut inside the literal text "<0x41>" keeps it from being taken for that byte.
+            yield pre_tokenizers.Split(Regex("(?<=<0)x(?=[0-9A-F]{2}>)"), "merged_with_next")
 
     def _normalisers(self) -> Iterator[normalizers.Normalizer]:
         if self.character_map:

@@ -71,7 +71,7 @@ class PieceTokenizer:
             threads=threads,
         )
         self._codec = broadcast_with_code(spark, codec)
-        probes = pa.array(_PROBES)
+        probes = pa.array([*_PROBES, *(f"a{symbol}b {symbol}" for symbol in model.symbols)])
         if codec.has_parity(probes, codec.encode(probes)).false_count:
             raise ValueError(f"{model_path} does not encode as SentencePiece does once rebuilt")
 

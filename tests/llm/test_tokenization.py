@@ -5,7 +5,15 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from quayside.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from quayside.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+    PieceModel,
+)
 from quayside.llm.tokenization import PieceTokenizer, detokenize, tokenize
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import frame, rows_of
@@ -23,6 +31,13 @@ def field(number, payload):
     return bytes([number << 3 | 2, len(payload)]) + payload
 
 
+def listed(pieces):
+    return b"".join(
+        field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+        for text, score, kind in pieces
+    )
+
+
 def unigram_model(byte_fallback, dummy_prefix, trim, extra=()):
     """A small model file with made-up pieces and scores."""
     random = Random(0)
@@ -30,12 +45,8 @@ def unigram_model(byte_fallback, dummy_prefix, trim, extra=()):
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL), *extra]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, random.uniform(-9, -2), NORMAL) for text in texts]
-    listed = (
-        field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
-        for text, score, kind in pieces
-    )
     trainer = field(2, bytes([0x18, 1, 0x98, 0x02, byte_fallback]))
-    return b"".join(listed) + trainer + field(3, bytes([0x18, dummy_prefix, 0x20, trim]))
+    return listed(pieces) + trainer + field(3, bytes([0x18, dummy_prefix, 0x20, trim]))
 
 
 def assert_parity(spark, path, rows):
@@ -72,6 +83,17 @@ def test_unigram_models_encode_and_decode_as_sentencepiece_does(spark, tmp_path,
     assert_parity(spark, path, [*enumerate(awkward_texts(1000)), *ODD_ROWS[:5]])
 
 
+@pytest.mark.parametrize("options", [None, (1, 1, 0), (1, 0, 0), (0, 1, 1)])
+def test_user_defined_pieces_stay_whole_as_in_sentencepiece(spark, model_path, tmp_path, options):
+    symbols = ["<sep>", "<sep>a", "[a|b]", "(.*)", "bth", "\n", "\n\t", "東🦜", "▁12"]
+    model = unigram_model(*options) if options else model_path.read_bytes()
+    path = tmp_path / "extended.model"
+    path.write_bytes(model + listed((symbol, 0, USER_DEFINED) for symbol in symbols))
+    random = Random(2)
+    texts = ["".join(random.choices(FRAGMENTS + symbols, k=n % 20)) for n in range(3000)]
+    assert_parity(spark, path, list(enumerate(texts)))
+
+
 def test_a_models_character_map_is_applied_as_sentencepiece_does(spark, tmp_path):
     character_map = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     usual_spacing = field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1]))
@@ -119,5 +141,13 @@ def test_an_empty_table_stays_empty(spark, model_path):
 def test_models_that_cannot_be_rebuilt_are_refused(model_path):
     with pytest.raises(ValueError, match="cut off"):
         PieceModel.parse(model_path.read_bytes()[:1000])
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.parse(unigram_model(1, 1, 0, [("<sep>", 0, USER_DEFINED)])).tokenizer()
+    character_map = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    unreachable = listed([("<sep>", 0, USER_DEFINED), ("qzqzq", -1, NORMAL)])
+    refused = {
+        "unused": unigram_model(1, 1, 0, [("<gap>", 0, UNUSED)]),
+        "character map": unigram_model(1, 1, 0, [("ﬁ", 0, USER_DEFINED)]) + character_map,
+        "by merging": model_path.read_bytes() + unreachable,
+    }
+    for reason, model in refused.items():
+        with pytest.raises(ValueError, match=reason):
+            PieceModel.parse(model).tokenizer()
