@@ -58,7 +58,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _MERGE_BYTES = 24 << 20
 
 _DOCUMENT = ["rank", "variant"]
-_OCCURRENCE = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("variant", "<i4"), ("position", "<i4")])
+_OCCURRENCE = np.dtype([("hash", "<u8"), ("rank", "<i8"), ("variant", "<i8"), ("position", "<i4")])
 _PACKED = "bucket bigint, settled boolean, packed binary"
 _OUTCOME = "n_words bigint, n_removed bigint, removed_spans array<struct<start: int, end: int>>"
 
@@ -83,7 +83,7 @@ def remove_repeated_passages(
     cover = _Cover.for_window(window)
     text_bytes, ids_clash = _measure(docs, key, text)
     # Only rows that share an id but not their text need more than the id to find them again.
-    variant = F.hash(column(text)) if ids_clash else F.lit(0)
+    variant = F.xxhash64(column(text)) if ids_clash else F.lit(0).cast("bigint")
     rows = docs.select(whole_row(), id_rank(key).alias("rank"), variant.alias("variant"))
     buckets = max(task_count(docs.sparkSession), ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
 
@@ -128,7 +128,7 @@ class _Cover:
 
 def _measure(docs: DataFrame, key: str, text: str) -> tuple[int, bool]:
     """The bytes of all texts, and whether any id stands for several texts."""
-    text_hash = F.hash(column(text))
+    text_hash = F.xxhash64(column(text))
     by_id = docs.groupBy(id_rank(key)).agg(
         F.sum(F.octet_length(column(text))).alias("bytes"),
         (F.min(text_hash) != F.max(text_hash)).alias("clash"),
@@ -163,7 +163,7 @@ def _repeated(
         .groupBy("bucket")
         .applyInArrow(settle, _PACKED)
         .groupBy("bucket")
-        .applyInArrow(_by_document, "rank bigint, variant int, positions array<int>")
+        .applyInArrow(_by_document, "rank bigint, variant bigint, positions array<int>")
     )
 
 

@@ -3,6 +3,7 @@ from math import inf
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import substrings
 from quayside.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
@@ -70,3 +71,13 @@ def test_the_remaining_text_keeps_its_white_space_and_its_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert not outcomes(spark, [])
+
+
+def test_texts_that_share_an_id_and_a_short_hash_do_not_take_each_others_cuts(spark):
+    # Among so many texts without an id, some agree in 32 bits of hash.
+    many = spark.range(300_000).selectExpr("repeat(md5(string(id)) || ' ', 13) AS text")
+    alike = many.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    repeated, unique = alike.where("a != b").select("a", "b").first()
+    docs = documents(spark, [(1, repeated), (None, repeated), (None, unique)])
+    cut = remove_repeated_passages(docs)
+    assert set(rows_of(cut, "doc_id", "text")) == {(1, repeated), (None, ""), (None, unique)}
