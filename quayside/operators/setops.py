@@ -38,11 +38,12 @@ def except_all(new: DataFrame, old: DataFrame, ignore: Sequence[str] = ()) -> Da
 
 
 def except_all_per_source(
-    new: DataFrame, old: DataFrame, source: str, ignore: Sequence[str] = ()
+    new: DataFrame, old: DataFrame, source: str, ignore: Sequence[str] = (), spread: bool = True
 ) -> DataFrame:
     """What ``old`` would gain if each ``source`` in ``new`` added its own surplus in turn.
 
     In whatever order they did so, a row would end up as often as in the source that has it most.
+    So if no source is too large for one task, turn ``spread`` off to spare ``repeat_rows`` a pass.
     """
     columns = all_quoted(other_columns(new, source, *ignore))
     per_source = new.groupBy(*columns, source).agg(F.expr("count(*) AS left_copies"))
@@ -50,7 +51,7 @@ def except_all_per_source(
         per_source.selectExpr(*columns, "left_copies", "0L AS right_copies"),
         _weighted(drop_columns(old, *ignore), 0, 1),
     )
-    return _surplus(_combine_copies(weighted, left="max"))
+    return _surplus(_combine_copies(weighted, left="max"), spread)
 
 
 def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -124,6 +125,6 @@ def _combine_copies(weighted: DataFrame, left: str = "sum") -> DataFrame:
     )
 
 
-def _surplus(counted: DataFrame) -> DataFrame:
+def _surplus(counted: DataFrame, spread: bool = True) -> DataFrame:
     surplus = counted.withColumn("left_copies", F.expr("left_copies - right_copies"))
-    return repeat_rows(surplus.drop("right_copies"), "left_copies")
+    return repeat_rows(surplus.drop("right_copies"), "left_copies", spread)

@@ -31,10 +31,14 @@ def find_new_rows_sql(files: CsvFiles, table: str, layout: StructType = ARTIST_C
 def find_new_rows_per_file(
     files: CsvFiles, table: str, layout: StructType = ARTIST_CSV
 ) -> DataFrame:
-    """What the table would gain if the files added their own new rows one after the other."""
+    """What the table would gain if the files added their own new rows one after the other.
+
+    No row gains more copies than a single file has lines. Where one task could parse those, one
+    task can produce them, so copies are spread over many tasks only if a file is.
+    """
     landed = business_rows(files, layout, keep=["file_id"])
     landed, stored = _with_counterparts(landed, files, table, "file_id")
-    return setops.except_all_per_source(landed, stored, "file_id")
+    return setops.except_all_per_source(landed, stored, "file_id", spread=files.any_split)
 
 
 def find_dropped_rows(files: CsvFiles, table: str, layout: StructType = ARTIST_CSV) -> DataFrame:

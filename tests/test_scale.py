@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quayside.operators import inference, setops, skew
 from quayside.operators.sql import except_all_sql
 from quayside.plans.batch import stamped_rows
+from quayside.plans.previews import find_new_rows_per_file
 from quayside.queries import comparing, events, inspecting, reading
+from quayside.sources import csv_files
 from tests.support import SONGS, bag, day, frame, largest_share, plan_of, rows_of, songs
 
 
@@ -70,6 +72,25 @@ def test_the_copies_of_one_row_are_produced_by_many_tasks(spark, many_tasks):
         assert largest_share(surplus) <= 2 * fair_share
 
 
+def test_arriving_files_are_compared_with_the_table_once(dock):
+    dock.store("a", "b")
+    bucket = dock.put({"pop_1.csv": songs("a", "a", "c"), "pop_2.csv": songs("b", "c")})
+    new_rows = find_new_rows_per_file(bucket.files(), dock.table, SONGS)
+    assert bag(new_rows, "title") == {("a",): 1, ("c",): 1}
+    assert final_plan(new_rows).count("functions=[max(left_copies") == 1
+    assert "RoundRobin" not in plan_of(new_rows)
+
+
+def test_the_copies_in_a_split_file_are_produced_by_many_tasks(dock, monkeypatch, many_tasks):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1_000)
+    monkeypatch.setattr(skew, "PIECE_ROWS", 20)
+    dock.store("hot")
+    bucket = dock.put({"pop_1.csv": songs(*["hot"] * 801), "pop_2.csv": songs("hot")})
+    new_rows = find_new_rows_per_file(bucket.files(), dock.table, SONGS)
+    assert bag(new_rows, "title") == {("hot",): 800}
+    assert largest_share(new_rows) < 0.25
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, many_tasks, how):
     monkeypatch.setattr(skew, "PIECE_ROWS", 20)

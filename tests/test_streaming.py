@@ -5,6 +5,7 @@ import shutil
 import pytest
 from pyspark.errors import PythonException
 
+from quayside.operators import skew
 from quayside.plans.loads import ingest_pending
 from quayside.plans.maintenance import compact_table
 from quayside.sources.notifications import stream_notifications
@@ -128,6 +129,24 @@ def test_each_arriving_file_adds_its_own_surplus(dock):
     assert bag(dock.read(), "ingest_datetime")[(day(1),)] == 1
 
 
+def test_null_and_much_repeated_rows_arrive_as_often_as_in_their_fullest_file(dock, monkeypatch):
+    monkeypatch.setattr(skew, "PIECE_ROWS", 3)
+    dock.store(None, "even", "fewer", "fewer", "seven")
+    # The short, unparsable and overlong lines are made up for the test.
+    odd = songs("", "", "") + "3\n\n4,,many\n5,six,1,surplus\n"
+    repeats = songs("", "even", "fewer", *["six"] * 6, *["seven"] * 8)
+    dock.land({"pop_odd": odd, "pop_1": repeats, "pop_2": repeats, "pop_none": songs(), "pop_": ""})
+    loads.ingest_new_rows_stream(dock.landing, dock.table, dock.path("saved"), layout=SONGS)
+    assert bag(dock.read(), "title", "plays") == {
+        (None, 1): 3,
+        (None, None): 2,
+        ("even", 1): 1,
+        ("fewer", 1): 2,
+        ("six", 1): 6,
+        ("seven", 1): 8,
+    }
+
+
 def test_an_event_loads_the_upload_of_its_time_once_however_late_it_is_repeated(dock):
     dock.land({"pop_a": songs("old")}, at=day(1))
     dock.land({"pop_a": songs("new")}, at=day(5))
