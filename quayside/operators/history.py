Find each version's end without sorting again

Symptom: artist_change_history held so much per shuffled row that a smaller shuffle, which Spark merges into fuller tasks, would have raised their memory.
Evidence: On 0.04 GB its last stage peaked at 105 MB a task, with a second sort of the wide rows and a third window that only fetched valid_to.
Fix: Compare each observation with the next one instead of the one before. That yields the end time in the same step, and the grouping into versions carries it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 478 -> 413 s, shuffle 2.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 394 -> 369 MB; at 6 GB of input CPU 1546 -> 1374 s, shuffle 16.87 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 7.10 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 906 -> 357 MB; with hot keys, at 1 GB of input CPU 522 -> 464 s, shuffle 2.64 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 499 -> 445 MB.

@@ -42,15 +42,22 @@ def change_history(table: DataFrame, artist: str = ARTIST_KEY) -> DataFrame:
     key, business = [artist, CATEGORY], all_quoted(other_columns(table, LOAD_TIME))
     series = Series(key, [LOAD_TIME], most_rows=_count_load_times(table))
     observed = greatest_per_key(table.dropna(subset=[artist]), [*key, LOAD_TIME], [])
-    compared = series.with_neighbour(observed, "_before", F.struct(*business), -1)
-    has_changed = ~F.struct(*business).eqNullSafe(F.col("_before"))
-    versions = (
-        series.with_sum(compared, "_version", has_changed.cast("int"))
-        .groupBy(*business, "_version")
-        .agg(F.min(LOAD_TIME).alias(LOAD_TIME), F.count("*").alias("n_loads"))
+    compared = series.with_neighbour(observed, "_next", F.struct(*business, LOAD_TIME), 1)
+    next_time = F.col("_next")[LOAD_TIME]
+    ends_version = ~F.col("_next").eqNullSafe(F.struct(*business, next_time.alias(LOAD_TIME)))
+    marked = compared.withColumn("_until", F.when(ends_version, next_time)).drop("_next")
+    # Observations belong to one version if equally many versions have ended before them.
+    ends = F.isnotnull("_until").cast("int")
+    return (
+        series.with_sum(marked, "_ended", ends)
+        .groupBy(*business, (F.col("_ended") - ends).alias("_version"))
+        .agg(
+            F.min(LOAD_TIME).alias("valid_from"),
+            F.max("_until").alias("valid_to"),
+            F.count("*").alias("n_loads"),
+        )
+        .drop("_version")
     )
-    closed = series.with_neighbour(versions, "valid_to", F.col(LOAD_TIME), 1)
-    return closed.selectExpr(*business, f"{LOAD_TIME} AS valid_from", "valid_to", "n_loads")
 
 
 def repeated_loads(table: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Numbering, running aggregates and the as-of join, over several ranges, against brute force."""
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators import history, ordering
+from quayside.operators import history, ordering, skew
 from quayside.operators.uploads import resolve_uploads
 from tests.support import SONG_TABLE, bag, day, frame, rows_of
 
@@ -74,3 +75,27 @@ def test_history_reports_equal_a_replay(spark):
         sizes[at, category, len(load), sum(row[3] <= at for row in rows), not earlier] = 1
     assert bag(history.load_novelty_report(table)) == novelty
     assert bag(history.ingest_report(table)) == sizes
+
+
+@pytest.mark.parametrize("window_rows", [0, 100])
+@pytest.mark.parametrize(
+    "size, piece_rows",
+    [(0, 1000), (300, 1000), (300, 10), (2000, 1000)],
+    ids=["empty", "even", "hot", "repeats"],
+)
+def test_change_history_equals_a_replay(spark, monkeypatch, size, piece_rows, window_rows):
+    monkeypatch.setattr(ordering, "_WINDOW_ROWS", window_rows)
+    monkeypatch.setattr(skew, "PIECE_ROWS", piece_rows)
+    times = [None, *(day(1, minutes=number) for number in range(20))]
+    titles = [*["hot"] * 4, None, "", *"aAbc"]
+    rows = random_rows(size, titles, [None, 1, 2], ["pop", None], times)
+
+    expected = {}
+    for title, category in {(row[0], row[2]) for row in rows if row[0] is not None}:
+        own = [row for row in rows if (row[0], row[2]) == (title, category)]
+        seen = {at: plays for _, plays, _, at in sorted(own, key=lambda row: row[1] or 0)}
+        runs = [list(run) for _, run in groupby(sorted(seen, key=times.index), seen.get)]
+        for run, following in zip(runs, [*runs[1:], [None]]):
+            valid_from = min(filter(None, run), default=None)
+            expected[title, seen[run[0]], category, valid_from, following[0], len(run)] = 1
+    assert bag(history.change_history(frame(spark, rows, SONG_TABLE), "title")) == expected

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import inference, setops, skew
+from quayside.operators import history, inference, setops, skew
 from quayside.operators.sql import except_all_sql
 from quayside.plans.batch import stamped_rows
 from quayside.plans.previews import find_new_rows_per_file
@@ -91,6 +91,13 @@ def test_the_copies_in_a_split_file_are_produced_by_many_tasks(dock, monkeypatch
     assert largest_share(new_rows) < 0.25
 
 
+def test_versions_are_not_sorted_again_to_find_their_ends(dock):
+    dock.store("a")
+    plan = plan_of(history.change_history(dock.read(), "title"))
+    assert "Sort" not in plan.partition("HashAggregate")[0]
+    assert plan.count("- Window") == 2
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_key_is_joined_by_many_tasks(spark, monkeypatch, many_tasks, how):
     monkeypatch.setattr(skew, "PIECE_ROWS", 20)
