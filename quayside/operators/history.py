Shuffle the table once for the artists' history

Symptom: artist_change_history shuffled six times the bytes that it read.
Evidence: On 0.04 GB whole rows were shuffled twice: 113 MB by artist, category and load time, which dropped only a tenth of them, then 136 MB by artist and category.
Fix: Shuffle by artist and category first, so that choosing observations and finding versions share it. Hot artists, found in the scan that counts load times, are condensed beforehand at the cost of one more scan. Tables of mostly repeated rows or very long series still aggregate first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 478 -> 413 s, shuffle 2.65 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 394 -> 369 MB; at 6 GB of input CPU 1546 -> 1374 s, shuffle 16.87 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 7.10 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 906 -> 357 MB; with hot keys, at 1 GB of input CPU 522 -> 464 s, shuffle 2.64 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 499 -> 445 MB.

@@ -1,13 +1,16 @@
 """A table's past, read from the load times of its rows."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted, row_digest
+from quayside.functions.columns import all_quoted, row_digest, row_hash
 from quayside.operators.columns import other_columns
 from quayside.operators.copies import greatest_per_key, later_copies
 from quayside.operators.ordering import Series, running_sum
 from quayside.operators.setops import excess
+from quayside.operators.skew import hot_keys
 from quayside.schemas import ARTIST_KEY, CATEGORY, LOAD, LOAD_TIME
 
 
@@ -24,7 +27,7 @@ def load_novelty_report(table: DataFrame) -> DataFrame:
     business_row = row_digest(table.schema, [LOAD_TIME]).alias("business_row")
     per_load = table.groupBy(business_row, *LOAD).agg(F.count("*").alias("copies"))
     copies = F.col("copies")
-    series = Series(["business_row"], [LOAD_TIME], most_rows=_count_load_times(table))
+    series = Series(["business_row"], [LOAD_TIME], most_rows=_count_load_times(table).load_times)
     replayed = series.with_sum(per_load, "so_far", copies)
     return replayed.groupBy(*LOAD).agg(
         F.sum(copies).alias("n_rows"),
@@ -40,8 +43,17 @@ def change_history(table: DataFrame, artist: str = ARTIST_KEY) -> DataFrame:
     ``valid_to``, which is null for the last. Rows without an artist are left out.
     """
     key, business = [artist, CATEGORY], all_quoted(other_columns(table, LOAD_TIME))
-    series = Series(key, [LOAD_TIME], most_rows=_count_load_times(table))
-    observed = greatest_per_key(table.dropna(subset=[artist]), [*key, LOAD_TIME], [])
+    rows, observation = table.dropna(subset=[artist]), [*key, LOAD_TIME]
+    load_times, hot, mostly_repeats = _count_load_times(
+        rows,
+        hot_keys(table.sparkSession, key),
+        F.count("*") > 2 * F.approx_count_distinct(row_hash(observation)),
+    )
+    series = Series(key, [LOAD_TIME], most_rows=load_times)
+    observe = partial(greatest_per_key, key=observation, order_by=[])
+    # Shuffling all rows once is less than shuffling the observations twice, unless those are few.
+    observed = observe(rows if mostly_repeats else series.gather(rows, hot, observe))
+
     compared = series.with_neighbour(observed, "_next", F.struct(*business, LOAD_TIME), 1)
     next_time = F.col("_next")[LOAD_TIME]
     ends_version = ~F.col("_next").eqNullSafe(F.struct(*business, next_time.alias(LOAD_TIME)))
@@ -77,5 +89,6 @@ def repeated_loads(table: DataFrame) -> DataFrame:
     )
 
 
-def _count_load_times(table: DataFrame) -> int:
-    return table.agg(F.approx_count_distinct(LOAD_TIME)).first()[0]
+def _count_load_times(table: DataFrame, *others: Column) -> Row:
+    """About how many ``load_times`` there are, followed by other aggregates of the same scan."""
+    return table.agg(F.approx_count_distinct(LOAD_TIME).alias("load_times"), *others).first()

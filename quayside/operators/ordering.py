@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted
+from quayside.functions.columns import all_quoted, row_hash
 from quayside.operators.skew import task_count
 from quayside.scratch import materialize
 
@@ -93,6 +93,21 @@ class Series:
     order_by: Sequence[str]
     most_rows: int
 
+    def gather(
+        self, df: DataFrame, hot: Sequence[int], shrink: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Do the window's shuffle early, so that an aggregation within the groups can share it.
+
+        The ``hot`` groups, as ``hot_keys`` lists them, are too large for that and ``shrink`` first.
+        Only if there are any is ``df`` read twice.
+        """
+        if self.most_rows > _WINDOW_ROWS:
+            return df
+        if hot:
+            is_hot = row_hash(self.per).isin(*hot)
+            df = df.where(~is_hot).unionByName(shrink(df.where(is_hot)))
+        return df.repartition(*self.per)
+
     def with_sum(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the value's sum up to this row and its ties."""
         if self.most_rows > _WINDOW_ROWS:

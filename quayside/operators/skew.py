@@ -1,5 +1,7 @@
 """Building blocks that keep tasks even when one key holds a large share of all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
 
 
+def hot_keys(spark: SparkSession, key: Sequence[str]) -> Column:
+    """An aggregate that lists the ``row_hash`` of each key with over half a task's share of rows.
+
+    It is estimated in fixed space, so it may decide where rows meet, but never which.
+    """
+    tracked = F.lit(_HOTTEST_KEYS)
+    frequent = F.call_function("approx_top_k", row_hash(key), tracked, tracked)
+    most_rows = F.greatest(F.count("*") / task_count(spark) / 2, F.lit(PIECE_ROWS))
+    return F.filter(frequent, lambda found: found["count"] > most_rows)["item"]
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join distinct ``rows`` to a ``lookup`` that has one row per key, salting the hot keys.
 

@@ -1,15 +1,18 @@
 """What must hold for a job to survive large and skewed data: its plan and its tasks' shares."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import history, inference, setops, skew
+from quayside.operators import history, inference, ordering, setops, skew
 from quayside.operators.sql import except_all_sql
 from quayside.plans.batch import stamped_rows
 from quayside.plans.previews import find_new_rows_per_file
 from quayside.queries import comparing, events, inspecting, reading
+from quayside.scratch import materialize
 from quayside.sources import csv_files
 from tests.support import SONGS, bag, day, frame, largest_share, plan_of, rows_of, songs
 
@@ -19,6 +22,25 @@ def final_plan(df):
     return plan_of(df).partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df):
+    """The rows that each shuffle moved, last shuffle first, to three significant digits."""
+    df.collect()
+    with redirect_stdout(StringIO()) as plan:
+        df.explain("formatted")
+    return list(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan.getvalue())))
+
+
+def loaded_songs(spark, title):
+    """A scan of 4,000 rows in 20 loads, whose titles follow from the rows' ``id``."""
+    rows = spark.range(4000, numPartitions=2).selectExpr(
+        f"string({title}) AS title",
+        "int(id) AS plays",
+        "'pop' AS language_category",
+        "timestamp_seconds(id % 20) AS ingest_datetime",
+    )
+    return materialize(rows, "songs")
+
+
 def test_a_plain_load_shuffles_only_names_and_parses_in_the_jvm(dock):
     bucket = dock.put({f"pop_{number}.csv": songs("a") for number in range(100)})
     plan = plan_of(stamped_rows(bucket.files(), day(1), SONGS).where("plays > 0"))
@@ -91,6 +113,29 @@ def test_the_copies_in_a_split_file_are_produced_by_many_tasks(dock, monkeypatch
     assert largest_share(new_rows) < 0.25
 
 
+def test_observations_and_versions_share_one_shuffle(spark):
+    versions = history.change_history(loaded_songs(spark, "id div 20"), "title")
+    assert final_plan(versions).count("Exchange") == 1
+
+
+def test_a_hot_artist_shrinks_before_its_rows_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "PIECE_ROWS", 20)
+    table = loaded_songs(spark, "if(id < 1600, -1, id div 20)")
+    # All observations, and before that the hot artist's alone.
+    assert shuffled_rows(history.change_history(table, "title")) == [2420, 20]
+
+
+def test_rows_that_mostly_repeat_an_observation_are_combined_before_the_shuffle(spark):
+    table = loaded_songs(spark, "id div 200")
+    assert shuffled_rows(history.change_history(table, "title")) == [400, 400]
+
+
+def test_a_series_too_long_for_one_task_is_not_gathered(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_WINDOW_ROWS", 10)
+    series = ordering.Series(["title"], ["ingest_datetime"], most_rows=20)
+    assert "Exchange" not in plan_of(series.gather(loaded_songs(spark, "id"), [], lambda df: df))
+
+
 def test_versions_are_not_sorted_again_to_find_their_ends(dock):
     dock.store("a")
     plan = plan_of(history.change_history(dock.read(), "title"))
