@@ -9,15 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import all_quoted, quoted, row_hash
+from quayside.functions.columns import all_quoted, quoted, row_digest, row_hash
 from quayside.operators.columns import align_columns, drop_columns, other_columns
 from quayside.operators.skew import repeat_rows
+from quayside.schemas import CATEGORY, LOAD_TIME
 from quayside.scratch import materialize
 
 # The most 8-byte row hashes that may be broadcast, and values pushed down, to filter a history.
 _MAX_BROADCAST_HASHES = 5_000_000
 _MAX_PUSHED_VALUES = 200
 
+# Loads are hashed into this many groups, which bounds the list of changed ones for any table.
+_LOAD_GROUPS = 1 << 16
+
 
 def union_all(old: DataFrame, new: DataFrame) -> DataFrame:
     """All rows of both, repeats kept."""
@@ -63,7 +67,15 @@ def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(table: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The rows that a table and its snapshot hold unequally often, with both numbers."""
+    """The rows that a table and its snapshot hold unequally often, with both numbers.
+
+    Loads that both hold alike are found beforehand, and their rows are not shuffled. So both are
+    read more than once and should be scans.
+    """
+    snapshot = align_columns(snapshot, table.schema)
+    if {(LOAD_TIME, "timestamp"), (CATEGORY, "string")} <= set(table.dtypes):
+        may_differ = _in_changed_load(table, snapshot)
+        table, snapshot = table.where(may_differ), snapshot.where(may_differ)
     return (
         count_copies(table, snapshot)
         .where("left_copies != right_copies")
@@ -114,6 +126,32 @@ def narrow_to_values(history: DataFrame, batch: DataFrame, name: str) -> DataFra
     return history.where(column.isin(values) | column.isNull())
 
 
+def _in_changed_load(table: DataFrame, snapshot: DataFrame) -> Column:
+    """Whether a row was loaded after the snapshot, or its group of loads has changed since.
+
+    As in ``repeated_loads``, rows are summarized by their number and by the exact sums of two
+    64-bit numbers drawn from each one's digest. A group is unchanged if all three cancel out.
+    """
+    (last_load,) = snapshot.agg(F.unix_micros(F.max(LOAD_TIME))).first()
+    if last_load is None:
+        return F.lit(True)
+    is_later = F.col(LOAD_TIME) > F.timestamp_micros(F.lit(last_load))
+    group = f"pmod(xxhash64({LOAD_TIME}, {CATEGORY}), {_LOAD_GROUPS})"
+
+    both = union_all(_weighted(table, 1, 0), _weighted(snapshot, 0, 1))
+    digests = both.where(~is_later | F.isnull(LOAD_TIME)).select(
+        F.expr(f"{group} AS load_group"),
+        F.expr("left_copies - right_copies AS sign"),
+        row_digest(table.schema, [LOAD_TIME]).alias("digest"),
+        LOAD_TIME,
+    )
+    drawn = (F.xxhash64(F.lit(seed), "digest", LOAD_TIME).cast("decimal(28, 0)") for seed in (1, 2))
+    unequal = (F.sum(F.col("sign") * number) != 0 for number in (1, *drawn))
+    groups = digests.groupBy("load_group").agg(F.greatest(*unequal).alias("changed"))
+    changed = [str(row.load_group) for row in groups.where("changed").collect()]
+    return is_later | F.expr(f"{group} IN ({', '.join(changed)})") if changed else is_later
+
+
 def _weighted(df: DataFrame, left: int, right: int) -> DataFrame:
     return df.selectExpr("*", f"{left}L AS left_copies", f"{right}L AS right_copies")
 

@@ -86,6 +86,16 @@ def test_a_comparison_shuffles_once_and_a_top_list_is_not_sorted_whole(spark, da
     assert "TakeOrderedAndProject" in plan_of(comparing.category_first_by_name(spark, data_dir))
 
 
+def test_loads_that_the_snapshot_holds_alike_are_not_shuffled(spark, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    table = loaded_songs(spark, "id")
+    snapshot = materialize(table.where("unix_seconds(ingest_datetime) < 19"), "snapshot")
+    assert shuffled_rows(setops.snapshot_diff(table, snapshot)) == [200]
+    assert "GreaterThan(ingest_datetime," in plan_of(setops.snapshot_diff(table, snapshot))
+    # The new load, and both sides of the load that lost a row.
+    assert shuffled_rows(setops.snapshot_diff(table.where("plays != 7"), snapshot)) == [599]
+
+
 def test_the_copies_of_one_row_are_produced_by_many_tasks(spark, many_tasks):
     copies, one = spark.range(200_001).select(F.lit("hot")), spark.range(1).select(F.lit("hot"))
     fair_share = 1 / min(spark.sparkContext.defaultParallelism, 8)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from quayside.operators import setops
 from quayside.operators.columns import SchemaMismatch
 from quayside.operators.sql import except_all_sql, sql_over_views
-from tests.support import bag, frame, rows_of
+from tests.support import SONG_TABLE, bag, day, frame, rows_of
 
 SCHEMA = "`a.b` string, `n m` int"
 ROWS = st.lists(st.tuples(st.sampled_from([None, "", "a", "A"]), st.sampled_from([None, 1])))
@@ -30,6 +30,48 @@ def test_bag_operations_agree_with_counters(spark, left_rows, right_rows):
     assert rows_of(setops.compare_copy(left, right)) == [(*sizes, *differences)]
 
 
+def assert_diff_agrees_with_counters(spark, table, snapshot, schema=SONG_TABLE):
+    now, then = Counter(table), Counter(snapshot)
+    expected = {(*row, now[row], then[row]): 1 for row in now + then if now[row] != then[row]}
+    found = setops.snapshot_diff(frame(spark, table, schema), frame(spark, snapshot, schema))
+    assert bag(found) == expected
+
+
+@pytest.mark.parametrize("groups", [1, 3, 1 << 16])
+def test_a_snapshot_diff_finds_every_kind_of_change(spark, monkeypatch, groups):
+    monkeypatch.setattr(setops, "_LOAD_GROUPS", groups)
+    a, b, blank = ("a", 1), ("b", 1), (None, None)
+    loads = {
+        ("pop", day(1)): ([a, a, blank], [blank, a, a]),
+        ("pop", day(2)): ([a, a, b], [a, b, b]),
+        ("pop", day(3)): ([a, a], [b, b]),
+        ("pop", day(4)): ([a], [("A", 1)]),
+        ("pop", day(5)): ([("", None)], [blank]),
+        ("pop", day(6)): ([("1", None)], [(None, 1)]),
+        ("pop", day(7)): ([], [a]),
+        ("pop", day(7, microseconds=1)): ([a], []),
+        (None, day(8)): ([a], [a, blank]),
+        ("pop", None): ([a, b], [a]),
+        (None, None): ([blank], [blank]),
+        ("pop", day(9)): ([a], [a]),
+        ("folk", day(9)): ([a], []),
+        ("pop", day(9, microseconds=1)): ([a, a, blank], []),
+    }
+    table = [(*row, *load) for load, (rows, _) in loads.items() for row in rows]
+    snapshot = [(*row, *load) for load, (_, rows) in loads.items() for row in rows]
+    for sides in [(table, snapshot), (snapshot, table), (table, table), (table, []), ([], table)]:
+        assert_diff_agrees_with_counters(spark, *sides)
+    assert_diff_agrees_with_counters(spark, [(*a, "pop", day(1))], [(*a, "pop", day(2))])
+
+
+def test_a_snapshot_diff_needs_no_load_times_but_equal_columns(spark):
+    assert_diff_agrees_with_counters(spark, [], [])
+    assert_diff_agrees_with_counters(spark, [("a", 1, "pop", day(1))], [("a", 1, "pop", None)])
+    assert_diff_agrees_with_counters(spark, [("a", 1), (None, 1)] * 2, [(None, 1)], SCHEMA)
+    with pytest.raises(SchemaMismatch):
+        setops.snapshot_diff(frame(spark, [], SONG_TABLE), frame(spark, [], SCHEMA))
+
+
 def test_ignored_columns_are_left_out_of_the_comparison(spark):
     new = frame(spark, [(1,), (1,), (1,), (None,), (None,), (2,)], "n int")
     old = frame(spark, [(1, "x"), (None, "y"), (3, "z")], "n int, note string")
